@@ -43,21 +43,23 @@ def closes_field(line: Column) -> Column:
     return _matches(line, rf'{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?')
 
 
-def raw_fields(record: Column) -> Column:
-    """The fields of a well-formed record, still with their quotes."""
-    matched = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    return F.when(record.contains('"'), matched).otherwise(F.split(record, ","))
+def split_fields(record: Column) -> Column:
+    """The fields of a record without their outer quotes; null if the record is malformed."""
+    field = rf'\G"?+((?<="){_QUOTED_TEXT}|[^,]*+)"?+,'
+    matched = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(field), 1)
+    is_plain = ~(record.contains('"') | record.contains("\n") | record.contains("\r"))
+    return F.when(is_plain, F.split(record, ",")).when(is_well_formed(record), matched)
 
 
-def unquote(field: Column) -> Column:
-    """The text that a raw field stands for."""
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def unescape(field: Column) -> Column:
+    """The text that one of :func:`split_fields` stands for."""
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
 
 def null_if_missing(text: Column) -> Column:
     """The text, or null if it is one of the tokens for a missing value."""
-    return F.when(~text.isin(*NULL_TOKENS), text)
+    tokens = F.expr(f"array({', '.join(map(repr, NULL_TOKENS))})")
+    return F.when(~F.array_contains(tokens, text), text)
 
 
 def parse_value(text: Column, data_type: str) -> Column:

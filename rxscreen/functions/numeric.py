@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -51,10 +49,5 @@ def sample_variance(value: Column) -> Column:
 
 
 def double_sql(number: float) -> str:
-    """SQL for a double literal that reads back as exactly this number."""
-    return f"CAST('{float(number)!r}' AS DOUBLE)"
-
-
-def doubles_sql(numbers: Iterable[float]) -> str:
-    """SQL for a literal array of doubles."""
-    return f"array({', '.join(map(double_sql, numbers))})"
+    """SQL for a double literal that reads back as exactly this finite number."""
+    return f"({float(number)!r}D)"

@@ -25,6 +25,7 @@ from rxscreen.operators.labels import (
     with_label,
 )
 from rxscreen.operators.prepare import MISSING_TEXT
+from rxscreen.operators.profiles import distinct_providers
 from rxscreen.runtime import in_parallel, materialize
 
 SELECTED_SCHEMA = (
@@ -48,6 +49,12 @@ def labelled_features(claims: DataFrame, payments: DataFrame, exclusions: DataFr
     return train_valid_split(with_label(features, exclusions))
 
 
+def labelled_specialties(claims: DataFrame, exclusions: DataFrame) -> DataFrame:
+    """Just the specialty of every provider, with ``is_fraud`` and ``split``."""
+    providers = distinct_providers(claims, one_per_npi=True, attributes=["specialty"])
+    return train_valid_split(with_label(providers.fillna(MISSING_TEXT), exclusions))
+
+
 def training_lines(claims: DataFrame, exclusions: DataFrame) -> DataFrame:
     """The labelled claim lines of the training providers."""
     return training_side(train_valid_split(label_claims(claims, exclusions)))

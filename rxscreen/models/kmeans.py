@@ -1,4 +1,4 @@
-"""Euclidean k-means over providers, each of which is a ``point``: an array of doubles."""
+"""Euclidean k-means over providers, whose coordinates are non-null double columns: the *axes*."""
 
 from __future__ import annotations
 
@@ -36,31 +36,36 @@ class Fit(NamedTuple):
 
 @dataclass(frozen=True)
 class Points:
-    """Checkpointed ``rows`` of ``npi`` and ``point``, with their number and variances."""
+    """Checkpointed ``rows`` of ``npi`` and the ``axes``, their number and their summed variance."""
 
     rows: DataFrame
+    axes: Sequence[str]
     n: int
-    variances: Sequence[float]
+    variance: float
 
     @classmethod
-    def from_rows(cls, df: DataFrame, n_features: int) -> Points:
+    def from_rows(cls, df: DataFrame, axes: Sequence[str]) -> Points:
         """Checkpoint and measure the points of ``df``, for the many passes to come."""
-        rows = materialize(df.select("npi", "point"))
-        n, variances = rows.selectExpr("count(*)", _per_axis("var_pop", n_features)).first()
-        return cls(rows, n, [variance or 0.0 for variance in variances])
+        rows = materialize(df.select("npi", *axes))
+        n, variance = rows.selectExpr("count(*)", _summed_variance(axes)).first()
+        return cls(rows, axes, n, variance or 0.0)
 
     @property
     def total_ss(self) -> float:
         """The summed squared distances to the overall mean."""
-        return self.n * sum(self.variances)
+        return self.n * self.variance
 
     @property
     def tolerance(self) -> float:
         """The summed squared move of the centres at which iterations end."""
-        return TOLERANCE * sum(self.variances) / len(self.variances)
+        return TOLERANCE * self.variance / len(self.axes)
 
+    def assigned_to(self, centres: Centres) -> DataFrame:
+        """The rows with their nearest centre; see :func:`assign_clusters`."""
+        return assign_clusters(self.rows, self.axes, centres)
 
-def assign_clusters(df: DataFrame, centres: Centres) -> DataFrame:
+
+def assign_clusters(df: DataFrame, axes: Sequence[str], centres: Centres) -> DataFrame:
     """Add the nearest centre as ``cluster``, ties going to the lowest, and the ``distance`` to it.
 
     Without centres, no rows remain.
@@ -68,7 +73,7 @@ def assign_clusters(df: DataFrame, centres: Centres) -> DataFrame:
     if not centres:
         return df.selectExpr("*", "INT(NULL) AS cluster", "DOUBLE(NULL) AS distance").limit(0)
     return (
-        df.withColumn("_squares", F.expr(_squared_distances(centres)))
+        df.selectExpr("*", f"{_squared_distances(axes, centres)} AS _squares")
         .selectExpr(
             "*",
             "INT(array_position(_squares, array_min(_squares)) - 1) AS cluster",
@@ -78,13 +83,23 @@ def assign_clusters(df: DataFrame, centres: Centres) -> DataFrame:
     )
 
 
-def summarise_clusters(assigned: DataFrame, n_features: int, by: Sequence[str] = ()) -> DataFrame:
-    """Per ``cluster``: its size ``n``, its mean ``centre`` and its ``within_ss`` around that."""
-    spread = " + ".join(f"var_pop(point[{i}])" for i in range(n_features))
+def distances_to_cluster_means(points: Points, centres: Centres) -> DataFrame:
+    """``npi``, ``cluster`` and the ``distance`` to its mean, for centres that all have members."""
+    assigned = points.assigned_to(centres)
+    if centres:
+        squares = _squared_distances(points.axes, list(_member_means(points, centres).values()))
+        assigned = assigned.withColumn("distance", F.expr(f"sqrt({squares}[cluster])"))
+    return assigned.select("npi", "cluster", "distance")
+
+
+def summarise_clusters(
+    assigned: DataFrame, axes: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
+    """Per ``cluster``: its size ``n``, its mean on each axis and its ``within_ss`` around that."""
     return assigned.groupBy(*by, "cluster").agg(
         F.expr("count(*) AS n"),
-        F.expr(f"{_per_axis('avg', n_features)} AS centre"),
-        F.expr(f"count(*) * ({spread}) AS within_ss"),
+        *(F.expr(f"avg({axis}) AS {axis}") for axis in axes),
+        F.expr(f"count(*) * ({_summed_variance(axes)}) AS within_ss"),
     )
 
 
@@ -101,13 +116,13 @@ def iterate_from(points: Points, centres: Centres) -> Centres:
     return centres
 
 
-def start_at_quantiles(points: Points, axis: int, per_mille: Sequence[int]) -> Centres:
-    """The points at the given thousandths of the order by one coordinate, then by npi."""
+def start_at_quantiles(points: Points, axis: str, per_mille: Sequence[int]) -> Centres:
+    """The points at the given thousandths of the order by one axis, then by npi."""
     if not points.n:
         return []
     positions = [-(-points.n * share // 1000) for share in per_mille]
-    chosen = _in_order_of(points, axis).where(F.col("position").isin(positions))
-    at_position = dict(chosen.select("position", "point").collect())
+    chosen = number_rows(points.rows, [axis, "npi"]).where(F.col("position").isin(positions))
+    at_position = {row[0]: row[1:] for row in chosen.select("position", *points.axes).collect()}
     return [at_position[position] for position in positions]
 
 
@@ -123,17 +138,17 @@ def fit_kmeans(points: Points, k: int = N_CLUSTERS, seed: int = SEED) -> Centres
     for _ in range(MAX_ITERATIONS):
         means = list(_member_means(points, centres).values())
         if len(means) < k:
-            k = points.rows.select("point").distinct().limit(k).count()
+            k = points.rows.select(*points.axes).distinct().limit(k).count()
         if len(means) < k:
-            farthest = assign_clusters(points.rows, means).orderBy(F.desc("distance"), "npi")
-            means.append(farthest.first().point)
+            farthest = points.assigned_to(means).orderBy(F.desc("distance"), "npi")
+            means.append(tuple(farthest.select(*points.axes).first()))
         elif len(centres) == k and _is_settled(points, centres, means):
             break
         centres = means
     return centres
 
 
-def sweep_costs(points: Points, ks: Sequence[int], axis: int, seed: int = SEED) -> dict[int, float]:
+def sweep_costs(points: Points, ks: Sequence[int], axis: str, seed: int = SEED) -> dict[int, float]:
     """The cost of a k-means fit for each k, fitted side by side.
 
     A bad local optimum would put a false bend into the curve. So every fit must beat k equal
@@ -149,7 +164,7 @@ def sweep_costs(points: Points, ks: Sequence[int], axis: int, seed: int = SEED)
     def cost(k: int) -> float:
         if fits[k].cost <= cuts[k].cost:
             return fits[k].cost
-        assigned = assign_clusters(points.rows, iterate_from(points, cuts[k].centres))
+        assigned = points.assigned_to(iterate_from(points, cuts[k].centres))
         return assigned.selectExpr("sum(distance * distance)").first()[0]
 
     return map_in_parallel(spark, cost, ks)
@@ -176,46 +191,42 @@ def centres_from_table(table: DataFrame, features: Sequence[str]) -> Centres:
     return [row[1:] for row in sorted(table.select("cluster", *features).collect())]
 
 
-def _per_axis(aggregate: str, n_features: int) -> str:
-    return f"array({', '.join(f'{aggregate}(point[{i}])' for i in range(n_features))})"
+def _summed_variance(axes: Sequence[str]) -> str:
+    return " + ".join(f"var_pop({axis})" for axis in axes)
 
 
-def _squared_distances(centres: Centres) -> str:
+def _squared_distances(axes: Sequence[str], centres: Centres) -> str:
     squares = (
-        " + ".join(f"pow(point[{i}] - {double_sql(x)}, 2D)" for i, x in enumerate(centre))
+        " + ".join(f"pow({axis} - {double_sql(x)}, 2D)" for axis, x in zip(axes, centre))
         for centre in centres
     )
     return f"array({', '.join(squares)})"
 
 
 def _member_means(points: Points, centres: Centres) -> dict[int, Sequence[float]]:
-    members = assign_clusters(points.rows, centres).groupBy("cluster")
-    return dict(sorted(members.agg(F.expr(_per_axis("avg", len(points.variances)))).collect()))
+    means = points.assigned_to(centres).groupBy("cluster").avg(*points.axes)
+    return {row[0]: row[1:] for row in sorted(means.collect())}
 
 
 def _is_settled(points: Points, centres: Centres, means: Centres) -> bool:
-    before = assign_clusters(points.rows, centres).selectExpr("point", "cluster AS before")
-    n_moving = assign_clusters(before, means).selectExpr("count_if(cluster != before)").first()[0]
+    before = points.assigned_to(centres).selectExpr(*points.axes, "cluster AS before")
+    after = assign_clusters(before, points.axes, means)
+    [n_moving] = after.selectExpr("count_if(cluster != before)").first()
     return n_moving <= MAX_UNSETTLED_SHARE * points.n
 
 
 def _fit_from_random_start(points: Points, k: int, seed: int) -> Fit:
     largest_move = math.sqrt(points.tolerance / k)
     learner = KMeans(k=k, maxIter=MAX_ITERATIONS, tol=largest_move, seed=seed)
-    model = learner.fit(points.rows.select(array_to_vector("point").alias("features")))
+    vector = array_to_vector(F.array(*points.axes))
+    model = learner.fit(points.rows.select(vector.alias("features")))
     return Fit([centre.tolist() for centre in model.clusterCenters()], model.summary.trainingCost)
 
 
-def _in_order_of(points: Points, axis: int) -> DataFrame:
-    return number_rows(points.rows, [F.col("point")[axis], "npi"])
-
-
-def _equal_cuts(points: Points, ks: Sequence[int], axis: int) -> dict[int, Fit]:
-    cut = _in_order_of(points, axis).withColumn("k", F.explode(F.lit(list(ks))))
+def _equal_cuts(points: Points, ks: Sequence[int], axis: str) -> dict[int, Fit]:
+    cut = number_rows(points.rows, [axis, "npi"]).withColumn("k", F.explode(F.lit(list(ks))))
     cut = cut.withColumn("cluster", F.expr("(position - 1) * k DIV n_rows"))
-    groups = sorted(summarise_clusters(cut, len(points.variances), by=["k"]).collect())
-    by_k = {k: [group for group in groups if group.k == k] for k in ks}
-    return {
-        k: Fit([group.centre for group in own], sum(group.within_ss for group in own))
-        for k, own in by_k.items()
-    }
+    fits = {k: Fit([], 0.0) for k in ks}
+    for k, _, _, *centre, cost in sorted(summarise_clusters(cut, points.axes, ["k"]).collect()):
+        fits[k] = Fit([*fits[k].centres, centre], fits[k].cost + cost)
+    return fits

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,35 +13,40 @@ from rxscreen.operators.labels import with_label
 # Counts from 1 to 10 are withheld to protect patients; this stands in for every gap.
 SUPPRESSED_VALUE = 7
 
+AXES = tuple(f"{feature}_axis" for feature in CLUSTER_FEATURES)
+COST_AXIS = AXES[CLUSTER_FEATURES.index(COST)]
+
 
 def filter_reported(summary: DataFrame) -> DataFrame:
     """The providers whose patient count is reported."""
     return summary.where("bene_count IS NOT NULL")
 
 
-def impute_suppressed(
-    summary: DataFrame, features: Sequence[str] = CLUSTER_FEATURES, value: float = SUPPRESSED_VALUE
-) -> DataFrame:
-    """Add ``point``, the features as an array with gaps filled, and the gap count ``n_filled``.
+def impute_suppressed(summary: DataFrame, value: float = SUPPRESSED_VALUE) -> DataFrame:
+    """Add the ``AXES``, which are the features with gaps filled, and the gap count ``n_filled``.
 
-    The columns themselves keep their gaps.
+    The features themselves keep their gaps.
     """
-    filled = ", ".join(f"coalesce(DOUBLE({name}), {double_sql(value)})" for name in features)
-    gaps = " + ".join(f"INT({name} IS NULL)" for name in features)
-    return summary.selectExpr("*", f"array({filled}) AS point", f"{gaps} AS n_filled")
+    filled = (
+        f"coalesce(DOUBLE({feature}), {double_sql(value)}) AS {axis}"
+        for feature, axis in zip(CLUSTER_FEATURES, AXES)
+    )
+    gaps = " + ".join(f"INT({feature} IS NULL)" for feature in CLUSTER_FEATURES)
+    return summary.selectExpr("*", *filled, f"{gaps} AS n_filled")
 
 
-def on_comparable_scales(points: DataFrame, n_features: int = len(CLUSTER_FEATURES)) -> DataFrame:
-    """Replace each coordinate by the z-score of ``log10(x + 1)``, with negative x as 0."""
-    logs = [f"log10(greatest(point[{i}], 0D) + 1)" for i in range(n_features)]
-    figures = points.selectExpr(
-        *(f"struct(avg({x}), IF(min({x}) = max({x}), 0D, stddev_pop({x})))" for x in logs)
+def on_comparable_scales(points: DataFrame) -> DataFrame:
+    """Replace each axis x by the z-score of ``log10(x + 1)``, with negative x as 0."""
+    logged = points.withColumns({x: F.expr(f"nvl(log10(greatest({x}, 0D) + 1), 0D)") for x in AXES})
+    figures = logged.selectExpr(
+        *(f"struct(avg({x}), IF(min({x}) = max({x}), 0D, stddev_pop({x})))" for x in AXES)
     ).first()
-    z_scores = (
-        f"({x} - {double_sql(mean)}) / {double_sql(deviation)}" if deviation else "0D"
-        for x, (mean, deviation) in zip(logs, figures)
+    return logged.withColumns(
+        {
+            x: (F.col(x) - mean) * (1 / deviation) if deviation else F.lit(0.0)
+            for x, (mean, deviation) in zip(AXES, figures)
+        }
     )
-    return points.withColumn("point", F.expr(f"array({', '.join(z_scores)})"))
 
 
 def cluster_profile(assigned: DataFrame, exclusions: DataFrame) -> DataFrame:

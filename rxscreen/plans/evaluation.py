@@ -31,6 +31,11 @@ def validation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation_side(naive_bayes_scores(spark, data_dir))
 
 
+def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the validation providers by actual class and by what naive Bayes predicts."""
+    return evaluation.confusion_matrix(validation_scores(spark, data_dir))
+
+
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show workload, precision and recall at each alert threshold, to help choose a cut-off."""
     sweep = evaluation.threshold_sweep(validation_scores(spark, data_dir))

@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from rxscreen.columns import BASE_FEATURES, LABEL, MODEL_FEATURES
 from rxscreen.functions.keys import TRAIN
-from rxscreen.models.feature_state import fit_feature_table, label_free_features
-from rxscreen.operators import labels
-from rxscreen.operators.correlation import correlation_matrix
-from rxscreen.operators.prepare import fill_zero
+from rxscreen.models.feature_state import (
+    fit_feature_table,
+    label_free_features,
+    labelled_specialties,
+)
+from rxscreen.operators import correlation, labels
+from rxscreen.operators.drug_features import drug_cells, feature_names
+from rxscreen.operators.prepare import long_form
 from rxscreen.operators.profiles import distinct_providers
 from rxscreen.plans.common import BASE_YEAR, training_set
 from rxscreen.runtime import in_parallel, small_frame
@@ -18,6 +22,8 @@ from rxscreen.sources.layouts import CLAIMS, EXCLUSIONS, PAYMENTS
 from rxscreen.sources.store import Store
 from rxscreen.sources.tables import read_source, read_sources
 
+CORRELATED_COLUMNS = (*MODEL_FEATURES, "drug_mean", "drug_variance", LABEL)
+
 
 def base_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the 13 label-free features: log-scaled prescribing and payments, and three spreads."""
@@ -38,11 +44,9 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def specialty_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each specialty by its number of excluded training providers."""
-    claims, exclusions = read_sources(spark, data_dir, CLAIMS, EXCLUSIONS)
-    providers = fill_zero(distinct_providers(claims, one_per_npi=True, attributes=["specialty"]))
     in_training = F.col("split") == TRAIN
     return (
-        labels.train_valid_split(labels.with_label(providers, exclusions))
+        labelled_specialties(*read_sources(spark, data_dir, CLAIMS, EXCLUSIONS))
         .groupBy("specialty")
         .agg(
             F.count("*").alias("n_providers"),
@@ -83,5 +87,14 @@ def standardized_features(
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate all provider features and the label with each other, on the training side."""
     _, features = fit_feature_table(*read_sources(spark, data_dir, *BASE_YEAR))
-    columns = [*MODEL_FEATURES, "drug_mean", "drug_variance", LABEL]
-    return correlation_matrix(labels.training_side(features), columns)
+    return correlation.correlation_matrix(labels.training_side(features), CORRELATED_COLUMNS)
+
+
+def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlate provider features, drug columns and label all together, on the training side."""
+    claims, payments, exclusions = read_sources(spark, data_dir, *BASE_YEAR)
+    state, features = fit_feature_table(claims, payments, exclusions)
+    dense = long_form(labels.training_side(features), ["npi"], CORRELATED_COLUMNS, "feature")
+    sparse = drug_cells(labels.training_side(labels.train_valid_split(claims)), state.selected)
+    names = [*CORRELATED_COLUMNS, *feature_names(state.selected)]
+    return correlation.cell_correlations(dense.unionByName(sparse), names)

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from rxscreen.columns import PAYMENT_TOTAL
 from rxscreen.operators import profiles
 from rxscreen.operators.drug_selection import project_drug_claims
-from rxscreen.operators.labels import join_fraud_label, label_providers, paid_profiles
+from rxscreen.operators.labels import join_fraud_label, label_providers
 from rxscreen.operators.payments import join_payments, payment_totals, rank_payments
 from rxscreen.operators.prepare import cast_columns, null_counts, preview
 from rxscreen.plans.common import BASE_YEAR
+from rxscreen.plans.inspection import unfilled_providers
 from rxscreen.sources.layouts import CLAIMS, PAYMENTS
 from rxscreen.sources.store import Store
 from rxscreen.sources.tables import read_source, read_sources
@@ -58,8 +59,7 @@ def labelled_providers_literal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def provider_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the gaps in each column of the labelled table that filling it would hide."""
-    claims, payments, exclusions = read_sources(spark, data_dir, *BASE_YEAR)
-    return null_counts(join_fraud_label(paid_profiles(claims, payments), exclusions))
+    return null_counts(unfilled_providers(spark, data_dir))
 
 
 def specialty_stats(spark: SparkSession, data_dir: str) -> DataFrame:

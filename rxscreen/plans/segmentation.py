@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxscreen.columns import CLUSTER_FEATURES, COST
+from rxscreen.columns import CLUSTER_FEATURES
 from rxscreen.models import kmeans
 from rxscreen.models.kmeans import Centres, Points, assign_clusters
 from rxscreen.operators import segments
-from rxscreen.operators.joins import join_lookup
 from rxscreen.operators.ordering import number_rows
+from rxscreen.operators.prepare import rename_columns
+from rxscreen.operators.segments import AXES, COST_AXIS
 from rxscreen.runtime import in_parallel, small_frame
-from rxscreen.sources.csv_files import write_csv
+from rxscreen.sources.csv_files import read_written_csv, write_csv
 from rxscreen.sources.layouts import EXCLUSIONS, NEW_SUMMARY, PROVIDER_SUMMARY, Layout
 from rxscreen.sources.store import Store
 from rxscreen.sources.tables import read_source
 
-N_FEATURES = len(CLUSTER_FEATURES)
-COST_AXIS = CLUSTER_FEATURES.index(COST)
 ELBOW_RANGE = range(2, 16)
 # The repeatable segments start at these thousandths of the providers' order by drug cost.
 START_PER_MILLE = (400, 800, 950, 990, 999)
@@ -26,37 +25,35 @@ START_PER_MILLE = (400, 800, 950, 990, 999)
 
 def cluster_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare the clustering input: providers with a patient count, withheld figures filled."""
-    return _summary(spark, data_dir).select("npi", *_as_features("point"), "n_filled")
+    return _under_feature_names(_summary(spark, data_dir).select("npi", *AXES, "n_filled"))
 
 
 def segment_providers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = kmeans.N_CLUSTERS
 ) -> DataFrame:
     """Cluster the providers, write their unfilled summary rows as CSV, and store the centres."""
-    summary, store = _summary(spark, data_dir), Store(spark, output_dir)
-    centres = kmeans.fit_kmeans(Points.from_rows(summary, N_FEATURES), k)
-    rows = assign_clusters(summary, centres).drop("point", "n_filled", "distance")
-    with store.table("segments_csv").new_folder() as folder:
-        in_parallel(
-            spark,
-            lambda: write_csv(rows, folder),
-            lambda: _store_centres(store, "segment_centres", centres),
-        )
+    rows, _ = _write_segments(_summary(spark, data_dir), Store(spark, output_dir), k)
     return rows.select("npi", *CLUSTER_FEATURES, "cluster")
 
 
+def exported_segments(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = kmeans.N_CLUSTERS
+) -> DataFrame:
+    """Write the segments as CSV and give every column as a recipient reads it from the files."""
+    rows, folder = _write_segments(_summary(spark, data_dir), Store(spark, output_dir), k)
+    return read_written_csv(spark, folder, rows.schema)
+
+
 def cluster_centers(spark: SparkSession, data_dir: str, k: int = kmeans.N_CLUSTERS) -> DataFrame:
     """Show the k-means centres in original units, with each cluster's size and tightness."""
-    points = Points.from_rows(_summary(spark, data_dir), N_FEATURES)
-    assigned = assign_clusters(points.rows, kmeans.fit_kmeans(points, k))
-    return kmeans.summarise_clusters(assigned, N_FEATURES).select(
-        "cluster", F.col("n").alias("n_providers"), *_as_features("centre"), "within_ss"
-    )
+    points = Points.from_rows(_summary(spark, data_dir), AXES)
+    clusters = kmeans.summarise_clusters(points.assigned_to(kmeans.fit_kmeans(points, k)), AXES)
+    return _under_feature_names(clusters).withColumnRenamed("n", "n_providers")
 
 
 def elbow_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit k-means for 2 to 15 clusters and mark the elbow of the cost curve."""
-    points, rows = Points.from_rows(_summary(spark, data_dir), N_FEATURES), []
+    points, rows = Points.from_rows(_summary(spark, data_dir), AXES), []
     if points.n:
         costs = kmeans.sweep_costs(points, ELBOW_RANGE, COST_AXIS)
         elbow = kmeans.find_elbow(costs)
@@ -72,14 +69,14 @@ def repeatable_segments(
     summary = _summary(spark, data_dir)
     centres = _repeatable_centres(summary)
     _store_centres(Store(spark, output_dir), "repeatable_centres", centres)
-    return assign_clusters(summary, centres).select("npi", "cluster", "distance")
+    return assign_clusters(summary, AXES, centres).select("npi", "cluster", "distance")
 
 
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each repeatable segment, to show what the fraud-heavy one has in common."""
     summary = _summary(spark, data_dir, PROVIDER_SUMMARY.requiring("specialty_description"))
     exclusions = read_source(spark, data_dir, EXCLUSIONS)
-    assigned = assign_clusters(summary, _repeatable_centres(summary))
+    assigned = assign_clusters(summary, AXES, _repeatable_centres(summary))
     return segments.cluster_profile(assigned, exclusions)
 
 
@@ -94,8 +91,8 @@ def assign_new_summaries(
     if not store.table("repeatable_centres").exists():
         repeatable_segments(spark, data_dir, store.root)
     centres = kmeans.centres_from_table(store.read("repeatable_centres"), CLUSTER_FEATURES)
-    now = assign_clusters(_summary(spark, data_dir, NEW_SUMMARY), centres)
-    before = assign_clusters(_summary(spark, data_dir), centres)
+    now = assign_clusters(_summary(spark, data_dir, NEW_SUMMARY), AXES, centres)
+    before = assign_clusters(_summary(spark, data_dir), AXES, centres)
     return (
         now.select("npi", "cluster", "distance")
         .join(before.selectExpr("npi", "cluster AS previous_cluster"), "npi", "left")
@@ -105,13 +102,8 @@ def assign_new_summaries(
 
 def scaled_segment_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster on comparable scales, and flag the hundredth of providers who fit in least."""
-    points = Points.from_rows(segments.on_comparable_scales(_summary(spark, data_dir)), N_FEATURES)
-    assigned = assign_clusters(points.rows, kmeans.fit_kmeans(points))
-    means = kmeans.summarise_clusters(assigned, N_FEATURES).select("cluster", "centre")
-    squares = " + ".join(f"pow(point[{i}] - centre[{i}], 2)" for i in range(N_FEATURES))
-    distances = join_lookup(assigned, means, ["cluster"]).selectExpr(
-        "npi", "cluster", f"sqrt({squares}) AS distance"
-    )
+    points = Points.from_rows(segments.on_comparable_scales(_summary(spark, data_dir)), AXES)
+    distances = kmeans.distances_to_cluster_means(points, kmeans.fit_kmeans(points))
     return number_rows(distances, [F.desc("distance"), "npi"]).selectExpr(
         "npi", "cluster", "distance", "position <= (n_rows + 99) DIV 100 AS is_outlier"
     )
@@ -122,12 +114,25 @@ def _summary(spark: SparkSession, data_dir: str, layout: Layout = PROVIDER_SUMMA
     return segments.impute_suppressed(reported)
 
 
-def _as_features(array: str) -> list[Column]:
-    return [F.expr(f"{array}[{i}] AS {name}") for i, name in enumerate(CLUSTER_FEATURES)]
+def _write_segments(summary: DataFrame, store: Store, k: int) -> tuple[DataFrame, str]:
+    """The summary rows with their cluster, and the folder of CSV files they were written to."""
+    centres = kmeans.fit_kmeans(Points.from_rows(summary, AXES), k)
+    rows = assign_clusters(summary, AXES, centres).drop(*AXES, "n_filled", "distance")
+    with store.table("segments_csv").new_folder() as folder:
+        in_parallel(
+            store.spark,
+            lambda: write_csv(rows, folder),
+            lambda: _store_centres(store, "segment_centres", centres),
+        )
+    return rows, folder
+
+
+def _under_feature_names(df: DataFrame) -> DataFrame:
+    return rename_columns(df, dict(zip(AXES, CLUSTER_FEATURES)))
 
 
 def _repeatable_centres(summary: DataFrame) -> Centres:
-    points = Points.from_rows(summary, N_FEATURES)
+    points = Points.from_rows(summary, AXES)
     start = kmeans.start_at_quantiles(points, COST_AXIS, START_PER_MILLE)
     return kmeans.iterate_from(points, start)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxscreen.columns import LABEL
 from rxscreen.models.feature_state import TrainingSet
+from rxscreen.models.logistic import fit_logistic
 from rxscreen.models.naive_bayes import PARAMETER_SCHEMA, fit_gaussian_nb
 from rxscreen.models.screening_model import (
     BOOSTED_TREES,
@@ -18,10 +19,11 @@ from rxscreen.models.trees import IMPORTANCE_SCHEMA, fit_random_forest
 from rxscreen.operators.evaluation import METRICS_SCHEMA
 from rxscreen.operators.labels import validation_side
 from rxscreen.plans.common import empty_without_both_classes, training_set
-from rxscreen.runtime import in_parallel
+from rxscreen.runtime import in_parallel, small_frame
 from rxscreen.sources.store import Store
 
 SCORES_SCHEMA = "npi long, split string, is_fraud int, score double, prediction int"
+COEFFICIENTS_SCHEMA = "term string, coefficient double"
 
 
 @empty_without_both_classes(SCORES_SCHEMA)
@@ -30,6 +32,14 @@ def logistic_scores(spark: SparkSession, data_dir: str, output_dir: str | None =
     return _fit_and_score(training_set(spark, data_dir), LOGISTIC, Store(spark, output_dir))
 
 
+@empty_without_both_classes(COEFFICIENTS_SCHEMA)
+def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the logistic regression and show what one deviation of each feature adds to log odds."""
+    model = fit_logistic(training_set(spark, data_dir).examples)
+    terms = {"intercept": model.intercept, **model.coefficients}
+    return small_frame(spark, terms.items(), COEFFICIENTS_SCHEMA)
+
+
 @empty_without_both_classes(SCORES_SCHEMA)
 def random_forest_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None

@@ -9,13 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxscreen.functions.csv_text import (
-    is_well_formed,
-    null_if_missing,
-    parse_value,
-    raw_fields,
-    unquote,
-)
+from rxscreen.functions.csv_text import null_if_missing, parse_value, split_fields, unescape
 from rxscreen.operators.joins import join_lookup
 from rxscreen.operators.prepare import union_all
 from rxscreen.sources.layouts import CSV_FEEDS, Layout
@@ -31,10 +25,8 @@ def parse_records(records: DataFrame, layout: Layout) -> DataFrame:
     keeps other columns, they come as text in the map ``other_columns``.
     """
     own = records.where(F.col("feed") == layout.name)
-    text = F.col("record_text")
-    split = join_lookup(own, _headers(own, layout), ["header_text"]).withColumn(
-        "fields", F.when(is_well_formed(text), raw_fields(text))
-    )
+    headed = join_lookup(own, _headers(own, layout), ["header_text"])
+    split = headed.withColumn("fields", split_fields(F.col("record_text")))
     texts = split.withColumns(
         {f"{f.name}_text": _field_text(F.col(f"{f.name}_index")) for f in layout.fields}
     )
@@ -78,11 +70,10 @@ def check_all_feeds(records: DataFrame) -> DataFrame:
 def _headers(records: DataFrame, layout: Layout) -> DataFrame:
     """Each header line once: its ``headers``, null if malformed, and where each column is."""
     line, needed = F.col("header_text"), F.lit(layout.required_headers)
-    headers = F.when(is_well_formed(line), F.transform(raw_fields(line), unquote))
     return (
         records.select(line)
         .distinct()
-        .withColumn("headers", headers)
+        .withColumn("headers", F.transform(split_fields(line), unescape))
         .select(
             "*",
             F.array_except(needed, "headers").alias("missing_headers"),
@@ -97,7 +88,7 @@ def _index_of(header: Column | str) -> Column:
 
 
 def _field_text(index: Column) -> Column:
-    return null_if_missing(unquote(F.get("fields", index)))
+    return null_if_missing(unescape(F.get("fields", index)))
 
 
 def _other_columns() -> Column:
