@@ -34,9 +34,13 @@ def dollars(amount: Column) -> Column:
     return or_zero(amount).cast("double")
 
 
-def comparable(value: Column | str) -> Column:
-    """The value without the floating-point noise that would decide a tie."""
-    return F.round(value, COMPARISON_DECIMALS)
+def comparable(name: str) -> Column:
+    """A column without the floating-point noise that would decide a tie.
+
+    This is ``round``, minus that function's slow detour through decimal text.
+    """
+    scale = 10.0**COMPARISON_DECIMALS
+    return F.rint(F.col(name) * scale) / scale
 
 
 def sample_variance(value: Column) -> Column:

@@ -79,10 +79,11 @@ class ExclusionStatus:
 
     def merge(self, updates: DataFrame, batch_id: str) -> None:
         """Apply the valid updates of a batch and quarantine the others with a reason."""
+        statuses = self._deciding(_as_statuses(updates))
         invalid = updates.withColumn("reason", _fault()).where("reason IS NOT NULL")
         in_parallel(
             self.table.spark,
-            lambda: merge_into(self.table, _as_statuses(updates), self._deciding, batch_id),
+            lambda: merge_into(self.table, statuses, self._deciding, batch_id),
             lambda: self.quarantine.add(invalid, batch_id),
         )
 

@@ -6,19 +6,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from rxscreen.operators.joins import Lookup
 from rxscreen.sources.store import Table
 
 
 def merge_into(
     table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: str
 ) -> None:
-    """Upsert a batch into a keyed table, unless the table already holds it.
+    """Upsert a batch with one row per key into a keyed table, unless that already holds it.
 
     ``combine`` gets the batch's rows together with the stored rows of the same keys, and
-    reduces them to one row per key. Other stored rows are not rewritten.
+    reduces them to one row per key again. Other stored rows are not rewritten.
     """
     if batch_id in table.batch_ids():
         return
     if table.exists():
-        rows = table.read(keys=rows).unionByName(rows)
-    table.add(combine(rows), batch_id)
+        batch = Lookup.of(rows)
+        rows = combine(table.read(keys=batch).unionByName(batch.rows))
+    table.add(rows, batch_id)

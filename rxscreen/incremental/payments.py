@@ -51,7 +51,7 @@ class CorrectedPayments:
         )
         in_parallel(
             self.table.spark,
-            lambda: merge_into(self.table, valid, self._winning, batch_id),
+            lambda: merge_into(self.table, self._winning(valid), self._winning, batch_id),
             lambda: self.quarantine.add(checked.where("reason IS NOT NULL"), batch_id),
         )
 

@@ -17,7 +17,6 @@ from rxscreen.operators.profiles import (
     single_profiles,
     totals_to_statistics,
 )
-from rxscreen.runtime import materialize
 from rxscreen.sources.store import Store
 
 
@@ -43,14 +42,13 @@ class ProviderStatistics:
         applied, key = self.table.batch_ids(), ["line_no"]
         if delivery_id in applied:
             return
-        lines = materialize(lines.select("line_no", "npi", *MEASURES).dropDuplicates(key))
-        believed = [version for version in self.ledger.versions() if version.label in applied]
-        self.ledger.add(lines.select(key), delivery_id)
-        if believed:
+        self.ledger.add(lines.select(key).distinct(), delivery_id)
+        lines = lines.select("line_no", "npi", *MEASURES).dropDuplicates(key)
+        if believed := [version for version in self.ledger.versions() if version.label in applied]:
             # The delivery is the lookup, so the ever longer ledger is scanned but not shuffled.
-            seen = self.ledger.scan(believed)
-            repeats = join_lookup(seen, lines.select(key), key, "left_semi", unique_facts=True)
-            lines = materialize(lines.join(repeats, key, "left_anti"))
+            seen, offered = self.ledger.scan(believed), self.ledger.batch(delivery_id)
+            repeats = join_lookup(seen, offered, key, "left_semi", unique_facts=True)
+            lines = lines.join(repeats, key, "left_anti")
         merge_into(self.table, self._totals(lines), self._merged, delivery_id)
 
     def read(self) -> DataFrame:

@@ -74,7 +74,12 @@ class FeatureState:
 
     def apply(self, providers: DataFrame, claims: DataFrame) -> DataFrame:
         """Add the drug features and ``spec_weight`` to providers with label-free features."""
-        return self.apply_cells(providers, drug_cells(claims, self.selected))
+        weighted, cells = in_parallel(
+            providers.sparkSession,
+            lambda: specialty_weight(providers, self.specialty_counts),
+            lambda: drug_cells(claims, self.selected),
+        )
+        return join_drug_features(weighted, cells)
 
     def apply_cells(self, providers: DataFrame, cells: DataFrame) -> DataFrame:
         """The same, where the cells of the selected pairs are already at hand."""

@@ -20,7 +20,9 @@ from rxscreen.runtime import small_frame
 from rxscreen.sources.files import read_json, write_json
 
 VARIANCE_SMOOTHING = 1e-9
-PARAMETER_SCHEMA = "is_fraud int, feature string, n long, prior double, mean double, variance double"
+PARAMETER_SCHEMA = (
+    "is_fraud int, feature string, n long, prior double, mean double, variance double"
+)
 
 
 @dataclass(frozen=True)
@@ -43,7 +45,8 @@ class GaussianNaiveBayes:
         """The name of the feature that adds most to the log odds, ties to the first name."""
         names = sorted(self.positive)
         evidence = F.expr(f"array({', '.join(map(self._evidence, names))})")
-        return F.get(F.lit(names), (F.array_position(evidence, F.array_max(evidence)) - 1).cast("int"))
+        largest = F.array_position(evidence, F.array_max(evidence)).cast("int")
+        return F.element_at(F.lit(names), largest)
 
     def parameters(self, spark: SparkSession) -> DataFrame:
         """One row per class and feature, with the class's size and prior."""

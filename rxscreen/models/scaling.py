@@ -88,8 +88,8 @@ class Scaler:
 
     def standardize_moments(self, name: str, moments: Moments) -> Moments:
         """What the moments of a feature become when it is standardized."""
-        mean, deviation = self.means[name], self.deviations[name]
-        return Moments(moments.n, (moments.mean - mean) / deviation, moments.variance / deviation**2)
+        shift, scale = self.means[name], self.deviations[name]
+        return Moments(moments.n, (moments.mean - shift) / scale, moments.variance / scale**2)
 
 
 @dataclass(frozen=True)

@@ -17,11 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from rxscreen.models.logistic import POSITIVE_WEIGHT, class_weight, with_prediction
 from rxscreen.models.scaling import Examples
 from rxscreen.operators.features import assemble_features
-from rxscreen.runtime import small_frame
+from rxscreen.runtime import shuffle_width, small_frame
 from rxscreen.sources.files import read_json, write_json
 
 SEED = 42
-MIN_ROWS_PER_TASK = 2000
+# A pass grows all trees of a forest but only one boosted tree, so it pays to spread it further.
+MIN_FOREST_ROWS_PER_TASK = 500
+MIN_BOOSTING_ROWS_PER_TASK = 8000
 IMPORTANCE_SCHEMA = "feature string, importance_percent double, importance_rank int"
 
 
@@ -35,8 +37,13 @@ class TreeEnsemble:
     model_class: ClassVar[type]
 
     def score(self, df: DataFrame) -> DataFrame:
-        """Add the probability ``score`` and ``prediction`` to standardized rows."""
-        scored = self.model.transform(assemble_features(df, self.features))
+        """Add the probability ``score`` and ``prediction`` to standardized providers.
+
+        Spark sizes partitions by bytes, but walking hundreds of trees costs far more per row
+        than a shuffle does. So the rows are first spread over all tasks.
+        """
+        spread = df.repartition(shuffle_width(df.sparkSession), "npi")
+        scored = self.model.transform(assemble_features(spread, self.features))
         score = vector_to_array("probability")[1].alias("score")
         return with_prediction(scored.select(*df.columns, score))
 
@@ -80,7 +87,7 @@ def fit_random_forest(
     seed: int = SEED,
 ) -> RandomForest:
     """A class-weighted forest by Gini impurity, with at least two rows in every leaf."""
-    rows = examples.vectors(MIN_ROWS_PER_TASK).withColumn("weight", class_weight(positive_weight))
+    rows = examples.vectors(MIN_FOREST_ROWS_PER_TASK)
     learner = RandomForestClassifier(
         numTrees=n_trees,
         maxDepth=max_depth,
@@ -91,7 +98,8 @@ def fit_random_forest(
         cacheNodeIds=True,
         seed=seed,
     )
-    return RandomForest(learner.fit(rows), examples.features)
+    model = learner.fit(rows.withColumn("weight", class_weight(positive_weight)))
+    return RandomForest(model, examples.features)
 
 
 def fit_gbt(
@@ -103,4 +111,5 @@ def fit_gbt(
 ) -> BoostedTrees:
     """Unweighted boosting of the log loss."""
     learner = GBTClassifier(maxIter=n_trees, maxDepth=max_depth, stepSize=learning_rate, seed=seed)
-    return BoostedTrees(learner.fit(examples.vectors(MIN_ROWS_PER_TASK)), examples.features)
+    model = learner.fit(examples.vectors(MIN_BOOSTING_ROWS_PER_TASK))
+    return BoostedTrees(model, examples.features)

@@ -55,7 +55,8 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Leave each node with its smallest root, and point its other roots to that one."""
     smallest = links.groupBy("node").agg(F.min("root").alias("smallest"))
     moved = join_lookup(links, smallest, ["node"], "inner")
-    return moved.selectExpr("IF(root = smallest, node, root) AS node", "smallest AS root").distinct()
+    relinked = moved.selectExpr("IF(root = smallest, node, root) AS node", "smallest AS root")
+    return relinked.distinct()
 
 
 def _contract(links: DataFrame) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxscreen.columns import LABEL, NAME_AND_PLACE, PAYMENT_TOTAL
 from rxscreen.functions.keys import all_present, names_a_provider
-from rxscreen.functions.numeric import dollars, or_zero
+from rxscreen.functions.numeric import dollars
 from rxscreen.operators.components import connected_components
 from rxscreen.operators.joins import join_lookup
 from rxscreen.operators.labels import with_label
@@ -55,9 +55,7 @@ def propose_fuzzy_links(totals: DataFrame, providers: DataFrame) -> DataFrame:
     """For each recipient without an exact match, every provider who nearly matches.
 
     Nearly means that, without outer spaces, first name, city and state are equal and the last
-    names are at most one edit apart. Names meet through keys that only such neighbours share,
-    so the work follows the number of true matches, even among very many people who have the
-    same first name and city.
+    names are at most one edit apart.
     """
     people, totals = in_parallel(
         providers.sparkSession,
@@ -65,39 +63,53 @@ def propose_fuzzy_links(totals: DataFrame, providers: DataFrame) -> DataFrame:
         lambda: materialize(totals),
     )
     trimmed = F.struct(*(F.trim(name).alias(name) for name in NAME_AND_PLACE))
-    missed = totals.join(people.drop("npi").distinct(), list(NAME_AND_PLACE), "left_anti")
+    unmatched = totals.join(people.drop("npi").distinct(), list(NAME_AND_PLACE), "left_anti")
+    missed = materialize(unmatched.withColumn("recipient", trimmed))
     people = people.select("npi", trimmed.alias("provider"))
-    names = people.groupBy("provider").agg(F.count("*").alias("n_providers"))
 
-    # Keys are hashes, so a shared key is confirmed on the names themselves.
-    same_otherwise = " AND ".join(
-        f"recipient.{name} = provider.{name}" for name in NAME_AND_PLACE if name != "last_name"
-    )
-    recipient_keys = missed.withColumn("recipient", trimmed).select("*", _edit_keys("recipient"))
-    near = materialize(
-        names.select("*", _edit_keys("provider"))
-        .join(recipient_keys.hint("merge"), "edit_key")
-        .withColumn("edit_distance", F.levenshtein("recipient.last_name", "provider.last_name"))
-        .where(f"edit_distance <= 1 AND {same_otherwise}")
-        .select(*NAME_AND_PLACE, PAYMENT_TOTAL, "provider", "n_providers", "edit_distance")
-        .distinct()
-    )
-    counts = near.groupBy(*NAME_AND_PLACE).agg(F.sum("n_providers").alias("n_candidates"))
-    counted = join_lookup(near, counts, NAME_AND_PLACE, "inner")
-    return join_lookup(people, counted, ["provider"], "inner").select(
+    near = _near_names(missed.select("recipient").distinct(), people.select("provider").distinct())
+    candidates = materialize(join_lookup(people, near, ["provider"], "inner").drop("provider"))
+    counts = candidates.groupBy("recipient").agg(F.count("*").alias("n_candidates"))
+    counted = join_lookup(missed, counts, ["recipient"], "inner")
+    return join_lookup(candidates, counted, ["recipient"], "inner").select(
         *NAME_AND_PLACE, "npi", "edit_distance", "n_candidates", F.col(PAYMENT_TOTAL).cast("double")
     )
 
 
-def _edit_keys(person: str) -> Column:
-    """One ``edit_key`` per way to put a wildcard on a letter of the last name or beside one.
+def _near_names(recipients: DataFrame, providers: DataFrame) -> DataFrame:
+    """The pairs of distinct ``recipient`` and ``provider`` names with ``edit_distance`` 0 or 1.
 
-    Two names are at most one edit apart exactly if they share such a pattern.
+    Two last names that are so close become equal when each loses at most one letter. Names
+    meet only through such shortened forms, so the work follows the number of near matches, even
+    where very many people share a first name and a city. Only hashes are shuffled for that;
+    each pair is then confirmed on the names themselves.
     """
-    name = f"{person}.last_name"
-    before, after = f"left({name}, INT(i / 2))", f"substr({name}, INT((i + 3) / 2))"
-    key = f"xxhash64({person}.first_name, {person}.city, {person}.state, {before}, {after})"
-    return F.expr(f"explode(transform(sequence(0, 2 * length({name})), i -> {key})) AS edit_key")
+
+    def shortened_forms(names: DataFrame, side: str) -> DataFrame:
+        name = f"{side}.last_name"
+        shortened = f"concat(left({name}, cut), substr({name}, cut + 2))"
+        return names.selectExpr("*", f"explode(sequence(0, length({name}))) AS cut").selectExpr(
+            f"{side}_id",
+            f"xxhash64({side}.first_name, {side}.city, {side}.state, {shortened}) AS form",
+        )
+
+    recipients = recipients.withColumn("recipient_id", F.xxhash64("recipient"))
+    providers = providers.withColumn("provider_id", F.xxhash64("provider"))
+    pairs = (
+        shortened_forms(providers, "provider")
+        # The optimizer does not see how much the forms multiply the rows, and might broadcast.
+        .join(shortened_forms(recipients, "recipient").hint("merge"), "form")
+        .select("recipient_id", "provider_id")
+        .distinct()
+    )
+    equal = (f"recipient.{name} = provider.{name}" for name in ("first_name", "city", "state"))
+    distance = "levenshtein(recipient.last_name, provider.last_name, 1) AS edit_distance"
+    return (
+        pairs.join(recipients, "recipient_id")
+        .join(providers, "provider_id")
+        .selectExpr("recipient", "provider", distance)
+        .where(" AND ".join(["edit_distance >= 0", *equal]))
+    )
 
 
 def group_recipient_profiles(payments: DataFrame) -> DataFrame:
@@ -109,8 +121,9 @@ def group_recipient_profiles(payments: DataFrame) -> DataFrame:
     registered = payments.where(F.col(profile).isNotNull())
     aliases = materialize(matchable(registered).select(profile, *NAME_AND_PLACE).distinct())
     # Linking each id to the smallest one under a name connects them all without pairing them.
-    hubs = aliases.groupBy(*NAME_AND_PLACE).agg(F.min(profile).alias("hub"), F.count("*").alias("n"))
-    edges = join_lookup(aliases, hubs.where("n > 1"), NAME_AND_PLACE, "inner")
+    names = aliases.groupBy(*NAME_AND_PLACE)
+    hubs = names.agg(F.min(profile).alias("hub"), F.count("*").alias("n")).where("n > 1")
+    edges = join_lookup(aliases, hubs, NAME_AND_PLACE, "inner")
     roots = connected_components(edges.select(profile, "hub")).withColumnRenamed("node", profile)
 
     amounts = registered.groupBy(profile).agg(F.sum("total_payment").alias("amount"))
@@ -139,6 +152,6 @@ def match_exclusions_by_name(providers: DataFrame, exclusions: DataFrame) -> Dat
         "npi",
         "n_entries",
         "first_excldate",
-        or_zero("n_namesakes").alias("n_namesakes"),
+        "n_namesakes",
         (F.col(LABEL) == 1).alias("already_labelled"),
     )

@@ -3,22 +3,52 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType
 
 from rxscreen.functions.keys import quoted
-from rxscreen.runtime import materialize
+from rxscreen.runtime import materialize, shuffle_width
 
 # A key is hot if it may hold this share of the rows; there are at most 1 / share such keys.
 HOT_KEY_SHARE = 0.001
 FIELD_BYTES = 8
 
 
+class Lookup(NamedTuple):
+    """Rows whose size has been checked, and whether they may be broadcast."""
+
+    rows: DataFrame
+    fits: bool
+
+    @classmethod
+    def of(cls, df: DataFrame | Lookup) -> Lookup:
+        """Hold ``df`` against ``spark.sql.autoBroadcastJoinThreshold``.
+
+        The optimizer's estimate is far too high after a join or an aggregation. So where it
+        exceeds the threshold, the rows are checkpointed and measured on the way.
+        """
+        if isinstance(df, Lookup):
+            return df
+        limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+        if limit < 0:
+            return cls(df, False)
+        if df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit:
+            return cls(df, True)
+        size = Observation()
+        measured = materialize(df.observe(size, F.sum(_row_bytes(df)).alias("bytes")))
+        return cls(measured, (size.get["bytes"] or 0) <= limit)
+
+    def select(self, *names: str) -> Lookup:
+        """Some of the columns, which need no new check."""
+        return Lookup(self.rows.select(*names), self.fits)
+
+
 def join_lookup(
     facts: DataFrame,
-    lookup: DataFrame,
+    lookup: DataFrame | Lookup,
     keys: Sequence[str],
     how: str = "left",
     *,
@@ -27,9 +57,8 @@ def join_lookup(
 ) -> DataFrame:
     """Equi-join ``facts`` to ``lookup`` as a left, inner, left semi or left anti join.
 
-    The lookup is broadcast only if it fits ``spark.sql.autoBroadcastJoinThreshold``, by the
-    optimizer's estimate or, where that is too high, by measurement. Otherwise both sides are
-    shuffled, and the rows of each hot key of ``facts`` are spread over many tasks.
+    The lookup is broadcast only if :meth:`Lookup.of` finds that it fits. Otherwise both sides
+    are shuffled, and the rows of each hot key of ``facts`` are spread over many tasks.
 
     ``unique_facts`` promises that no key is hot, which saves the pass that looks for them.
     ``costly_facts`` checkpoints the facts before that pass instead of computing them twice.
@@ -38,7 +67,7 @@ def join_lookup(
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"Unsupported join type {how!r}")
     keys, own = list(keys), facts.columns
-    lookup, fits = checked_for_broadcast(lookup)
+    lookup, fits = Lookup.of(lookup)
     if fits:
         joined = facts.join(F.broadcast(lookup), keys, how)
     elif unique_facts:
@@ -49,18 +78,6 @@ def join_lookup(
     return joined.selectExpr(*map(quoted, own + added))
 
 
-def checked_for_broadcast(df: DataFrame) -> tuple[DataFrame, bool]:
-    """``df``, checkpointed if it had to be measured, and whether it may be broadcast."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if limit < 0:
-        return df, False
-    if df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit:
-        return df, True
-    size = Observation()
-    measured = materialize(df.observe(size, F.sum(_row_bytes(df)).alias("bytes")))
-    return measured, (size.get["bytes"] or 0) <= limit
-
-
 def _row_bytes(df: DataFrame) -> Column:
     terms = [f"{FIELD_BYTES * (len(df.columns) + 1)}L"]
     for field in df.schema:
@@ -81,7 +98,7 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     if not hot:
         return facts.join(lookup, keys, how)
     is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot)})"
-    n_salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = shuffle_width(facts.sparkSession)
     fact_salt = F.expr(f"IF({is_hot}, pmod(spark_partition_id(), {n_salts}), 0)")
     lookup_salts = F.expr(f"explode(sequence(0, IF({is_hot}, {n_salts - 1}, 0)))")
     return (

@@ -85,7 +85,7 @@ def validation_side(df: DataFrame) -> DataFrame:
 
 
 def class_balance(claims: DataFrame, exclusions: DataFrame) -> DataFrame:
-    """Providers, lines, positives and distinct drugs on each side of the split, even an empty one."""
+    """Providers, lines, positives and distinct drugs on each side of the split, even if empty."""
     lines = claims.where("npi IS NOT NULL")
     providers = with_label(lines.groupBy("npi").agg(F.count("*").alias("n_lines")), exclusions)
     counts = (

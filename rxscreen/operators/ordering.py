@@ -75,7 +75,9 @@ def rank_descending(df: DataFrame, value: str, name: str) -> DataFrame:
     return join_lookup(df, ranks, [value], "inner")
 
 
-def _with_slice_offsets(per_slice: DataFrame, counts: Sequence[str], by: Sequence[str]) -> DataFrame:
+def _with_slice_offsets(
+    per_slice: DataFrame, counts: Sequence[str], by: Sequence[str]
+) -> DataFrame:
     """Add each count's sum over earlier slices and over all. A group has one row per slice."""
     in_order = Window.partitionBy(*by).orderBy(SLICE)
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)

@@ -25,8 +25,7 @@ def cost_outliers(claims: DataFrame, min_peers: int = 10, max_ratio: float = 3.0
     compared = join_lookup(lines, peers, ["drug_name"], "inner").withColumn(
         "cost_ratio", ratio(F.col("cost_per_claim"), F.col("peer_median"))
     )
-    # The plain comparison comes first because it spares nearly all lines the slow rounding.
-    return compared.where((F.col("cost_ratio") > max_ratio) & (comparable("cost_ratio") > max_ratio))
+    return compared.where(comparable("cost_ratio") > max_ratio)
 
 
 def opioid_outliers(summary: DataFrame, max_z_score: float = 3.0) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxscreen.columns import ATTRIBUTES, COST
@@ -38,8 +38,9 @@ def attribute_conflicts(claims: DataFrame) -> DataFrame:
         .where("n_variants > 1")
     )
     # Spark cuts each provider to two variants before the shuffle, however many it has.
+    earliest_first = Window.partitionBy("npi").orderBy("line_no")
     second = (
-        variants.withColumn("place", F.expr("row_number() OVER (PARTITION BY npi ORDER BY line_no)"))
+        variants.withColumn("place", F.row_number().over(earliest_first))
         .where("place = 2")
         .selectExpr("npi", "line_no AS first_conflict_line")
     )

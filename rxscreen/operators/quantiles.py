@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxscreen.functions.numeric import double_sql, sample_variance
 from rxscreen.operators.joins import join_lookup
 from rxscreen.operators.ordering import running_totals
+from rxscreen.operators.prepare import cast_columns
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
@@ -76,17 +77,25 @@ def _collapse_outside_brackets(
 
 
 def approx_quantiles(
-    df: DataFrame, by: Sequence[str], value: str, quantiles: Mapping[str, float]
+    df: DataFrame, by: Sequence[str], measures: Sequence[str], quantiles: Mapping[str, float]
 ) -> DataFrame:
-    """Per group: exact ``n``, ``min`` and ``max``, and each named quantile from a sketch."""
-    sketched = df.groupBy(*by).agg(
-        F.count(value).alias("n"),
-        F.min(value).alias("min"),
-        F.percentile_approx(value, list(quantiles.values()), SKETCH_ACCURACY).alias("estimates"),
-        F.max(value).alias("max"),
-    )
-    estimates = (F.col("estimates")[i].alias(name) for i, name in enumerate(quantiles))
-    return sketched.select(*by, "n", "min", *estimates, "max")
+    """Per group and ``measure`` with values: exact ``n`` and extremes, and sketched quantiles."""
+    shares = list(quantiles.values())
+
+    def summary(measure: str) -> Column:
+        return F.struct(
+            F.lit(measure).alias("measure"),
+            F.count(measure).alias("n"),
+            F.min(measure).alias("min"),
+            F.percentile_approx(measure, shares, SKETCH_ACCURACY).alias("sketched"),
+            F.max(measure).alias("max"),
+        )
+
+    doubles = cast_columns(df, dict.fromkeys(measures, "double"))
+    packed = doubles.groupBy(*by).agg(F.array(*map(summary, measures)).alias("summaries"))
+    summaries = packed.select(*by, F.inline("summaries")).where("n > 0")
+    estimates = (F.col("sketched")[i].alias(name) for i, name in enumerate(quantiles))
+    return summaries.select(*by, "measure", "n", "min", *estimates, "max")
 
 
 def describe_features(cells: DataFrame) -> DataFrame:

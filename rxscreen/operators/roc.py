@@ -107,9 +107,9 @@ def read_off_curve(points: DataFrame) -> DataFrame:
     crossings = segments.where("lowest <= highest").selectExpr(
         "*", "explode(sequence(INT(lowest), INT(highest))) AS fpr_percent"
     )
-    still_to_go = "coalesce(try_divide(100 * fp_above - fpr_percent * n_negative, 100 * negatives), 0)"
+    share_ahead = "try_divide(100 * fp_above - fpr_percent * n_negative, 100 * negatives)"
     return crossings.groupBy("fpr_percent").agg(
-        F.expr(f"max((tp_above - positives * {still_to_go}) / n_positive) AS tpr"),
+        F.expr(f"max((tp_above - positives * coalesce({share_ahead}, 0)) / n_positive) AS tpr"),
         F.max("n_negative").alias("n_negative"),
         F.max("n_positive").alias("n_positive"),
         F.lit(area).cast("double").alias("area"),

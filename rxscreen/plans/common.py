@@ -11,14 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from rxscreen.models.feature_state import TrainingSet
 from rxscreen.models.scaling import MissingClassError
 from rxscreen.runtime import small_frame
-from rxscreen.sources.layouts import CLAIMS, EXCLUSIONS, NEW_CLAIMS, NEW_PAYMENTS, PAYMENTS
+from rxscreen.sources.layouts import BASE_YEAR
 from rxscreen.sources.tables import read_sources
 
 Job = Callable[..., DataFrame]
 
-BASE_YEAR = (CLAIMS, PAYMENTS, EXCLUSIONS)
-NEW_YEAR = (NEW_CLAIMS, NEW_PAYMENTS)
-
 log = logging.getLogger(__name__)
 
 

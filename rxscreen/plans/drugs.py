@@ -114,8 +114,7 @@ def drug_feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_drug_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quartiles and the upper tail of each measure for every drug, in one pass."""
     lines = read_source(spark, data_dir, CLAIMS).where("drug_name IS NOT NULL")
-    values = long_form(lines, ["drug_name"], MEASURES, "measure")
-    return approx_quantiles(values, ["drug_name", "measure"], "value", {**QUARTILES, "q99": 0.99})
+    return approx_quantiles(lines, ["drug_name"], MEASURES, {**QUARTILES, "q99": 0.99})
 
 
 def approx_drug_prescribers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,10 +13,17 @@ from rxscreen.models.trees import fit_random_forest
 from rxscreen.operators import evaluation, roc
 from rxscreen.operators.features import with_base_features
 from rxscreen.operators.labels import paid_profiles, validation_side, with_label
-from rxscreen.plans.common import BASE_YEAR, NEW_YEAR, empty_without_both_classes, training_set
+from rxscreen.plans.common import empty_without_both_classes, training_set
 from rxscreen.plans.training import naive_bayes_scores
 from rxscreen.runtime import in_parallel, materialize, small_frame
-from rxscreen.sources.layouts import CLAIMS, EXCLUSION_UPDATES, EXCLUSIONS, PAYMENTS
+from rxscreen.sources.layouts import (
+    BASE_YEAR,
+    CLAIMS,
+    EXCLUSION_UPDATES,
+    EXCLUSIONS,
+    NEW_YEAR,
+    PAYMENTS,
+)
 from rxscreen.sources.store import Store
 from rxscreen.sources.tables import read_source, read_sources
 

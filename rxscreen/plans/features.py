@@ -16,9 +16,9 @@ from rxscreen.operators import correlation, labels
 from rxscreen.operators.drug_features import drug_cells, feature_names
 from rxscreen.operators.prepare import long_form
 from rxscreen.operators.profiles import distinct_providers
-from rxscreen.plans.common import BASE_YEAR, training_set
+from rxscreen.plans.common import training_set
 from rxscreen.runtime import in_parallel, small_frame
-from rxscreen.sources.layouts import CLAIMS, EXCLUSIONS, PAYMENTS
+from rxscreen.sources.layouts import BASE_YEAR, CLAIMS, EXCLUSIONS, PAYMENTS
 from rxscreen.sources.store import Store
 from rxscreen.sources.tables import read_source, read_sources
 

@@ -1,4 +1,4 @@
-"""The intermediate tables of a screening, each on its own, for tracing where a figure comes from."""
+"""The intermediate tables of a screening, each on its own, to trace where a figure comes from."""
 
 from __future__ import annotations
 
@@ -15,9 +15,8 @@ from rxscreen.columns import (
 from rxscreen.models.feature_state import labelled_specialties, training_lines
 from rxscreen.operators import drug_selection, features, labels, payments, profiles, segments
 from rxscreen.operators.prepare import cast_columns
-from rxscreen.plans.common import BASE_YEAR
 from rxscreen.runtime import materialize
-from rxscreen.sources.layouts import CLAIMS, EXCLUSIONS, PAYMENTS, PROVIDER_SUMMARY
+from rxscreen.sources.layouts import BASE_YEAR, CLAIMS, EXCLUSIONS, PAYMENTS, PROVIDER_SUMMARY
 from rxscreen.sources.tables import read_source, read_sources
 
 
@@ -49,7 +48,8 @@ def best_paid_recipients(spark: SparkSession, data_dir: str, n: int = 100) -> Da
 
 def numbered_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the exclusions that carry a provider number, with their legal ground."""
-    return labels.filter_valid_npi(read_source(spark, data_dir, EXCLUSIONS)).select("npi", "excltype")
+    exclusions = read_source(spark, data_dir, EXCLUSIONS)
+    return labels.filter_valid_npi(exclusions).select("npi", "excltype")
 
 
 def fraud_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +96,8 @@ def specialty_fraud_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def provider_specialty_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the weight that each provider gets from its specialty."""
-    providers = materialize(labelled_specialties(*read_sources(spark, data_dir, CLAIMS, EXCLUSIONS)))
+    claims, exclusions = read_sources(spark, data_dir, CLAIMS, EXCLUSIONS)
+    providers = materialize(labelled_specialties(claims, exclusions))
     counts = features.specialty_fraud_counts(labels.training_side(providers))
     return features.specialty_weight(providers.select("npi", "specialty"), counts)
 

@@ -10,9 +10,8 @@ from rxscreen.operators.drug_selection import project_drug_claims
 from rxscreen.operators.labels import join_fraud_label, label_providers
 from rxscreen.operators.payments import join_payments, payment_totals, rank_payments
 from rxscreen.operators.prepare import cast_columns, null_counts, preview
-from rxscreen.plans.common import BASE_YEAR
 from rxscreen.plans.inspection import unfilled_providers
-from rxscreen.sources.layouts import CLAIMS, PAYMENTS
+from rxscreen.sources.layouts import BASE_YEAR, CLAIMS, PAYMENTS
 from rxscreen.sources.store import Store
 from rxscreen.sources.tables import read_source, read_sources
 

@@ -9,8 +9,7 @@ from rxscreen.columns import LABEL, PAYMENT_TOTAL
 from rxscreen.functions.numeric import ratio
 from rxscreen.operators.labels import label_providers
 from rxscreen.operators.outliers import cost_outliers, opioid_outliers
-from rxscreen.plans.common import BASE_YEAR
-from rxscreen.sources.layouts import CLAIMS, PROVIDER_SUMMARY
+from rxscreen.sources.layouts import BASE_YEAR, CLAIMS, PROVIDER_SUMMARY
 from rxscreen.sources.tables import read_source, read_sources
 
 # The names of the cube's levels, by Spark's grouping id for (specialty, state).

@@ -15,11 +15,11 @@ from rxscreen.operators.joins import join_lookup
 from rxscreen.operators.labels import training_side, validation_side, with_label
 from rxscreen.operators.ordering import number_rows
 from rxscreen.operators.outliers import lines_above_excluded_mean
-from rxscreen.plans.common import NEW_YEAR, empty_without_both_classes, training_set
+from rxscreen.plans.common import empty_without_both_classes, training_set
 from rxscreen.plans.training import store_comparison
 from rxscreen.runtime import in_parallel, materialize
 from rxscreen.sources.files import write_json
-from rxscreen.sources.layouts import CLAIMS, EXCLUSIONS
+from rxscreen.sources.layouts import CLAIMS, EXCLUSIONS, NEW_YEAR
 from rxscreen.sources.store import Store, Table
 from rxscreen.sources.tables import read_sources
 

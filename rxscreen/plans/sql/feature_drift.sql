@@ -15,6 +15,7 @@ FROM (
         count_if(year = 'new') OVER rising
             / nullif(count_if(year = 'new') OVER whole, 0) AS new_share
     FROM yearly_feature_values
-    WINDOW whole AS (PARTITION BY feature), rising AS (PARTITION BY feature ORDER BY round(value, 9))
+    WINDOW whole AS (PARTITION BY feature),
+        rising AS (PARTITION BY feature ORDER BY round(value, 9))
 )
 GROUP BY feature

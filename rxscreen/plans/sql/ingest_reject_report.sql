@@ -6,12 +6,12 @@ SELECT
         WHEN lacks_column IS NULL THEN 'unknown_feed'
         WHEN lacks_column THEN 'missing_column'
         WHEN len(fields) IS DISTINCT FROM len(headers) THEN 'bad_record'
-        WHEN has_faulty_number THEN 'bad_number'
+        WHEN has_bad_number THEN 'bad_number'
     END AS reason,
     record_text
 FROM csv_split_records
 LEFT JOIN (
-    SELECT record_no, bool_or(place IS NULL) AS lacks_column, bool_or(is_faulty) AS has_faulty_number
+    SELECT record_no, bool_or(place IS NULL) AS lacks_column, bool_or(is_faulty) AS has_bad_number
     FROM csv_values
     GROUP BY record_no
 ) USING (record_no)

@@ -19,7 +19,8 @@ LEFT JOIN (
     FROM (
         SELECT
             record_id, total_amount_of_payment_usdollars AS amount,
-            [physician_first_name, physician_last_name, recipient_city, recipient_state] AS recipient
+            [physician_first_name, physician_last_name, recipient_city, recipient_state]
+                AS recipient
         FROM payments
     )
     LEFT JOIN unfilled_providers

@@ -12,7 +12,10 @@ FROM (
         avg(score) AS mean_score,
         avg(is_fraud) AS fraud_rate
     FROM (
-        SELECT *, row_number() OVER (ORDER BY log_odds DESC, npi) - 1 AS place, count(*) OVER () AS n
+        SELECT
+            *,
+            row_number() OVER (ORDER BY log_odds DESC, npi) - 1 AS place,
+            count(*) OVER () AS n
         FROM validation_scores
     )
     GROUP BY decile

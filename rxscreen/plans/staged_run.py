@@ -17,9 +17,9 @@ from rxscreen.models.naive_bayes import PARAMETER_SCHEMA
 from rxscreen.models.screening_model import NAIVE_BAYES, ScreeningModel
 from rxscreen.operators.features import specialty_fraud_counts, with_base_features
 from rxscreen.operators.labels import label_providers, train_valid_split, training_side
-from rxscreen.plans.common import BASE_YEAR, NEW_YEAR
 from rxscreen.plans.screening import NEW_SCORES_SCHEMA, new_provider_scores
 from rxscreen.runtime import map_in_parallel, small_frame
+from rxscreen.sources.layouts import BASE_YEAR, NEW_YEAR
 from rxscreen.sources.store import Store
 from rxscreen.sources.tables import read_table, source_location
 

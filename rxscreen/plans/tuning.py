@@ -13,8 +13,8 @@ from rxscreen.models.screening_model import LOGISTIC, ScreeningModel
 from rxscreen.models.trees import fit_random_forest
 from rxscreen.models.tuning import best_setting, held_out_counts, inner_training_sets, trial_aucs
 from rxscreen.operators.labels import validation_side
-from rxscreen.plans.common import BASE_YEAR
 from rxscreen.runtime import map_in_parallel, small_frame
+from rxscreen.sources.layouts import BASE_YEAR
 from rxscreen.sources.store import Store
 from rxscreen.sources.tables import read_sources
 

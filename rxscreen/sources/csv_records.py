@@ -27,25 +27,26 @@ def parse_records(records: DataFrame, layout: Layout) -> DataFrame:
     own = records.where(F.col("feed") == layout.name)
     headed = join_lookup(own, _headers(own, layout), ["header_text"])
     split = headed.withColumn("fields", split_fields(F.col("record_text")))
-    texts = split.withColumns(
-        {f"{f.name}_text": _field_text(F.col(f"{f.name}_index")) for f in layout.fields}
+    texts = {field: f"get(texts, {i})" for i, field in enumerate(layout.fields)}
+    typed = split.withColumn("texts", _texts_at("indexes")).withColumns(
+        {field.name: parse_value(F.expr(texts[field]), field.data_type) for field in texts}
     )
-    typed = texts.withColumns(
-        {f.name: parse_value(F.col(f"{f.name}_text"), f.data_type) for f in layout.fields}
-    )
-    names = [field.name for field in layout.fields]
-    unreadable = " OR ".join(f"({name} IS NULL AND {name}_text IS NOT NULL)" for name in names)
+    numbers = [field for field in texts if field.data_type != "string"]
+    unreadable = " OR ".join(f"({f.name} IS NULL AND {texts[f]} IS NOT NULL)" for f in numbers)
     reason = f"""
-        CASE WHEN headers IS NULL OR size(missing_headers) > 0 THEN 'missing_column'
+        CASE WHEN headers IS NULL OR array_min(indexes) < 0 THEN 'missing_column'
              WHEN fields IS NULL OR size(fields) != size(headers) THEN 'bad_record'
              WHEN {unreadable} THEN 'bad_number'
         END
     """
-    others = [_other_columns().alias("other_columns")] if layout.keeps_other_columns else []
+    values = [F.col(field.name) for field in layout.fields]
+    if layout.keeps_other_columns:
+        others = F.map_from_arrays("other_headers", _texts_at("other_indexes"))
+        values.append(others.alias("other_columns"))
     return (
         typed.withColumn("reason", F.expr(reason))
         .withColumn("record_text", F.expr("IF(reason IS NULL, NULL, record_text)"))
-        .select(*VERDICT_COLUMNS, *names, *others)
+        .select(*VERDICT_COLUMNS, *values)
     )
 
 
@@ -69,28 +70,23 @@ def check_all_feeds(records: DataFrame) -> DataFrame:
 
 def _headers(records: DataFrame, layout: Layout) -> DataFrame:
     """Each header line once: its ``headers``, null if malformed, and where each column is."""
-    line, needed = F.col("header_text"), F.lit(layout.required_headers)
-    return (
-        records.select(line)
-        .distinct()
-        .withColumn("headers", F.transform(split_fields(line), unescape))
-        .select(
-            "*",
-            F.array_except(needed, "headers").alias("missing_headers"),
-            F.array_except("headers", needed).alias("other_headers"),
-            *(_index_of(field.header).alias(f"{field.name}_index") for field in layout.fields),
-        )
+    line, needed = F.col("header_text"), F.lit([field.header for field in layout.fields])
+    others = F.array_except("headers", needed)
+
+    def index_of(header: Column) -> Column:
+        return (F.array_position("headers", header) - 1).cast("int")
+
+    lines = records.select(line).distinct()
+    return lines.withColumn("headers", F.transform(split_fields(line), unescape)).withColumns(
+        {
+            "indexes": F.transform(needed, index_of),
+            "other_headers": others,
+            "other_indexes": F.transform(others, index_of),
+        }
     )
 
 
-def _index_of(header: Column | str) -> Column:
-    return (F.array_position("headers", header) - 1).cast("int")
-
-
-def _field_text(index: Column) -> Column:
-    return null_if_missing(unescape(F.get("fields", index)))
-
-
-def _other_columns() -> Column:
-    texts = F.transform("other_headers", lambda header: _field_text(_index_of(header)))
-    return F.map_from_arrays("other_headers", texts)
+def _texts_at(indexes: str) -> Column:
+    """The texts of a record's ``fields`` at an array of indexes, with missing values as null."""
+    picked = F.transform(indexes, lambda index: unescape(F.get("fields", index)))
+    return F.transform(picked, null_if_missing)

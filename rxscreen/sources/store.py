@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rxscreen.functions.keys import quoted
-from rxscreen.operators.joins import join_lookup
+from rxscreen.operators.joins import Lookup, join_lookup
 from rxscreen.operators.prepare import latest_per_key
 from rxscreen.runtime import fresh_folder, map_in_parallel
 from rxscreen.sources.files import matching_paths, read_json, write_json
@@ -102,8 +102,11 @@ class Table:
         if self.key and len(self._current_versions()) > MAX_PENDING_BATCHES:
             self.replace(self.read())
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that match ``keys`` in the key columns that it has."""
+    def read(self, keys: Lookup | None = None) -> DataFrame:
+        """The current rows, or only those that match one of the distinct ``keys``.
+
+        ``keys`` may hold just some of the key columns.
+        """
         versions = self._current_versions()
         if not self.key or len(versions) == 1:
             return self._restrict(self.scan(versions), keys)
@@ -114,6 +117,10 @@ class Table:
         untouched = join_lookup(self.scan(base), touched, self.key, "left_anti", unique_facts=True)
         return self._newest_rows(batches).unionByName(untouched)
 
+    def batch(self, batch_id: str) -> DataFrame:
+        """The rows that were added under this id."""
+        return self.scan([v for v in self.versions() if (v.kind, v.label) == (BATCH, batch_id)])
+
     def scan(self, versions: Sequence[Version]) -> DataFrame:
         """The rows of the given writes, as they were written."""
         schema = read_json(self.spark, f"{versions[-1].path}/{MARKER}")["schema"]
@@ -127,14 +134,14 @@ class Table:
         start = max((i for i, version in enumerate(versions) if version.kind == FULL), default=0)
         return versions[start:]
 
-    def _restrict(self, rows: DataFrame, keys: DataFrame | None) -> DataFrame:
+    def _restrict(self, rows: DataFrame, keys: Lookup | None) -> DataFrame:
         if keys is None:
             return rows
-        shared = [name for name in self.key if name in keys.columns]
-        wanted = keys.select(*shared).distinct()
+        shared = [name for name in self.key if name in keys.rows.columns]
+        wanted = keys.select(*shared)
         return join_lookup(rows, wanted, shared, "left_semi", unique_facts=shared == self.key)
 
-    def _newest_rows(self, versions: Sequence[Version], keys: DataFrame | None = None) -> DataFrame:
+    def _newest_rows(self, versions: Sequence[Version], keys: Lookup | None = None) -> DataFrame:
         # Folder names start with the version number, so file paths sort by age.
         rows = self.scan(versions).withColumn("_file", F.col("_metadata.file_path"))
         return latest_per_key(self._restrict(rows, keys), self.key, ["_file"]).drop("_file")

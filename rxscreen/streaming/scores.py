@@ -15,10 +15,10 @@ from rxscreen.operators.drug_features import (
     first_lines_to_cells,
     selected_lines,
 )
-from rxscreen.operators.joins import join_lookup
+from rxscreen.operators.joins import Lookup, join_lookup
 from rxscreen.operators.payments import join_payments, matchable, payment_totals
 from rxscreen.operators.profiles import merge_provider_totals, provider_totals, totals_to_statistics
-from rxscreen.runtime import in_parallel, materialize
+from rxscreen.runtime import in_parallel
 from rxscreen.sources.store import Store, Table
 from rxscreen.streaming.feeds import start_job
 
@@ -67,16 +67,17 @@ class _Scorer:
             lambda: merge_into(self.first_lines, drug_lines, _first_lines, batch_id),
             lambda: merge_into(self.recipients, paid, _added_totals, batch_id),
         )
-        self.scores.add(self._score(self._touched_providers(lines, paid)), batch_id)
+        self.scores.add(self._score(self._touched_providers(batch_id)), batch_id)
 
-    def _touched_providers(self, lines: DataFrame, recipients: DataFrame) -> DataFrame:
+    def _touched_providers(self, batch_id: str) -> Lookup:
+        """The current totals of the providers with a new line or a new payment."""
+        recipients = self.recipients.batch(batch_id).select(*NAME_AND_PLACE)
         known = matchable(self.providers.read())
-        paid = join_lookup(known, recipients.select(*NAME_AND_PLACE), NAME_AND_PLACE, "left_semi")
-        return materialize(paid.select("npi").union(lines.select("npi")).distinct())
+        paid = join_lookup(known, recipients, NAME_AND_PLACE, "left_semi")
+        return Lookup.of(self.providers.batch(batch_id).unionByName(paid).dropDuplicates(["npi"]))
 
-    def _score(self, touched: DataFrame) -> DataFrame:
-        statistics = totals_to_statistics(self.providers.read(keys=touched))
-        profiles = join_payments(statistics, self.recipients.read())
+    def _score(self, touched: Lookup) -> DataFrame:
+        profiles = join_payments(totals_to_statistics(touched.rows), self.recipients.read())
         cells = first_lines_to_cells(self.first_lines.read(keys=touched))
         features = self.model.state.apply_cells(label_free_features(profiles, ["n_lines"]), cells)
         scored = self.model.classifier().score(self.model.scaler.standardize(features))

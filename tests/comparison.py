@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 TOLERANCE = 1e-9
 
@@ -54,3 +55,14 @@ def _close(value: object, other: object) -> bool:
     if isinstance(value, float) and isinstance(other, float):
         return math.isclose(value, other, rel_tol=TOLERANCE, abs_tol=TOLERANCE)
     return value == other
+
+
+def run_side_by_side(
+    jobs: Mapping[str, Callable[..., DataFrame]], spark: SparkSession, data_dir: str
+) -> dict[str, Future]:
+    """Run jobs a few at a time, to save waiting. Each outcome, even an error, is kept by name."""
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            name: pool.submit(lambda job: job(spark, data_dir).toArrow(), job)
+            for name, job in jobs.items()
+        }
