@@ -2,20 +2,22 @@
 
 No line has a label of its own, so each inherits that of its prescriber. A logistic regression
 then learns how much it matters that a line departs from what is usual for its drug, and how
-much that its prescriber looks suspicious overall.
+much that its prescriber looks suspicious overall, by the log odds of a provider model.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxscreen.functions.numeric import log10_plus_one, sample_variance
-from rxscreen.models.logistic import LogisticModel, fit_logistic
+from rxscreen.models.logistic import LogisticModel, fit_balanced_logistic
 from rxscreen.models.scaling import Examples, Scaler
 from rxscreen.operators.joins import join_lookup
+from rxscreen.sources.files import write_json
+from rxscreen.sources.store import Table
 
 # The figures of a line that are compared, on a log scale, with other lines of its drug.
 LINE_FIGURES = {
@@ -43,19 +45,19 @@ def drug_norms(claims: DataFrame) -> DataFrame:
 
 
 def line_features(lines: DataFrame, norms: DataFrame, providers: DataFrame) -> DataFrame:
-    """The lines of the scored ``providers``, with those providers' columns and the features.
+    """The lines of ``providers``, with their columns, such as ``provider_risk``, and z-scores.
 
     A figure that is missing, or whose drug has no norm, counts as usual.
     """
     compared = join_lookup(_with_line_figures(lines), norms, ["drug_name"])
-    features = {"provider_risk": F.expr("signum(log_odds) * log1p(abs(log_odds))")}
+    features = {}
     for name in LINE_FIGURES:
         z_score = f"coalesce(try_divide({name} - {name}_mean, {name}_deviation), 0)"
         features[f"{name}_z"] = F.expr(f"greatest(least({z_score}, {MAX_Z_SCORE}), -{MAX_Z_SCORE})")
     return (
         join_lookup(compared, providers, ["npi"], "inner")
         .withColumns(features)
-        .select("line_no", "drug_name", *providers.columns, *LINE_FEATURES)
+        .select("line_no", "drug_name", *providers.columns, *features)
     )
 
 
@@ -68,11 +70,14 @@ class ClaimModel:
 
     @classmethod
     def fit(cls, training_lines: DataFrame) -> ClaimModel:
-        """Fit on labelled lines, with both classes weighing the same in total."""
+        """Fit on the labelled lines of the training providers."""
         examples = Examples.from_rows(training_lines, LINE_FEATURES, key="line_no")
-        examples.require_both_classes()
-        balance = examples.count(0) / examples.count(1)
-        return cls(examples.scaler, fit_logistic(examples, c=1.0, positive_weight=balance))
+        return cls(examples.scaler, fit_balanced_logistic(examples))
+
+    def save(self, table: Table) -> None:
+        """Publish the model as the table's new version."""
+        with table.new_folder() as folder:
+            write_json(table.spark, f"{folder}/model.json", asdict(self))
 
     def score(self, lines: DataFrame) -> DataFrame:
         """Add ``score``, ``prediction`` and the figure that is ``most_unusual`` for the drug."""

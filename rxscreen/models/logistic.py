@@ -43,10 +43,10 @@ class LogisticModel:
     coefficients: Mapping[str, float]
 
     def score(self, df: DataFrame) -> DataFrame:
-        """Add the probability ``score`` and ``prediction`` to standardized rows."""
+        """Add ``log_odds``, the probability ``score`` and ``prediction`` to standardized rows."""
         terms = [f"{double_sql(beta)} * {quoted(name)}" for name, beta in self.coefficients.items()]
-        log_odds = F.expr(" + ".join([double_sql(self.intercept), *terms]))
-        return with_prediction(df.withColumn("score", sigmoid(log_odds)))
+        linear = df.withColumn("log_odds", F.expr(" + ".join([double_sql(self.intercept), *terms])))
+        return with_prediction(linear.withColumn("score", sigmoid(F.col("log_odds"))))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model into a new folder."""
@@ -76,6 +76,12 @@ def fit_logistic(
     return fit_logistic_grid(examples, [setting])[setting]
 
 
+def fit_balanced_logistic(examples: Examples) -> LogisticModel:
+    """A mildly penalised model in which both classes weigh the same in total."""
+    examples.require_both_classes()
+    return fit_logistic(examples, c=1.0, positive_weight=examples.count(0) / examples.count(1))
+
+
 def fit_logistic_grid(
     examples: Examples, settings: Iterable[LogisticSetting]
 ) -> dict[LogisticSetting, LogisticModel]:

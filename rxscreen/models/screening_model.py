@@ -137,7 +137,7 @@ class ScreeningModel:
 
 
 def outcome_columns(scored: DataFrame) -> list[str]:
-    """The columns that a classifier added, finest first. Only naive Bayes gives ``log_odds``."""
+    """The columns that a classifier added, finest first. The trees give no ``log_odds``."""
     return [name for name in ("log_odds", "score", "prediction") if name in scored.columns]
 
 

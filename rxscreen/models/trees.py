@@ -99,6 +99,9 @@ def fit_random_forest(
         seed=seed,
     )
     model = learner.fit(rows.withColumn("weight", class_weight(positive_weight)))
+    # The training summary would travel to every scoring task. It holds the session, which in
+    # Spark 4.1 cannot be serialized any more once anything has used an Observation in it.
+    model._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
     return RandomForest(model, examples.features)
 
 

@@ -5,16 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType
 
 from rxscreen.functions.keys import quoted
-from rxscreen.runtime import materialize, shuffle_width
+from rxscreen.runtime import fresh_folder, materialize, shuffle_width
 
 # A key is hot if it may hold this share of the rows; there are at most 1 / share such keys.
 HOT_KEY_SHARE = 0.001
-FIELD_BYTES = 8
 
 
 class Lookup(NamedTuple):
@@ -28,18 +26,17 @@ class Lookup(NamedTuple):
         """Hold ``df`` against ``spark.sql.autoBroadcastJoinThreshold``.
 
         The optimizer's estimate is far too high after a join or an aggregation. So where it
-        exceeds the threshold, the rows are checkpointed and measured on the way.
+        exceeds the threshold, the rows are written out and their real size decides.
         """
         if isinstance(df, Lookup):
             return df
         limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
         if limit < 0:
             return cls(df, False)
-        if df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit:
+        if _estimated_bytes(df) <= limit:
             return cls(df, True)
-        size = Observation()
-        measured = materialize(df.observe(size, F.sum(_row_bytes(df)).alias("bytes")))
-        return cls(measured, (size.get["bytes"] or 0) <= limit)
+        written = _write_unpacked(df)
+        return cls(written, _estimated_bytes(written) <= limit)
 
     def select(self, *names: str) -> Lookup:
         """Some of the columns, which need no new check."""
@@ -78,12 +75,15 @@ def join_lookup(
     return joined.selectExpr(*map(quoted, own + added))
 
 
-def _row_bytes(df: DataFrame) -> Column:
-    terms = [f"{FIELD_BYTES * (len(df.columns) + 1)}L"]
-    for field in df.schema:
-        if isinstance(field.dataType, StringType) or not isinstance(field.dataType, AtomicType):
-            terms.append(f"coalesce(octet_length(CAST({quoted(field.name)} AS STRING)), 0)")
-    return F.expr(" + ".join(terms))
+def _estimated_bytes(df: DataFrame) -> int:
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _write_unpacked(df: DataFrame) -> DataFrame:
+    """A scratch copy of ``df`` without compression, so its files are as large as its values."""
+    folder = fresh_folder(df.sparkSession)
+    df.write.option("parquet.enable.dictionary", False).parquet(folder, compression="none")
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxscreen.columns import LABEL
 from rxscreen.models.claim_model import LINE_FEATURES, ClaimModel, drug_norms, line_features
-from rxscreen.models.screening_model import NAIVE_BAYES, ScreeningModel, outcome_columns
+from rxscreen.models.logistic import fit_balanced_logistic
+from rxscreen.models.screening_model import LOGISTIC, NAIVE_BAYES, ScreeningModel, outcome_columns
 from rxscreen.operators.evaluation import classification_metrics
 from rxscreen.operators.joins import join_lookup
 from rxscreen.operators.labels import training_side, validation_side, with_label
@@ -18,7 +17,6 @@ from rxscreen.operators.outliers import lines_above_excluded_mean
 from rxscreen.plans.common import empty_without_both_classes, training_set
 from rxscreen.plans.training import store_comparison
 from rxscreen.runtime import in_parallel, materialize
-from rxscreen.sources.files import write_json
 from rxscreen.sources.layouts import CLAIMS, EXCLUSIONS, NEW_YEAR
 from rxscreen.sources.store import Store, Table
 from rxscreen.sources.tables import read_sources
@@ -152,22 +150,24 @@ def claim_fraud_scores(
         lambda: training_set(spark, data_dir),
         lambda: store.publish("drug_norms", drug_norms(claims)),
     )
-    screen = ScreeningModel.fit(training, [NAIVE_BAYES])
-    known = screen.classifier().score(training.providers).select("npi", "split", LABEL, "log_odds")
+    regression = fit_balanced_logistic(training.examples)
+    screen = ScreeningModel(training.state, training.examples.scaler, {LOGISTIC: regression})
+    risk = "log_odds AS provider_risk"
+    known = regression.score(training.providers).selectExpr("npi", "split", LABEL, risk)
     lines = materialize(line_features(claims, norms, known).drop("drug_name"))
     model = ClaimModel.fit(training_side(lines))
-    with store.table("claim_model").new_folder() as folder:
-        write_json(spark, f"{folder}/model.json", asdict(model))
-
-    def store_metrics() -> None:
-        metrics = classification_metrics(model.score(validation_side(lines)))
-        store.publish("claim_model_metrics", metrics)
 
     def store_scores() -> DataFrame:
         providers = screen.score_new_data(new_claims, new_payments)
-        providers = providers.selectExpr("npi", "log_odds", "score AS provider_score")
+        providers = providers.selectExpr("npi", risk, "score AS provider_score")
         new_lines = line_features(new_claims.dropDuplicates(["line_no"]), norms, providers)
         scores = model.score(new_lines).drop("log_odds", *LINE_FEATURES)
         return store.publish("claim_scores", scores)
 
-    return in_parallel(spark, store_scores, store_metrics)[0]
+    def store_models_and_metrics() -> None:
+        screen.save(store.table("claim_provider_model"))
+        model.save(store.table("claim_model"))
+        metrics = classification_metrics(model.score(validation_side(lines)))
+        store.publish("claim_model_metrics", metrics)
+
+    return in_parallel(spark, store_scores, store_models_and_metrics)[0]
