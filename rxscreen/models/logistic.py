@@ -23,7 +23,8 @@ POSITIVE_WEIGHT = 2000
 LOSS_FACTOR = 1e5
 
 MAX_ITERATIONS = 1000
-MIN_ROWS_PER_TASK = 50_000
+# The fewest and the most rows that a training task should have.
+ROWS_PER_TASK = (50_000, 1_000_000)
 # A principal axis with a smaller share of the variance is floating-point noise.
 MIN_VARIANCE_SHARE = 1e-12
 
@@ -91,7 +92,7 @@ def fit_logistic_grid(
     costs the solver many passes. So it works on their principal axes, and the coefficients are
     rotated back. A rotation changes neither the losses nor the penalty.
     """
-    vectors = examples.vectors(MIN_ROWS_PER_TASK)
+    vectors = examples.vectors(*ROWS_PER_TASK)
     rotation = PCA(k=len(examples.features), inputCol="features", outputCol="rotated").fit(vectors)
     n_axes = max(1, int((rotation.explainedVariance.toArray() > MIN_VARIANCE_SHARE).sum()))
     leading = VectorSlicer(inputCol="rotated", outputCol="axes", indices=list(range(n_axes)))

@@ -17,8 +17,6 @@ from rxscreen.functions.numeric import double_sql
 from rxscreen.operators.features import assemble_features
 from rxscreen.runtime import materialize
 
-MAX_ROWS_PER_TASK = 1_000_000
-
 
 class MissingClassError(ValueError):
     """The training rows hold no fraud case, or nothing else."""
@@ -133,7 +131,7 @@ class Examples:
                 f"{self.count(0)} negative rows."
             )
 
-    def vectors(self, min_rows_per_task: int) -> DataFrame:
+    def vectors(self, min_rows_per_task: int, max_rows_per_task: int) -> DataFrame:
         """A checkpoint of the rows as the ``features`` and ``label`` columns that MLlib reads.
 
         A learner passes over them hundreds of times, so they are spread only as widely as
@@ -141,7 +139,7 @@ class Examples:
         """
         self.require_both_classes()
         n, cores = self.count(), self.rows.sparkSession.sparkContext.defaultParallelism
-        n_tasks = max(math.ceil(n / MAX_ROWS_PER_TASK), min(cores, n // min_rows_per_task))
+        n_tasks = max(math.ceil(n / max_rows_per_task), min(cores, n // min_rows_per_task))
         placed = self.rows.repartition(n_tasks, self.key).sortWithinPartitions(self.key)
         two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
         label = F.col(LABEL).cast("double").alias("label", metadata=two_classes)

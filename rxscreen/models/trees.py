@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from rxscreen.models.logistic import POSITIVE_WEIGHT, class_weight, with_prediction
 from rxscreen.models.scaling import Examples
 from rxscreen.operators.features import assemble_features
-from rxscreen.runtime import shuffle_width, small_frame
+from rxscreen.runtime import small_frame, task_count
 from rxscreen.sources.files import read_json, write_json
 
 SEED = 42
-# A pass grows all trees of a forest but only one boosted tree, so it pays to spread it further.
-MIN_FOREST_ROWS_PER_TASK = 500
-MIN_BOOSTING_ROWS_PER_TASK = 8000
+# The fewest and the most rows that a training task should have. A forest grows all its trees in
+# each pass, so it needs far more time and memory per row.
+FOREST_ROWS_PER_TASK = (500, 50_000)
+BOOSTING_ROWS_PER_TASK = (8000, 1_000_000)
 IMPORTANCE_SCHEMA = "feature string, importance_percent double, importance_rank int"
 
 
@@ -42,7 +43,7 @@ class TreeEnsemble:
         Spark sizes partitions by bytes, but walking hundreds of trees costs far more per row
         than a shuffle does. So the rows are first spread over all tasks.
         """
-        spread = df.repartition(shuffle_width(df.sparkSession), "npi")
+        spread = df.repartition(task_count(df.sparkSession), "npi")
         scored = self.model.transform(assemble_features(spread, self.features))
         score = vector_to_array("probability")[1].alias("score")
         return with_prediction(scored.select(*df.columns, score))
@@ -87,7 +88,7 @@ def fit_random_forest(
     seed: int = SEED,
 ) -> RandomForest:
     """A class-weighted forest by Gini impurity, with at least two rows in every leaf."""
-    rows = examples.vectors(MIN_FOREST_ROWS_PER_TASK)
+    rows = examples.vectors(*FOREST_ROWS_PER_TASK)
     learner = RandomForestClassifier(
         numTrees=n_trees,
         maxDepth=max_depth,
@@ -114,5 +115,5 @@ def fit_gbt(
 ) -> BoostedTrees:
     """Unweighted boosting of the log loss."""
     learner = GBTClassifier(maxIter=n_trees, maxDepth=max_depth, stepSize=learning_rate, seed=seed)
-    model = learner.fit(examples.vectors(MIN_BOOSTING_ROWS_PER_TASK))
+    model = learner.fit(examples.vectors(*BOOSTING_ROWS_PER_TASK))
     return BoostedTrees(model, examples.features)

@@ -16,6 +16,7 @@ from rxscreen.models.feature_state import (
     labelled_features,
     training_lines,
 )
+from rxscreen.models.screening_model import outcome_columns
 from rxscreen.operators.drug_features import drug_cells
 from rxscreen.operators.drug_selection import drug_ttest, significant_drug_measures
 from rxscreen.operators.features import specialty_fraud_counts
@@ -73,8 +74,8 @@ def trial_aucs(scores: Mapping[Trial, DataFrame]) -> dict[Trial, float | None]:
         return {}
     trials = list(scores)
     numbered = union_all(
-        scores[trial].select(F.lit(number).alias("trial"), LABEL, "score")
-        for number, trial in enumerate(trials)
+        scored.selectExpr(f"{number} AS trial", LABEL, f"{outcome_columns(scored)[0]} AS score")
+        for number, scored in enumerate(scores.values())
     )
     return {trials[number]: auc for number, auc in roc_auc(numbered, by=["trial"]).collect()}
 

@@ -9,10 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxscreen.functions.keys import quoted
-from rxscreen.runtime import fresh_folder, materialize, shuffle_width
+from rxscreen.runtime import fresh_folder, materialize, task_count
 
-# A key is hot if it may hold this share of the rows; there are at most 1 / share such keys.
-HOT_KEY_SHARE = 0.001
+# The optimizer's estimates go by compressed file sizes, so only small ones are taken on trust.
+MAX_TRUSTED_ESTIMATE = 10 * 2**20
+
+# Hot keys are the most frequent ones in a sample. Any key that misses the list holds less than
+# a thousandth of the rows, or fewer than about a thousand.
+SAMPLE_SHARE = 0.01
+MAX_HOT_KEYS = 1000
+MIN_SAMPLED_ROWS = 10
 
 
 class Lookup(NamedTuple):
@@ -25,15 +31,15 @@ class Lookup(NamedTuple):
     def of(cls, df: DataFrame | Lookup) -> Lookup:
         """Hold ``df`` against ``spark.sql.autoBroadcastJoinThreshold``.
 
-        The optimizer's estimate is far too high after a join or an aggregation. So where it
-        exceeds the threshold, the rows are written out and their real size decides.
+        The optimizer's estimate is far too high after a join or an aggregation. So unless it
+        is small, the rows are written out and their real size decides.
         """
         if isinstance(df, Lookup):
             return df
         limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
         if limit < 0:
             return cls(df, False)
-        if _estimated_bytes(df) <= limit:
+        if _estimated_bytes(df) <= min(limit, MAX_TRUSTED_ESTIMATE):
             return cls(df, True)
         written = _write_unpacked(df)
         return cls(written, _estimated_bytes(written) <= limit)
@@ -90,15 +96,18 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     """Shuffle join in which the lookup rows of hot keys are copied to every salt.
 
     A fact's salt is the partition it came from. That spreads even identical rows, and unlike
-    a random salt it comes out the same when a task is retried.
+    a random salt it comes out the same when a task is retried. Which keys count as hot decides
+    only where rows are joined, never whether.
     """
     key_types = dict(facts.dtypes)
     key_hash = f"xxhash64({', '.join(f'CAST({quoted(k)} AS {key_types[k]})' for k in keys)})"
-    hot = facts.selectExpr(f"{key_hash} AS hash").freqItems(["hash"], HOT_KEY_SHARE).first()[0]
+    sampled = facts.select(keys).sample(SAMPLE_SHARE, seed=0).groupBy(F.expr(key_hash)).count()
+    frequent = sampled.where(F.col("count") >= MIN_SAMPLED_ROWS)
+    hot = [row[0] for row in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
     if not hot:
         return facts.join(lookup, keys, how)
     is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot)})"
-    n_salts = shuffle_width(facts.sparkSession)
+    n_salts = task_count(facts.sparkSession)
     fact_salt = F.expr(f"IF({is_hot}, pmod(spark_partition_id(), {n_salts}), 0)")
     lookup_salts = F.expr(f"explode(sequence(0, IF({is_hot}, {n_salts - 1}, 0)))")
     return (

@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxscreen.operators.joins import join_lookup
+from rxscreen.functions.keys import quoted
+from rxscreen.operators.joins import Lookup, join_lookup
 from rxscreen.runtime import materialize
 
 SLICE = "_slice"
@@ -34,15 +35,16 @@ def running_totals(
     sliced = materialize(df.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
     per_slice = sliced.groupBy(SLICE, *by).agg(*(F.sum(name).alias(name) for name in counts))
     offsets = _with_slice_offsets(per_slice, counts, by).drop(*counts)
-    # A slice is bounded, so the join key is never hot, and the window reuses its shuffle.
-    joined = sliced.join(offsets, [SLICE, *by])
     so_far = Window.partitionBy(SLICE, *by).orderBy(*order_by)
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = [
-        (F.col(f"{name}_before") + F.sum(name).over(so_far)).alias(f"{name}_running")
-        for name in counts
-    ]
-    return joined.select(*df.columns, *running, *(f"{name}_total" for name in counts))
+    # Hashing would give some tasks several slices and others none.
+    one_per_task = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), SLICE)
+    within = one_per_task.withColumns({f"{n}_within": F.sum(n).over(so_far) for n in counts})
+    return _join_offsets(within, offsets, by).selectExpr(
+        *map(quoted, df.columns),
+        *(f"{name}_before + {name}_within AS {name}_running" for name in counts),
+        *(f"{name}_total" for name in counts),
+    )
 
 
 def number_rows(df: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
@@ -58,7 +60,7 @@ def number_rows(df: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
     offsets = _with_slice_offsets(per_slice, ["n"], by=()).selectExpr(
         SLICE, "n_before - first_id + 1 AS _shift", "n_total AS n_rows"
     )
-    return join_lookup(sliced, offsets, [SLICE], "inner", unique_facts=True).select(
+    return _join_offsets(sliced, offsets, by=()).select(
         *df.columns, (F.col("_id") + F.col("_shift")).alias("position"), "n_rows"
     )
 
@@ -87,3 +89,9 @@ def _with_slice_offsets(
         *(F.coalesce(F.sum(n).over(earlier), F.lit(0)).alias(f"{n}_before") for n in counts),
         *(F.sum(n).over(whole).alias(f"{n}_total") for n in counts),
     )
+
+
+def _join_offsets(sliced: DataFrame, offsets: DataFrame, by: Sequence[str]) -> DataFrame:
+    # Without groups there is one offset per shuffle partition, however many rows there are.
+    checked = Lookup.of(offsets) if by else Lookup(offsets, fits=True)
+    return join_lookup(sliced, checked, [SLICE, *by], unique_facts=True)

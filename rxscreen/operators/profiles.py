@@ -55,9 +55,10 @@ def totals_to_statistics(totals: DataFrame) -> DataFrame:
     """
     columns = [name for name in totals.columns if name not in _MEASURE_TOTALS]
     for measure in MEASURES:
+        # Dividing whole cents makes the mean of equal values exactly their maximum.
         columns += [
             f"coalesce(DOUBLE({measure}_sum), 0D) AS {measure}_sum",
-            f"try_divide(DOUBLE({measure}_sum), {measure}_n) AS {measure}_mean",
+            f"try_divide(DOUBLE({measure}_sum * 100), {measure}_n) / 100 AS {measure}_mean",
             f"DOUBLE({measure}_max) AS {measure}_max",
         ]
     return totals.selectExpr(*columns)

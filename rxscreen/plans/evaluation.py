@@ -79,11 +79,12 @@ def cost_baseline_roc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace the exact ROC curve of ranking providers by drug cost, which a model should beat."""
     claims, exclusions = read_sources(spark, data_dir, CLAIMS, EXCLUSIONS)
     costs = claims.where("npi IS NOT NULL").groupBy("npi").agg(or_zero(F.sum(COST)).alias("score"))
-    points = materialize(roc.roc_points(with_label(costs, exclusions)))
-    curve, (area,) = in_parallel(
-        spark, lambda: roc.roc_curve(points), points.agg(roc.curve_area()).first
-    )
-    return curve.withColumn("area", F.lit(area).cast("double"))
+    return _curve_with_area(with_label(costs, exclusions), "score")
+
+
+def naive_bayes_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace the exact ROC curve of naive Bayes on the validation providers, by their log odds."""
+    return _curve_with_area(validation_scores(spark, data_dir), "log_odds")
 
 
 def approx_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,6 +146,14 @@ def backtest_later_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("lift", ratio(F.col("later_rate"), side_rate))
 
 
+def _curve_with_area(scored: DataFrame, score: str) -> DataFrame:
+    points = materialize(roc.roc_points(scored, score))
+    curve, (area,) = in_parallel(
+        scored.sparkSession, lambda: roc.roc_curve(points), points.agg(roc.curve_area()).first
+    )
+    return curve.withColumn("area", F.lit(area).cast("double"))
+
+
 def _per_base_feature(compared: DataFrame) -> DataFrame:
     names = small_frame(compared.sparkSession, zip(BASE_FEATURES), "feature string")
     return names.join(compared, "feature", "left")

@@ -97,7 +97,8 @@ def review_queue_by_state(
 ) -> DataFrame:
     """Store each state's riskiest new prescribers who are not yet excluded, with the main reason.
 
-    The table is partitioned by ``queue``, the state's name, so that one state can be read alone.
+    The table is partitioned by ``queue``, the state's code, so that one state can be read alone.
+    Garbled states, which might not be valid folder names, share the partition ``other``.
     """
     exclusions, *feeds = read_sources(spark, data_dir, EXCLUSIONS, *NEW_YEAR)
     model = ScreeningModel.fit(training_set(spark, data_dir), [NAIVE_BAYES])
@@ -112,8 +113,8 @@ def review_queue_by_state(
         "log_odds",
         model.classifier().top_feature().alias("top_feature"),
     ).where(F.col("queue_rank") <= queue_length)
-    # A folder name cannot hold an empty state, so the state is also kept in the files.
-    filed = queues.withColumn("queue", F.col("state"))
+    is_code = F.col("state").rlike(r"\A[A-Z0-9]{1,32}\z")
+    filed = queues.withColumn("queue", F.when(is_code, F.col("state")).otherwise("other"))
     return Store(spark, output_dir).publish("review_queues", filed, ["queue"]).drop("queue")
 
 

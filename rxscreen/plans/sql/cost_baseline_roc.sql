@@ -1,31 +1,3 @@
 -- The exact ROC curve of ranking providers by drug cost.
--- uses: labelled_providers
-WITH steps AS (
-    SELECT total_drug_cost_sum AS threshold, sum(1 - is_fraud) AS across, sum(is_fraud) AS up
-    FROM labelled_providers
-    GROUP BY threshold
-),
-points AS (
-    SELECT
-        threshold, across, up,
-        sum(across) OVER falling::BIGINT AS fp,
-        sum(up) OVER falling::BIGINT AS tp,
-        sum(across) OVER () AS n_negative,
-        sum(up) OVER () AS n_positive,
-        row_number() OVER falling = 1
-            OR lead((across, up)) OVER falling IS DISTINCT FROM (across, up) AS kept
-    FROM steps
-    WINDOW falling AS (ORDER BY threshold DESC)
-    QUALIFY n_negative > 0 AND n_positive > 0
-),
-curve AS (
-    SELECT
-        row_number() OVER (ORDER BY threshold DESC) AS point_no,
-        threshold, fp, tp, fp / n_negative AS fpr, tp / n_positive AS tpr,
-        (SELECT sum(across * (tp - up / 2) / n_negative / n_positive) FROM points) AS area
-    FROM points
-    WHERE kept
-)
-FROM curve
-UNION ALL
-SELECT 0, NULL, 0, 0, 0, 0, area FROM curve WHERE point_no = 1
+-- uses: roc_curves
+SELECT * EXCLUDE (ranking) FROM roc_curves WHERE ranking = 'cost'

@@ -6,11 +6,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# These affect speed only. The jobs give the same results in any session.
+# These affect speed and scratch space only. The jobs give the same results in any session.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.autoBroadcastJoinThreshold": "64m",
+    # Spark deletes a checkpoint once no DataFrame uses it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A screening run compiles several hundred stages and meets most of them more than once.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows down wide projections.

@@ -13,7 +13,7 @@ from rxscreen.operators.joins import join_lookup
 from rxscreen.operators.profiles import line_totals, totals_to_statistics
 from rxscreen.runtime import in_parallel, materialize
 from rxscreen.sources.store import Store, Table
-from rxscreen.streaming.feeds import start_job
+from rxscreen.streaming.feeds import drop_redelivered, start_job
 
 
 def landed_claims(store: Store) -> Table:
@@ -34,7 +34,7 @@ def land_claims(claims: DataFrame, store: Store, follow: bool = False) -> Stream
         )
 
     dated = claims.withColumn("submitted_date", utc_date("submitted_at")).drop("submitted_at")
-    return start_job(dated.dropDuplicates(["line_no"]), store, "land_claims", write, follow)
+    return start_job(drop_redelivered(dated, ["line_no"]), store, "land_claims", write, follow)
 
 
 def monthly_specialty_stats(store: Store) -> Table:
@@ -47,13 +47,9 @@ def track_monthly_specialty_stats(
 ) -> StreamingQuery:
     """Keep statistics per specialty and UTC month current; a late line revises its own month."""
     month = F.trunc(utc_date("submitted_at"), "month").alias("month_start")
-    totals = (
-        claims.where("submitted_at IS NOT NULL AND specialty IS NOT NULL")
-        .select("line_no", month, "specialty", *MEASURES)
-        .dropDuplicates(["line_no"])
-        .groupBy("month_start", "specialty")
-        .agg(*line_totals())
-    )
+    usable = claims.where("submitted_at IS NOT NULL AND specialty IS NOT NULL")
+    lines = drop_redelivered(usable.select("line_no", month, "specialty", *MEASURES), ["line_no"])
+    totals = lines.groupBy("month_start", "specialty").agg(*line_totals())
     write = monthly_specialty_stats(store).add
     return start_job(totals_to_statistics(totals), store, "monthly_specialty_stats", write, follow)
 

@@ -7,13 +7,14 @@ in RocksDB, on disk, unless the session chooses another store. A new year's feed
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from rxscreen.runtime import materialize
+from rxscreen.runtime import SHUFFLE_PARTITIONS_SETTING, materialize, session_settings, task_count
 from rxscreen.sources.layouts import Layout
 from rxscreen.sources.store import Store
 
@@ -35,6 +36,22 @@ def read_feed(
     return layout.conform(reader.parquet(location))
 
 
+def drop_redelivered(stream: DataFrame, ids: Sequence[str]) -> DataFrame:
+    """Keep the first arrival of each id.
+
+    Spark's stateful deduplication shuffles every row, so a flood of copies would all meet in
+    one task. Each task therefore thins out its own copies first.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = pa.table(batch.select(ids)).append_column("place", [np.arange(len(batch))])
+            firsts = places.group_by(ids, use_threads=False).aggregate([("place", "min")])
+            yield batch.take(firsts["place_min"].combine_chunks())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(ids))
+
+
 def start_job(
     stream: DataFrame,
     store: Store,
@@ -58,18 +75,7 @@ def start_job(
         .option("checkpointLocation", f"{store.root}/_progress/{name}")
         .foreachBatch(on_batch)
     )
-    with _defaults(stream.sparkSession, STATE_STORE_DEFAULTS):
+    spark = stream.sparkSession
+    settings = {key: spark.conf.get(key, default) for key, default in STATE_STORE_DEFAULTS.items()}
+    with session_settings(spark, {**settings, SHUFFLE_PARTITIONS_SETTING: str(task_count(spark))}):
         return (writer if follow else writer.trigger(availableNow=True)).start()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for as long as the block runs."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

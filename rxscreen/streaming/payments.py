@@ -10,7 +10,7 @@ from rxscreen.columns import NAME_AND_PLACE, PAYMENT_TOTAL
 from rxscreen.operators.payments import amount_totals, matchable
 from rxscreen.operators.prepare import cast_columns
 from rxscreen.sources.store import Store, Table
-from rxscreen.streaming.feeds import start_job
+from rxscreen.streaming.feeds import drop_redelivered, start_job
 
 
 def recipient_totals(store: Store) -> Table:
@@ -20,10 +20,9 @@ def recipient_totals(store: Store) -> Table:
 
 def track_payment_totals(payments: DataFrame, store: Store, follow: bool = False) -> StreamingQuery:
     """Keep each recipient's number of payments, total and latest payment date current."""
+    needed = payments.select("record_id", *NAME_AND_PLACE, "total_payment", "date_of_payment")
     totals = (
-        matchable(payments)
-        .select("record_id", *NAME_AND_PLACE, "total_payment", "date_of_payment")
-        .dropDuplicates(["record_id"])
+        drop_redelivered(matchable(needed), ["record_id"])
         .groupBy(*NAME_AND_PLACE)
         .agg(*amount_totals(), F.max("date_of_payment").alias("last_payment_date"))
     )

@@ -20,7 +20,7 @@ from rxscreen.operators.payments import join_payments, matchable, payment_totals
 from rxscreen.operators.profiles import merge_provider_totals, provider_totals, totals_to_statistics
 from rxscreen.runtime import in_parallel
 from rxscreen.sources.store import Store, Table
-from rxscreen.streaming.feeds import start_job
+from rxscreen.streaming.feeds import drop_redelivered, start_job
 
 
 def live_scores(store: Store) -> Table:
@@ -42,7 +42,7 @@ def track_provider_scores(
     lines = claims.select("line_no", "npi", *ATTRIBUTES, "drug_name", *MEASURES)
     amounts = matchable(payments).select("record_id", *NAME_AND_PLACE, "total_payment")
     arrivals = lines.where("npi IS NOT NULL").unionByName(amounts, allowMissingColumns=True)
-    fresh = arrivals.dropDuplicates(["line_no", "record_id"])
+    fresh = drop_redelivered(arrivals, ["line_no", "record_id"])
     return start_job(fresh, store, "live_scores", _Scorer(model, store).write, follow)
 
 

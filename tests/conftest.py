@@ -9,9 +9,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from rxscreen.runtime import session_settings
 from rxscreen.session import build_session
 from tests.awkward_data import write_awkward_copy
-from tests.builders import LARGE_DATA_SETTINGS, session_settings
+from tests.builders import LARGE_DATA_SETTINGS
 
 
 @pytest.fixture(scope="session")

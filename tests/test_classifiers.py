@@ -101,7 +101,7 @@ def test_logistic_fits_reach_the_exact_minimum(spark, request, data):
 
 
 def test_naive_bayes_has_the_parameters_that_mllib_finds(training, model):
-    mllib = NaiveBayes(modelType="gaussian").fit(training.examples.vectors(1000))
+    mllib = NaiveBayes(modelType="gaussian").fit(training.examples.vectors(1000, 1000))
     ours = model.classifier("naive_bayes")
     moments = np.array([list(ours.negative.values()), list(ours.positive.values())])
     assert moments[:, :, 1] == pytest.approx(mllib.theta.toArray())

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from rxscreen.operators import correlation
-from tests.builders import session_settings
+from rxscreen.runtime import session_settings
 from tests.comparison import assert_rows
 
 

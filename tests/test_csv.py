@@ -11,12 +11,11 @@ import pytest
 
 from rxscreen.plans import ingest
 from rxscreen.plans.sql import equivalent_sql
-from rxscreen.runtime import small_frame
+from rxscreen.runtime import session_settings, small_frame
 from rxscreen.sources import csv_files
 from rxscreen.sources.csv_records import accepted, parse_records
 from rxscreen.sources.layouts import EXCLUSIONS_CSV, PAYMENTS_CSV, SUMMARY_CSV, MissingColumnError
 from rxscreen.sources.store import Store
-from tests.builders import session_settings
 from tests.comparison import assert_rows, assert_same_table, run_sql
 
 

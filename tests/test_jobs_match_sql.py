@@ -6,8 +6,9 @@ import pytest
 
 from rxscreen.cli import all_jobs
 from rxscreen.plans.sql import FOLDER, equivalent_sql
+from rxscreen.runtime import session_settings
 from tests.awkward_data import ALL_LAYOUTS, write_emptied_copy
-from tests.builders import LARGE_DATA_SETTINGS, session_settings
+from tests.builders import LARGE_DATA_SETTINGS
 from tests.comparison import assert_same_table, run_side_by_side, run_sql
 
 JOBS = {name: job for name, job in all_jobs().items() if (FOLDER / f"{name}.sql").exists()}

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from rxscreen.operators.joins import Lookup, join_lookup
-from tests.builders import plan_of, session_settings
+from rxscreen.runtime import session_settings
+from tests.builders import plan_of
 from tests.comparison import assert_same_table
 
 N_FACTS = 9000

@@ -38,7 +38,7 @@ def _claims_scans(text):
 @pytest.mark.parametrize(
     "job",
     [
-        evaluation.cost_baseline_roc,
+        evaluation.feature_drift,
         drugs.drug_feature_correlations,
         audits.fuzzy_payment_link,
         audits.recipient_identity_groups,
@@ -50,6 +50,13 @@ def test_no_job_pairs_all_rows_calls_python_per_row_or_forces_a_broadcast(plans,
     assert not [name for name in (*SLOW_OPERATORS, "BroadcastExchange") if name in text]
 
 
+def test_an_ungrouped_order_broadcasts_only_its_slice_offsets(plans, as_if_large):
+    text = plans(evaluation.cost_baseline_roc)
+    broadcast_columns = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: \[(\w+)", text)
+    assert set(broadcast_columns) == {"_slice"}
+    assert not [name for name in SLOW_OPERATORS if name in text]
+
+
 def test_the_tests_read_only_the_columns_they_need(plans):
     [(filters, columns)] = _claims_scans(plans(drugs.drug_ttest))
     assert "IsNotNull(npi)" in filters and "IsNotNull(drug_name)" in filters

@@ -8,10 +8,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rxscreen.plans.screening import score_new_providers
+from rxscreen.runtime import session_settings
 from rxscreen.sources import layouts
 from rxscreen.sources.store import Store, Table
 from rxscreen.streaming import jobs
-from tests.builders import line, payment, person, session_settings, write_source
+from tests.builders import line, payment, person, write_source
 from tests.comparison import assert_rows, assert_same_table
 
 ANA = person("Ana", "Lee")
