@@ -143,6 +143,6 @@ class TrainingSet:
 
     @classmethod
     def from_features(cls, state: FeatureState, features: DataFrame) -> TrainingSet:
-        """Fit the scaling on the training side of a stored or checkpointed feature table."""
+        """Fit the scaling on the training side of a stored or materialized feature table."""
         examples = Examples.from_rows(training_side(features), MODEL_FEATURES)
         return cls(state, examples, examples.scaler.standardize(features))

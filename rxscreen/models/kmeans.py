@@ -36,7 +36,7 @@ class Fit(NamedTuple):
 
 @dataclass(frozen=True)
 class Points:
-    """Checkpointed ``rows`` of ``npi`` and the ``axes``, their number and their summed variance."""
+    """Materialized ``rows`` of ``npi`` and the ``axes``, their number and their summed variance."""
 
     rows: DataFrame
     axes: Sequence[str]
@@ -45,8 +45,10 @@ class Points:
 
     @classmethod
     def from_rows(cls, df: DataFrame, axes: Sequence[str]) -> Points:
-        """Checkpoint and measure the points of ``df``, for the many passes to come."""
-        rows = materialize(df.select("npi", *axes))
+        """Materialize and measure the points of ``df``, for the many passes to come."""
+        # Filling changes no value. It tells Spark that none is null, without which the code for
+        # the distances grows too long for the JVM to compile.
+        rows = materialize(df.select("npi", *axes)).fillna(0.0, list(axes))
         n, variance = rows.selectExpr("count(*)", _summed_variance(axes)).first()
         return cls(rows, axes, n, variance or 0.0)
 

@@ -48,6 +48,18 @@ class GaussianNaiveBayes:
         largest = F.array_position(evidence, F.array_max(evidence)).cast("int")
         return F.element_at(F.lit(names), largest)
 
+    def explain(self, providers: DataFrame) -> DataFrame:
+        """Per standardized provider and ``feature``: its ``z_score`` and its ``log_odds_part``."""
+        parts = (
+            F.struct(
+                F.lit(name).alias("feature"),
+                F.col(name).alias("z_score"),
+                F.expr(self._evidence(name)).alias("log_odds_part"),
+            )
+            for name in self.positive
+        )
+        return providers.select("npi", F.inline(F.array(*parts)))
+
     def parameters(self, spark: SparkSession) -> DataFrame:
         """One row per class and feature, with the class's size and prior."""
         n_rows = sum(self._class_sizes())

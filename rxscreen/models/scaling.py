@@ -15,7 +15,7 @@ from rxscreen.columns import LABEL
 from rxscreen.functions.keys import quoted
 from rxscreen.functions.numeric import double_sql
 from rxscreen.operators.features import assemble_features
-from rxscreen.runtime import materialize
+from rxscreen.runtime import checkpoint
 
 
 class MissingClassError(ValueError):
@@ -143,4 +143,4 @@ class Examples:
         placed = self.rows.repartition(n_tasks, self.key).sortWithinPartitions(self.key)
         two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
         label = F.col(LABEL).cast("double").alias("label", metadata=two_classes)
-        return materialize(assemble_features(placed, self.features).select("features", label))
+        return checkpoint(assemble_features(placed, self.features).select("features", label))

@@ -100,10 +100,8 @@ def feature_names(selected: DataFrame) -> list[str]:
 
 def number_features(cells: DataFrame, features: Sequence[str]) -> DataFrame:
     """Replace each cell's ``feature`` by its ``index`` in ``features``."""
-    numbered = join_lookup(
-        cells, _feature_indexes(cells, features), ["feature"], "inner", costly_facts=True
-    )
-    return numbered.drop("feature")
+    indexes = small_frame(cells.sparkSession, enumerate(features), "index int, feature string")
+    return join_lookup(cells, indexes, ["feature"], "inner", costly_facts=True).drop("feature")
 
 
 def pivot_drug_features(
@@ -131,19 +129,5 @@ def wide_columns(wide: DataFrame) -> dict[str, str]:
     return {f.name: f.metadata["feature"] for f in wide.schema if "feature" in f.metadata}
 
 
-def unpivot_drug_features(wide: DataFrame) -> DataFrame:
-    """The cells of a wide table."""
-    columns = wide_columns(wide)
-    values = f"CAST(array({', '.join(columns)}) AS ARRAY<DOUBLE>)"
-    cells = wide.selectExpr("npi", f"posexplode({values}) AS (index, value)")
-    names = _feature_indexes(wide, list(columns.values()))
-    named = join_lookup(cells.where("value IS NOT NULL"), names, ["index"], "inner")
-    return named.select("npi", "feature", "value")
-
-
-def _feature_indexes(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    return small_frame(df.sparkSession, enumerate(features), "index int, feature string")
-
-
 def _column_name(index: int, feature: str) -> str:
     return f"f{index:04d}_{re.sub(r'[^a-z0-9]+', '_', feature.lower())}"

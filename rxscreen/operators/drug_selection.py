@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from rxscreen.columns import COST, LABEL, MEASURES
 from rxscreen.functions.distributions import student_two_sided_p
 from rxscreen.functions.numeric import sample_variance
+from rxscreen.operators.ordering import number_rows
+from rxscreen.runtime import materialize
 
 MIN_CLASS_SIZE = 3
 SIGNIFICANCE_LEVEL = 0.05
@@ -113,3 +115,15 @@ def significant_drug_measures(tests: DataFrame, alpha: float = SIGNIFICANCE_LEVE
     """The tests with ``p <= alpha``, uncorrected, with ``feature`` and ``higher_in_fraud``."""
     higher = F.expr("mean1 > mean0 AS higher_in_fraud")
     return tests.where(F.col("p") <= alpha).select("*", feature_name(), higher)
+
+
+def control_false_discoveries(tests: DataFrame, rate: float = SIGNIFICANCE_LEVEL) -> DataFrame:
+    """The tests that have a p-value, and whether each ``survives`` a correction for their number.
+
+    By the rule of Benjamini and Hochberg (1995), at most the share ``rate`` of the survivors is
+    expected to be chance.
+    """
+    ranked = number_rows(materialize(tests.where("p IS NOT NULL")), ["p", "drug_name", "measure"])
+    within_bound = ranked.where(F.col("p") <= rate * F.col("position") / F.col("n_rows"))
+    [cutoff] = within_bound.agg(F.coalesce(F.max("p"), F.lit(-1.0))).first()
+    return ranked.select(*tests.columns, (F.col("p") <= cutoff).alias("survives"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxscreen.functions.keys import quoted
-from rxscreen.runtime import fresh_folder, materialize, task_count
+from rxscreen.runtime import materialize, task_count
 
 # The optimizer's estimates go by compressed file sizes, so only small ones are taken on trust.
 MAX_TRUSTED_ESTIMATE = 10 * 2**20
@@ -32,7 +32,7 @@ class Lookup(NamedTuple):
         """Hold ``df`` against ``spark.sql.autoBroadcastJoinThreshold``.
 
         The optimizer's estimate is far too high after a join or an aggregation. So unless it
-        is small, the rows are written out and their real size decides.
+        is small, the rows are written out uncompressed and their real size decides.
         """
         if isinstance(df, Lookup):
             return df
@@ -41,7 +41,7 @@ class Lookup(NamedTuple):
             return cls(df, False)
         if _estimated_bytes(df) <= min(limit, MAX_TRUSTED_ESTIMATE):
             return cls(df, True)
-        written = _write_unpacked(df)
+        written = materialize(df, compressed=False)
         return cls(written, _estimated_bytes(written) <= limit)
 
     def select(self, *names: str) -> Lookup:
@@ -64,7 +64,7 @@ def join_lookup(
     are shuffled, and the rows of each hot key of ``facts`` are spread over many tasks.
 
     ``unique_facts`` promises that no key is hot, which saves the pass that looks for them.
-    ``costly_facts`` checkpoints the facts before that pass instead of computing them twice.
+    ``costly_facts`` materializes the facts before that pass instead of computing them twice.
     The result has the columns of ``facts``, then the other columns of ``lookup``.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
@@ -85,13 +85,6 @@ def _estimated_bytes(df: DataFrame) -> int:
     return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def _write_unpacked(df: DataFrame) -> DataFrame:
-    """A scratch copy of ``df`` without compression, so its files are as large as its values."""
-    folder = fresh_folder(df.sparkSession)
-    df.write.option("parquet.enable.dictionary", False).parquet(folder, compression="none")
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
-
-
 def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Shuffle join in which the lookup rows of hot keys are copied to every salt.
 

@@ -2,7 +2,7 @@
 
 A window puts each of its partitions into one task, and a window without partitions puts the
 whole table there. These operators instead cut the order into evenly sized slices, work inside
-each slice, and add what the earlier slices contribute. The slices are checkpointed, so both
+each slice, and add what the earlier slices contribute. The slices are stored, so both
 passes see the same cut even if executors are lost in between.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rxscreen.functions.keys import quoted
 from rxscreen.operators.joins import Lookup, join_lookup
-from rxscreen.runtime import materialize
+from rxscreen.runtime import checkpoint, materialize
 
 SLICE = "_slice"
 
@@ -32,7 +32,7 @@ def running_totals(
     apart, which callers achieve by aggregating ties first; ``by`` and counts must not be null.
     """
     order = [*by, *order_by]
-    sliced = materialize(df.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+    sliced = checkpoint(df.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
     per_slice = sliced.groupBy(SLICE, *by).agg(*(F.sum(name).alias(name) for name in counts))
     offsets = _with_slice_offsets(per_slice, counts, by).drop(*counts)
     so_far = Window.partitionBy(SLICE, *by).orderBy(*order_by)

@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxscreen.columns import ATTRIBUTES, COST
+from rxscreen.columns import ATTRIBUTES, COST, NAME_AND_PLACE
 from rxscreen.functions.keys import names_a_provider
 from rxscreen.functions.numeric import dollars, or_zero
 from rxscreen.operators.joins import join_lookup
+from rxscreen.operators.payments import matchable
 from rxscreen.operators.prepare import MISSING_TEXT
 from rxscreen.runtime import materialize
 
@@ -97,3 +98,15 @@ def reconcile_claims(claims: DataFrame, summary: DataFrame) -> DataFrame:
         "DOUBLE(summary_cost) AS summary_drug_cost",
         f"{status} AS status",
     )
+
+
+def look_alike_payments(payments: DataFrame) -> DataFrame:
+    """The sets of records with the same recipient, date and amount, and what the extra ones add."""
+    return (
+        matchable(payments)
+        .where("date_of_payment IS NOT NULL AND total_payment IS NOT NULL")
+        .groupBy(*NAME_AND_PLACE, "date_of_payment", "total_payment")
+        .agg(F.count("*").alias("n_records"), F.min("record_id").alias("first_record_id"))
+        .where("n_records > 1")
+        .withColumn("extra_amount", dollars(F.expr("total_payment * (n_records - 1)")))
+    )

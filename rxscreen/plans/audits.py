@@ -35,6 +35,12 @@ def recipient_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.group_recipient_profiles(payments)
 
 
+def look_alike_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find payments that may have been reported more than once, which inflates their totals."""
+    payments = read_source(spark, data_dir, PAYMENTS.requiring("date_of_payment"))
+    return quality.look_alike_payments(payments)
+
+
 def exclusion_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, per legal ground, how much of the exclusion list can label prescribers."""
     return quality.exclusion_coverage(*read_sources(spark, data_dir, EXCLUSIONS, CLAIMS))

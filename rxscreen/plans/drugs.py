@@ -49,6 +49,13 @@ def significant_drug_measures(
     return stored.select("drug_name", "measure", "feature", "higher_in_fraud")
 
 
+def corrected_drug_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which selected pairs would survive a correction for running thousands of tests."""
+    tests = drug_selection.control_false_discoveries(drug_ttest(spark, data_dir))
+    selected = drug_selection.significant_drug_measures(tests)
+    return selected.select("drug_name", "measure", "p", "survives")
+
+
 def drug_drilldown(spark: SparkSession, data_dir: str, drug: str | None = None) -> DataFrame:
     """Pull all labelled lines of one drug; by default the selected drug with the most lines."""
     claims, exclusions = read_sources(spark, data_dir, CLAIMS, EXCLUSIONS)
@@ -70,19 +77,22 @@ def first_claim_per_drug(spark: SparkSession, data_dir: str) -> DataFrame:
 def pivot_drug_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the wide table with one column per selected pair, and return its cells."""
+    """Store the wide table with one column per selected pair, and return its cells.
+
+    These are the cells that the table is written from. Reading them out of it again would
+    mean wading through the gaps, which make up nearly all of it.
+    """
     claims, _, selected = _selection(spark, data_dir)
+    cells = materialize(drug_features.drug_cells(claims, selected))
     wide = drug_features.pivot_drug_features(
-        distinct_providers(claims, attributes=[]),
-        drug_features.drug_cells(claims, selected),
-        drug_features.feature_names(selected),
+        distinct_providers(claims, attributes=[]), cells, drug_features.feature_names(selected)
     )
     names = drug_features.wide_columns(wide).items()
-    stored = Store(spark, output_dir).publish_all(
+    Store(spark, output_dir).publish_all(
         drug_features=wide,
         drug_feature_names=small_frame(spark, names, "column_name string, feature string"),
     )
-    return drug_features.unpivot_drug_features(stored["drug_features"])
+    return cells
 
 
 def describe_drug_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,6 +150,6 @@ def approx_drug_prescribers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _selection(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The claims, the exclusions and a checkpoint of the pairs selected from them."""
+    """The claims, the exclusions and a scratch table of the pairs selected from them."""
     claims, exclusions = read_sources(spark, data_dir, CLAIMS, EXCLUSIONS)
     return claims, exclusions, materialize(select_drug_measures(claims, exclusions))

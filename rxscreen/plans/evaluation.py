@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rxscreen.columns import BASE_FEATURES, COST, LABEL
 from rxscreen.functions.numeric import or_zero, ratio
 from rxscreen.incremental.exclusions import EXCLUDE, valid_updates
-from rxscreen.models.feature_state import labelled_features
+from rxscreen.models.feature_state import labelled_features, labelled_specialties
 from rxscreen.models.trees import fit_random_forest
 from rxscreen.operators import evaluation, roc
 from rxscreen.operators.features import with_base_features
@@ -33,6 +33,16 @@ def validation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.classification_metrics(validation_scores(spark, data_dir), rank_by="log_odds")
 
 
+def metrics_by_specialty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Evaluate naive Bayes within each specialty, to show who bears the false alarms.
+
+    The specialty is itself a feature, so a good overall AUC may only tell specialties apart.
+    """
+    specialties = labelled_specialties(*read_sources(spark, data_dir, CLAIMS, EXCLUSIONS))
+    scored = validation_scores(spark, data_dir).join(specialties.select("npi", "specialty"), "npi")
+    return evaluation.classification_metrics(scored, by=["specialty"], rank_by="log_odds")
+
+
 def validation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the validation providers with naive Bayes."""
     return validation_side(naive_bayes_scores(spark, data_dir))

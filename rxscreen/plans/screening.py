@@ -118,6 +118,14 @@ def review_queue_by_state(
     return Store(spark, output_dir).publish("review_queues", filed, ["queue"]).drop("queue")
 
 
+@empty_without_both_classes("npi long, feature string, z_score double, log_odds_part double")
+def flagged_provider_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Break the score of every flagged new prescriber down into what each feature adds to it."""
+    feeds = read_sources(spark, data_dir, *NEW_YEAR)
+    model = ScreeningModel.fit(training_set(spark, data_dir), [NAIVE_BAYES])
+    return model.classifier().explain(model.score_new_data(*feeds).where("prediction = 1"))
+
+
 @empty_without_both_classes(
     "line_no long, npi long, drug_name string, measure string, value double, "
     "other_mean double, excluded_mean double"

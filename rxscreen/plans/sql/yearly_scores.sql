@@ -1,14 +1,5 @@
 -- The naive Bayes score of each year and provider, and the feature that adds most to it.
--- uses: yearly_z_scores, naive_bayes_parameters
-WITH evidence AS (
-    SELECT
-        year, npi, feature,
-        sum((2 * is_fraud - 1) * ln(prior)) AS prior_odds,
-        sum((1 - 2 * is_fraud) * (ln(2 * pi() * variance) + (z - mean) ** 2 / variance) / 2) AS part
-    FROM yearly_z_scores
-    JOIN naive_bayes_parameters USING (feature)
-    GROUP BY ALL
-)
+-- uses: yearly_evidence
 SELECT
     *,
     1 / (1 + exp(least(-log_odds, 700))) AS score,
@@ -18,6 +9,6 @@ FROM (
         year, npi,
         first(feature ORDER BY part DESC, feature) AS top_feature,
         max(prior_odds) + list_sum(list(part ORDER BY feature)) AS log_odds
-    FROM evidence
+    FROM yearly_evidence
     GROUP BY year, npi
 )

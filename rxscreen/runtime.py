@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared scratch folder, checkpoints and concurrent actions."""
+"""Session-level helpers: scratch tables, checkpoints and concurrent actions."""
 
 from __future__ import annotations
 
@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rxscreen.sources.files import remove_at_exit
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -45,8 +47,21 @@ def fresh_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/rxscreen-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into a reliable checkpoint, which survives the loss of executors."""
+def materialize(df: DataFrame, compressed: bool = True) -> DataFrame:
+    """Compute ``df`` once into a scratch table, which survives the loss of executors.
+
+    Unlike a checkpoint, the table can be read by column and tells the optimizer its size. Its
+    folder is removed when the application ends.
+    """
+    spark, folder = df.sparkSession, fresh_folder(df.sparkSession)
+    options = {} if compressed else {"compression": "none", "parquet.enable.dictionary": False}
+    df.write.options(**options).parquet(folder)
+    remove_at_exit(spark, folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into a reliable checkpoint, for where its partitions must stay as is."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
 

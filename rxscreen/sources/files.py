@@ -40,3 +40,9 @@ def read_json(spark: SparkSession, path: str) -> Any:
         return json.loads(bytes(stream.readAllBytes()))
     finally:
         stream.close()
+
+
+def remove_at_exit(spark: SparkSession, folder: str) -> None:
+    """Have a scratch folder that this run has just made removed when the application ends."""
+    file_system, location = _locate(spark, folder)
+    file_system.deleteOnExit(location)

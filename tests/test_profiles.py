@@ -12,6 +12,7 @@ from rxscreen.operators.features import assemble_features, log_scale, specialty_
 from rxscreen.operators.labels import join_fraud_label, label_providers
 from rxscreen.operators.payments import join_payments, payment_totals, rank_payments
 from rxscreen.operators.profiles import all_profiles, single_profiles
+from rxscreen.plans.drugs import pivot_drug_features
 from rxscreen.runtime import small_frame
 from rxscreen.sources.layouts import CLAIMS, EXCLUSIONS, PAYMENTS, MissingColumnError
 from rxscreen.sources.store import Store
@@ -134,3 +135,11 @@ def test_an_optional_column_is_demanded_only_by_jobs_that_need_it(spark):
     assert "total_payment" in PAYMENTS.conform(raw).columns
     with pytest.raises(MissingColumnError, match="physician_profile_id"):
         PAYMENTS.requiring("physician_profile_id").conform(raw)
+
+
+def test_the_stored_wide_table_holds_exactly_the_returned_cells(spark, awkward_data, tmp_path):
+    store = Store(spark, tmp_path)
+    cells = pivot_drug_features(spark, awkward_data, store.root)
+    names = dict(store.read("drug_feature_names").collect())
+    wide = store.read("drug_features").toPandas().rename(columns=names)
+    assert_rows(cells, wide.melt("npi").dropna().itertuples(index=False))
