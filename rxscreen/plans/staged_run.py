@@ -19,6 +19,7 @@ from rxscreen.operators.features import specialty_fraud_counts, with_base_featur
 from rxscreen.operators.labels import label_providers, train_valid_split, training_side
 from rxscreen.plans.screening import NEW_SCORES_SCHEMA, new_provider_scores
 from rxscreen.runtime import map_in_parallel, small_frame
+from rxscreen.sources.files import read_json, write_json
 from rxscreen.sources.layouts import BASE_YEAR, NEW_YEAR
 from rxscreen.sources.store import Store
 from rxscreen.sources.tables import read_table, source_location
@@ -50,12 +51,15 @@ class ScreeningRun:
         self, spark: SparkSession, locations: Mapping[str, str], output_dir: str | None = None
     ):
         self.spark = spark
+        self.locations = dict(locations)
         self.store = Store(spark, output_dir)
         sources = map_in_parallel(
             spark, lambda layout: read_table(spark, locations[layout.name], layout), SOURCES
         )
         self.claims, self.payments, self.exclusions, *self.new_feeds = sources.values()
         self.saved_model = self.store.table(f"{NAIVE_BAYES}_model")
+        self.attempts = self.store.table("attempts")
+        self._refuse_other_sources()
 
     def run(self, approve: Callable[[str, DataFrame], None] | None = None) -> DataFrame:
         """Do the stages that are not complete yet, and return the :meth:`report`.
@@ -82,10 +86,16 @@ class ScreeningRun:
         ]
         return small_frame(self.spark, rows, "stage string, stage_no int, n_rows long, attempt int")
 
+    def _refuse_other_sources(self) -> None:
+        if self.attempts.exists():
+            earlier = read_json(self.spark, f"{self.attempts.latest_folder()}/sources.json")
+            if earlier != self.locations:
+                raise ValueError(f"{self.store.root} holds a run over other sources: {earlier}")
+
     def _record_attempt(self) -> int:
-        attempts = self.store.table("attempts")
-        with attempts.new_folder():
-            return len(attempts.versions()) + 1
+        with self.attempts.new_folder() as folder:
+            write_json(self.spark, f"{folder}/sources.json", self.locations)
+        return len(self.attempts.versions())
 
     def _run_stage(
         self, stage: str, attempt: int, approve: Callable[[str, DataFrame], None] | None

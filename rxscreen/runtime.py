@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import partial
 from typing import Any, TypeVar
 
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rxscreen.sources.files import remove_at_exit
+from rxscreen.sources.files import ScratchFolder
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -25,6 +26,8 @@ CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_ACTIONS = 8
 
+_scoped_folders: ContextVar[list[ScratchFolder]] = ContextVar("scoped_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The scratch folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -51,17 +54,29 @@ def materialize(df: DataFrame, compressed: bool = True) -> DataFrame:
     """Compute ``df`` once into a scratch table, which survives the loss of executors.
 
     Unlike a checkpoint, the table can be read by column and tells the optimizer its size. Its
-    folder is removed when the application ends.
+    folder is removed when the application ends, or the enclosing :func:`scratch_scope`.
     """
     spark, folder = df.sparkSession, fresh_folder(df.sparkSession)
     options = {} if compressed else {"compression": "none", "parquet.enable.dictionary": False}
     df.write.options(**options).parquet(folder)
-    remove_at_exit(spark, folder)
+    _scoped_folders.get([]).append(ScratchFolder(spark, folder))
     return spark.read.schema(df.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables that the block makes when it ends, as an endless job must."""
+    token = _scoped_folders.set([])
+    try:
+        yield
+    finally:
+        for folder in _scoped_folders.get():
+            folder.remove()
+        _scoped_folders.reset(token)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into a reliable checkpoint, for where its partitions must stay as is."""
+    """Compute ``df`` once into a reliable checkpoint, which also keeps its partitions."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
 
@@ -95,7 +110,10 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [future.result() for future in futures]
 
 

@@ -1,4 +1,4 @@
-"""Small metadata files, on whichever file system Spark uses for the path."""
+"""Metadata files and scratch folders, on whichever file system Spark uses for the path."""
 
 from __future__ import annotations
 
@@ -42,7 +42,14 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def remove_at_exit(spark: SparkSession, folder: str) -> None:
-    """Have a scratch folder that this run has just made removed when the application ends."""
-    file_system, location = _locate(spark, folder)
-    file_system.deleteOnExit(location)
+class ScratchFolder:
+    """A folder that this run has just made for itself. It goes when the application ends."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._file_system, self._location = _locate(spark, path)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove it now instead."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)

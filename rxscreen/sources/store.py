@@ -80,7 +80,7 @@ class Table:
         number = max((version.number for version in self.versions()), default=0) + 1
         folder = f"{self.path}/{number:08d}.{kind}.{label}.{uuid.uuid4().hex[:8]}"
         yield folder
-        marker = {} if schema is None else {"schema": schema.jsonValue()}
+        marker = {"key": self.key, "schema": None if schema is None else schema.jsonValue()}
         write_json(self.spark, f"{folder}/{MARKER}", marker)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -123,9 +123,8 @@ class Table:
 
     def scan(self, versions: Sequence[Version]) -> DataFrame:
         """The rows of the given writes, as they were written."""
-        schema = read_json(self.spark, f"{versions[-1].path}/{MARKER}")["schema"]
-        reader = self.spark.read.schema(StructType.fromJson(schema))
-        return reader.parquet(*(version.path for version in versions))
+        schema = StructType.fromJson(_marker(self.spark, versions[-1].path)["schema"])
+        return self.spark.read.schema(schema).parquet(*(version.path for version in versions))
 
     def _current_versions(self) -> list[Version]:
         versions = self.versions()
@@ -167,5 +166,10 @@ class Store:
         return map_in_parallel(self.spark, lambda name: self.publish(name, tables[name]), tables)
 
     def read(self, name: str) -> DataFrame:
-        """The current rows of a table without a key."""
-        return self.table(name).read()
+        """The current rows of a table, by the key that it was written with."""
+        key = _marker(self.spark, self.table(name).latest_folder())["key"]
+        return self.table(name, key).read()
+
+
+def _marker(spark: SparkSession, folder: str) -> dict:
+    return read_json(spark, f"{folder}/{MARKER}")

@@ -14,7 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from rxscreen.runtime import SHUFFLE_PARTITIONS_SETTING, materialize, session_settings, task_count
+from rxscreen.runtime import (
+    SHUFFLE_PARTITIONS_SETTING,
+    materialize,
+    scratch_scope,
+    session_settings,
+    task_count,
+)
 from rxscreen.sources.layouts import Layout
 from rxscreen.sources.store import Store
 
@@ -69,8 +75,9 @@ def start_job(
     """
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        # Computing the batch exactly once commits its state, also where every table skips it.
-        write_batch(materialize(rows), f"{name}-{number}")
+        with scratch_scope():
+            # Computing the batch exactly once commits its state, also where every table skips it.
+            write_batch(materialize(rows), f"{name}-{number}")
 
     writer = (
         stream.writeStream.outputMode("update")

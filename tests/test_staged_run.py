@@ -20,7 +20,7 @@ STAGE_RESULTS = {
 }
 
 
-def test_resume_after_a_stop(spark, awkward_data, tmp_path):
+def test_resume_after_a_stop(spark, awkward_data, tiny_data, tmp_path):
     def refuse_features(stage, _):
         if stage == "features":
             raise InterruptedError
@@ -30,6 +30,8 @@ def test_resume_after_a_stop(spark, awkward_data, tmp_path):
         ScreeningRun(spark, source_locations(awkward_data), store.root).run(refuse_features)
     assert list(tmp_path.glob("features/*/*.parquet"))
     assert not store.table("features").exists()
+    with pytest.raises(ValueError, match="other sources"):
+        run_screening(spark, tiny_data, store.root)
 
     report, expected_report = run_screening(spark, awkward_data, store.root), []
     for number, (stage, name) in enumerate(STAGE_RESULTS.items(), start=1):

@@ -1,5 +1,7 @@
 """Stored tables show only complete writes, and skip batches that they already hold."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.errors import PySparkException
 
@@ -7,6 +9,7 @@ from rxscreen import runtime
 from rxscreen.operators.joins import Lookup
 from rxscreen.runtime import small_frame
 from rxscreen.sources import store as store_module
+from rxscreen.sources.files import matching_paths
 from rxscreen.sources.store import Store
 from tests.comparison import assert_rows
 
@@ -54,7 +57,7 @@ def test_upserts_supersede_by_key_and_stay_applied_after_a_full_rewrite(store, r
         table.add(rows((number, f"v{number}"), (number + 1, "ahead")), f"batch-{number}")
 
     assert [version.kind for version in table.versions()].count("full") == 2
-    assert_rows(table.read(), [(0, "start"), *((n, f"v{n}") for n in range(1, 6)), (6, "ahead")])
+    assert_rows(store.read("t"), [(0, "start"), *((n, f"v{n}") for n in range(1, 6)), (6, "ahead")])
     assert_rows(table.read(keys=Lookup.of(rows((0, ""), (5, "")))), [(0, "start"), (5, "v5")])
 
 
@@ -74,3 +77,19 @@ def test_without_an_output_folder_each_job_gets_its_own_in_the_shared_one(spark)
     first, second = Store(spark).root, Store(spark).root
     assert first != second
     assert first.startswith(runtime.shared_folder(spark))
+
+
+def test_a_scratch_scope_removes_its_own_tables_and_no_others(spark, store, rows):
+    outside = runtime.materialize(rows((1, "a")))
+    with runtime.scratch_scope():
+        [inside] = runtime.in_parallel(spark, lambda: runtime.materialize(outside))
+        stored = store.publish("t", inside)
+    assert not matching_paths(spark, inside.inputFiles()[0])
+    assert_rows(outside.union(stored), [(1, "a")] * 2)
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        runtime.shared_folder(cluster)
