@@ -83,6 +83,8 @@ class LabelledProviders:
 
     def refresh(self, payments: DataFrame, statuses: DataFrame, refresh_id: str) -> None:
         """Upsert the providers for whom current payments or exclusion statuses change anything."""
+        if refresh_id in self.table.batch_ids():
+            return
         stored = self.table.read()
         before = stored.withColumnsRenamed({PAYMENT_TOTAL: "old_total", LABEL: "old_label"})
         after = self._with_total_and_label(before, payments, statuses.where("is_excluded"))

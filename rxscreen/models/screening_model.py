@@ -89,11 +89,9 @@ class ScreeningModel:
         # The drug features use first lines only, so copies need not be shuffled out for them.
         return self.scaler.standardize(self.state.apply(label_free_features(profiles), claims))
 
-    def score_new_data(
-        self, claims: DataFrame, payments: DataFrame, family: str | None = None
-    ) -> DataFrame:
+    def score_new_data(self, claims: DataFrame, payments: DataFrame) -> DataFrame:
         """The features and scores of the providers in unlabelled feeds. Nothing is refitted."""
-        return self.classifier(family).score(self.features(claims, payments))
+        return self.classifier().score(self.features(claims, payments))
 
     def score_with_all(self, providers: DataFrame) -> DataFrame:
         """One row per labelled, standardized provider and ``model``.
@@ -126,13 +124,14 @@ class ScreeningModel:
             write_json(spark, f"{folder}/model.json", contents)
 
     @classmethod
-    def load(cls, table: Table) -> ScreeningModel:
-        """The model that was last published to the table."""
+    def load(cls, table: Table, family: str | None = None) -> ScreeningModel:
+        """The model that was last published to the table, with all classifiers or just one."""
         spark, folder = table.spark, table.latest_folder()
         contents = read_json(spark, f"{folder}/model.json")
-        classifiers = {
-            name: FAMILIES[name].load(spark, f"{folder}/{name}") for name in contents["families"]
-        }
+        names = [name for name in contents["families"] if family in (None, name)]
+        if not names:
+            raise ValueError(f"{table.path} holds {', '.join(contents['families'])}, not {family}.")
+        classifiers = {name: FAMILIES[name].load(spark, f"{folder}/{name}") for name in names}
         return cls(FeatureState.load(spark, folder), Scaler(**contents["scaler"]), classifiers)
 
 

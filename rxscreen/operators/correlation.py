@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +21,14 @@ from rxscreen.operators.drug_features import number_features
 from rxscreen.operators.joins import join_lookup
 from rxscreen.runtime import small_frame
 
-# A task holds this many values in memory before it reduces them.
-VALUES_PER_CHUNK = 4_000_000
+# These bound a task's memory: the values it reduces at a time, and the pairs of columns whose
+# moments it gathers before handing them on.
+VALUES_PER_CHUNK = 1_000_000
+MAX_HELD_PAIRS = 5_000_000
 
-_MOMENT_NAMES = ("a", "b", "n", "mean_x", "mean_y", "sxx", "syy", "sxy")
-_MOMENT_SCHEMA = "a long, b long, n long, " + ", ".join(f"{m} double" for m in _MOMENT_NAMES[3:])
+_MOMENT_SCHEMA = (
+    "a long, b long, n long, mean_x double, mean_y double, sxx double, syy double, sxy double"
+)
 
 # The task code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -53,17 +57,18 @@ def cell_correlations(cells: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def _correlate(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Correlate rows that list their values as ``entries`` of rising ``index`` into ``names``."""
-    # Chunk means are measured from the pair's smallest one. That avoids cancellation, and it
+    # The tasks' means are measured from the pair's smallest one. That avoids cancellation, and it
     # leaves a constant column with a spread of exactly 0, which makes its r null.
     pair = Window.partitionBy("a", "b")
-    chunks = rows.mapInArrow(_chunk_moments, _MOMENT_SCHEMA).withColumns(
+    parts = rows.mapInArrow(_task_moments, _MOMENT_SCHEMA).withColumns(
         {f"d{axis}": F.col(f"mean_{axis}") - F.min(f"mean_{axis}").over(pair) for axis in "xy"}
     )
-    spreads = (
-        F.expr(f"sum(s{u}{v} + n * d{u} * d{v}) - sum(n * d{u}) * sum(n * d{v}) / sum(n) s{u}{v}")
-        for u, v in ("xx", "yy", "xy")
+    result = parts.groupBy("a", "b").agg(
+        F.expr("sum(n) AS n"),
+        F.expr("sum(sxx + n * dx * dx) - sum(n * dx) * sum(n * dx) / sum(n) AS sxx"),
+        F.expr("sum(syy + n * dy * dy) - sum(n * dy) * sum(n * dy) / sum(n) AS syy"),
+        F.expr("sum(sxy + n * dx * dy) - sum(n * dx) * sum(n * dy) / sum(n) AS sxy"),
     )
-    result = chunks.groupBy("a", "b").agg(F.sum("n").alias("n"), *spreads)
     for side in "ab":
         labels = small_frame(rows.sparkSession, enumerate(names), f"{side} long, col_{side} string")
         result = join_lookup(result, labels, [side], unique_facts=True)
@@ -71,19 +76,49 @@ def _correlate(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return result.selectExpr("col_a", "col_b", "n", f"{r} AS r")
 
 
-def _chunk_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+class _Moments(NamedTuple):
+    """One column's co-moments with its partners: each field is an array with one item per ``b``."""
+
+    b: np.ndarray
+    n: np.ndarray
+    mean_x: np.ndarray
+    mean_y: np.ndarray
+    sxx: np.ndarray
+    syy: np.ndarray
+    sxy: np.ndarray
+
+
+def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held: dict[int, _Moments] = {}
+
+    def flush() -> Iterator[pa.RecordBatch]:
+        while held:
+            a, moments = held.popitem()
+            yield pa.record_batch({"a": np.full_like(moments.b, a), **moments._asdict()})
+
+    for chunk in _chunks(batches):
+        for a, moments in _chunk_moments(chunk):
+            if a in held:
+                moments = _merge(_Moments(*map(np.concatenate, zip(held[a], moments))))
+            held[a] = moments
+        if sum(len(moments.b) for moments in held.values()) >= MAX_HELD_PAIRS:
+            yield from flush()
+    yield from flush()
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.ListArray]:
     chunk, size = [], 0
     for batch in batches:
         chunk.append(batch.column("entries"))
         size += len(chunk[-1].values)
         if size >= VALUES_PER_CHUNK:
-            yield from _pair_moments(pa.concat_arrays(chunk))
+            yield pa.concat_arrays(chunk)
             chunk, size = [], 0
     if size:
-        yield from _pair_moments(pa.concat_arrays(chunk))
+        yield pa.concat_arrays(chunk)
 
 
-def _pair_moments(rows: pa.ListArray) -> Iterator[pa.RecordBatch]:
+def _chunk_moments(rows: pa.ListArray) -> Iterator[tuple[int, _Moments]]:
     """For one column at a time, its moments with every later column that it meets in a row."""
     entries = rows.flatten()
     columns, values = entries.field("index").to_numpy(), entries.field("value").to_numpy()
@@ -93,24 +128,35 @@ def _pair_moments(rows: pa.ListArray) -> Iterator[pa.RecordBatch]:
 
     for own in np.split(by_column, np.flatnonzero(np.diff(columns[by_column])) + 1):
         n_later = row_end[own] - own - 1
-        if not n_later.any():
-            continue
-        starts = np.cumsum(n_later) - n_later
-        later = np.repeat(own + 1 - starts, n_later) + np.arange(n_later.sum())
-        counts = np.bincount(columns[later])
-        partners = np.flatnonzero(counts)
-        group = (np.cumsum(counts > 0) - 1)[columns[later]]
-        mean_x, dx = _centre(np.repeat(values[own], n_later), group, counts[partners])
-        mean_y, dy = _centre(values[later], group, counts[partners])
-        spreads = [np.bincount(group, product) for product in (dx * dx, dy * dy, dx * dy)]
-        pairs = [np.full_like(partners, columns[own[0]]), partners, counts[partners]]
-        yield pa.record_batch([*pairs, mean_x, mean_y, *spreads], names=_MOMENT_NAMES)
-
-
-def _centre(values: np.ndarray, group: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each group's mean and each value's distance from it; both are exact for equal values."""
-    member = np.empty(len(n))
-    member[group] = values
-    shifted = values - member[group]
-    offset = np.bincount(group, shifted) / n
-    return member + offset, shifted - offset[group]
+        if n_later.any():
+            starts = np.cumsum(n_later) - n_later
+            later = np.repeat(own + 1 - starts, n_later) + np.arange(n_later.sum())
+            x, zeros = np.repeat(values[own], n_later), np.zeros(len(later))
+            single_rows = _Moments(columns[later], zeros + 1, x, values[later], zeros, zeros, zeros)
+            yield columns[own[0]], _merge(single_rows)
+
+
+def _merge(parts: _Moments) -> _Moments:
+    """Combine the items that have the same partner."""
+    is_partner = np.bincount(parts.b) > 0
+    group = (np.cumsum(is_partner) - 1)[parts.b]
+    n = np.bincount(group, parts.n)
+
+    def centre(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        # Measuring from one of a group's own values keeps equal values exactly on their mean.
+        member = np.empty(len(n))
+        member[group] = values
+        shifted = values - member[group]
+        offset = np.bincount(group, parts.n * shifted) / n
+        return member + offset, shifted - offset[group]
+
+    (mean_x, dx), (mean_y, dy) = centre(parts.mean_x), centre(parts.mean_y)
+    return _Moments(
+        np.flatnonzero(is_partner),
+        n.astype(np.int64),
+        mean_x,
+        mean_y,
+        np.bincount(group, parts.sxx + parts.n * dx * dx),
+        np.bincount(group, parts.syy + parts.n * dy * dy),
+        np.bincount(group, parts.sxy + parts.n * dx * dy),
+    )

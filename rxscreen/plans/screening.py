@@ -1,4 +1,7 @@
-"""Screening the new year's prescribers and claims with what the base year taught."""
+"""Screening the new year's prescribers and claims with what the base year taught.
+
+A job with an optional ``model_dir`` takes its model from there, or else fits one on the base year.
+"""
 
 from __future__ import annotations
 
@@ -48,16 +51,14 @@ def score_with_saved_model(
 
     ``family`` picks the classifier where the model holds several.
     """
-    model = ScreeningModel.load(Table(spark, model_dir))
-    scores = new_provider_scores(model, *read_sources(spark, data_dir, *NEW_YEAR), family)
+    model = ScreeningModel.load(Table(spark, model_dir), family)
+    scores = new_provider_scores(model, *read_sources(spark, data_dir, *NEW_YEAR))
     return Store(spark, output_dir).publish("new_provider_scores", scores)
 
 
-def new_provider_scores(
-    model: ScreeningModel, claims: DataFrame, payments: DataFrame, family: str | None = None
-) -> DataFrame:
+def new_provider_scores(model: ScreeningModel, claims: DataFrame, payments: DataFrame) -> DataFrame:
     """Who each provider in the feeds is and how it scores, without the features behind that."""
-    scored = model.score_new_data(claims, payments, family)
+    scored = model.score_new_data(claims, payments)
     return scored.select("npi", "specialty", "state", *outcome_columns(scored))
 
 
@@ -93,7 +94,11 @@ def screen_with_best_model(
     "state string, queue_rank int, npi long, specialty string, log_odds double, top_feature string"
 )
 def review_queue_by_state(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, queue_length: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    queue_length: int = 10,
 ) -> DataFrame:
     """Store each state's riskiest new prescribers who are not yet excluded, with the main reason.
 
@@ -101,7 +106,7 @@ def review_queue_by_state(
     Garbled states, which might not be valid folder names, share the partition ``other``.
     """
     exclusions, *feeds = read_sources(spark, data_dir, EXCLUSIONS, *NEW_YEAR)
-    model = ScreeningModel.fit(training_set(spark, data_dir), [NAIVE_BAYES])
+    model = _naive_bayes_model(spark, data_dir, model_dir)
     candidates = with_label(model.score_new_data(*feeds), exclusions).where(F.col(LABEL) == 0)
     # Spark applies the limit in every task before the shuffle, so a large state does no harm.
     riskiest_first = Window.partitionBy("state").orderBy(F.desc("log_odds"), "npi")
@@ -119,21 +124,26 @@ def review_queue_by_state(
 
 
 @empty_without_both_classes("npi long, feature string, z_score double, log_odds_part double")
-def flagged_provider_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+def flagged_provider_reasons(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Break the score of every flagged new prescriber down into what each feature adds to it."""
     feeds = read_sources(spark, data_dir, *NEW_YEAR)
-    model = ScreeningModel.fit(training_set(spark, data_dir), [NAIVE_BAYES])
-    return model.classifier().explain(model.score_new_data(*feeds).where("prediction = 1"))
+    model = _naive_bayes_model(spark, data_dir, model_dir)
+    flagged = materialize(model.score_new_data(*feeds)).where("prediction = 1")
+    return model.classifier().explain(flagged)
 
 
 @empty_without_both_classes(
     "line_no long, npi long, drug_name string, measure string, value double, "
     "other_mean double, excluded_mean double"
 )
-def flagged_provider_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+def flagged_provider_claims(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """List flagged prescribers' new lines that exceed even the excluded prescribers' average."""
     claims, payments = read_sources(spark, data_dir, *NEW_YEAR)
-    model = ScreeningModel.fit(training_set(spark, data_dir), [NAIVE_BAYES])
+    model = _naive_bayes_model(spark, data_dir, model_dir)
     predictions = materialize(model.score_new_data(claims, payments).select("npi", "prediction"))
     excessive = lines_above_excluded_mean(claims, model.state.selected)
     flagged = predictions.where("prediction = 1").select("npi")
@@ -180,3 +190,9 @@ def claim_fraud_scores(
         store.publish("claim_model_metrics", metrics)
 
     return in_parallel(spark, store_scores, store_models_and_metrics)[0]
+
+
+def _naive_bayes_model(spark: SparkSession, data_dir: str, model_dir: str | None) -> ScreeningModel:
+    if model_dir:
+        return ScreeningModel.load(Table(spark, model_dir), NAIVE_BAYES)
+    return ScreeningModel.fit(training_set(spark, data_dir), [NAIVE_BAYES])

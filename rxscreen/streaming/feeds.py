@@ -24,6 +24,9 @@ from rxscreen.runtime import (
 from rxscreen.sources.layouts import Layout
 from rxscreen.sources.store import Store
 
+# A backlog is worked off in batches of this size, so that a stop loses little progress.
+BYTES_PER_BATCH = 64 * 2**30
+
 STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -35,12 +38,10 @@ STATE_STORE_DEFAULTS = {
 
 
 def read_feed(
-    spark: SparkSession, location: str, layout: Layout, files_per_batch: int | None = None
+    spark: SparkSession, location: str, layout: Layout, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """The files that arrive at ``location`` as a stream with the layout's declared schema."""
-    reader = spark.readStream.schema(layout.schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(layout.schema).option("maxBytesPerTrigger", bytes_per_batch)
     return layout.conform(reader.parquet(location))
 
 

@@ -58,10 +58,14 @@ def track_provider_scores(
     claims_feed: str,
     payments_feed: str,
     output_dir: str,
+    family: str | None = None,
     follow: bool = False,
 ) -> DataFrame:
-    """Keep each prescriber's fraud score current, from a saved model with one classifier."""
-    store, model = Store(spark, output_dir), ScreeningModel.load(Table(spark, model_dir))
+    """Keep each prescriber's fraud score current, from a saved model.
+
+    ``family`` picks the classifier where the model holds several.
+    """
+    store, model = Store(spark, output_dir), ScreeningModel.load(Table(spark, model_dir), family)
     feeds = read_feed(spark, claims_feed, NEW_CLAIMS), read_feed(spark, payments_feed, NEW_PAYMENTS)
     scores.track_provider_scores(*feeds, model, store, follow).awaitTermination()
     return scores.live_scores(store).read()

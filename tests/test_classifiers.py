@@ -25,7 +25,7 @@ from rxscreen.plans import training as training_jobs
 from rxscreen.plans.common import training_set
 from rxscreen.plans.sql import equivalent_sql
 from rxscreen.runtime import small_frame
-from rxscreen.sources.layouts import BASE_YEAR, EXCLUSIONS
+from rxscreen.sources.layouts import BASE_YEAR, CLAIMS, EXCLUSIONS, PAYMENTS
 from rxscreen.sources.store import Store
 from rxscreen.sources.tables import read_sources
 from tests.awkward_data import write_emptied_copy
@@ -183,7 +183,23 @@ def test_the_comparison_is_stored_and_its_naive_bayes_row_matches_sql(spark, sma
     rows = sorted(comparison.collect(), key=lambda row: -row.roc_auc)
     assert [row.is_best for row in rows] == [True, False, False, False]
     assert store.read("validation_scores").count() == 4 * rows[0].n_valid
-    assert store.table("all_models").exists()
+
+    saved = store.table("all_models").path
+    scores = screening.score_with_saved_model(spark, small_data, saved, family="naive_bayes")
+    assert_same_table(scores, run_sql(equivalent_sql("score_new_providers"), small_data))
+
+
+def test_one_states_queue_can_be_read_alone_and_needs_no_base_year(spark, tiny_data, tmp_path):
+    store = Store(spark)
+    screening.score_new_providers(spark, tiny_data, store.root)
+    write_emptied_copy(Path(tiny_data), tmp_path, (CLAIMS, PAYMENTS))
+    saved = store.table("naive_bayes_model").path
+    queues = screening.review_queue_by_state(spark, str(tmp_path), store.root, saved)
+    assert_same_table(queues, run_sql(equivalent_sql("review_queue_by_state"), tiny_data))
+
+    state = queues.where("state RLIKE '^[A-Z]+$'").first().state
+    alone = spark.read.parquet(f"{store.table('review_queues').latest_folder()}/queue={state}")
+    assert_same_table(alone, queues.where(F.col("state") == state))
 
 
 def test_the_best_model_ranks_all_new_providers(spark, small_data):

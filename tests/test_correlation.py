@@ -36,7 +36,9 @@ def _every_pair(table):
         yield a, b, len(both), pearson(both[a], both[b]) if both.nunique().min() > 1 else None
 
 
-def test_dense_columns_in_many_tasks_and_chunks(spark, table, monkeypatch):
+@pytest.mark.parametrize("held_pairs", [5, 1000])
+def test_dense_columns_in_many_tasks_and_chunks(spark, table, monkeypatch, held_pairs):
+    monkeypatch.setattr(correlation, "MAX_HELD_PAIRS", held_pairs)
     monkeypatch.setattr(correlation, "VALUES_PER_CHUNK", 100)
     rows = spark.createDataFrame(pa.Table.from_pandas(table)).repartition(5)
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):

@@ -12,6 +12,8 @@ from rxscreen.runtime import session_settings
 from rxscreen.sources import layouts
 from rxscreen.sources.store import Store, Table
 from rxscreen.streaming import jobs
+from rxscreen.streaming.claims import land_claims
+from rxscreen.streaming.feeds import read_feed
 from tests.builders import line, payment, person, write_source
 from tests.comparison import assert_rows, assert_same_table
 
@@ -118,3 +120,16 @@ def test_live_scores_end_up_as_the_batch_scores(spark, awkward_data, tmp_path):
             pq.write_table(rows, tmp_path / feed / f"{number}.parquet")
         scores = jobs.track_provider_scores(spark, store.table("naive_bayes_model").path, *folders)
     assert_same_table(scores.drop("n_lines"), expected)
+
+
+def test_a_flood_of_copies_is_thinned_out_before_it_reaches_the_state_on_disk(spark, tmp_path):
+    for number in range(2):
+        flood = [_submitted(1, 7, 1)] * 3000 + [_submitted(2 + number, 7, 1)]
+        write_source(tmp_path / "feed" / f"{number}.parquet", layouts.NEW_CLAIMS, flood)
+    feed = read_feed(spark, str(tmp_path / "feed"), layouts.NEW_CLAIMS, bytes_per_batch=1)
+    query = land_claims(feed, Store(spark, tmp_path / "out"))
+    query.awaitTermination()
+
+    metrics = [batch.stateOperators[0].customMetrics for batch in query.recentProgress]
+    assert [batch["numDroppedDuplicateRows"] for batch in metrics] == [0, 1]
+    assert "rocksdbPutCount" in metrics[0]
