@@ -16,7 +16,7 @@ from rxscreen.functions.numeric import log10_plus_one, sample_variance
 from rxscreen.models.logistic import LogisticModel, fit_balanced_logistic
 from rxscreen.models.scaling import Examples, Scaler
 from rxscreen.operators.joins import join_lookup
-from rxscreen.sources.files import write_json
+from rxscreen.sources.files import read_json, write_json
 from rxscreen.sources.store import Table
 
 # The figures of a line that are compared, on a log scale, with other lines of its drug.
@@ -79,6 +79,12 @@ class ClaimModel:
         with table.new_folder() as folder:
             write_json(table.spark, f"{folder}/model.json", asdict(self))
 
+    @classmethod
+    def load(cls, table: Table) -> ClaimModel:
+        """The model that was last published to the table."""
+        parts = read_json(table.spark, f"{table.latest_folder()}/model.json")
+        return cls(Scaler(**parts["scaler"]), LogisticModel(**parts["regression"]))
+
     def score(self, lines: DataFrame) -> DataFrame:
         """Add ``score``, ``prediction`` and the figure that is ``most_unusual`` for the drug."""
         departures = (F.expr(f"struct(abs({n}_z) AS z, '{n}' AS name)") for n in LINE_FIGURES)

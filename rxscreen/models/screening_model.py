@@ -16,7 +16,7 @@ from rxscreen.models.naive_bayes import GaussianNaiveBayes, fit_gaussian_nb
 from rxscreen.models.scaling import Examples, Scaler
 from rxscreen.models.trees import BoostedTrees, RandomForest, fit_gbt, fit_random_forest
 from rxscreen.operators.evaluation import classification_metrics, select_best_model
-from rxscreen.operators.labels import paid_profiles
+from rxscreen.operators.labels import paid_profiles_of_feeds
 from rxscreen.operators.prepare import union_all
 from rxscreen.runtime import in_parallel, map_in_parallel
 from rxscreen.sources.files import read_json, write_json
@@ -83,11 +83,9 @@ class ScreeningModel:
 
     def features(self, claims: DataFrame, payments: DataFrame) -> DataFrame:
         """Standardized features of the providers in unlabelled feeds, counting copies once."""
-        profiles = paid_profiles(
-            claims.dropDuplicates(["line_no"]), payments.dropDuplicates(["record_id"])
-        )
+        providers = label_free_features(paid_profiles_of_feeds(claims, payments))
         # The drug features use first lines only, so copies need not be shuffled out for them.
-        return self.scaler.standardize(self.state.apply(label_free_features(profiles), claims))
+        return self.scaler.standardize(self.state.apply(providers, claims))
 
     def score_new_data(self, claims: DataFrame, payments: DataFrame) -> DataFrame:
         """The features and scores of the providers in unlabelled feeds. Nothing is refitted."""

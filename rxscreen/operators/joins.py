@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from rxscreen.functions.keys import quoted
 from rxscreen.runtime import materialize, task_count
 
-# The optimizer's estimates go by compressed file sizes, so only small ones are taken on trust.
-MAX_TRUSTED_ESTIMATE = 10 * 2**20
+# Spark's broadcast threshold applies to compressed files. Uncompressed, the same rows take about
+# this many times as much, which makes the bound on a measured broadcast 60 MB by default.
+COMPRESSION_RATIO = 6
 
 # Hot keys are the most frequent ones in a sample. Any key that misses the list holds less than
 # a thousandth of the rows, or fewer than about a thousand.
@@ -39,10 +40,10 @@ class Lookup(NamedTuple):
         limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
         if limit < 0:
             return cls(df, False)
-        if _estimated_bytes(df) <= min(limit, MAX_TRUSTED_ESTIMATE):
+        if _estimated_bytes(df) <= limit:
             return cls(df, True)
         written = materialize(df, compressed=False)
-        return cls(written, _estimated_bytes(written) <= limit)
+        return cls(written, _estimated_bytes(written) <= limit * COMPRESSION_RATIO)
 
     def select(self, *names: str) -> Lookup:
         """Some of the columns, which need no new check."""

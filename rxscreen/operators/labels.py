@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxscreen.columns import LABEL
+from rxscreen.columns import LABEL, MEASURES, NAME_AND_PLACE
 from rxscreen.functions.keys import TRAIN, VALID, names_a_provider, split_side
 from rxscreen.operators.joins import join_lookup
 from rxscreen.operators.payments import join_payments, payment_totals
 from rxscreen.operators.prepare import fill_zero
-from rxscreen.operators.profiles import single_profiles
+from rxscreen.operators.profiles import distinct_providers, provider_stats, single_profiles
 from rxscreen.runtime import materialize, small_frame
 
 
@@ -62,6 +62,17 @@ def paid_profiles(claims: DataFrame, payments: DataFrame) -> DataFrame:
     return join_payments(single_profiles(claims), payment_totals(payments))
 
 
+def paid_profiles_of_feeds(claims: DataFrame, payments: DataFrame) -> DataFrame:
+    """:func:`paid_profiles` of feeds, in which a redelivered row counts once.
+
+    Copies cannot change a provider's earliest line, so only numbers are shuffled to find them.
+    """
+    lines = claims.select("line_no", "npi", *MEASURES).distinct()
+    amounts = payments.select("record_id", *NAME_AND_PLACE, "total_payment").distinct()
+    profiles = distinct_providers(claims, one_per_npi=True).join(provider_stats(lines), "npi")
+    return join_payments(profiles, payment_totals(amounts))
+
+
 def label_providers(claims: DataFrame, payments: DataFrame, exclusions: DataFrame) -> DataFrame:
     """What each provider prescribed and was paid, and whether it is excluded, without gaps."""
     return fill_zero(join_fraud_label(paid_profiles(claims, payments), exclusions))

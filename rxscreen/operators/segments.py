@@ -37,13 +37,13 @@ def impute_suppressed(summary: DataFrame, value: float = SUPPRESSED_VALUE) -> Da
 
 def on_comparable_scales(points: DataFrame) -> DataFrame:
     """Replace each axis x by the z-score of ``log10(x + 1)``, with negative x as 0."""
-    logged = points.withColumns({x: F.expr(f"nvl(log10(greatest({x}, 0D) + 1), 0D)") for x in AXES})
+    logged = points.withColumns({x: F.expr(f"log10(greatest({x}, 0D) + 1)") for x in AXES})
     figures = logged.selectExpr(
         *(f"struct(avg({x}), IF(min({x}) = max({x}), 0D, stddev_pop({x})))" for x in AXES)
     ).first()
     return logged.withColumns(
         {
-            x: (F.col(x) - mean) * (1 / deviation) if deviation else F.lit(0.0)
+            x: (F.col(x) - mean) / deviation if deviation else F.lit(0.0)
             for x, (mean, deviation) in zip(AXES, figures)
         }
     )

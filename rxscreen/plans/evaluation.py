@@ -12,7 +12,12 @@ from rxscreen.models.feature_state import labelled_features, labelled_specialtie
 from rxscreen.models.trees import fit_random_forest
 from rxscreen.operators import evaluation, roc
 from rxscreen.operators.features import with_base_features
-from rxscreen.operators.labels import paid_profiles, validation_side, with_label
+from rxscreen.operators.labels import (
+    paid_profiles,
+    paid_profiles_of_feeds,
+    validation_side,
+    with_label,
+)
 from rxscreen.plans.common import empty_without_both_classes, training_set
 from rxscreen.plans.training import naive_bayes_scores
 from rxscreen.runtime import in_parallel, materialize, small_frame
@@ -120,13 +125,9 @@ def feature_auc_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each label-free feature has shifted from the base year to the new one."""
-    claims, payments, new_claims, new_payments = read_sources(
-        spark, data_dir, CLAIMS, PAYMENTS, *NEW_YEAR
-    )
+    claims, payments, *feeds = read_sources(spark, data_dir, CLAIMS, PAYMENTS, *NEW_YEAR)
     base = paid_profiles(claims, payments).withColumn("is_new", F.lit(0))
-    new = paid_profiles(
-        new_claims.dropDuplicates(["line_no"]), new_payments.dropDuplicates(["record_id"])
-    ).withColumn("is_new", F.lit(1))
+    new = paid_profiles_of_feeds(*feeds).withColumn("is_new", F.lit(1))
     features = with_base_features(base.unionByName(new))
     return _per_base_feature(roc.compare_groups(features, BASE_FEATURES, F.col("is_new"))).select(
         "feature",

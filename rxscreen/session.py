@@ -6,11 +6,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from rxscreen.runtime import shared_folder
+
 # These affect speed and scratch space only. The jobs give the same results in any session.
 SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
     # Spark deletes a checkpoint once no DataFrame uses it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A screening run compiles several hundred stages and meets most of them more than once.
@@ -23,6 +22,11 @@ SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Without ``master``, ``spark-submit`` decides where it runs."""
+    """Start or reuse a session, and make sure at once that it has a shared scratch folder.
+
+    Without ``master``, ``spark-submit`` decides where it runs.
+    """
     builder = SparkSession.builder.appName("rxscreen").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    shared_folder(spark)
+    return spark

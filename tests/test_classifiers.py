@@ -13,6 +13,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from rxscreen.columns import MODEL_FEATURES
+from rxscreen.models.claim_model import ClaimModel
 from rxscreen.models.feature_state import TrainingSet
 from rxscreen.models.logistic import LogisticSetting, fit_logistic_grid
 from rxscreen.models.scaling import Examples, MissingClassError
@@ -252,6 +253,7 @@ def test_claim_scores_cover_every_line_and_find_held_out_fraud(spark, awkward_da
     assert_same_table(scores.where("score BETWEEN 0 AND 1").select("line_no"), lines)
     assert scores.select("score").distinct().count() > 5 * scores.select("npi").distinct().count()
     assert store.read("claim_model_metrics").first().roc_auc > 0.7
+    assert ClaimModel.load(store.table("claim_model")).regression.coefficients["provider_risk"] > 0
 
 
 def test_without_fraud_cases_nothing_is_fitted(spark, tiny_data, tmp_path):
