@@ -34,8 +34,8 @@ def parse_records(records: DataFrame, layout: Layout) -> DataFrame:
     numbers = [field for field in texts if field.data_type != "string"]
     unreadable = " OR ".join(f"({f.name} IS NULL AND {texts[f]} IS NOT NULL)" for f in numbers)
     reason = f"""
-        CASE WHEN headers IS NULL OR array_min(indexes) < 0 THEN 'missing_column'
-             WHEN fields IS NULL OR size(fields) != size(headers) THEN 'bad_record'
+        CASE WHEN lacks_column THEN 'missing_column'
+             WHEN fields IS NULL OR size(fields) != n_columns THEN 'bad_record'
              WHEN {unreadable} THEN 'bad_number'
         END
     """
@@ -69,17 +69,19 @@ def check_all_feeds(records: DataFrame) -> DataFrame:
 
 
 def _headers(records: DataFrame, layout: Layout) -> DataFrame:
-    """Each header line once: its ``headers``, null if malformed, and where each column is."""
+    """Each header line once: where each column is. A malformed line lacks them all."""
     line, needed = F.col("header_text"), F.lit([field.header for field in layout.fields])
     others = F.array_except("headers", needed)
 
     def index_of(header: Column) -> Column:
         return (F.array_position("headers", header) - 1).cast("int")
 
-    lines = records.select(line).distinct()
+    lines, indexes = records.select(line).distinct(), F.transform(needed, index_of)
     return lines.withColumn("headers", F.transform(split_fields(line), unescape)).withColumns(
         {
-            "indexes": F.transform(needed, index_of),
+            "n_columns": F.size("headers"),
+            "lacks_column": F.coalesce(F.array_min(indexes) < 0, F.lit(True)),
+            "indexes": indexes,
             "other_headers": others,
             "other_indexes": F.transform(others, index_of),
         }
