@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TRAIN, VALID = "train", "valid"
@@ -16,6 +16,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until a working column of that name overwrites none of ``df``."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def all_present(names: Sequence[str]) -> Column:
     """Whether none of the columns is null."""
     return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxscreen.functions.keys import quoted
+from rxscreen.functions.keys import quoted, unused_name
 from rxscreen.runtime import materialize, task_count
 
 # Spark's broadcast threshold applies to compressed files. Uncompressed, the same rows take about
@@ -104,8 +104,9 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     n_salts = task_count(facts.sparkSession)
     fact_salt = F.expr(f"IF({is_hot}, pmod(spark_partition_id(), {n_salts}), 0)")
     lookup_salts = F.expr(f"explode(sequence(0, IF({is_hot}, {n_salts - 1}, 0)))")
+    salt = unused_name(facts, "_salt")
     return (
-        facts.withColumn("_salt", fact_salt)
-        .join(lookup.withColumn("_salt", lookup_salts), [*keys, "_salt"], how)
-        .drop("_salt")
+        facts.withColumn(salt, fact_salt)
+        .join(lookup.withColumn(salt, lookup_salts), [*keys, salt], how)
+        .drop(salt)
     )
