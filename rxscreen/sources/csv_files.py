@@ -17,10 +17,6 @@ from rxscreen.operators.ordering import number_rows, running_totals
 from rxscreen.runtime import materialize
 from rxscreen.sources.layouts import Layout
 
-# A quote that stays open for more lines than this is taken for a stray one: the lines are then
-# judged one by one, so that it cannot swallow the rest of a file.
-MAX_RECORD_LINES = 10_000
-
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -54,17 +50,11 @@ def read_raw_records(spark: SparkSession, path: str, feed: str) -> DataFrame:
     """The raw records of the CSV files at ``path``; ``record_no`` rises in file and line order.
 
     Files are read as lines, so even a single huge file with quoted line breaks is split among
-    many tasks. Only the lines of multi-line records are brought together again.
+    many tasks. Only the lines of multi-line records are brought together again. The quoting alone
+    decides where a record ends, however many lines it has.
     """
     lines, headers = _numbered_lines(spark, path)
-    lines = join_lookup(lines, _multi_line_records(lines), ["line_no"], unique_facts=True)
-    single = lines.where("record_no IS NULL").select("file_name", "line_no", "text")
-    joined = (
-        lines.where("record_no IS NOT NULL")
-        .groupBy("file_name", "record_no")
-        .agg(F.expr(r"array_join(sort_array(collect_list(struct(line_no, text))).text, '\n')"))
-    )
-    records = single.union(joined).withColumn("text", _without_line_end("text"))
+    records = _whole_records(lines).withColumn("text", _without_line_end("text"))
     return (
         join_lookup(records, headers, ["file_name"], "inner", costly_facts=True)
         .where("line_no > header_line_no AND text != ''")
@@ -106,24 +96,37 @@ def _numbered_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFram
     return numbered.select("file_name", "line_no", "text"), headers
 
 
-def _multi_line_records(lines: DataFrame) -> DataFrame:
-    """Each ``line_no`` within a multi-line record, with the record's first as ``record_no``.
+def _whole_records(lines: DataFrame) -> DataFrame:
+    """Replace the lines of each multi-line record by one row, numbered like the first.
 
     Such a record runs from a line that opens a quoted field to the next line with an unpaired
-    quote, if that one closes it. A stray quote thus spoils no record but its own.
+    quote, if that one closes it. An opening quote that is never closed spoils only its own line.
     """
     text = F.col("text")
     unpaired = lines.where(text.contains('"')).select(
         "file_name", "line_no", opens_field(text).alias("opens"), closes_field(text).alias("closes")
     )
-    marks = number_rows(materialize(unpaired.where("opens OR closes")), ["line_no"])
+    marks = materialize(unpaired.where("opens OR closes"))
+    any_opens, any_both = marks.selectExpr("any(opens)", "any(opens AND closes)").first()
+    if not any_opens:
+        return lines
+
+    marks = number_rows(marks, ["line_no"])
     starts = marks.where("opens").selectExpr("file_name", "position AS mark", "line_no AS first")
     ends = marks.where("closes").selectExpr("file_name", "position - 1 AS mark", "line_no AS last")
-    spans = starts.join(ends, ["file_name", "mark"]).where(f"last - first < {MAX_RECORD_LINES}")
-
-    # A line such as a lone quote could both close and open. Where that chains spans end to
-    # start, the first is a record, the second is the gap after it, and so on.
-    spans = number_rows(spans, ["mark"]).withColumn("chain", F.expr("mark - position"))
-    heads = spans.groupBy("chain").agg(F.min("mark").alias("head"))
-    records = join_lookup(spans, heads, ["chain"]).where("(mark - head) % 2 = 0")
-    return records.selectExpr("explode(sequence(first, last)) AS line_no", "first AS record_no")
+    spans = starts.join(ends, ["file_name", "mark"])
+    if any_both:
+        # A line such as a lone quote could both close and open. Where that chains spans end to
+        # start, the first is a record, the second is the gap after it, and so on.
+        spans = number_rows(spans, ["mark"]).withColumn("chain", F.expr("mark - position"))
+        heads = spans.groupBy("chain").agg(F.min("mark").alias("head"))
+        spans = join_lookup(spans, heads, ["chain"]).where("(mark - head) % 2 = 0")
+
+    members = spans.selectExpr("explode(sequence(first, last)) AS line_no", "first AS record_no")
+    lines = join_lookup(lines, members, ["line_no"], unique_facts=True)
+    joined = (
+        lines.where("record_no IS NOT NULL")
+        .groupBy("file_name", "record_no")
+        .agg(F.expr(r"array_join(sort_array(collect_list(struct(line_no, text))).text, '\n')"))
+    )
+    return lines.where("record_no IS NULL").drop("record_no").union(joined)

@@ -41,8 +41,16 @@ def test_records_survive_any_quoting_line_ending_and_file_split(spark, tmp_path,
     assert [(row.npi, row.excltype) for row in parsed] == list(enumerate(texts))
 
 
-def test_a_stray_quote_costs_only_its_own_record(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "MAX_RECORD_LINES", 3)
+def test_a_record_of_very_many_lines_is_one_row(spark, tmp_path):
+    note = "".join(f"\n{number},looks like a record" for number in range(100, 25_100))
+    _write(tmp_path / "csv/exclusions/a.csv", f'NPI,EXCLTYPE\n1,"{note}\nend"\n2,plain\n')
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "100000"}):
+        flags = ingest.ingest_exclusions_csv(spark, str(tmp_path), str(tmp_path / "out"))
+    assert_rows(flags.select("npi", "n_entries"), [(1, 1), (2, 1)])
+    assert Store(spark, tmp_path / "out").read("exclusions_quarantine").isEmpty()
+
+
+def test_a_stray_quote_costs_only_its_own_record(spark, tmp_path):
     damaged = '1,"cut\n2,ok\n3,"two\nlines"\n\n4,a"b\nx,ok\n5,"far\n6,ok\n7,ok\n8,away"\n9,"end'
     _write(tmp_path / "csv/exclusions/a.csv", f"NPI,EXCLTYPE\n{damaged}")
     _write(tmp_path / "csv/exclusions/b.csv", 'NPI,TYPE\n10,next file"\n')
@@ -50,7 +58,7 @@ def test_a_stray_quote_costs_only_its_own_record(spark, tmp_path, monkeypatch):
     _write(tmp_path / "csv/other/c.csv", "a\n1\n")
 
     report = ingest.ingest_reject_report(spark, str(tmp_path), str(tmp_path / "out"))
-    bad_records = ['1,"cut', '4,a"b', '5,"far', '8,away"', '9,"end']
+    bad_records = ['1,"cut', '4,a"b', '9,"end']
     assert_rows(
         report.select("reason", "record_text"),
         [
@@ -63,7 +71,7 @@ def test_a_stray_quote_costs_only_its_own_record(spark, tmp_path, monkeypatch):
     counts = Store(spark, tmp_path / "out").read("file_counts")
     assert_rows(
         counts.selectExpr("right(file_name, 5)", "n_accepted", "n_rejected"),
-        [("a.csv", 4, 6), ("b.csv", 0, 1), ("c.csv", 0, 1)],
+        [("a.csv", 3, 4), ("b.csv", 0, 1), ("c.csv", 0, 1)],
     )
 
 
