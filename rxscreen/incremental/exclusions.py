@@ -39,14 +39,29 @@ def _as_statuses(updates: DataFrame) -> DataFrame:
     )
 
 
+def _all_statuses(exclusions: DataFrame, updates: DataFrame) -> DataFrame:
+    listed = filter_valid_npi(exclusions).select("npi", F.lit(True).alias("is_excluded"))
+    return _as_statuses(updates).unionByName(listed, allowMissingColumns=True)
+
+
+def _deciding(statuses: DataFrame) -> DataFrame:
+    marked = statuses.withColumn("is_update", F.col("update_id").isNotNull())
+    order = ["is_update", "status_date", "update_id"]
+    return latest_per_key(marked, ["npi"], order).drop("is_update")
+
+
+def current_exclusions(exclusions: DataFrame, updates: DataFrame) -> DataFrame:
+    """The ``npi`` of those who are excluded after all updates, for a job that keeps no table."""
+    return _deciding(_all_statuses(exclusions, updates)).where("is_excluded").select("npi")
+
+
 def exclusion_periods(exclusions: DataFrame, updates: DataFrame) -> DataFrame:
     """When each provider is excluded: from ``first_day`` to the day before ``end_day``.
 
     Null leaves an end open. ``update_id`` is the update that began the period, or null where
     the list itself did. The periods of a provider do not overlap.
     """
-    listed = filter_valid_npi(exclusions).select("npi", F.lit(True).alias("is_excluded"))
-    statuses = _as_statuses(updates).unionByName(listed, allowMissingColumns=True)
+    statuses = _all_statuses(exclusions, updates)
     # After this a provider has one row per day at most, which bounds the window below.
     per_day = latest_per_key(statuses, ["npi", "status_date"], ["update_id"])
     end_day = F.lead("status_date").over(Window.partitionBy("npi").orderBy("status_date"))
@@ -63,7 +78,7 @@ class ExclusionStatus:
 
     def __init__(self, store: Store):
         self.table = store.table("exclusion_status", key=["npi"])
-        self.quarantine = store.table("exclusion_updates_quarantine")
+        self.quarantine = store.table("exclusion_updates_quarantine", key=["update_id"])
 
     def start(self, exclusions: DataFrame) -> None:
         """Store the starting list, unless the table exists already."""
@@ -78,21 +93,15 @@ class ExclusionStatus:
         self.table.replace(listed)
 
     def merge(self, updates: DataFrame, batch_id: str) -> None:
-        """Apply the valid updates of a batch and quarantine the others with a reason."""
-        statuses = self._deciding(_as_statuses(updates))
-        invalid = updates.withColumn("reason", _fault()).where("reason IS NOT NULL")
+        """Apply the valid updates of a batch, and quarantine each other one once, with a reason."""
+        statuses = _deciding(_as_statuses(updates))
+        invalid = updates.withColumn("reason", _fault()).where("reason IS NOT NULL").distinct()
         in_parallel(
             self.table.spark,
-            lambda: merge_into(self.table, statuses, self._deciding, batch_id),
+            lambda: merge_into(self.table, statuses, _deciding, batch_id),
             lambda: self.quarantine.add(invalid, batch_id),
         )
 
     def read(self) -> DataFrame:
         """The current status of every provider who has one, reinstated providers included."""
         return self.table.read()
-
-    @staticmethod
-    def _deciding(statuses: DataFrame) -> DataFrame:
-        marked = statuses.withColumn("is_update", F.col("update_id").isNotNull())
-        order = ["is_update", "status_date", "update_id"]
-        return latest_per_key(marked, ["npi"], order).drop("is_update")

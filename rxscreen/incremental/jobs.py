@@ -50,7 +50,7 @@ def refresh_providers(
     if not providers.table.exists():
         providers.start(*read_sources(spark, data_dir, *layouts.BASE_YEAR))
     payments, status = _corrected_payments(store, data_dir), _exclusion_status(store, data_dir)
-    providers.refresh(payments.read(), status.read(), batch_id)
+    providers.refresh(payments, status, batch_id)
     return providers.read()
 
 

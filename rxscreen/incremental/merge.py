@@ -1,13 +1,16 @@
-"""The step that all incremental tables share."""
+"""The steps that all incremental tables share."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rxscreen.operators.joins import Lookup
-from rxscreen.sources.store import Table
+from rxscreen.columns import NAME_AND_PLACE
+from rxscreen.operators.joins import Lookup, join_lookup
+from rxscreen.operators.payments import matchable
+from rxscreen.sources.store import Store, Table
 
 
 def merge_into(
@@ -16,11 +19,32 @@ def merge_into(
     """Upsert a batch with one row per key into a keyed table, unless that already holds it.
 
     ``combine`` gets the batch's rows together with the stored rows of the same keys, and
-    reduces them to one row per key again. Other stored rows are not rewritten.
+    reduces them to one row per key again. Buckets without any of these keys are not read.
     """
     if batch_id in table.batch_ids():
         return
     if table.exists():
         batch = Lookup.of(rows)
-        rows = combine(table.read(keys=batch).unionByName(batch.rows))
+        rows = combine(table.read(keys=batch).unionByName(batch.rows, allowMissingColumns=True))
     table.add(rows, batch_id)
+
+
+def already_seen(lines: DataFrame, history: DataFrame) -> DataFrame:
+    """The ``line_no`` of the stored ``lines`` that ``history`` holds too.
+
+    Feeds number their lines as they arrive, so a batch covers a narrow range, and Parquet's
+    statistics skip the history outside it. What is left is scanned but not shuffled.
+    """
+    first, last = lines.agg(F.min("line_no"), F.max("line_no")).first()
+    nearby = history.select("line_no").where(F.col("line_no").between(F.lit(first), F.lit(last)))
+    return join_lookup(nearby, lines.select("line_no"), ["line_no"], "left_semi", unique_facts=True)
+
+
+def name_index(store: Store, name: str) -> Table:
+    """A table of :func:`provider_names`, in which a payment's providers can be looked up."""
+    return store.table(name, key=[*NAME_AND_PLACE, "npi"], bucket_by=NAME_AND_PLACE)
+
+
+def provider_names(providers: DataFrame) -> DataFrame:
+    """The name and place under which payments reach each provider, and its ``npi``."""
+    return matchable(providers).select(*NAME_AND_PLACE, "npi")

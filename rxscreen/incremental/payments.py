@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxscreen.columns import NAME_AND_PLACE
+from rxscreen.columns import NAME_AND_PLACE, PAYMENT_TOTAL
 from rxscreen.incremental.merge import merge_into
+from rxscreen.operators.joins import Lookup, join_lookup
+from rxscreen.operators.payments import payment_totals
 from rxscreen.operators.prepare import latest_per_key
 from rxscreen.runtime import in_parallel
-from rxscreen.sources.store import Store
+from rxscreen.sources.store import Store, Version
 
 CHANGE_TYPES = ("ADD", "CHANGE", "DELETE")
 
-_RECORD = ("record_id", *NAME_AND_PLACE, "total_payment")
+_VALUES = (*NAME_AND_PLACE, "total_payment")
+_RECORD = ("record_id", *_VALUES)
 
 
 def _fault() -> Column:
@@ -26,39 +31,65 @@ def _fault() -> Column:
     )
 
 
+def _latest(records: DataFrame) -> DataFrame:
+    return latest_per_key(records, ["record_id"], ["changed_at", "change_id"])
+
+
+def _winning_changes(changes: DataFrame) -> DataFrame:
+    outcome = "change_id", "changed_at", "change_type = 'DELETE' AS is_deleted"
+    return _latest(changes.where(_fault().isNull()).selectExpr(*_RECORD, *outcome))
+
+
+def corrected_payments(payments: DataFrame, changes: DataFrame) -> DataFrame:
+    """The payments after all valid changes, for a job that keeps no table of them."""
+    winners = Lookup.of(_winning_changes(changes))
+    untouched = join_lookup(payments, winners, ["record_id"], "left_anti", unique_facts=True)
+    return untouched.select(*_RECORD).union(winners.rows.where("NOT is_deleted").select(*_RECORD))
+
+
 class CorrectedPayments:
     """A stored table of payments in which each record shows its latest change.
 
     A deleted record stays behind as a hidden row with the time of its deletion, so an older
-    change that arrives later cannot revive it.
+    change that arrives later cannot revive it. Each row of a batch also remembers the values
+    that it ``replaced``, so that totals can follow without adding up all payments again.
     """
 
     def __init__(self, store: Store):
         self.table = store.table("corrected_payments", key=["record_id"])
-        self.quarantine = store.table("payment_changes_quarantine")
+        self.quarantine = store.table("payment_changes_quarantine", key=["change_id"])
 
     def start(self, payments: DataFrame) -> None:
         """Store the payments as first reported, unless the table exists already."""
         if not self.table.exists():
             untouched = "BIGINT(NULL) change_id", "TIMESTAMP(NULL) changed_at", "false is_deleted"
-            self.table.replace(payments.selectExpr(*_RECORD, *untouched))
+            nothing = F.when(F.lit(False), F.struct(*_VALUES))
+            rows = payments.selectExpr(*_RECORD, *untouched).withColumn("replaced", nothing)
+            self.table.replace(rows)
 
     def merge(self, changes: DataFrame, batch_id: str) -> None:
-        """Apply the valid changes of a batch and quarantine the others with a reason."""
-        checked = changes.withColumn("reason", _fault())
-        valid = checked.where("reason IS NULL").selectExpr(
-            *_RECORD, "change_id", "changed_at", "change_type = 'DELETE' AS is_deleted"
-        )
+        """Apply the valid changes of a batch, and quarantine each other one once, with a reason."""
+        arriving = _winning_changes(changes).withColumn("arriving", F.lit(True))
+        invalid = changes.withColumn("reason", _fault()).where("reason IS NOT NULL").distinct()
         in_parallel(
             self.table.spark,
-            lambda: merge_into(self.table, self._winning(valid), self._winning, batch_id),
-            lambda: self.quarantine.add(checked.where("reason IS NOT NULL"), batch_id),
+            lambda: merge_into(self.table, arriving, self._supersede, batch_id),
+            lambda: self.quarantine.add(invalid, batch_id),
         )
 
     def read(self) -> DataFrame:
         """The current payments, each with the ``change_id`` that last set it, if any."""
         return self.table.read().where("NOT is_deleted").select(*_RECORD, "change_id")
 
+    def total_changes(self, batches: Sequence[Version]) -> DataFrame:
+        """By how much the batches have changed the ``total_payment_sum`` of a name and place."""
+        rows = self.table.scan(batches)
+        withdrawn = rows.select("replaced.*").withColumn("total_payment", -F.col("total_payment"))
+        moves = rows.where("NOT is_deleted").select(*_VALUES).union(withdrawn)
+        return payment_totals(moves).where(F.col(PAYMENT_TOTAL) != 0).drop("n_payments")
+
     @staticmethod
-    def _winning(records: DataFrame) -> DataFrame:
-        return latest_per_key(records, ["record_id"], ["changed_at", "change_id"])
+    def _supersede(records: DataFrame) -> DataFrame:
+        stored = F.when(F.expr("arriving IS NULL AND NOT is_deleted"), F.struct(*_VALUES))
+        replaced = F.max(stored).over(Window.partitionBy("record_id"))
+        return _latest(records.withColumn("replaced", replaced).drop("arriving"))

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rxscreen.columns import ATTRIBUTES, LABEL, MEASURES, PAYMENT_TOTAL, STATISTICS
+from rxscreen.columns import ATTRIBUTES, LABEL, MEASURES, NAME_AND_PLACE, PAYMENT_TOTAL, STATISTICS
 from rxscreen.functions.numeric import or_zero
-from rxscreen.incremental.merge import merge_into
-from rxscreen.operators.joins import join_lookup
+from rxscreen.incremental.exclusions import ExclusionStatus
+from rxscreen.incremental.merge import already_seen, merge_into, name_index, provider_names
+from rxscreen.incremental.payments import CorrectedPayments
+from rxscreen.operators.joins import Lookup, join_lookup
 from rxscreen.operators.labels import with_label
 from rxscreen.operators.payments import join_payments, payment_totals
 from rxscreen.operators.prepare import fill_zero
@@ -17,6 +20,7 @@ from rxscreen.operators.profiles import (
     single_profiles,
     totals_to_statistics,
 )
+from rxscreen.runtime import materialize
 from rxscreen.sources.store import Store
 
 
@@ -42,12 +46,10 @@ class ProviderStatistics:
         applied, key = self.table.batch_ids(), ["line_no"]
         if delivery_id in applied:
             return
-        self.ledger.add(lines.select(key).distinct(), delivery_id)
+        self.ledger.add(lines.select(key).distinct().sortWithinPartitions(key), delivery_id)
         lines = lines.select("line_no", "npi", *MEASURES).dropDuplicates(key)
         if believed := [version for version in self.ledger.versions() if version.label in applied]:
-            # The delivery is the lookup, so the ever longer ledger is scanned but not shuffled.
-            seen, offered = self.ledger.scan(believed), self.ledger.batch(delivery_id)
-            repeats = join_lookup(seen, offered, key, "left_semi", unique_facts=True)
+            repeats = already_seen(self.ledger.batch(delivery_id), self.ledger.scan(believed))
             lines = lines.join(repeats, key, "left_anti")
         merge_into(self.table, self._totals(lines), self._merged, delivery_id)
 
@@ -73,23 +75,43 @@ class LabelledProviders:
 
     def __init__(self, store: Store):
         self.table = store.table("current_labelled_providers", key=["npi"])
+        self.names = name_index(store, "labelled_provider_names")
 
     def start(self, claims: DataFrame, payments: DataFrame, exclusions: DataFrame) -> None:
-        """Build the table from the sources, unless it exists already."""
-        if not self.table.exists():
-            rows = self._with_total_and_label(single_profiles(claims), payments, exclusions)
-            remembered = f"{PAYMENT_TOTAL} AS starting_total", f"{LABEL} AS starting_label"
-            self.table.replace(rows.selectExpr("*", *remembered))
-
-    def refresh(self, payments: DataFrame, statuses: DataFrame, refresh_id: str) -> None:
-        """Upsert the providers for whom current payments or exclusion statuses change anything."""
-        if refresh_id in self.table.batch_ids():
+        """Build the table from the sources as first reported, unless it exists already."""
+        if self.table.exists():
+            return
+        paid = join_payments(single_profiles(claims), payment_totals(payments), exact=True)
+        rows = with_label(paid.withColumn(PAYMENT_TOTAL, or_zero(PAYMENT_TOTAL)), exclusions)
+        remembered = f"{PAYMENT_TOTAL} AS starting_total", f"{LABEL} AS starting_label"
+        rows = materialize(rows.selectExpr("*", *remembered))
+        self.names.replace(provider_names(rows))
+        self.table.replace(rows)
+
+    def refresh(self, payments: CorrectedPayments, status: ExclusionStatus, name: str) -> None:
+        """Upsert the providers whom the batches merged since the last refresh concern.
+
+        The refresh is stored under ``name`` and the numbers of payment and status batches that it
+        has taken in. So each batch counts exactly once, and a repeated refresh writes nothing.
+        """
+        earlier = [version.label.split("_")[-2:] for version in self.table.batches()]
+        n_paid, n_listed = map(int, earlier[-1]) if earlier else (0, 0)
+        paid, listed = payments.table.batches(), status.table.batches()
+        if (len(paid), len(listed)) == (n_paid, n_listed):
             return
-        stored = self.table.read()
-        before = stored.withColumnsRenamed({PAYMENT_TOTAL: "old_total", LABEL: "old_label"})
-        after = self._with_total_and_label(before, payments, statuses.where("is_excluded"))
-        changed = after.where(f"{PAYMENT_TOTAL} != old_total OR {LABEL} != old_label")
-        self.table.add(changed.select(*stored.columns), refresh_id)
+        changes = Lookup.of(payments.total_changes(paid[n_paid:]))
+        gains = join_lookup(self.names.read(keys=changes), changes, NAME_AND_PLACE, "inner")
+        statuses = status.table.read(keys=Lookup.of(status.table.scan(listed[n_listed:])))
+        gains = gains.selectExpr("npi", f"{PAYMENT_TOTAL} AS gain")
+        news = Lookup.of(gains.join(statuses.select("npi", "is_excluded"), "npi", "full"))
+
+        stored = self.table.read(keys=news)
+        current = {
+            PAYMENT_TOTAL: (F.col(PAYMENT_TOTAL) + or_zero("gain")).cast("decimal(28,2)"),
+            LABEL: F.coalesce(F.col("is_excluded").cast("int"), LABEL),
+        }
+        rows = join_lookup(stored, news, ["npi"], unique_facts=True).withColumns(current)
+        self.table.add(rows.select(*stored.columns), f"{name}_{len(paid)}_{len(listed)}")
 
     def read(self) -> DataFrame:
         """The labelled providers, and whether total and label differ from the starting ones."""
@@ -104,10 +126,3 @@ class LabelledProviders:
                 f"{LABEL} != starting_label AS label_changed",
             )
         )
-
-    @staticmethod
-    def _with_total_and_label(
-        profiles: DataFrame, payments: DataFrame, excluded: DataFrame
-    ) -> DataFrame:
-        paid = join_payments(profiles, payment_totals(payments), exact=True)
-        return with_label(paid.withColumn(PAYMENT_TOTAL, or_zero(PAYMENT_TOTAL)), excluded)

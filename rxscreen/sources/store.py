@@ -3,35 +3,41 @@
 A table is a folder of numbered Parquet folders. Each write goes to a new one and counts only
 once its marker file exists, so a job may stop at any moment and readers still see the last
 complete state. Nothing is overwritten or deleted. A table has one writer at a time.
+
+A keyed table is partitioned into buckets by a hash of its key. A merge then reads, and now and
+then rewrites, only the buckets that its batch touches.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rxscreen.functions.keys import quoted
 from rxscreen.operators.joins import Lookup, join_lookup
 from rxscreen.operators.prepare import latest_per_key
-from rxscreen.runtime import fresh_folder, map_in_parallel
+from rxscreen.runtime import fresh_folder, map_in_parallel, task_count
 from rxscreen.sources.files import matching_paths, read_json, write_json
 
 MARKER = "_complete.json"
-FULL, BATCH = "full", "batch"
+BUCKET = "key_bucket"
+FULL, BATCH, COMPACTED = "full", "batch", "compacted"
 
-# A keyed table is rewritten in full after this many batches, to keep reading it cheap.
+# A bucket is rewritten after this many batches have touched it, to keep reading it cheap.
 MAX_PENDING_BATCHES = 16
 
 
 class Version(NamedTuple):
-    """One complete write: either the full content of a table or a batch on top of it."""
+    """One complete write: a table's full content, a batch on top of it, or some whole buckets."""
 
     number: int
     kind: str
@@ -46,12 +52,24 @@ class Version(NamedTuple):
 
 
 class Table:
-    """A stored table. With a ``key``, rows of a later batch supersede those with the same key."""
+    """A stored table. With a ``key``, rows of a later batch supersede those with the same key.
+
+    ``bucket_by`` names the key columns that rows are looked up by, if these are not all of them.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str] = (), bucket_by: Sequence[str] = ()
+    ):
         self.spark = spark
         self.path = path
         self.key = list(key)
+        self.bucket_by = list(bucket_by or key)
+
+    @cached_property
+    def n_buckets(self) -> int:
+        """The task count of the session that first wrote the table, which is sized for its data."""
+        marker = _marker(self.spark, self.latest_folder()) if self.key and self.exists() else {}
+        return marker.get("n_buckets", task_count(self.spark))
 
     def versions(self) -> list[Version]:
         """All complete writes, oldest first."""
@@ -62,9 +80,13 @@ class Table:
         """Whether any write has completed."""
         return bool(self.versions())
 
+    def batches(self) -> list[Version]:
+        """All batches that were ever added, oldest first."""
+        return [version for version in self.versions() if version.kind == BATCH]
+
     def batch_ids(self) -> set[str]:
-        """The ids of all batches that were ever added."""
-        return {version.label for version in self.versions() if version.kind == BATCH}
+        """The ids of these batches."""
+        return {version.label for version in self.batches()}
 
     def latest_folder(self) -> str:
         """The folder of the last complete write."""
@@ -80,15 +102,18 @@ class Table:
         number = max((version.number for version in self.versions()), default=0) + 1
         folder = f"{self.path}/{number:08d}.{kind}.{label}.{uuid.uuid4().hex[:8]}"
         yield folder
-        marker = {"key": self.key, "schema": None if schema is None else schema.jsonValue()}
+        layout = {"key": self.key, "bucket_by": self.bucket_by, "n_buckets": self.n_buckets}
+        marker = {**layout, "schema": None if schema is None else schema.jsonValue()}
         write_json(self.spark, f"{folder}/{MARKER}", marker)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make ``rows`` the whole content of the table, and return them as stored."""
-        with self.new_folder(schema=rows.schema) as folder:
-            rows.write.partitionBy(*partition_by).parquet(folder)
+        """Make ``rows`` the whole content of the table, and return them as stored.
+
+        Only a table without a key can be partitioned by columns of its own.
+        """
+        folder = self._write(rows, FULL, "all", partition_by)
         stored = self.spark.read.schema(rows.schema).parquet(folder)
-        return stored.select(*map(quoted, rows.columns)) if partition_by else stored
+        return stored.select(*map(quoted, rows.columns)) if partition_by or self.key else stored
 
     def add(self, rows: DataFrame, batch_id: str) -> None:
         """Append a batch, or upsert it if the table has a key. A known ``batch_id`` is skipped.
@@ -97,34 +122,33 @@ class Table:
         """
         if batch_id in self.batch_ids():
             return
-        with self.new_folder(BATCH, batch_id, rows.schema) as folder:
-            rows.write.parquet(folder)
+        self._write(rows, BATCH, batch_id)
         if self.key and len(self._current_versions()) > MAX_PENDING_BATCHES:
-            self.replace(self.read())
+            if long := [chain for chain in self._chains() if len(chain) > MAX_PENDING_BATCHES]:
+                self._write(self._current_rows(long), COMPACTED, batch_id)
 
     def read(self, keys: Lookup | None = None) -> DataFrame:
-        """The current rows, or only those that match one of the distinct ``keys``.
+        """The current rows, or only those that match one of the ``keys``.
 
-        ``keys`` may hold just some of the key columns.
+        ``keys`` may hold just some of the key columns, but at least those of ``bucket_by``.
         """
-        versions = self._current_versions()
-        if not self.key or len(versions) == 1:
-            return self._restrict(self.scan(versions), keys)
-        if keys is not None:
-            return self._newest_rows(versions, keys)
-        base, batches = versions[:1], versions[1:]
-        touched = self.scan(batches).select(*self.key)
-        untouched = join_lookup(self.scan(base), touched, self.key, "left_anti", unique_facts=True)
-        return self._newest_rows(batches).unionByName(untouched)
+        if not self.key:
+            return self.scan(self._current_versions())
+        if keys is None:
+            return self._current_rows(self._chains())
+        shared = [name for name in self.key if name in keys.rows.columns]
+        wanted, unique = keys.select(*shared), shared == self.key
+        touched = [row[0] for row in wanted.rows.select(self._bucket()).distinct().collect()]
+        rows = self._aged_rows(folder for chain in self._chains(touched) for folder in chain)
+        return self._newest(join_lookup(rows, wanted, shared, "left_semi", unique_facts=unique))
 
     def batch(self, batch_id: str) -> DataFrame:
         """The rows that were added under this id."""
-        return self.scan([v for v in self.versions() if (v.kind, v.label) == (BATCH, batch_id)])
+        return self.scan([version for version in self.batches() if version.label == batch_id])
 
     def scan(self, versions: Sequence[Version]) -> DataFrame:
         """The rows of the given writes, as they were written."""
-        schema = StructType.fromJson(_marker(self.spark, versions[-1].path)["schema"])
-        return self.spark.read.schema(schema).parquet(*(version.path for version in versions))
+        return self._rows(version.path for version in versions)
 
     def _current_versions(self) -> list[Version]:
         versions = self.versions()
@@ -133,17 +157,48 @@ class Table:
         start = max((i for i, version in enumerate(versions) if version.kind == FULL), default=0)
         return versions[start:]
 
-    def _restrict(self, rows: DataFrame, keys: Lookup | None) -> DataFrame:
-        if keys is None:
-            return rows
-        shared = [name for name in self.key if name in keys.rows.columns]
-        wanted = keys.select(*shared)
-        return join_lookup(rows, wanted, shared, "left_semi", unique_facts=shared == self.key)
-
-    def _newest_rows(self, versions: Sequence[Version], keys: Lookup | None = None) -> DataFrame:
+    def _bucket(self) -> Column:
+        spelt = (F.col(name).cast("string") for name in self.bucket_by)
+        return F.pmod(F.xxhash64(*spelt), F.lit(self.n_buckets))
+
+    def _write(self, rows: DataFrame, kind: str, label: str, split_by: Sequence[str] = ()) -> str:
+        with self.new_folder(kind, label, rows.schema) as folder:
+            if self.key:
+                rows = rows.withColumn(BUCKET, self._bucket()).hint("rebalance", BUCKET)
+            rows.write.partitionBy([BUCKET] if self.key else list(split_by)).parquet(folder)
+        return folder
+
+    def _chains(self, buckets: Sequence[int] | None = None) -> list[list[str]]:
+        """For each bucket that has rows, the folders that make it up, oldest first."""
+        kinds = {version.path: version.kind for version in self._current_versions()}
+        numbers = "*" if buckets is None else f"{{{','.join(map(str, buckets))}}}"
+        chains = defaultdict(list)
+        for folder in matching_paths(self.spark, f"{self.path}/*/{BUCKET}={numbers}"):
+            version, bucket = folder.rsplit("/", 1)
+            if version in kinds:
+                chains[bucket] = [*chains[bucket], folder] if kinds[version] == BATCH else [folder]
+        return list(chains.values())
+
+    def _current_rows(self, chains: list[list[str]]) -> DataFrame:
+        """Only the batches are shuffled; the far larger first folders are just filtered."""
+        base = self._rows(chain[0] for chain in chains)
+        if all(len(chain) == 1 for chain in chains):
+            return base
+        batches = self._aged_rows(folder for chain in chains for folder in chain[1:])
+        touched = batches.select(*self.key)
+        untouched = join_lookup(base, touched, self.key, "left_anti", unique_facts=True)
+        return self._newest(batches).unionByName(untouched)
+
+    def _rows(self, folders: Iterable[str]) -> DataFrame:
+        schema = StructType.fromJson(_marker(self.spark, self.latest_folder())["schema"])
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=bool(self.key))
+
+    def _aged_rows(self, folders: Iterable[str]) -> DataFrame:
         # Folder names start with the version number, so file paths sort by age.
-        rows = self.scan(versions).withColumn("_file", F.col("_metadata.file_path"))
-        return latest_per_key(self._restrict(rows, keys), self.key, ["_file"]).drop("_file")
+        return self._rows(folders).withColumn("_file", F.col("_metadata.file_path"))
+
+    def _newest(self, aged_rows: DataFrame) -> DataFrame:
+        return latest_per_key(aged_rows, self.key, ["_file"]).drop("_file")
 
 
 class Store:
@@ -153,9 +208,9 @@ class Store:
         self.spark = spark
         self.root = str(root).rstrip("/") if root else fresh_folder(spark)
 
-    def table(self, name: str, key: Sequence[str] = ()) -> Table:
+    def table(self, name: str, key: Sequence[str] = (), bucket_by: Sequence[str] = ()) -> Table:
         """The table of this name, which need not exist yet."""
-        return Table(self.spark, f"{self.root}/{name}", key)
+        return Table(self.spark, f"{self.root}/{name}", key, bucket_by)
 
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table and return its rows as stored."""
@@ -172,4 +227,7 @@ class Store:
 
 
 def _marker(spark: SparkSession, folder: str) -> dict:
-    return read_json(spark, f"{folder}/{MARKER}")
+    marker = read_json(spark, f"{folder}/{MARKER}")
+    if marker["key"] and "n_buckets" not in marker:
+        raise ValueError(f"{folder} was written without buckets; start a new output folder.")
+    return marker

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rxscreen.columns import COST, MEASURES
 from rxscreen.functions.keys import utc_date
 from rxscreen.incremental.exclusions import exclusion_periods
+from rxscreen.incremental.merge import already_seen
 from rxscreen.operators.joins import join_lookup
 from rxscreen.operators.profiles import line_totals, totals_to_statistics
 from rxscreen.runtime import in_parallel, materialize
@@ -50,8 +51,8 @@ def track_monthly_specialty_stats(
     usable = claims.where("submitted_at IS NOT NULL AND specialty IS NOT NULL")
     lines = drop_redelivered(usable.select("line_no", month, "specialty", *MEASURES), ["line_no"])
     totals = lines.groupBy("month_start", "specialty").agg(*line_totals())
-    write = monthly_specialty_stats(store).add
-    return start_job(totals_to_statistics(totals), store, "monthly_specialty_stats", write, follow)
+    table = monthly_specialty_stats(store)
+    return start_job(totals_to_statistics(totals), store, "monthly_specialty_stats", table, follow)
 
 
 def claim_alerts(store: Store) -> Table:
@@ -78,8 +79,9 @@ def alert_on_excluded_prescribers(
             .distinct()
         )
         if alerts.exists():
-            hits = hits.join(alerts.read(), "line_no", "left_anti")
-        alerts.add(hits, batch_id)
+            hits = materialize(hits)
+            hits = hits.join(already_seen(hits, alerts.read()), "line_no", "left_anti")
+        alerts.add(hits.sortWithinPartitions("line_no"), batch_id)
 
     lines = claims.where("submitted_at IS NOT NULL AND npi != 0").select(
         "line_no", "npi", "drug_name", COST, utc_date("submitted_at").alias("submitted_date")

@@ -22,7 +22,7 @@ from rxscreen.runtime import (
     task_count,
 )
 from rxscreen.sources.layouts import Layout
-from rxscreen.sources.store import Store
+from rxscreen.sources.store import Store, Table
 
 # A backlog is worked off in batches of this size, so that a stop loses little progress.
 BYTES_PER_BATCH = 64 * 2**30
@@ -65,10 +65,10 @@ def start_job(
     stream: DataFrame,
     store: Store,
     name: str,
-    write_batch: Callable[[DataFrame, str], None],
+    sink: Table | Callable[[DataFrame, str], None],
     follow: bool,
 ) -> StreamingQuery:
-    """Hand the new or updated rows of each batch to ``write_batch``, with the batch's id.
+    """Add the new or updated rows of each batch to a table, or hand them and its id to a function.
 
     Progress is kept in the store, beside the tables. After a stop the last batch may come
     again, under the same id, which the tables then skip. With ``follow`` the job waits for more
@@ -76,9 +76,15 @@ def start_job(
     """
 
     def on_batch(rows: DataFrame, number: int) -> None:
+        # Computing the batch exactly once commits its state, also where every table skips it.
+        batch_id = f"{name}-{number}"
         with scratch_scope():
-            # Computing the batch exactly once commits its state, also where every table skips it.
-            write_batch(materialize(rows), f"{name}-{number}")
+            if callable(sink):
+                sink(materialize(rows), batch_id)
+            elif batch_id in sink.batch_ids():
+                rows.write.format("noop").mode("append").save()
+            else:
+                sink.add(rows, batch_id)
 
     writer = (
         stream.writeStream.outputMode("update")

@@ -27,4 +27,4 @@ def track_payment_totals(payments: DataFrame, store: Store, follow: bool = False
         .agg(*amount_totals(), F.max("date_of_payment").alias("last_payment_date"))
     )
     shown = cast_columns(totals, {PAYMENT_TOTAL: "double"})
-    return start_job(shown, store, "recipient_totals", recipient_totals(store).add, follow)
+    return start_job(shown, store, "recipient_totals", recipient_totals(store), follow)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rxscreen.columns import ATTRIBUTES, MEASURES, NAME_AND_PLACE, PAYMENT_TOTAL
-from rxscreen.incremental.merge import merge_into
+from rxscreen.incremental.merge import merge_into, name_index, provider_names
 from rxscreen.models.feature_state import label_free_features
 from rxscreen.models.screening_model import ScreeningModel, outcome_columns
 from rxscreen.operators.drug_features import (
@@ -15,10 +15,10 @@ from rxscreen.operators.drug_features import (
     first_lines_to_cells,
     selected_lines,
 )
-from rxscreen.operators.joins import Lookup, join_lookup
+from rxscreen.operators.joins import Lookup
 from rxscreen.operators.payments import join_payments, matchable, payment_totals
 from rxscreen.operators.profiles import merge_provider_totals, provider_totals, totals_to_statistics
-from rxscreen.runtime import in_parallel
+from rxscreen.runtime import in_parallel, materialize
 from rxscreen.sources.store import Store, Table
 from rxscreen.streaming.feeds import drop_redelivered, start_job
 
@@ -52,7 +52,8 @@ class _Scorer:
     def __init__(self, model: ScreeningModel, store: Store):
         self.model = model
         self.providers = store.table("live_provider_totals", key=["npi"])
-        self.first_lines = store.table("live_first_lines", key=["npi", "drug_name"])
+        self.first_lines = store.table("live_first_lines", ["npi", "drug_name"], bucket_by=["npi"])
+        self.names = name_index(store, "live_provider_names")
         self.recipients = store.table("live_recipient_totals", key=NAME_AND_PLACE)
         self.scores = live_scores(store)
 
@@ -67,17 +68,22 @@ class _Scorer:
             lambda: merge_into(self.first_lines, drug_lines, _first_lines, batch_id),
             lambda: merge_into(self.recipients, paid, _added_totals, batch_id),
         )
+        self.names.add(provider_names(self.providers.batch(batch_id)), batch_id)
         self.scores.add(self._score(self._touched_providers(batch_id)), batch_id)
 
     def _touched_providers(self, batch_id: str) -> Lookup:
-        """The current totals of the providers with a new line or a new payment."""
-        recipients = self.recipients.batch(batch_id).select(*NAME_AND_PLACE)
-        known = matchable(self.providers.read())
-        paid = join_lookup(known, recipients, NAME_AND_PLACE, "left_semi")
-        return Lookup.of(self.providers.batch(batch_id).unionByName(paid).dropDuplicates(["npi"]))
+        """The current totals of the providers with a new line or a new payment.
+
+        The index keeps a provider's former names too, which only costs a needless rescoring.
+        """
+        paid = self.names.read(keys=Lookup.of(self.recipients.batch(batch_id)))
+        touched = paid.select("npi").union(self.providers.batch(batch_id).select("npi"))
+        return Lookup.of(materialize(self.providers.read(keys=Lookup.of(touched))))
 
     def _score(self, touched: Lookup) -> DataFrame:
-        profiles = join_payments(totals_to_statistics(touched.rows), self.recipients.read())
+        names = provider_names(touched.rows).drop("npi").distinct()
+        totals = self.recipients.read(keys=Lookup.of(names))
+        profiles = join_payments(totals_to_statistics(touched.rows), totals)
         cells = first_lines_to_cells(self.first_lines.read(keys=touched))
         features = self.model.state.apply_cells(label_free_features(profiles, ["n_lines"]), cells)
         scored = self.model.classifier().score(self.model.scaler.standardize(features))

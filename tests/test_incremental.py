@@ -6,9 +6,10 @@ import pytest
 
 from rxscreen.incremental import jobs
 from rxscreen.incremental import providers as provider_tables
+from rxscreen.incremental.merge import already_seen
 from rxscreen.sources import layouts
 from rxscreen.sources.store import Store
-from tests.builders import line, payment, person, source, write_source
+from tests.builders import line, payment, person, plan_of, source, write_source
 from tests.comparison import assert_rows
 
 ANA, BO = person("Ana", "Lee"), person("Bo", "Kim")
@@ -89,6 +90,25 @@ def test_a_line_counts_once_across_deliveries(tmp_path, deliver, order):
     )
 
 
+def test_a_redelivered_invalid_row_is_quarantined_once(spark, tmp_path, deliver):
+    write_source(tmp_path / "payments.parquet", layouts.PAYMENTS, [])
+    write_source(tmp_path / "exclusions.parquet", layouts.EXCLUSIONS, [])
+    for job, layout, row in (
+        (jobs.merge_payment_changes, layouts.PAYMENT_CHANGES, _change(1, 1, "x", 1)),
+        (jobs.merge_exclusion_supplement, layouts.EXCLUSION_UPDATES, _update(1, 1, "x", 1)),
+    ):
+        for batch_id in "ab":
+            deliver(job, layout, [row, row], batch_id)
+        assert Store(spark, tmp_path / "out").read(f"{layout.name}_quarantine").count() == 1
+
+
+def test_only_the_history_within_a_deliverys_range_is_read(spark):
+    history = Store(spark).publish("history", spark.range(0, 1000, 2).toDF("line_no"))
+    seen = already_seen(spark.range(500, 504).toDF("line_no"), history)
+    assert "GreaterThanOrEqual(line_no,500), LessThanOrEqual(line_no,503)" in plan_of(seen)
+    assert_rows(seen, [[500], [502]])
+
+
 def test_a_stop_between_ledger_and_totals_loses_no_line(spark, monkeypatch):
     def lines(*numbers):
         return source(spark, layouts.CLAIMS, [line(number, 7) for number in numbers])
@@ -132,3 +152,11 @@ def test_a_refresh_moves_payments_and_labels_without_the_sources(spark, tmp_path
                 (4, 5.0, 0, True, False),
             ],
         )
+
+    # A later refresh takes in only the later batches, in which a copy and a stale change lose.
+    later = [changes[0], _change(3, 2, "DELETE", 5), _change(4, 1, "CHANGE", 2, 10, ANA)]
+    deliver(jobs.merge_payment_changes, layouts.PAYMENT_CHANGES, later, "b")
+    deliver(jobs.merge_payment_changes, layouts.PAYMENT_CHANGES, changes, "c")
+    rows = jobs.refresh_providers(spark, "/no/sources", str(tmp_path / "out"), "third")
+    assert_rows(rows.where("total_payment_sum != 0")["npi", "total_payment_sum"], [(1, 10.0)])
+    assert_rows(rows.where("payment_changed OR is_fraud = 1").select("npi"), [[3]])

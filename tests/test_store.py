@@ -4,8 +4,10 @@ from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from rxscreen import runtime
+from rxscreen.incremental.merge import merge_into
 from rxscreen.operators.joins import Lookup
 from rxscreen.runtime import small_frame
 from rxscreen.sources import store as store_module
@@ -49,18 +51,44 @@ def test_batches_are_appended_once(store, rows):
     assert_rows(table.read(), [(1, "one"), (1, "two")])
 
 
-def test_upserts_supersede_by_key_and_stay_applied_after_a_full_rewrite(store, rows, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PENDING_BATCHES", 3)
+def test_upserts_supersede_by_key_and_stay_applied_after_compaction(store, rows, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PENDING_BATCHES", 1)
     table = store.table("t", key=["id"])
     table.replace(rows((0, "start"), (1, "start")))
     for number in (1, 2, 3, 4, 5, 1):
         table.add(rows((number, f"v{number}"), (number + 1, "ahead")), f"batch-{number}")
 
-    assert [version.kind for version in table.versions()].count("full") == 2
+    assert [version.kind for version in table.versions()].count("compacted") == 5
     assert_rows(store.read("t"), [(0, "start"), *((n, f"v{n}") for n in range(1, 6)), (6, "ahead")])
     assert_rows(table.read(keys=Lookup.of(rows((0, ""), (5, "")))), [(0, "start"), (5, "v5")])
 
 
+def test_a_small_merge_reads_and_rewrites_only_its_own_bucket(spark, store, rows, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PENDING_BATCHES", 2)
+    store.table("t", key=["id"]).replace(rows(*((n, "start") for n in range(200))))
+    scanned = []
+
+    def keep_largest(both):
+        scanned.extend(both.inputFiles())
+        return both.groupBy("id").agg(F.max("value").alias("value"))
+
+    # The table keeps its buckets in a session that would choose another number of them.
+    with runtime.session_settings(spark, {runtime.SHUFFLE_PARTITIONS_SETTING: "1"}):
+        table = store.table("t", key=["id"])
+        for value in "xyz":
+            merge_into(table, rows((7, value)), keep_largest, value)
+        merge_into(table, rows(), keep_largest, "nothing")
+
+    [compacted] = [version for version in table.versions() if version.kind == "compacted"]
+    assert len(_buckets(scanned + table.scan([compacted]).inputFiles())) == 1
+    assert len(_buckets(table.read().inputFiles())) == table.n_buckets > 1
+    assert_rows(table.read(), ((n, "z" if n == 7 else "start") for n in range(200)))
+
+
+def _buckets(files):
+    return {path.split("/")[-2] for path in files if store_module.BUCKET in path}
+
+
 def test_an_empty_partitioned_table_keeps_its_columns(store, rows):
     store.publish("t", rows(), partition_by=["value"])
     assert (store.read("t").columns, store.read("t").count()) == (["id", "value"], 0)
