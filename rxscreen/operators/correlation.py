@@ -1,34 +1,28 @@
-"""Pearson correlations between many columns, each pair over the rows that have both values.
-
-No pair of values ever becomes a row. Each task reduces its rows to one set of centred moments
-per pair of columns, and only those moments are shuffled and merged.
-"""
+"""Pearson correlations between many columns, each pair over the rows that have both values."""
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Iterator, Sequence
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxscreen.functions.keys import quoted
-from rxscreen.operators.drug_features import number_features
-from rxscreen.operators.joins import join_lookup
-from rxscreen.runtime import small_frame
+from rxscreen.operators.joins import Lookup, join_lookup
+from rxscreen.operators.ordering import number_rows
+from rxscreen.operators.prepare import cast_columns
+from rxscreen.runtime import materialize, small_frame
 
 # These bound a task's memory: the values it reduces at a time, and the pairs of columns whose
 # moments it gathers before handing them on.
 VALUES_PER_CHUNK = 1_000_000
-MAX_HELD_PAIRS = 5_000_000
-
-_MOMENT_SCHEMA = (
-    "a long, b long, n long, mean_x double, mean_y double, sxx double, syy double, sxy double"
-)
+MAX_HELD_PAIRS = 2_000_000
 
 # The task code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -37,43 +31,46 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``col_a``, ``col_b``, ``n`` and ``r`` for every pair of the columns, even without overlap."""
     names = sorted(columns)
-    entries = ", ".join(
-        f"named_struct('index', {index}, 'value', DOUBLE({quoted(name)}))"
-        for index, name in enumerate(names)
+    wanted = [(a, b, names[a], names[b]) for a, b in combinations(range(len(names)), 2)]
+    values = f"array({', '.join(f'DOUBLE({quoted(name)})' for name in names)}) AS values"
+    indexes = f"inline(array({', '.join(f'({a}, {b})' for a, b, *_ in wanted)})) AS (a, b)"
+    paired = df.selectExpr(values).selectExpr("values", indexes)
+    paired = paired.selectExpr("a", "b", "values[a] AS x", "values[b] AS y").dropna()
+    # Merging partial sums leaves a constant column a tiny spread, so its range decides.
+    moments = paired.groupBy("a", "b").agg(
+        F.expr("count(*) AS n"),
+        F.expr("IF(min(x) < max(x), regr_sxx(y, x), 0) AS sxx"),
+        F.expr("IF(min(y) < max(y), regr_syy(y, x), 0) AS syy"),
+        F.expr("regr_sxy(y, x) AS sxy"),
     )
-    rows = df.selectExpr(f"filter(array({entries}), entry -> entry.value IS NOT NULL) AS entries")
-    wanted = [(a, b) for index, a in enumerate(names) for b in names[index + 1 :]]
-    pairs = small_frame(df.sparkSession, wanted, "col_a string, col_b string")
-    return pairs.join(_correlate(rows, names), ["col_a", "col_b"], "left").fillna(0, ["n"])
+    pairs = small_frame(df.sparkSession, wanted, "a int, b int, col_a string, col_b string")
+    return _with_r(pairs.join(moments, ["a", "b"], "left").fillna(0, ["n"]))
+
 
+def cell_correlations(cells: DataFrame) -> DataFrame:
+    """The same for cells of ``npi``, ``feature`` and ``value``, where two providers have a pair.
 
-def cell_correlations(cells: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The same for a sparse table in long form, for the pairs that two providers share."""
-    names = sorted(features)
+    No pair of values ever becomes a row. Each task reduces its providers to one row per feature,
+    which holds the centred moments with all its partners, and only those rows are shuffled.
+    """
+    cells = materialize(cells)
+    numbers = number_rows(cells.select("feature").distinct(), ["feature"])
+    numbers = Lookup.of(numbers.selectExpr("feature", "position AS index"))
     entries = F.expr("sort_array(collect_list(struct(index, value))) AS entries")
-    rows = number_features(cells, names).groupBy("npi").agg(entries).select("entries")
-    return _correlate(rows, names).where("n >= 2")
+    rows = join_lookup(cells, numbers, ["feature"], "inner").groupBy("npi").agg(entries)
+    parts = rows.select("entries").mapInArrow(_task_moments, "a long, moments binary")
+    schema = ", ".join(["a long", *(f"{name} double" for name in _Moments._fields)])
+    merged = parts.groupBy("a").applyInArrow(_merge_tasks, schema).where("n >= 2")
+    merged = cast_columns(merged, {"b": "long", "n": "long"})
+    for side in "ab":
+        names = numbers._replace(rows=numbers.rows.toDF(f"col_{side}", side))
+        merged = join_lookup(merged, names, [side], unique_facts=True)
+    return _with_r(merged)
 
 
-def _correlate(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Correlate rows that list their values as ``entries`` of rising ``index`` into ``names``."""
-    # The tasks' means are measured from the pair's smallest one. That avoids cancellation, and it
-    # leaves a constant column with a spread of exactly 0, which makes its r null.
-    pair = Window.partitionBy("a", "b")
-    parts = rows.mapInArrow(_task_moments, _MOMENT_SCHEMA).withColumns(
-        {f"d{axis}": F.col(f"mean_{axis}") - F.min(f"mean_{axis}").over(pair) for axis in "xy"}
-    )
-    result = parts.groupBy("a", "b").agg(
-        F.expr("sum(n) AS n"),
-        F.expr("sum(sxx + n * dx * dx) - sum(n * dx) * sum(n * dx) / sum(n) AS sxx"),
-        F.expr("sum(syy + n * dy * dy) - sum(n * dy) * sum(n * dy) / sum(n) AS syy"),
-        F.expr("sum(sxy + n * dx * dy) - sum(n * dx) * sum(n * dy) / sum(n) AS sxy"),
-    )
-    for side in "ab":
-        labels = small_frame(rows.sparkSession, enumerate(names), f"{side} long, col_{side} string")
-        result = join_lookup(result, labels, [side], unique_facts=True)
+def _with_r(moments: DataFrame) -> DataFrame:
     r = "CASE WHEN sxx > 0 AND syy > 0 THEN greatest(-1D, least(1D, sxy / sqrt(sxx * syy))) END"
-    return result.selectExpr("col_a", "col_b", "n", f"{r} AS r")
+    return moments.selectExpr("col_a", "col_b", "n", f"{r} AS r")
 
 
 class _Moments(NamedTuple):
@@ -92,9 +89,10 @@ def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     held: dict[int, _Moments] = {}
 
     def flush() -> Iterator[pa.RecordBatch]:
-        while held:
-            a, moments = held.popitem()
-            yield pa.record_batch({"a": np.full_like(moments.b, a), **moments._asdict()})
+        if held:
+            packed = [np.column_stack(moments).tobytes() for moments in held.values()]
+            yield pa.record_batch({"a": list(held), "moments": packed})
+            held.clear()
 
     for chunk in _chunks(batches):
         for a, moments in _chunk_moments(chunk):
@@ -106,6 +104,17 @@ def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield from flush()
 
 
+def _merge_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fold the rows that the tasks made for one feature, a batch at a time."""
+    merged = np.zeros((0, len(_Moments._fields)))
+    for batch in batches:
+        arrived = np.frombuffer(b"".join(batch["moments"].to_pylist()))
+        b, *others = np.vstack([merged, arrived.reshape(-1, merged.shape[1])]).T
+        merged = np.column_stack(_merge(_Moments(b.astype(np.int64), *others)))
+    columns = dict(zip(_Moments._fields, merged.T))
+    yield pa.record_batch({"a": np.full(len(merged), batch["a"][0].as_py()), **columns})
+
+
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.ListArray]:
     chunk, size = [], 0
     for batch in batches:

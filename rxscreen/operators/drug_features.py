@@ -7,7 +7,7 @@ These form a very sparse table with one column per pair. The jobs keep it in lon
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +19,6 @@ from rxscreen.operators.joins import join_lookup
 from rxscreen.operators.prepare import long_form
 from rxscreen.runtime import small_frame
 
-MAX_WIDE_COLUMNS = 20_000
-
 
 def first_claim_per_drug(
     claims: DataFrame, values: Sequence[str] = MEASURES, order_by: str = "line_no"
@@ -87,38 +85,21 @@ def join_drug_features(providers: DataFrame, cells: DataFrame) -> DataFrame:
     return joined.fillna(0, ["n_features", "drug_sum"])
 
 
-def feature_names(selected: DataFrame) -> list[str]:
-    """The names of the selected features, sorted, for use as the columns of a table or matrix."""
-    rows = selected.select("feature").take(MAX_WIDE_COLUMNS + 1)
-    if len(rows) > MAX_WIDE_COLUMNS:
-        raise ValueError(
-            f"More than {MAX_WIDE_COLUMNS} features are too many to be columns; "
-            "work on the cells, or select at a stricter level."
-        )
-    return sorted(row.feature for row in rows)
-
-
-def number_features(cells: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Replace each cell's ``feature`` by its ``index`` in ``features``."""
-    indexes = small_frame(cells.sparkSession, enumerate(features), "index int, feature string")
-    return join_lookup(cells, indexes, ["feature"], "inner", costly_facts=True).drop("feature")
-
-
-def pivot_drug_features(
-    providers: DataFrame, cells: DataFrame, features: Sequence[str]
-) -> DataFrame:
-    """The wide table: ``npi`` and one column per feature, for every row of ``providers``.
+def pivot_drug_features(providers: DataFrame, cells: DataFrame, selected: DataFrame) -> DataFrame:
+    """The wide table: ``npi`` and one column per selected feature, for every row of ``providers``.
 
     Drug names may hold any character and differ only in case, so columns get safe, numbered
     names and carry their feature's real name in their ``feature`` metadata.
     """
-    rows = (
-        number_features(cells, features)
-        .groupBy("npi")
-        .agg(F.expr("map_from_entries(collect_list(struct(index, value))) AS cells"))
-    )
+    features = sorted(row.feature for row in selected.select("feature").collect())
+    numbered = _join_numbering(cells, features, "feature")
+    in_order = F.expr("sort_array(collect_list(struct(index, value))) AS cells")
+    # With its gaps filled in, a provider's array is read by position instead of being searched.
+    gap = "array_repeat(DOUBLE(NULL), cell.index - coalesce(get(cells, i - 1).index, -1) - 1)"
+    values = f"flatten(transform(cells, (cell, i) -> array_append({gap}, cell.value))) AS values"
+    rows = numbered.groupBy("npi").agg(in_order).selectExpr("npi", values)
     columns = (
-        F.expr(f"cells[{index}]").alias(_column_name(index, name), metadata={"feature": name})
+        F.expr(f"get(values, {index})").alias(_column_name(index, name), metadata={"feature": name})
         for index, name in enumerate(features)
     )
     return providers.select("npi").join(rows, "npi", "left").select("npi", *columns)
@@ -129,5 +110,19 @@ def wide_columns(wide: DataFrame) -> dict[str, str]:
     return {f.name: f.metadata["feature"] for f in wide.schema if "feature" in f.metadata}
 
 
+def wide_to_cells(wide: DataFrame) -> DataFrame:
+    """``npi``, ``feature`` and ``value`` for each cell of a wide table that is not null."""
+    features = wide_columns(wide)
+    values = f"CAST(array({', '.join(features)}) AS array<double>)"
+    cells = wide.selectExpr("npi", f"posexplode({values}) AS (index, value)")
+    named = _join_numbering(cells.where("value IS NOT NULL"), features.values(), "index")
+    return named.select("npi", "feature", "value")
+
+
+def _join_numbering(cells: DataFrame, features: Iterable[str], known: str) -> DataFrame:
+    numbering = small_frame(cells.sparkSession, enumerate(features), "index int, feature string")
+    return join_lookup(cells, numbering, [known], "inner", costly_facts=True)
+
+
 def _column_name(index: int, feature: str) -> str:
     return f"f{index:04d}_{re.sub(r'[^a-z0-9]+', '_', feature.lower())}"

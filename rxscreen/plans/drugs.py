@@ -77,22 +77,17 @@ def first_claim_per_drug(spark: SparkSession, data_dir: str) -> DataFrame:
 def pivot_drug_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the wide table with one column per selected pair, and return its cells.
-
-    These are the cells that the table is written from. Reading them out of it again would
-    mean wading through the gaps, which make up nearly all of it.
-    """
+    """Store the wide table with one column per selected pair, and read its cells back."""
     claims, _, selected = _selection(spark, data_dir)
-    cells = materialize(drug_features.drug_cells(claims, selected))
-    wide = drug_features.pivot_drug_features(
-        distinct_providers(claims, attributes=[]), cells, drug_features.feature_names(selected)
-    )
+    providers = distinct_providers(claims, attributes=[])
+    cells = drug_features.drug_cells(claims, selected)
+    wide = drug_features.pivot_drug_features(providers, cells, selected)
     names = drug_features.wide_columns(wide).items()
-    Store(spark, output_dir).publish_all(
+    stored = Store(spark, output_dir).publish_all(
         drug_features=wide,
         drug_feature_names=small_frame(spark, names, "column_name string, feature string"),
     )
-    return cells
+    return drug_features.wide_to_cells(stored["drug_features"])
 
 
 def describe_drug_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +113,7 @@ def drug_feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = drug_features.drug_cells(lines, selected).unionByName(
         long_form(labelled, ["npi"], [LABEL], "feature")
     )
-    return cell_correlations(cells, [*drug_features.feature_names(selected), LABEL])
+    return cell_correlations(cells)
 
 
 def approx_drug_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from rxscreen.models.feature_state import (
     labelled_specialties,
 )
 from rxscreen.operators import correlation, labels
-from rxscreen.operators.drug_features import drug_cells, feature_names
+from rxscreen.operators.drug_features import drug_cells
 from rxscreen.operators.prepare import long_form
 from rxscreen.operators.profiles import distinct_providers
 from rxscreen.plans.common import training_set
@@ -96,5 +96,4 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     state, features = fit_feature_table(claims, payments, exclusions)
     dense = long_form(labels.training_side(features), ["npi"], CORRELATED_COLUMNS, "feature")
     sparse = drug_cells(labels.training_side(labels.train_valid_split(claims)), state.selected)
-    names = [*CORRELATED_COLUMNS, *feature_names(state.selected)]
-    return correlation.cell_correlations(dense.unionByName(sparse), names)
+    return correlation.cell_correlations(dense.unionByName(sparse))

@@ -1,5 +1,6 @@
 """Pairwise-complete correlations, against computing every pair on its own."""
 
+import re
 from itertools import combinations
 from statistics import correlation as pearson
 
@@ -10,6 +11,7 @@ import pytest
 
 from rxscreen.operators import correlation
 from rxscreen.runtime import session_settings
+from tests.builders import plan_of
 from tests.comparison import assert_rows
 
 
@@ -36,16 +38,18 @@ def _every_pair(table):
         yield a, b, len(both), pearson(both[a], both[b]) if both.nunique().min() > 1 else None
 
 
-@pytest.mark.parametrize("held_pairs", [5, 1000])
-def test_dense_columns_in_many_tasks_and_chunks(spark, table, monkeypatch, held_pairs):
-    monkeypatch.setattr(correlation, "MAX_HELD_PAIRS", held_pairs)
-    monkeypatch.setattr(correlation, "VALUES_PER_CHUNK", 100)
+def test_dense_columns_need_no_python(spark, table):
     rows = spark.createDataFrame(pa.Table.from_pandas(table)).repartition(5)
-    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        assert_rows(correlation.correlation_matrix(rows, table.columns), _every_pair(table))
+    found = correlation.correlation_matrix(rows, table.columns)
+    assert_rows(found, _every_pair(table))
+    assert not re.search("Python|Arrow|Pandas|Window", plan_of(found))
 
 
-def test_sparse_cells(spark, table, as_if_large):
+@pytest.mark.parametrize("held_pairs", [5, 1000])
+def test_sparse_cells_in_many_tasks_and_chunks(spark, table, as_if_large, monkeypatch, held_pairs):
+    monkeypatch.setattr(correlation, "MAX_HELD_PAIRS", held_pairs)
+    monkeypatch.setattr(correlation, "VALUES_PER_CHUNK", 100)
     cells = table.reset_index(names="npi").melt("npi", var_name="feature").dropna()
-    found = correlation.cell_correlations(spark.createDataFrame(cells), table.columns)
-    assert_rows(found, (pair for pair in _every_pair(table) if pair[2] >= 2))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        found = correlation.cell_correlations(spark.createDataFrame(cells))
+        assert_rows(found, (pair for pair in _every_pair(table) if pair[2] >= 2))
