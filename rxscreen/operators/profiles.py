@@ -85,7 +85,7 @@ def distinct_providers(
 ) -> DataFrame:
     """Every name, place and specialty of each provider, or only those of its earliest line."""
     if one_per_npi:
-        return _per_provider(claims, [], attributes).drop("line_no")
+        return _per_provider(_per_identity(claims, [], attributes), [], attributes).drop("line_no")
     return claims.where("npi IS NOT NULL").select("npi", *attributes).distinct()
 
 
@@ -101,7 +101,7 @@ def all_profiles(claims: DataFrame) -> DataFrame:
 
 def provider_totals(claims: DataFrame) -> DataFrame:
     """Per provider: its totals, and the ``line_no`` and attributes of its earliest line."""
-    return _per_provider(claims, line_totals())
+    return merge_provider_totals(_per_identity(claims, line_totals()))
 
 
 def merge_provider_totals(totals: DataFrame) -> DataFrame:
@@ -114,6 +114,14 @@ def single_profiles(claims: DataFrame) -> DataFrame:
     return totals_to_statistics(provider_totals(claims)).drop("line_no", "n_lines")
 
 
+def _per_identity(
+    claims: DataFrame, aggregates: Sequence[Column], attributes: Sequence[str] = ATTRIBUTES
+) -> DataFrame:
+    """Reduce the lines by hashing first, since picking the earliest text needs a sort."""
+    identities = claims.where("npi IS NOT NULL").groupBy("npi", *attributes)
+    return identities.agg(F.min("line_no").alias("line_no"), *aggregates)
+
+
 def _per_provider(
     rows: DataFrame, aggregates: Sequence[Column], attributes: Sequence[str] = ATTRIBUTES
 ) -> DataFrame:
