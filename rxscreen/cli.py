@@ -5,11 +5,13 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from types import ModuleType
 
 from rxscreen.incremental import jobs as merge_jobs
 from rxscreen.plans import (
     audits,
+    csv_runs,
     drugs,
     evaluation,
     features,
@@ -22,6 +24,7 @@ from rxscreen.plans import (
     staged_run,
     training,
     tuning,
+    upkeep,
 )
 from rxscreen.plans.common import Job
 from rxscreen.session import build_session
@@ -31,6 +34,7 @@ from rxscreen.streaming import jobs as stream_jobs
 JOB_MODULES = (
     staged_run,
     ingest,
+    csv_runs,
     providers,
     drugs,
     features,
@@ -38,6 +42,7 @@ JOB_MODULES = (
     tuning,
     evaluation,
     screening,
+    upkeep,
     segmentation,
     audits,
     reports,
@@ -47,11 +52,11 @@ JOB_MODULES = (
 )
 
 
-def all_jobs() -> dict[str, Job]:
+def all_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Job]:
     """Every job by name: the public functions of the job modules that take a session first."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -60,9 +65,9 @@ def all_jobs() -> dict[str, Job]:
     }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Run the job that the arguments name, and show or write its result."""
-    parser = _parser()
+    parser = _parser(all_jobs(modules))
     options = vars(parser.parse_args(argv))
     job, result_dir, n_rows = (options.pop(name) for name in ("job", "result_dir", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -77,10 +82,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(n_rows, truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("rxscreen", description="Screen prescribers for fraud risk.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)

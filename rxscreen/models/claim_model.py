@@ -1,8 +1,8 @@
 """A fraud score for single claim lines.
 
-No line has a label of its own, so each inherits that of its prescriber. A logistic regression
-then learns how much it matters that a line departs from what is usual for its drug, and how
-much that its prescriber looks suspicious overall, by the log odds of a provider model.
+A logistic regression learns how much it matters that a line departs from what is usual for its
+drug, and how much that its prescriber looks suspicious overall, by the log odds of a provider
+model. A line's label is what auditors found about it, or else that of its prescriber.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxscreen.columns import LABEL
 from rxscreen.functions.numeric import log10_plus_one, sample_variance
 from rxscreen.models.logistic import LogisticModel, fit_balanced_logistic
 from rxscreen.models.scaling import Examples, Scaler
@@ -27,9 +28,6 @@ LINE_FIGURES = {
 }
 LINE_FEATURES = (*(f"{name}_z" for name in LINE_FIGURES), "provider_risk")
 
-# A typing error can put a line hundreds of deviations out; it should not steer the fit.
-MAX_Z_SCORE = 5
-
 
 def _with_line_figures(lines: DataFrame) -> DataFrame:
     return lines.withColumns({n: log10_plus_one(F.expr(sql)) for n, sql in LINE_FIGURES.items()})
@@ -44,20 +42,30 @@ def drug_norms(claims: DataFrame) -> DataFrame:
     return _with_line_figures(claims).groupBy("drug_name").agg(*norms)
 
 
+def audit_labels(audits: DataFrame) -> DataFrame:
+    """``line_no`` and ``is_fraud`` by each line's last audit that came to a conclusion."""
+    finding = "CASE upper(trim(outcome)) WHEN 'FRAUD' THEN 1 WHEN 'CLEAN' THEN 0 END AS finding"
+    conclusive = audits.selectExpr("line_no", "audit_id", finding).dropna()
+    return conclusive.groupBy("line_no").agg(F.max_by("finding", "audit_id").alias(LABEL))
+
+
 def line_features(lines: DataFrame, norms: DataFrame, providers: DataFrame) -> DataFrame:
-    """The lines of ``providers``, with their columns, such as ``provider_risk``, and z-scores.
+    """All lines with their z-scores and the columns of ``providers``, such as ``provider_risk``.
 
-    A figure that is missing, or whose drug has no norm, counts as usual.
+    A typing error can put a line hundreds of deviations out. So z-scores pass through ``asinh``,
+    which keeps their order but lets no single line steer a fit. A figure that is missing, or
+    whose drug has no norm, counts as usual, and a line without a provider gets even odds for it.
     """
     compared = join_lookup(_with_line_figures(lines), norms, ["drug_name"])
-    features = {}
-    for name in LINE_FIGURES:
-        z_score = f"coalesce(try_divide({name} - {name}_mean, {name}_deviation), 0)"
-        features[f"{name}_z"] = F.expr(f"greatest(least({z_score}, {MAX_Z_SCORE}), -{MAX_Z_SCORE})")
+    features = {
+        f"{n}_z": F.expr(f"asinh(coalesce(try_divide({n} - {n}_mean, {n}_deviation), 0))")
+        for n in LINE_FIGURES
+    }
     return (
-        join_lookup(compared, providers, ["npi"], "inner")
+        join_lookup(compared, providers, ["npi"])
         .withColumns(features)
         .select("line_no", "drug_name", *providers.columns, *features)
+        .fillna(0.0, ["provider_risk"])
     )
 
 
@@ -86,8 +94,19 @@ class ClaimModel:
         return cls(Scaler(**parts["scaler"]), LogisticModel(**parts["regression"]))
 
     def score(self, lines: DataFrame) -> DataFrame:
-        """Add ``score``, ``prediction`` and the figure that is ``most_unusual`` for the drug."""
+        """Add ``score`` and ``prediction``, and two columns that explain them.
+
+        ``line_log_odds`` is what the line's own figures add to the log odds of a usual line by
+        the same prescriber. ``most_unusual`` is the figure that is furthest from its drug's norm.
+        """
         departures = (F.expr(f"struct(abs({n}_z) AS z, '{n}' AS name)") for n in LINE_FIGURES)
         largest = F.greatest(*departures)
-        explained = lines.withColumn("most_unusual", F.when(largest["z"] > 0, largest["name"]))
+        slopes, deviations = self.regression.coefficients, self.scaler.deviations
+        own = (f"{name}_z" for name in LINE_FIGURES)
+        explained = lines.withColumns(
+            {
+                "most_unusual": F.when(largest["z"] > 0, largest["name"]),
+                "line_log_odds": sum(F.col(z) * (slopes[z] / deviations[z]) for z in own),
+            }
+        )
         return self.regression.score(self.scaler.standardize(explained))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
@@ -66,6 +68,15 @@ class Points:
         """The rows with their nearest centre; see :func:`assign_clusters`."""
         return assign_clusters(self.rows, self.axes, centres)
 
+    @contextmanager
+    def cached_vectors(self) -> Iterator[DataFrame]:
+        """The points as MLlib's ``features``. Fits share this cache instead of making their own."""
+        vectors = self.rows.select(array_to_vector(F.array(*self.axes)).alias("features")).persist()
+        try:
+            yield vectors
+        finally:
+            vectors.unpersist()
+
 
 def assign_clusters(df: DataFrame, axes: Sequence[str], centres: Centres) -> DataFrame:
     """Add the nearest centre as ``cluster``, ties going to the lowest, and the ``distance`` to it.
@@ -136,7 +147,8 @@ def fit_kmeans(points: Points, k: int = N_CLUSTERS, seed: int = SEED) -> Centres
     """
     if not points.n:
         return []
-    centres = _fit_from_random_start(points, k, seed).centres
+    with points.cached_vectors() as vectors:
+        centres = _fit_from_random_start(vectors, points.tolerance, seed, k).centres
     for _ in range(MAX_ITERATIONS):
         means = list(_member_means(points, centres).values())
         if len(means) < k:
@@ -157,11 +169,11 @@ def sweep_costs(points: Points, ks: Sequence[int], axis: str, seed: int = SEED)
     groups cut along ``axis``; where it does not, those groups serve as a second start.
     """
     spark = points.rows.sparkSession
-    fits, cuts = in_parallel(
-        spark,
-        lambda: map_in_parallel(spark, lambda k: _fit_from_random_start(points, k, seed), ks),
-        lambda: _equal_cuts(points, ks, axis),
-    )
+    with points.cached_vectors() as vectors:
+        fit = partial(_fit_from_random_start, vectors, points.tolerance, seed)
+        fits, cuts = in_parallel(
+            spark, lambda: map_in_parallel(spark, fit, ks), lambda: _equal_cuts(points, ks, axis)
+        )
 
     def cost(k: int) -> float:
         if fits[k].cost <= cuts[k].cost:
@@ -217,11 +229,9 @@ def _is_settled(points: Points, centres: Centres, means: Centres) -> bool:
     return n_moving <= MAX_UNSETTLED_SHARE * points.n
 
 
-def _fit_from_random_start(points: Points, k: int, seed: int) -> Fit:
-    largest_move = math.sqrt(points.tolerance / k)
-    learner = KMeans(k=k, maxIter=MAX_ITERATIONS, tol=largest_move, seed=seed)
-    vector = array_to_vector(F.array(*points.axes))
-    model = learner.fit(points.rows.select(vector.alias("features")))
+def _fit_from_random_start(vectors: DataFrame, tolerance: float, seed: int, k: int) -> Fit:
+    largest_move = math.sqrt(tolerance / k)
+    model = KMeans(k=k, maxIter=MAX_ITERATIONS, tol=largest_move, seed=seed).fit(vectors)
     return Fit([centre.tolist() for centre in model.clusterCenters()], model.summary.trainingCost)
 
 

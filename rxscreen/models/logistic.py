@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rxscreen.functions.keys import quoted
 from rxscreen.functions.numeric import double_sql, sigmoid
 from rxscreen.models.scaling import Examples
-from rxscreen.runtime import map_in_parallel, materialize
+from rxscreen.runtime import map_in_parallel
 from rxscreen.sources.files import read_json, write_json
 
 # Fraud is rare: by default, missing one case costs as much as this many false alarms.
@@ -90,13 +90,14 @@ def fit_logistic_grid(
 
     The features are strongly correlated, and each spread is the difference of two others, which
     costs the solver many passes. So it works on their principal axes, and the coefficients are
-    rotated back. A rotation changes neither the losses nor the penalty.
+    rotated back. A rotation changes neither the losses nor the penalty. The examples are stored
+    already and MLlib caches what it iterates over, so no further copy is made here.
     """
     vectors = examples.vectors(*ROWS_PER_TASK)
     rotation = PCA(k=len(examples.features), inputCol="features", outputCol="rotated").fit(vectors)
     n_axes = max(1, int((rotation.explainedVariance.toArray() > MIN_VARIANCE_SHARE).sum()))
     leading = VectorSlicer(inputCol="rotated", outputCol="axes", indices=list(range(n_axes)))
-    rows = materialize(leading.transform(rotation.transform(vectors)).select("axes", "label"))
+    rows = leading.transform(rotation.transform(vectors)).select("axes", "label")
     axes = rotation.pc.toArray()[:, :n_axes]
 
     def fit(setting: LogisticSetting) -> LogisticModel:

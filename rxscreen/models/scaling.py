@@ -15,7 +15,9 @@ from rxscreen.columns import LABEL
 from rxscreen.functions.keys import quoted
 from rxscreen.functions.numeric import double_sql
 from rxscreen.operators.features import assemble_features
-from rxscreen.runtime import checkpoint
+
+# Small training sets are spread over up to this many tasks, whatever machine they are fitted on.
+SMALL_FIT_TASKS = 8
 
 
 class MissingClassError(ValueError):
@@ -132,15 +134,16 @@ class Examples:
             )
 
     def vectors(self, min_rows_per_task: int, max_rows_per_task: int) -> DataFrame:
-        """A checkpoint of the rows as the ``features`` and ``label`` columns that MLlib reads.
+        """The rows as the ``features`` and ``label`` columns that MLlib reads.
 
         A learner passes over them hundreds of times, so they are spread only as widely as
-        pays for the extra tasks. Placing them by key makes seeded draws repeatable.
+        pays for the extra tasks. Seeded draws follow the partitions, which is why these depend
+        on nothing but the number of rows and their keys.
         """
         self.require_both_classes()
-        n, cores = self.count(), self.rows.sparkSession.sparkContext.defaultParallelism
-        n_tasks = max(math.ceil(n / max_rows_per_task), min(cores, n // min_rows_per_task))
+        n = self.count()
+        n_tasks = max(-(-n // max_rows_per_task), min(SMALL_FIT_TASKS, n // min_rows_per_task))
         placed = self.rows.repartition(n_tasks, self.key).sortWithinPartitions(self.key)
         two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
         label = F.col(LABEL).cast("double").alias("label", metadata=two_classes)
-        return checkpoint(assemble_features(placed, self.features).select("features", label))
+        return assemble_features(placed, self.features).select("features", label)

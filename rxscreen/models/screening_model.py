@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxscreen.columns import LABEL
-from rxscreen.models.feature_state import FeatureState, TrainingSet, label_free_features
+from rxscreen.models.feature_state import (
+    FeatureState,
+    TrainingSet,
+    label_free_features,
+    labelled_features,
+)
 from rxscreen.models.logistic import LogisticModel, fit_logistic
 from rxscreen.models.naive_bayes import GaussianNaiveBayes, fit_gaussian_nb
-from rxscreen.models.scaling import Examples, Scaler
+from rxscreen.models.scaling import Scaler
 from rxscreen.models.trees import BoostedTrees, RandomForest, fit_gbt, fit_random_forest
 from rxscreen.operators.evaluation import classification_metrics, select_best_model
-from rxscreen.operators.labels import paid_profiles_of_feeds
+from rxscreen.operators.labels import paid_profiles_of_feeds, train_valid_split, validation_side
 from rxscreen.operators.prepare import union_all
-from rxscreen.runtime import in_parallel, map_in_parallel
+from rxscreen.runtime import in_parallel, map_in_parallel, materialize
 from rxscreen.sources.files import read_json, write_json
 from rxscreen.sources.store import Table
 
@@ -39,9 +45,17 @@ class Classifier(Protocol):
 class Family(NamedTuple):
     """How one kind of classifier is fitted and loaded."""
 
-    fit: Callable[[Examples], Classifier]
+    fit: Callable[..., Classifier]
     load: Callable[[SparkSession, str], Classifier]
 
+    def settings(self, changes: Mapping[str, float]) -> dict[str, float]:
+        """Every setting that ``fit`` takes after the examples, at its default unless changed."""
+        _, *parameters = inspect.signature(self.fit).parameters.values()
+        defaults = {parameter.name: parameter.default for parameter in parameters}
+        if unknown := changes.keys() - defaults.keys():
+            raise ValueError(f"{', '.join(unknown)} is none of the settings {', '.join(defaults)}.")
+        return {**defaults, **changes}
+
 
 FAMILIES = {
     LOGISTIC: Family(fit_logistic, LogisticModel.load),
@@ -53,21 +67,30 @@ FAMILIES = {
 
 @dataclass(frozen=True)
 class ScreeningModel:
-    """Feature state, scaler, and classifiers by family name. It is saved and loaded as one."""
+    """Feature state, scaler, and classifiers and settings by family, saved and loaded as one."""
 
     state: FeatureState
     scaler: Scaler
     classifiers: Mapping[str, Classifier]
+    settings: Mapping[str, Mapping[str, float]] = field(default_factory=dict)
 
     @classmethod
-    def fit(cls, training: TrainingSet, families: Iterable[str] = FAMILIES) -> ScreeningModel:
-        """Fit one classifier of each family, side by side."""
-        examples = training.examples
+    def fit(
+        cls, training: TrainingSet, families: Iterable[str] = FAMILIES, **changes: Mapping
+    ) -> ScreeningModel:
+        """Fit one classifier of each family, side by side.
+
+        Settings are changed by family name, as in ``random_forest={"max_depth": 5}``.
+        """
+        if unknown := {*families, *changes} - FAMILIES.keys():
+            raise ValueError(f"{', '.join(unknown)} is none of the families {', '.join(FAMILIES)}.")
+        settings = {name: FAMILIES[name].settings(changes.get(name, {})) for name in families}
+        examples, spark = training.examples, training.providers.sparkSession
         examples.require_both_classes()
         classifiers = map_in_parallel(
-            examples.rows.sparkSession, lambda name: FAMILIES[name].fit(examples), families
+            spark, lambda name: FAMILIES[name].fit(examples, **settings[name]), settings
         )
-        return cls(training.state, examples.scaler, classifiers)
+        return cls(training.state, examples.scaler, classifiers, settings)
 
     def classifier(self, family: str | None = None) -> Classifier:
         """The classifier of a family, which need not be named if there is just one."""
@@ -91,6 +114,20 @@ class ScreeningModel:
         """The features and scores of the providers in unlabelled feeds. Nothing is refitted."""
         return self.classifier().score(self.features(claims, payments))
 
+    def validation_features(
+        self, claims: DataFrame, payments: DataFrame, exclusions: DataFrame
+    ) -> DataFrame:
+        """A scratch table of the labelled validation providers, by this model's fitted state."""
+        lines = validation_side(train_valid_split(claims))
+        providers = self.state.apply(labelled_features(lines, payments, exclusions), lines)
+        return self.scaler.standardize(materialize(providers))
+
+    def score_validation_side(
+        self, claims: DataFrame, payments: DataFrame, exclusions: DataFrame
+    ) -> DataFrame:
+        """The features, labels and scores of the validation providers. Nothing is refitted."""
+        return self.classifier().score(self.validation_features(claims, payments, exclusions))
+
     def score_with_all(self, providers: DataFrame) -> DataFrame:
         """One row per labelled, standardized provider and ``model``.
 
@@ -119,7 +156,7 @@ class ScreeningModel:
                 ),
             )
             contents = {"scaler": asdict(self.scaler), "families": list(self.classifiers)}
-            write_json(spark, f"{folder}/model.json", contents)
+            write_json(spark, f"{folder}/model.json", {**contents, "settings": self.settings})
 
     @classmethod
     def load(cls, table: Table, family: str | None = None) -> ScreeningModel:
@@ -129,8 +166,9 @@ class ScreeningModel:
         names = [name for name in contents["families"] if family in (None, name)]
         if not names:
             raise ValueError(f"{table.path} holds {', '.join(contents['families'])}, not {family}.")
-        classifiers = {name: FAMILIES[name].load(spark, f"{folder}/{name}") for name in names}
-        return cls(FeatureState.load(spark, folder), Scaler(**contents["scaler"]), classifiers)
+        loaded = map_in_parallel(spark, lambda f: FAMILIES[f].load(spark, f"{folder}/{f}"), names)
+        state, scaler = FeatureState.load(spark, folder), Scaler(**contents["scaler"])
+        return cls(state, scaler, loaded, contents.get("settings", {}))
 
 
 def outcome_columns(scored: DataFrame) -> list[str]:

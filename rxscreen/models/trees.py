@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rxscreen.models.logistic import POSITIVE_WEIGHT, class_weight, with_prediction
 from rxscreen.models.scaling import Examples
 from rxscreen.operators.features import assemble_features
-from rxscreen.runtime import small_frame, task_count
+from rxscreen.runtime import checkpoint, small_frame, task_count
 from rxscreen.sources.files import read_json, write_json
 
 SEED = 42
@@ -88,7 +88,7 @@ def fit_random_forest(
     seed: int = SEED,
 ) -> RandomForest:
     """A class-weighted forest by Gini impurity, with at least two rows in every leaf."""
-    rows = examples.vectors(*FOREST_ROWS_PER_TASK)
+    rows = checkpoint(examples.vectors(*FOREST_ROWS_PER_TASK))
     learner = RandomForestClassifier(
         numTrees=n_trees,
         maxDepth=max_depth,
@@ -115,5 +115,5 @@ def fit_gbt(
 ) -> BoostedTrees:
     """Unweighted boosting of the log loss."""
     learner = GBTClassifier(maxIter=n_trees, maxDepth=max_depth, stepSize=learning_rate, seed=seed)
-    model = learner.fit(examples.vectors(*BOOSTING_ROWS_PER_TASK))
+    model = learner.fit(checkpoint(examples.vectors(*BOOSTING_ROWS_PER_TASK)))
     return BoostedTrees(model, examples.features)

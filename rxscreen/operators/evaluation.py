@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from fractions import Fraction
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxscreen.columns import LABEL
 from rxscreen.functions.numeric import ratio
-from rxscreen.operators.ordering import number_rows
+from rxscreen.operators.ordering import number_rows, running_totals
 from rxscreen.operators.roc import curve_area, roc_points
 from rxscreen.runtime import small_frame
 
@@ -133,6 +134,35 @@ def threshold_sweep(scored: DataFrame) -> DataFrame:
     return report.select("threshold_percent", *CONFUSION_CELLS, *rates, "is_best")
 
 
+def workload_cutoffs(scores: DataFrame) -> DataFrame:
+    """What each ``model`` finds in the top 1% to 100% of its ranking by ``risk``, then ``npi``.
+
+    ``is_best`` marks a model's highest F1, ties going to the smallest workload.
+    """
+    counted = scores.selectExpr("model", "npi", "score", "risk", "1 AS n", f"{LABEL} AS hits")
+    ranked = running_totals(counted, [F.desc("risk"), "npi"], ["n", "hits"], by=["model"])
+    # A provider is the last one flagged at the percentages that round up to its position.
+    first, last = "100 * (n_running - 1) DIV n_total + 1", "100 * n_running DIV n_total"
+    cutoffs = ranked.where(f"{first} <= {last}").selectExpr(
+        "model",
+        f"explode(sequence(INT({first}), INT({last}))) AS top_percent",
+        "n_running AS n_flagged",
+        "score AS cutoff_score",
+        "hits_running AS tp",
+        "n_running - hits_running AS fp",
+        "hits_total - hits_running AS fn",
+        "try_divide(hits_running / n_running, hits_total / n_total) AS lift",
+    )
+    rows = sorted(cutoffs.collect())
+    best = {
+        max(own, key=lambda row: Fraction(2 * row.tp, 2 * row.tp + row.fp + row.fn))
+        for _, own in groupby(rows, key=lambda row: row.model)
+    }
+    schema = ", ".join([*map(" ".join, cutoffs.dtypes), "is_best boolean"])
+    report = small_frame(scores.sparkSession, [(*row, row in best) for row in rows], schema)
+    return report.select(*cutoffs.columns[:5], precision(), recall(), f1_score(), "lift", "is_best")
+
+
 def lift_deciles(scored: DataFrame, rank_by: str = "score") -> DataFrame:
     """Fraud rate, lift, mean score and cumulative recall in each tenth of the risk ranking."""
     narrow = scored.select("npi", LABEL, "score", F.col(rank_by).alias("risk"))

@@ -1,4 +1,8 @@
-"""How well the features and the models find excluded providers."""
+"""How well the features and the models find excluded providers.
+
+A job with a ``model_dir`` evaluates the model saved there, or else fits naive Bayes. ``family``
+picks the classifier where the saved model holds several.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +13,7 @@ from rxscreen.columns import BASE_FEATURES, COST, LABEL
 from rxscreen.functions.numeric import or_zero, ratio
 from rxscreen.incremental.exclusions import EXCLUDE, valid_updates
 from rxscreen.models.feature_state import labelled_features, labelled_specialties
+from rxscreen.models.screening_model import ScreeningModel, outcome_columns
 from rxscreen.models.trees import fit_random_forest
 from rxscreen.operators import evaluation, roc
 from rxscreen.operators.features import with_base_features
@@ -29,46 +34,87 @@ from rxscreen.sources.layouts import (
     NEW_YEAR,
     PAYMENTS,
 )
-from rxscreen.sources.store import Store
+from rxscreen.sources.store import Store, Table
 from rxscreen.sources.tables import read_source, read_sources
 
 
-def validation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Evaluate naive Bayes on the validation providers: confusion counts, rates, Brier and AUC."""
-    return evaluation.classification_metrics(validation_scores(spark, data_dir), rank_by="log_odds")
+def validation_metrics(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, family: str | None = None
+) -> DataFrame:
+    """Evaluate a model on the validation providers: confusion counts, rates, Brier and AUC."""
+    scored = validation_scores(spark, data_dir, model_dir, family)
+    return evaluation.classification_metrics(scored, rank_by=outcome_columns(scored)[0])
 
 
-def metrics_by_specialty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Evaluate naive Bayes within each specialty, to show who bears the false alarms.
+def metrics_by_specialty(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, family: str | None = None
+) -> DataFrame:
+    """Evaluate a model within each specialty, to show who bears the false alarms.
 
     The specialty is itself a feature, so a good overall AUC may only tell specialties apart.
     """
     specialties = labelled_specialties(*read_sources(spark, data_dir, CLAIMS, EXCLUSIONS))
-    scored = validation_scores(spark, data_dir).join(specialties.select("npi", "specialty"), "npi")
-    return evaluation.classification_metrics(scored, by=["specialty"], rank_by="log_odds")
-
+    scored = validation_scores(spark, data_dir, model_dir, family)
+    scored = scored.join(specialties.select("npi", "specialty"), "npi")
+    return evaluation.classification_metrics(scored, ["specialty"], outcome_columns(scored)[0])
 
-def validation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the validation providers with naive Bayes."""
-    return validation_side(naive_bayes_scores(spark, data_dir))
 
-
-def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the validation providers by actual class and by what naive Bayes predicts."""
-    return evaluation.confusion_matrix(validation_scores(spark, data_dir))
+def validation_scores(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, family: str | None = None
+) -> DataFrame:
+    """Score the validation providers."""
+    if model_dir is None and family is None:
+        return validation_side(naive_bayes_scores(spark, data_dir))
+    if model_dir is None:
+        raise ValueError("A family can only be picked from the model in a model_dir.")
+    model = ScreeningModel.load(Table(spark, model_dir), family)
+    scored = model.score_validation_side(*read_sources(spark, data_dir, *BASE_YEAR))
+    return materialize(scored.select("npi", "split", LABEL, *outcome_columns(scored)))
+
+
+def confusion_matrix(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, family: str | None = None
+) -> DataFrame:
+    """Count the validation providers by actual class and by what a model predicts."""
+    return evaluation.confusion_matrix(validation_scores(spark, data_dir, model_dir, family))
 
 
-def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_sweep(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, family: str | None = None
+) -> DataFrame:
     """Show workload, precision and recall at each alert threshold, to help choose a cut-off."""
-    sweep = evaluation.threshold_sweep(validation_scores(spark, data_dir))
+    sweep = evaluation.threshold_sweep(validation_scores(spark, data_dir, model_dir, family))
     return sweep.select(
         "threshold_percent", "tp", "fp", "fn", "tn", "precision", "recall", "f1", "is_best"
     )
 
 
-def score_lift_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_lift_deciles(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, family: str | None = None
+) -> DataFrame:
     """Show how much fraud each tenth of the risk ranking holds, beside its mean score."""
-    return evaluation.lift_deciles(validation_scores(spark, data_dir), rank_by="log_odds")
+    scored = validation_scores(spark, data_dir, model_dir, family)
+    return evaluation.lift_deciles(scored, rank_by=outcome_columns(scored)[0])
+
+
+@empty_without_both_classes(
+    "model string, top_percent int, n_flagged long, cutoff_score double, tp long, "
+    "precision double, recall double, f1 double, lift double, is_best boolean"
+)
+def compare_model_cutoffs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Compare saved classifiers at equal workloads, from flagging one in a hundred to everyone.
+
+    Without a ``model_dir``, all four are trained and saved first.
+    """
+    store, sources = Store(spark, output_dir), read_sources(spark, data_dir, *BASE_YEAR)
+    saved = Table(spark, model_dir) if model_dir else store.table("all_models")
+    if not model_dir:
+        ScreeningModel.fit(training_set(spark, data_dir)).save(saved)
+    model = ScreeningModel.load(saved)
+    scores = materialize(model.score_with_all(model.validation_features(*sources)))
+    return store.publish("model_cutoffs", evaluation.workload_cutoffs(scores))
 
 
 @empty_without_both_classes(

@@ -15,8 +15,9 @@ from rxscreen.columns import LABEL
 from rxscreen.operators.labels import filter_valid_npi, label_providers
 from rxscreen.operators.prepare import union_all
 from rxscreen.runtime import map_in_parallel, materialize
+from rxscreen.sources.csv_feeds import feed_location, parse_feed, store_feed
 from rxscreen.sources.csv_files import read_raw_records
-from rxscreen.sources.csv_records import accepted, check_all_feeds, parse_records, rejected
+from rxscreen.sources.csv_records import accepted, check_all_feeds, rejected
 from rxscreen.sources.files import matching_paths
 from rxscreen.sources.layouts import (
     CLAIMS_CSV,
@@ -93,7 +94,7 @@ def labelled_providers_from_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Go from a data folder's three raw feeds to the stored table of labelled providers."""
-    locations = (_feed_location(spark, data_dir, layout) for layout in LABELLING_FEEDS)
+    locations = (feed_location(spark, data_dir, layout) for layout in LABELLING_FEEDS)
     return label_csv_feeds(spark, *locations, output_dir)
 
 
@@ -109,7 +110,7 @@ def label_csv_feeds(
     A location is a file, a folder or a glob of CSV files, or a ``.parquet`` landing table.
     """
     locations = dict(zip(LABELLING_FEEDS, (claims_csv, payments_csv, exclusions_csv)))
-    parsed = map_in_parallel(spark, lambda feed: _parse(spark, locations[feed], feed), locations)
+    parsed = map_in_parallel(spark, lambda f: parse_feed(spark, locations[f], f), locations)
     claims, payments, exclusions = map(accepted, parsed.values())
     stored = Store(spark, output_dir).publish_all(
         labelled_providers=label_providers(
@@ -120,19 +121,6 @@ def label_csv_feeds(
     return stored["labelled_providers"]
 
 
-def _feed_location(spark: SparkSession, data_dir: str, layout: Layout) -> str:
-    folder = f"{data_dir}/csv/{layout.name}"
-    return folder if matching_paths(spark, folder) else source_location(data_dir, CSV_RECORDS)
-
-
-def _parse(spark: SparkSession, location: str, layout: Layout) -> DataFrame:
-    if location.rstrip("/").endswith(".parquet"):
-        records = read_table(spark, location, CSV_RECORDS)
-    else:
-        records = read_raw_records(spark, location, layout.name)
-    return materialize(parse_records(records, layout))
-
-
 def _ingest(
     spark: SparkSession,
     data_dir: str,
@@ -141,6 +129,5 @@ def _ingest(
     table: str,
     reduce_rows: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    parsed = _parse(spark, _feed_location(spark, data_dir, layout), layout)
-    outputs = {table: reduce_rows(accepted(parsed)), f"{layout.name}_quarantine": rejected(parsed)}
-    return Store(spark, output_dir).publish_all(**outputs)[table]
+    location = feed_location(spark, data_dir, layout)
+    return store_feed(Store(spark, output_dir), location, layout, table, reduce_rows)

@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxscreen.columns import LABEL
-from rxscreen.models.claim_model import LINE_FEATURES, ClaimModel, drug_norms, line_features
+from rxscreen.models.claim_model import (
+    LINE_FEATURES,
+    ClaimModel,
+    audit_labels,
+    drug_norms,
+    line_features,
+)
 from rxscreen.models.logistic import fit_balanced_logistic
 from rxscreen.models.screening_model import LOGISTIC, NAIVE_BAYES, ScreeningModel, outcome_columns
 from rxscreen.operators.evaluation import classification_metrics
@@ -20,13 +26,17 @@ from rxscreen.operators.outliers import lines_above_excluded_mean
 from rxscreen.plans.common import empty_without_both_classes, training_set
 from rxscreen.plans.training import store_comparison
 from rxscreen.runtime import in_parallel, materialize
-from rxscreen.sources.layouts import CLAIMS, EXCLUSIONS, NEW_YEAR
+from rxscreen.sources.layouts import CLAIM_AUDITS, CLAIMS, EXCLUSIONS, NEW_YEAR
 from rxscreen.sources.store import Store, Table
 from rxscreen.sources.tables import read_sources
 
 NEW_SCORES_SCHEMA = (
     "npi long, specialty string, state string, log_odds double, score double, prediction int"
 )
+CLAIM_SCORES_SCHEMA = (
+    "line_no long, drug_name string, npi long, provider_score double, most_unusual string, "
+    "line_log_odds double, score double, prediction int"
+)
 
 
 @empty_without_both_classes(NEW_SCORES_SCHEMA)
@@ -103,7 +113,7 @@ def review_queue_by_state(
     """Store each state's riskiest new prescribers who are not yet excluded, with the main reason.
 
     The table is partitioned by ``queue``, the state's code, so that one state can be read alone.
-    Garbled states, which might not be valid folder names, share the partition ``other``.
+    A garbled state, which might not be a valid folder name, is filed under its SHA-256 in hex.
     """
     exclusions, *feeds = read_sources(spark, data_dir, EXCLUSIONS, *NEW_YEAR)
     model = _naive_bayes_model(spark, data_dir, model_dir)
@@ -119,7 +129,8 @@ def review_queue_by_state(
         model.classifier().top_feature().alias("top_feature"),
     ).where(F.col("queue_rank") <= queue_length)
     is_code = F.col("state").rlike(r"\A[A-Z0-9]{1,32}\z")
-    filed = queues.withColumn("queue", F.when(is_code, F.col("state")).otherwise("other"))
+    folder = F.when(is_code, F.col("state")).otherwise(F.sha2("state", 256))
+    filed = queues.withColumn("queue", folder)
     return Store(spark, output_dir).publish("review_queues", filed, ["queue"]).drop("queue")
 
 
@@ -150,20 +161,33 @@ def flagged_provider_claims(
     return join_lookup(excessive, flagged, ["npi"], "left_semi").distinct()
 
 
-@empty_without_both_classes(
-    "line_no long, drug_name string, npi long, provider_score double, most_unusual string, "
-    "score double, prediction int"
-)
+@empty_without_both_classes(CLAIM_SCORES_SCHEMA)
 def claim_fraud_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Score every new claim line that names a provider, and store the model and its quality.
+    """Score every new claim line, with a model that learns from the prescribers' exclusions.
 
     Scores treat both classes as equally common, so they rank lines for review and are not
-    frequencies. The stored metrics come from the lines of the validation providers.
+    frequencies. The model is stored, with its quality on the lines of the validation providers.
     """
+    return _score_claim_lines(Store(spark, output_dir), data_dir, findings=None)
+
+
+@empty_without_both_classes(CLAIM_SCORES_SCHEMA)
+def audited_claim_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Score every new claim line, with a model that learns from the audits of single lines.
+
+    Otherwise like ``claim_fraud_scores``, but it can tell a prescriber's lines apart far better.
+    """
+    [audits] = read_sources(spark, data_dir, CLAIM_AUDITS)
+    return _score_claim_lines(Store(spark, output_dir), data_dir, audit_labels(audits))
+
+
+def _score_claim_lines(store: Store, data_dir: str, findings: DataFrame | None) -> DataFrame:
+    spark = store.spark
     claims, new_claims, new_payments = read_sources(spark, data_dir, CLAIMS, *NEW_YEAR)
-    store = Store(spark, output_dir)
     training, norms = in_parallel(
         spark,
         lambda: training_set(spark, data_dir),
@@ -173,7 +197,10 @@ def claim_fraud_scores(
     screen = ScreeningModel(training.state, training.examples.scaler, {LOGISTIC: regression})
     risk = "log_odds AS provider_risk"
     known = regression.score(training.providers).selectExpr("npi", "split", LABEL, risk)
-    lines = materialize(line_features(claims, norms, known).drop("drug_name"))
+    lines = line_features(claims, norms, known).drop("drug_name")
+    if findings is not None:
+        lines = join_lookup(lines.drop(LABEL), findings, ["line_no"], "inner", unique_facts=True)
+    lines = materialize(lines)
     model = ClaimModel.fit(training_side(lines))
 
     def store_scores() -> DataFrame:

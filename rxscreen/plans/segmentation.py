@@ -32,7 +32,9 @@ def segment_providers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = kmeans.N_CLUSTERS
 ) -> DataFrame:
     """Cluster the providers, write their unfilled summary rows as CSV, and store the centres."""
-    rows, _ = _write_segments(_summary(spark, data_dir), Store(spark, output_dir), k)
+    store = Store(spark, output_dir)
+    rows = fit_segments(_summary(spark, data_dir), store, k)
+    write_segments(rows, store)
     return rows.select("npi", *CLUSTER_FEATURES, "cluster")
 
 
@@ -40,8 +42,9 @@ def exported_segments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = kmeans.N_CLUSTERS
 ) -> DataFrame:
     """Write the segments as CSV and give every column as a recipient reads it from the files."""
-    rows, folder = _write_segments(_summary(spark, data_dir), Store(spark, output_dir), k)
-    return read_written_csv(spark, folder, rows.schema)
+    store = Store(spark, output_dir)
+    rows = fit_segments(_summary(spark, data_dir), store, k)
+    return read_written_csv(spark, write_segments(rows, store), rows.schema)
 
 
 def cluster_centers(spark: SparkSession, data_dir: str, k: int = kmeans.N_CLUSTERS) -> DataFrame:
@@ -109,22 +112,23 @@ def scaled_segment_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _summary(spark: SparkSession, data_dir: str, layout: Layout = PROVIDER_SUMMARY) -> DataFrame:
-    reported = segments.filter_reported(read_source(spark, data_dir, layout))
-    return segments.impute_suppressed(reported)
+def fit_segments(summary: DataFrame, store: Store, k: int) -> DataFrame:
+    """Store the centres of the filled summary rows, and give these unfilled with their cluster."""
+    centres = kmeans.fit_kmeans(Points.from_rows(summary, AXES), k)
+    _store_centres(store, "segment_centres", centres)
+    return assign_clusters(summary, AXES, centres).drop(*AXES, "n_filled", "distance")
 
 
-def _write_segments(summary: DataFrame, store: Store, k: int) -> tuple[DataFrame, str]:
-    """The summary rows with their cluster, and the folder of CSV files they were written to."""
-    centres = kmeans.fit_kmeans(Points.from_rows(summary, AXES), k)
-    rows = assign_clusters(summary, AXES, centres).drop(*AXES, "n_filled", "distance")
+def write_segments(rows: DataFrame, store: Store) -> str:
+    """Publish the rows as CSV files, and return their folder."""
     with store.table("segments_csv").new_folder() as folder:
-        in_parallel(
-            store.spark,
-            lambda: write_csv(rows, folder),
-            lambda: _store_centres(store, "segment_centres", centres),
-        )
-    return rows, folder
+        write_csv(rows, folder)
+    return folder
+
+
+def _summary(spark: SparkSession, data_dir: str, layout: Layout = PROVIDER_SUMMARY) -> DataFrame:
+    reported = segments.filter_reported(read_source(spark, data_dir, layout))
+    return segments.impute_suppressed(reported)
 
 
 def _under_feature_names(df: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rxscreen.columns import LABEL
@@ -27,9 +29,27 @@ COEFFICIENTS_SCHEMA = "term string, coefficient double"
 
 
 @empty_without_both_classes(SCORES_SCHEMA)
+def fit_and_score(
+    spark: SparkSession,
+    data_dir: str,
+    family: str,
+    output_dir: str | None = None,
+    settings: str = "{}",
+) -> DataFrame:
+    """Fit and save a classifier of any family, and score every provider.
+
+    ``settings`` is a JSON object that changes some of its defaults, such as ``{"n_trees": 100}``.
+    """
+    training = training_set(spark, data_dir)
+    model = ScreeningModel.fit(training, [family], **{family: json.loads(settings)})
+    model.save(Store(spark, output_dir).table(f"{family}_model"))
+    scored = model.classifier().score(training.providers)
+    return scored.select("npi", "split", LABEL, "score", "prediction")
+
+
 def logistic_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save the class-weighted logistic regression, and score every provider."""
-    return _fit_and_score(training_set(spark, data_dir), LOGISTIC, Store(spark, output_dir))
+    return fit_and_score(spark, data_dir, LOGISTIC, output_dir)
 
 
 @empty_without_both_classes(COEFFICIENTS_SCHEMA)
@@ -40,20 +60,18 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, terms.items(), COEFFICIENTS_SCHEMA)
 
 
-@empty_without_both_classes(SCORES_SCHEMA)
 def random_forest_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Fit and save the class-weighted random forest, and score every provider."""
-    return _fit_and_score(training_set(spark, data_dir), RANDOM_FOREST, Store(spark, output_dir))
+    return fit_and_score(spark, data_dir, RANDOM_FOREST, output_dir)
 
 
-@empty_without_both_classes(SCORES_SCHEMA)
 def boosted_trees_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Fit and save the gradient-boosted trees, and score every provider."""
-    return _fit_and_score(training_set(spark, data_dir), BOOSTED_TREES, Store(spark, output_dir))
+    return fit_and_score(spark, data_dir, BOOSTED_TREES, output_dir)
 
 
 @empty_without_both_classes(
@@ -80,11 +98,14 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @empty_without_both_classes(f"model string, {METRICS_SCHEMA}, is_best boolean")
 def train_and_compare_models(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: str = "{}"
 ) -> DataFrame:
-    """Train and save the four classifiers, and compare them on the validation providers."""
+    """Train and save the four classifiers, and compare them on the validation providers.
+
+    ``settings`` is a JSON object of changes by family, such as ``{"logistic": {"c": 0.01}}``.
+    """
     training, store = training_set(spark, data_dir), Store(spark, output_dir)
-    model = ScreeningModel.fit(training)
+    model = ScreeningModel.fit(training, **json.loads(settings))
     comparison, _ = in_parallel(
         spark,
         lambda: store_comparison(model, training, store),
@@ -98,10 +119,3 @@ def store_comparison(model: ScreeningModel, training: TrainingSet, store: Store)
     scores = model.score_with_all(validation_side(training.providers))
     stored_scores = store.publish("validation_scores", scores)
     return store.publish("model_comparison", compare_models(stored_scores))
-
-
-def _fit_and_score(training: TrainingSet, family: str, store: Store) -> DataFrame:
-    model = ScreeningModel.fit(training, [family])
-    model.save(store.table(f"{family}_model"))
-    scored = model.classifier().score(training.providers)
-    return scored.select("npi", "split", LABEL, "score", "prediction")

@@ -8,13 +8,15 @@ from statistics import fmean
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxscreen.models.logistic import LogisticSetting, fit_logistic, fit_logistic_grid
-from rxscreen.models.screening_model import LOGISTIC, ScreeningModel
+from rxscreen.columns import LABEL
+from rxscreen.models.logistic import LogisticSetting, fit_logistic_grid
+from rxscreen.models.screening_model import LOGISTIC, RANDOM_FOREST, ScreeningModel
 from rxscreen.models.trees import fit_random_forest
 from rxscreen.models.tuning import best_setting, held_out_counts, inner_training_sets, trial_aucs
 from rxscreen.operators.labels import validation_side
-from rxscreen.runtime import map_in_parallel, small_frame
-from rxscreen.sources.layouts import BASE_YEAR
+from rxscreen.plans.common import empty_without_both_classes, training_set
+from rxscreen.runtime import in_parallel, map_in_parallel, small_frame
+from rxscreen.sources.layouts import BASE_YEAR, NEW_YEAR
 from rxscreen.sources.store import Store
 from rxscreen.sources.tables import read_sources
 
@@ -55,8 +57,7 @@ def tune_logistic(spark: SparkSession, data_dir: str, output_dir: str | None = N
     best = best_setting(grid, means)
 
     if whole.examples.has_both_classes:
-        refit = {LOGISTIC: fit_logistic(whole.examples, *best)}
-        model = ScreeningModel(whole.state, whole.examples.scaler, refit)
+        model = ScreeningModel.fit(whole, [LOGISTIC], logistic=best._asdict())
         model.save(Store(spark, output_dir).table("tuned_logistic_model"))
 
     counts = map_in_parallel(spark, lambda fold: held_out_counts(sets[fold]), folds)
@@ -95,3 +96,36 @@ def tune_random_forest(
     )
     Store(spark, output_dir).publish("forest_setting", report.where("is_best").drop("is_best"))
     return report
+
+
+@empty_without_both_classes(
+    "period string, npi long, is_fraud int, max_depth int, positive_weight int, n_trees int, "
+    "score double, prediction int"
+)
+def screen_with_tuned_forest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, keep_setting: bool = False
+) -> DataFrame:
+    """Fit and save the forest with its tuned setting, and score validation and new providers.
+
+    With ``keep_setting``, the setting that the output folder holds is used without tuning anew.
+    """
+    store, feeds = Store(spark, output_dir), read_sources(spark, data_dir, *NEW_YEAR)
+    training, _ = in_parallel(
+        spark,
+        lambda: training_set(spark, data_dir),
+        lambda: keep_setting or tune_random_forest(spark, data_dir, store.root),
+    )
+    setting = store.read("forest_setting").select("max_depth", "positive_weight").first()
+    saved = store.table("tuned_forest_model")
+    ScreeningModel.fit(training, [RANDOM_FOREST], random_forest=setting.asDict()).save(saved)
+
+    model = ScreeningModel.load(saved)
+    base = validation_side(training.providers).withColumn("period", F.lit("base"))
+    new = model.features(*feeds).withColumn("period", F.lit("new"))
+    scored = model.classifier().score(base.unionByName(new, allowMissingColumns=True))
+    shown = (
+        F.lit(model.settings[RANDOM_FOREST][name]).alias(name)
+        for name in ("max_depth", "positive_weight", "n_trees")
+    )
+    scores = scored.select("period", "npi", LABEL, *shown, "score", "prediction")
+    return store.publish("tuned_forest_scores", scores)

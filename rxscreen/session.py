@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from rxscreen.runtime import shared_folder
 
-# These affect speed and scratch space only. The jobs give the same results in any session.
+# These affect speed and scratch space only; no job depends on them for its result.
 SETTINGS = {
     # Spark deletes a checkpoint once no DataFrame uses it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -12,6 +12,7 @@ from rxscreen.functions.keys import quoted
 from rxscreen.operators.prepare import cast_columns, rename_columns
 
 MONEY = "decimal(18,2)"
+ROW_IDS = ("line_no", "record_id")
 
 
 class MissingColumnError(ValueError):
@@ -68,7 +69,14 @@ class Layout:
         return replace(self, fields=tuple(fields))
 
     def conform(self, df: DataFrame) -> DataFrame:
-        """Check the columns of a source and give them their declared types and shared names."""
+        """Check the columns of a source and give them their declared types and shared names.
+
+        A table that CSV ingestion wrote will do too. It has the shared names already, and its
+        ``record_no`` serves as the number of a line or a record.
+        """
+        headers = {"record_no" if f.name in ROW_IDS else f.name: f.header for f in self.fields}
+        if ingested := {name: h for name, h in headers.items() if h not in df.columns}:
+            df = rename_columns(df, ingested)
         require_columns(df, self.required_headers, self.name)
         present = set(df.columns)
         fields = [field for field in self.fields if field.header in present]
@@ -156,6 +164,9 @@ EXCLUSION_UPDATES = Layout(
         Field("published_at", "timestamp", optional=True),
     ),
 )
+CLAIM_AUDITS = Layout(
+    "claim_audits", (Field("audit_id", "bigint"), Field("line_no", "bigint"), Field("outcome"))
+)
 CSV_RECORDS = Layout(
     "csv_records",
     (

@@ -8,6 +8,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,6 +58,12 @@ def _close(value: object, other: object) -> bool:
     return value == other
 
 
+def pairwise_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
+    """The share of pairs in which the positive outscores the negative, ties counting half."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    return (np.sign(scores[labels == 1][:, None] - scores[labels == 0]).mean() + 1) / 2
+
+
 def run_side_by_side(
     jobs: Mapping[str, Callable[..., DataFrame]], spark: SparkSession, data_dir: str
 ) -> dict[str, Future]:

@@ -39,12 +39,17 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
 
 @pytest.fixture(scope="session")
 def tiny_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _data_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def medium_data() -> str:
+    return _data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -52,3 +57,9 @@ def awkward_data(small_data: str, tmp_path_factory: pytest.TempPathFactory) -> s
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_copy(Path(small_data), folder)
     return str(folder)
+
+
+def _data_folder(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)

@@ -3,11 +3,17 @@
 The tree ensembles are fitted with fewer trees than in production, which these checks do not need.
 """
 
+import hashlib
+from dataclasses import replace
+from fractions import Fraction
 from functools import partial
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
@@ -21,7 +27,7 @@ from rxscreen.models.screening_model import FAMILIES, ScreeningModel, compare_mo
 from rxscreen.models.trees import fit_gbt, fit_random_forest
 from rxscreen.models.tuning import inner_training_sets
 from rxscreen.operators.labels import train_valid_split, validation_side
-from rxscreen.plans import evaluation, screening, tuning
+from rxscreen.plans import csv_runs, evaluation, screening, tuning
 from rxscreen.plans import training as training_jobs
 from rxscreen.plans.common import training_set
 from rxscreen.plans.sql import equivalent_sql
@@ -30,7 +36,7 @@ from rxscreen.sources.layouts import BASE_YEAR, CLAIMS, EXCLUSIONS, PAYMENTS
 from rxscreen.sources.store import Store
 from rxscreen.sources.tables import read_sources
 from tests.awkward_data import write_emptied_copy
-from tests.comparison import assert_rows, assert_same_table, run_sql
+from tests.comparison import assert_rows, assert_same_table, pairwise_auc, run_sql
 
 
 @pytest.fixture(scope="module", autouse=True)
@@ -53,10 +59,6 @@ def model(training):
     return ScreeningModel.fit(training)
 
 
-def _auc(labels, scores):
-    return (np.sign(scores[labels == 1][:, None] - scores[labels == 0]).mean() + 1) / 2
-
-
 def _design(rows):
     table = rows.select("is_fraud", *MODEL_FEATURES).toPandas().to_numpy()
     return np.c_[np.ones(len(table)), table[:, 1:]], table[:, 0]
@@ -116,7 +118,7 @@ def test_every_model_finds_held_out_fraud_better_than_chance(training, model):
     assert (table.prediction == (table.score > 0.5)).all()
     for row in compare_models(scores).collect():
         own = table[table.model == row.model]
-        assert row.roc_auc == pytest.approx(_auc(own.is_fraud.to_numpy(), own.risk.to_numpy()))
+        assert row.roc_auc == pytest.approx(pairwise_auc(own.is_fraud, own.risk))
         assert row.roc_auc > 0.6
 
 
@@ -218,7 +220,7 @@ def test_the_forest_curve_belongs_to_the_stored_scores(spark, small_data):
     readings = sorted(evaluation.forest_roc_curve(spark, small_data, store.root).collect())
     scores = store.read("forest_validation_scores").toPandas()
     curve = store.read("forest_roc_curve").orderBy("point_no").toPandas()
-    area = _auc(scores.is_fraud.to_numpy(), scores.score.to_numpy())
+    area = pairwise_auc(scores.is_fraud, scores.score)
     assert (readings[0].area, np.trapezoid(curve.tpr, curve.fpr)) == pytest.approx((area, area))
     assert np.trapezoid([row.tpr for row in readings], dx=0.01) == pytest.approx(area, abs=0.005)
 
@@ -232,7 +234,7 @@ def test_cross_validation_gives_the_aucs_of_the_exact_fits(spark, small_data):
         fitted_on, (x, y) = _design(inner.examples.rows), _design(validation_side(inner.providers))
         for row in report[report.fold == fold].itertuples():
             setting = LogisticSetting(10.0**row.c_exponent, row.positive_weight)
-            exact_auc = _auc(y, x @ _exact_logistic(*fitted_on, setting))
+            exact_auc = pairwise_auc(y, x @ _exact_logistic(*fitted_on, setting))
             assert (row.n_held_out, row.n_positive) == (len(y), y.sum())
             assert row.roc_auc == pytest.approx(exact_auc, abs=0.005)
     assert list(report[report.is_best].mean_auc) == [report.mean_auc.max()] * 3
@@ -249,18 +251,142 @@ def test_forest_tuning_stores_the_setting_with_the_best_auc(spark, small_data, t
 def test_claim_scores_cover_every_line_and_find_held_out_fraud(spark, awkward_data):
     store = Store(spark)
     scores = screening.claim_fraud_scores(spark, awkward_data, store.root)
-    lines = run_sql("SELECT DISTINCT line_no FROM new_claims WHERE npi IS NOT NULL", awkward_data)
+    lines = run_sql("SELECT DISTINCT line_no FROM new_claims", awkward_data)
     assert_same_table(scores.where("score BETWEEN 0 AND 1").select("line_no"), lines)
     assert scores.select("score").distinct().count() > 5 * scores.select("npi").distinct().count()
     assert store.read("claim_model_metrics").first().roc_auc > 0.7
     assert ClaimModel.load(store.table("claim_model")).regression.coefficients["provider_risk"] > 0
 
 
+@pytest.mark.parametrize("job", [screening.claim_fraud_scores, screening.audited_claim_scores])
+def test_an_extreme_line_outranks_its_prescribers_others(spark, small_data, tmp_path, job):
+    write_emptied_copy(Path(small_data), tmp_path, ())
+    (tmp_path / "claim_audits.parquet").symlink_to(f"{small_data}/claim_audits.parquet")
+    # This made-up line is extreme in two figures, and most of all in its cost per claim.
+    planted = """
+        SELECT * REPLACE (
+            -1 AS line_no, 100000 AS total_claim_count, 3000000 AS total_day_supply,
+            9e15::DECIMAL(18, 2) AS total_drug_cost)
+        FROM new_claims
+        WHERE npi IS NOT NULL AND drug_name = (SELECT mode(drug_name) FROM claims)
+        ORDER BY line_no LIMIT 1"""
+    lines = run_sql(f"SELECT * FROM new_claims UNION ALL ({planted})", small_data)
+    pq.write_table(lines, tmp_path / "new_claims.parquet")
+
+    store = Store(spark)
+    scores = job(spark, str(tmp_path), store.root).toPandas().set_index("line_no")
+    extreme, others = scores.loc[-1], scores[scores.npi == scores.npi[-1]].drop(-1)
+    assert extreme.most_unusual == "cost_per_claim"
+    assert extreme.score > others.score.max() and extreme.line_log_odds > others.line_log_odds.max()
+    assert store.read("claim_model_metrics").first().roc_auc > 0.7
+
+
+def test_a_forest_does_not_depend_on_the_machines_cores(training, monkeypatch):
+    def scores(n_cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", n_cores)
+        examples = replace(training.examples, rows=training.examples.rows.repartition(n_cores))
+        return fit_random_forest(examples, n_trees=10).score(training.providers).toArrow()
+
+    assert_same_table(scores(2), scores(16))
+
+
+def test_every_garbled_state_has_a_queue_of_its_own(spark, tiny_data, tmp_path):
+    write_emptied_copy(Path(tiny_data), tmp_path, ())
+    lines, garbled = pq.read_table(tmp_path / "new_claims.parquet"), ["", "xa", "../X", "é" * 600]
+    states = pa.array([garbled[(npi or 0) % 4] for npi in lines["npi"].to_pylist()])
+    lines = lines.drop_columns("nppes_provider_state").append_column("nppes_provider_state", states)
+    pq.write_table(lines, tmp_path / "new_claims.parquet")
+    store = Store(spark)
+    screening.review_queue_by_state(spark, str(tmp_path), store.root)
+    for state in garbled:
+        queue = hashlib.sha256(state.encode()).hexdigest()
+        alone = spark.read.parquet(f"{store.table('review_queues').latest_folder()}/queue={queue}")
+        assert_rows(alone.select("state").distinct(), [[state]])
+
+
+def test_reports_evaluate_a_saved_model_with_its_own_settings(spark, small_data):
+    store, family = Store(spark), "random_forest"
+    fit = partial(training_jobs.fit_and_score, spark, small_data, family, store.root)
+    scores = validation_side(fit('{"n_trees": 7, "positive_weight": 20}')).toPandas()
+    saved = store.table(f"{family}_model")
+    assert ScreeningModel.load(saved).classifier().model.getNumTrees == 7
+    with pytest.raises(ValueError, match="depth is none of the settings"):
+        fit('{"depth": 3}')
+
+    def report(job):
+        return job(spark, small_data, saved.path, family).toPandas()
+
+    caught = scores[scores.prediction == 1].is_fraud.sum()
+    assert report(evaluation.threshold_sweep).set_index("threshold_percent").tp[50] == caught
+    assert report(evaluation.metrics_by_specialty).tp.sum() == caught
+    top = report(evaluation.score_lift_deciles).set_index("decile").loc[1]
+    assert top.mean_score == pytest.approx(scores.score.nlargest(int(top.n_providers)).mean())
+
+
+def test_cutoffs_follow_each_models_ranking(spark, small_data, training, model):
+    store, expected = Store(spark), []
+    scores = model.score_with_all(validation_side(training.providers)).toPandas()
+    for name, own in scores.sort_values(["risk", "npi"], ascending=[False, True]).groupby("model"):
+        n, positives, rows = len(own), int(own.is_fraud.sum()), []
+        for percent in range(1, 101):
+            top = own[: -(-n * percent // 100)]
+            tp, flagged = int(top.is_fraud.sum()), len(top)
+            rates = tp / flagged, tp / positives, 2 * tp / (flagged + positives)
+            lift = tp / flagged / (positives / n)
+            rows.append((name, percent, flagged, top.score.iloc[-1], tp, *rates, lift))
+        best = max(rows, key=lambda row: Fraction(row[4], row[2] + positives))
+        expected += [(*row, row is best) for row in rows]
+    assert_rows(evaluation.compare_model_cutoffs(spark, small_data, store.root), expected)
+    assert_rows(store.read("model_cutoffs"), expected)
+
+
+def test_the_tuned_forest_uses_the_stored_setting(spark, tiny_data):
+    store = Store(spark)
+    scores = tuning.screen_with_tuned_forest(spark, tiny_data, store.root)
+    setting = ["max_depth", "positive_weight"]
+    assert_same_table(scores.select(setting).distinct(), store.read("forest_setting")[setting])
+    valid, new = (equivalent_sql(name) for name in ("validation_scores", "score_new_providers"))
+    expected = f"""SELECT 'base' AS period, npi, is_fraud FROM ({valid})
+        UNION ALL SELECT 'new', npi, NULL FROM ({new})"""
+    assert_same_table(scores.select("period", "npi", "is_fraud"), run_sql(expected, tiny_data))
+
+    store.publish("forest_setting", spark.sql("SELECT 2 AS max_depth, 3 AS positive_weight"))
+    scores = tuning.screen_with_tuned_forest(spark, tiny_data, store.root, keep_setting=True)
+    assert_rows(scores.select(*setting, "n_trees").distinct(), [(2, 3, 40)])
+    saved = ScreeningModel.load(store.table("tuned_forest_model"))
+    assert saved.classifier().model.getMaxDepth() == 2
+
+
+def test_csv_feeds_give_the_scores_of_the_same_rows_as_tables(spark, medium_data, tmp_path):
+    store = Store(spark)
+    scores = csv_runs.train_models_from_csv(spark, medium_data, store.root)
+    for layout in BASE_YEAR:
+        assert not store.read(f"{layout.name}_quarantine").isEmpty()
+        store.read(layout.name).write.parquet(f"{tmp_path}/{layout.name}.parquet")
+    accepted = run_sql(equivalent_sql("ingest_claims_csv"), medium_data)
+    assert_same_table(store.read("claims"), accepted)
+
+    from_tables = training_set(spark, str(tmp_path))
+    saved = ScreeningModel.load(store.table("all_models"))
+    families = ", ".join(f"'{family}', {family}_score" for family in FAMILIES)
+    found = scores.selectExpr("npi", "is_fraud", f"stack(4, {families}) AS (model, score)")
+    assert_same_table(found, saved.score_with_all(from_tables.providers)[found.columns])
+    expected = training_jobs.naive_bayes_scores(spark, str(tmp_path))["npi", "split", "log_odds"]
+    assert_same_table(scores.selectExpr("npi", "split", "naive_bayes_log_odds log_odds"), expected)
+    assert store.read("model_comparison").count() == 4
+
+
 def test_without_fraud_cases_nothing_is_fitted(spark, tiny_data, tmp_path):
     write_emptied_copy(Path(tiny_data), tmp_path, (EXCLUSIONS,))
     with pytest.raises(MissingClassError, match="0 positive"):
         ScreeningModel.fit(training_set(spark, str(tmp_path)))
-    for job in (training_jobs.train_and_compare_models, screening.screen_with_best_model):
+    for job in (
+        training_jobs.train_and_compare_models,
+        training_jobs.boosted_trees_scores,
+        screening.screen_with_best_model,
+        evaluation.compare_model_cutoffs,
+        tuning.screen_with_tuned_forest,
+    ):
         assert job(spark, str(tmp_path)).isEmpty()
     for job, first in ((tuning.tune_logistic, (-2, 1)), (tuning.tune_random_forest, (5, 20))):
         report = job(spark, str(tmp_path)).collect()

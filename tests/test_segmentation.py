@@ -1,5 +1,6 @@
 """The k-means jobs, against the same arithmetic in NumPy."""
 
+import csv
 from pathlib import Path
 
 import numpy as np
@@ -8,9 +9,9 @@ import pytest
 
 from rxscreen.columns import CLUSTER_FEATURES
 from rxscreen.models import kmeans
-from rxscreen.plans import segmentation
+from rxscreen.plans import csv_runs, segmentation
 from rxscreen.plans.sql import equivalent_sql
-from rxscreen.sources.layouts import PROVIDER_SUMMARY
+from rxscreen.sources.layouts import PROVIDER_SUMMARY, SUMMARY_CSV
 from rxscreen.sources.store import Store
 from rxscreen.sources.tables import read_source
 from tests.awkward_data import write_emptied_copy
@@ -168,3 +169,28 @@ def test_without_providers_no_job_has_rows(spark, tiny_data, tmp_path):
         segmentation.scaled_segment_outliers,
     ):
         assert job(spark, str(tmp_path)).isEmpty()
+
+
+def test_csv_records_are_segmented_like_a_table(spark, awkward_data):
+    store = Store(spark)
+    rows = csv_runs.segment_providers_from_csv(spark, awkward_data, store.root)
+    reported = f"FROM ({equivalent_sql('ingest_summary_csv')}) WHERE bene_count IS NOT NULL"
+    assert_same_table(rows.drop("cluster"), run_sql(reported, awkward_data))
+    table = rows.toPandas()
+    _assert_settled(table[list(CLUSTER_FEATURES)].astype(float).fillna(7), table.cluster)
+    assert store.read("segment_centres").count() == 5
+    assert not store.read("summary_quarantine").isEmpty()
+
+
+def test_segmented_csv_files_keep_all_their_columns(spark, tmp_path):
+    header, numbers = ",".join(SUMMARY_CSV.required_headers), ",".join("1" * 12)
+    (tmp_path / "a.csv").write_text(f'note,{header},cluster\n"a, ""b""\nc",{numbers},mine\n')
+    (tmp_path / "b.csv").write_text(f"{header},Note,a.b\n{numbers},other,x\n")
+    csv_runs.segment_csv_feed(spark, f"{tmp_path}/*.csv", str(tmp_path / "out"))
+    written = []
+    for file in tmp_path.glob("out/segments_csv/*/*.csv"):
+        with file.open(newline="") as lines:
+            written += csv.DictReader(lines)
+    names = ("Note", "note_", "a.b", "cluster_", "cluster")
+    shown = sorted([row[name] for name in names] for row in written)
+    assert shown == [["", 'a, "b"\nc', "", "mine", "0"], ["other", "", "x", "", "0"]]
