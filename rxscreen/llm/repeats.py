@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxscreen.llm.arrays import as_structs, offsets_of, owners, ranges, run_heads, run_lengths
@@ -63,14 +63,14 @@ def remove_repeats(
     texts = texts.where(F.col("doc_id").isNotNull() & (F.length("text") >= min_bytes))
     spans = stored_result(docs.sparkSession, lambda: _repeated_spans(texts, min_bytes, block_bytes))
     marked = join_lookup(docs.drop("removed"), spans, ["doc_id"], unique_facts=True)
-    marked = marked.withColumn("removed", F.coalesce("removed", F.array().cast(SPANS)))
-    marked = marked.withColumn("kept_bytes", content)
-    content, removed = F.col("kept_bytes"), F.col("removed")
-    whole_characters = _without(content, F.transform(removed, lambda s: _widened(content, s)))
+    removed, intact = F.col("removed"), F.col("removed").isNull()
+    # Only the texts that lose something are sent to Python.
+    left = F.arrow_udf(_without, "bytes binary, text string")(F.when(~intact, content), removed)
     return marked.withColumns(
         {
-            "kept_bytes": _without(content, removed).cast("binary"),
-            "kept_text": F.when(F.col("text").isNotNull(), whole_characters),
+            "removed": F.coalesce(removed, F.array().cast(SPANS)),
+            "kept_bytes": F.when(intact, content).otherwise(left["bytes"]),
+            "kept_text": F.when(intact, F.col("text")).otherwise(left["text"]),
         }
     )
 
@@ -134,29 +134,29 @@ def _distinct_segments(texts: DataFrame, suspects: DataFrame, width: int) -> Dat
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            stretches = Texts.of(batch["text"])
+            documents, document = Texts.of(batch["text"]), batch["spans"].value_parent_indices()
+            first, end = (field.to_numpy() for field in batch["spans"].flatten().flatten())
+            origin = documents.offsets[document]
+            stretches = documents.cut(origin + first, origin + end + width - 1)
             row, positions = _windows(stretches, width)
             anchors = _sliding_min(rolling_hashes(stretches), width - TRIGGER_BYTES + 1)[positions]
             heads = ranges(0, run_lengths(run_heads(row, anchors))) % SEGMENT_WINDOWS == 0
             row, starts = row[heads], positions[heads]
-            in_document = batch["start"].to_numpy()[row] + starts - stretches.offsets[row]
+            in_document = first[row] + starts - stretches.offsets[row]
             ends = starts + run_lengths(heads) + width - 1
             yield pa.record_batch(
                 {
                     "anchor": anchors[heads].view(np.int64),
                     "text": stretches.cut(starts, ends).to_arrow(),
-                    "doc_id": batch["doc_id"].take(row),
+                    "doc_id": batch["doc_id"].take(document.take(row)),
                     "start": in_document.astype(np.int32),
                 }
             )
 
     spans = F.collect_list(F.struct("start", "end")).alias("spans")
     by_document = suspects.groupBy("doc_id").agg(spans)
-    stretch = f"substring(text, s.start + 1, s.end - s.start + {width - 1})"
-    stretches = join_lookup(texts, by_document, ["doc_id"], "inner", unique_facts=True).selectExpr(
-        "doc_id", f"inline(transform(spans, s -> struct(s.start AS start, {stretch} AS text)))"
-    )
-    cut = stretches.mapInArrow(segments, "anchor long, text binary, doc_id long, start int")
+    suspected = join_lookup(texts, by_document, ["doc_id"], "inner", unique_facts=True)
+    cut = suspected.mapInArrow(segments, "anchor long, text binary, doc_id long, start int")
     return _tally(cut.withColumn("n", F.lit(1)), ["anchor", "text"], "doc_id", "start")
 
 
@@ -257,21 +257,10 @@ def _covered_bytes(votes: DataFrame, width: int) -> DataFrame:
     return runs.groupBy("doc_id").agg(in_order.alias("removed"))
 
 
-def _without(content: Column, spans: Column) -> Column:
-    """The bytes outside the ordered spans, as a string that need not be valid UTF-8."""
-    starts = F.array_prepend(spans["end"], 0)
-    ends = F.array_append(spans["start"], F.length(content))
-    pieces = F.zip_with(starts, ends, lambda a, b: F.substring(content, a + 1, b - a))
-    return F.array_join(pieces.cast("array<string>"), "")
-
-
-def _widened(content: Column, span: Column) -> Column:
-    """Move the ends of a span outwards until they lie between characters."""
-
-    def boundary(offset: Column, step: int) -> Column:
-        nearby = F.sequence(offset, offset + 3 * step)
-        inside = lambda at: F.substring(content, at + 1, 1).between(F.lit(b"\x80"), F.lit(b"\xbf"))
-        return F.coalesce(F.get(F.filter(nearby, lambda at: ~inside(at)), 0), offset)
-
-    start, end = boundary(span["start"], -1), boundary(span["end"], 1)
-    return F.struct(start.alias("start"), end.alias("end"))
+def _without(contents: pa.Array, removed: pa.Array) -> pa.Array:
+    kept = []
+    for content, spans in zip(contents.fill_null(b"").to_pylist(), removed.to_pylist()):
+        edges = [0, *(edge for span in spans or () for edge in span.values()), len(content)]
+        pieces = [content[start:end] for start, end in zip(edges[::2], edges[1::2])]
+        kept.append((b"".join(pieces), "".join(piece.decode(errors="ignore") for piece in pieces)))
+    return pa.array(kept, pa.struct({"bytes": pa.binary(), "text": pa.string()}))

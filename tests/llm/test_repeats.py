@@ -92,6 +92,13 @@ def test_odd_rows(spark):
     assert all(map(passes_clashes_through, rows))
 
 
+def test_a_giant_text_with_thousands_of_cuts(spark):
+    passage = prose(7, 70)
+    texts = ["".join(f"{passage}{prose(100 + n, 40)}" for n in range(3000))]
+    [row] = assert_matches_brute_force(documents(spark, texts), texts)
+    assert len(row["removed"]) == 3000
+
+
 def test_repeated_rows_rows_without_id_and_no_rows(spark):
     texts = [prose(1, 99), prose(1, 99), prose(2, 99), prose(2, 99)]
     rows = records(remove_repeats(documents(spark, texts, doc_id=[1, 1, 2, None])))
