@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 from rxscreen.llm.arrays import from_lists, owners, ranges
 from rxscreen.llm.frames import block_count
 
-BLOCK_ROWS = 8192
+# A block has this many candidates of up to BLOCK_WIDTH components, and fewer if they are wider.
+BLOCK_ROWS, BLOCK_WIDTH = 8192, 64
+# All candidates are copied once for each block of queries, so those blocks are larger.
+QUERY_BLOCK_FACTOR = 8
 QUERIES_PER_READING = 128
 # The share of each list that has been read when the bounds are held against each other.
 DEPTHS = (0, 0.5, 0.8, 0.95, 1)
@@ -43,7 +46,9 @@ def top_k_search(
     if k < 1:
         raise ValueError("k must be at least 1")
     queries, candidates = _usable(queries), _usable(candidates)
-    n_across, n_down = (block_count(df, F.lit(1), block_rows) for df in (queries, candidates))
+    width, block_cells = F.greatest(F.size("vector"), F.lit(BLOCK_WIDTH)), block_rows * BLOCK_WIDTH
+    n_across = block_count(queries, width, block_cells * QUERY_BLOCK_FACTOR)
+    n_down = block_count(candidates, width, block_cells)
 
     def search_tile(own_queries: pa.Table, own_candidates: pa.Table) -> pa.Table:
         return _search_tile(own_queries, own_candidates, k)

@@ -26,8 +26,8 @@ def test_many_tiles_ties_and_a_hot_vector(spark, as_if_large, largest):
     matrix = np.random.default_rng(0).integers(-largest, largest + 1, (301, 6))
     matrix[::3] = matrix[0]
     rows = list(zip(range(-50, 251), matrix.tolist()))
-    found = top_k_search(vectors_of(spark, rows[::4]), vectors_of(spark, rows), 5, block_rows=40)
-    assert_rows(found, brute_force(rows[::4], rows, 5))
+    found = top_k_search(vectors_of(spark, rows[::2]), vectors_of(spark, rows), 5, block_rows=8)
+    assert_rows(found, brute_force(rows[::2], rows, 5))
 
 
 def test_reading_stops_early_when_outsiders_cannot_qualify():
