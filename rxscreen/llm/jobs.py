@@ -1,8 +1,9 @@
 """The corpus operators with their production settings, over the tables of one data folder.
 
 A folder holds ``documents`` (``doc_id``, ``text``, ``lang``, ``source``), ``labels`` (``doc_id``,
-``quality``) and ``embeddings`` (``vec_id``, ``embedding``). Jobs that learn leave a fixed fold of
-the documents out and mark it as ``held_out``, so that their results can be evaluated.
+``quality``), ``embeddings`` (``vec_id``, ``embedding``), ``captures`` (``url``, ``fetched_at``) and
+``url_entries`` (see :mod:`~rxscreen.llm.url_lists`); a job reads only what it needs. Jobs that
+learn leave a fixed fold of the documents out and mark it as ``held_out``, for evaluation.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from rxscreen.llm.quality_rules import apply_quality_rules, fit_ngram_classifier
 from rxscreen.llm.repeats import remove_repeats
 from rxscreen.llm.sentence_pieces import decode_documents, encode_documents
 from rxscreen.llm.top_k import quantize, top_k_search
+from rxscreen.llm.url_lists import judge_captures, validity_intervals
 
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
@@ -104,13 +106,19 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", n_spans)
 
 
+def listed_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every capture by the block and allow lists as they stood when it was fetched."""
+    intervals = validity_intervals(read_corpus_table(spark, data_dir, "url_entries"))
+    return judge_captures(read_corpus_table(spark, data_dir, "captures"), intervals)
+
+
 def piece_tokens(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Encode every document as SentencePiece ids, and check that they decode to its text."""
     return verified_tokens(read_corpus_table(spark, data_dir, "documents"), model_path)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents whose sets of five-word shingles are at least 85% alike."""
+    """Group the documents whose sets of five-word shingles have a similarity of 0.85 or more."""
     return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), threshold=0.85)
 
 

@@ -3,6 +3,8 @@
 import random
 from datetime import UTC, datetime, timedelta
 
+from rxscreen.cli import main
+from rxscreen.llm import jobs
 from rxscreen.llm.url_lists import ACTIONS, judge_captures, validity_intervals
 from rxscreen.runtime import small_frame
 from tests.comparison import assert_rows
@@ -13,9 +15,13 @@ def at(seconds):
     return None if seconds is None else datetime.fromtimestamp(0, UTC) + timedelta(seconds=seconds)
 
 
-def intervals_of(spark, entries):
+def entries_of(spark, entries):
     schema = "list_name string, pattern string, action string, effective_at timestamp"
-    return validity_intervals(small_frame(spark, [(*e[:3], at(e[3])) for e in entries], schema))
+    return small_frame(spark, [(*entry[:3], at(entry[3])) for entry in entries], schema)
+
+
+def intervals_of(spark, entries):
+    return validity_intervals(entries_of(spark, entries))
 
 
 def captures_of(spark, visits):
@@ -97,6 +103,15 @@ def test_a_hot_host_with_a_long_history(spark, as_if_large):
     assert found == [tuple(replay(*visit)) for visit in visits]
 
 
+def test_the_job_runs_from_the_command_line(spark, tmp_path):
+    captures = captures_of(spark, [("a.example", 1), ("a.example", 9)])
+    captures.write.parquet(f"{tmp_path}/captures.parquet")
+    entries = entries_of(spark, [("spam", "a.example", "block", 5)])
+    entries.write.parquet(f"{tmp_path}/url_entries.parquet")
+    main(["listed_captures", f"--data-dir={tmp_path}", f"--result-dir={tmp_path}/out"], [jobs])
+    assert [r["blocked"] for r in records(spark.read.parquet(f"{tmp_path}/out"))] == [False, True]
+
+
 def test_empty_tables(spark):
     [row] = records(judge_captures(captures_of(spark, [("a.example", 1)]), intervals_of(spark, [])))
     assert (row["blocked"], row["action"]) == (False, None)
