@@ -26,7 +26,8 @@ LINE_FIGURES = {
     "days_per_claim": "try_divide(total_day_supply, total_claim_count)",
     "claim_count": "total_claim_count",
 }
-LINE_FEATURES = (*(f"{name}_z" for name in LINE_FIGURES), "provider_risk")
+Z_SCORES = tuple(f"{name}_z" for name in LINE_FIGURES)
+LINE_FEATURES = (*Z_SCORES, "provider_risk")
 
 
 def _with_line_figures(lines: DataFrame) -> DataFrame:
@@ -78,10 +79,25 @@ class ClaimModel:
 
     @classmethod
     def fit(cls, training_lines: DataFrame) -> ClaimModel:
-        """Fit on the labelled lines of the training providers."""
+        """Fit on lines of the training providers that have labels of their own."""
         examples = Examples.from_rows(training_lines, LINE_FEATURES, key="line_no")
         return cls(examples.scaler, fit_balanced_logistic(examples))
 
+    @classmethod
+    def fit_on_inherited_labels(cls, training_lines: DataFrame) -> ClaimModel:
+        """Fit on lines that only carry the label of their prescriber.
+
+        In a joint fit, the prescriber's risk would explain such labels alone and leave nothing to
+        the line. So the line's figures are fitted by themselves, and the two log odds are added.
+        """
+        examples = Examples.from_rows(training_lines, Z_SCORES, key="line_no")
+        own, scaler = fit_balanced_logistic(examples), examples.scaler
+        zero, one = {"provider_risk": 0.0}, {"provider_risk": 1.0}
+        return cls(
+            Scaler({**scaler.means, **zero}, {**scaler.deviations, **one}),
+            LogisticModel(own.intercept, {**own.coefficients, **one}),
+        )
+
     def save(self, table: Table) -> None:
         """Publish the model as the table's new version."""
         with table.new_folder() as folder:
@@ -102,11 +118,10 @@ class ClaimModel:
         departures = (F.expr(f"struct(abs({n}_z) AS z, '{n}' AS name)") for n in LINE_FIGURES)
         largest = F.greatest(*departures)
         slopes, deviations = self.regression.coefficients, self.scaler.deviations
-        own = (f"{name}_z" for name in LINE_FIGURES)
         explained = lines.withColumns(
             {
                 "most_unusual": F.when(largest["z"] > 0, largest["name"]),
-                "line_log_odds": sum(F.col(z) * (slopes[z] / deviations[z]) for z in own),
+                "line_log_odds": sum(F.col(z) * (slopes[z] / deviations[z]) for z in Z_SCORES),
             }
         )
         return self.regression.score(self.scaler.standardize(explained))

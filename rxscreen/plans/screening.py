@@ -201,7 +201,8 @@ def _score_claim_lines(store: Store, data_dir: str, findings: DataFrame | None)
     if findings is not None:
         lines = join_lookup(lines.drop(LABEL), findings, ["line_no"], "inner", unique_facts=True)
     lines = materialize(lines)
-    model = ClaimModel.fit(training_side(lines))
+    fit = ClaimModel.fit_on_inherited_labels if findings is None else ClaimModel.fit
+    model = fit(training_side(lines))
 
     def store_scores() -> DataFrame:
         providers = screen.score_new_data(new_claims, new_payments)
