@@ -37,7 +37,7 @@ DIMENSIONS = 64
 INDEX_SIGNS = (1, -1, 1, -1)
 CONTEXT_WORDS = 2
 
-N_POOLED = 2 * (2 * DIMENSIONS + 1) + 1
+N_POOLED = 2 * (2 * DIMENSIONS + 2) + 1
 HIDDEN_UNITS = 32
 MAX_TRAINING_ROWS = 20_000
 TRAINING_STEPS, BATCH_ROWS = 2000, 128
@@ -122,10 +122,13 @@ def score_quality(docs: DataFrame, network: QualityNetwork) -> DataFrame:
 
 
 def pool(vectors: np.ndarray, column: pa.Array) -> np.ndarray:
-    """Each text's size, and for its word and ending vectors: the mean, its norm, the spread."""
+    """Each text's size, and a summary of its word vectors and of its ending vectors.
+
+    A summary has their mean, its norm, their spread, and the share of them that are distinct.
+    """
     words = Words.of(Texts.of(column))
     n_words, text = np.diff(words.offsets), owners(words.offsets)
-    features = [np.log1p(n_words)[:, None]]
+    features = [np.log1p(n_words)]
     for rows in _table_rows(words, words.hashes()):
         cells, counts = np.unique(text * len(vectors) + rows, return_counts=True)
         of_text, rows = np.divmod(cells, len(vectors))
@@ -137,8 +140,9 @@ def pool(vectors: np.ndarray, column: pa.Array) -> np.ndarray:
             mean[index] = shares[start:end] @ used
             square[index] = shares[start:end] @ np.square(used, out=used)
         spread = np.sqrt(np.maximum(square - mean * mean, 0))
-        features += [mean, np.linalg.norm(mean, axis=1, keepdims=True), spread]
-    return np.hstack(features, dtype=np.float32)
+        variety = np.diff(bounds) / np.maximum(n_words, 1)
+        features += [mean, np.linalg.norm(mean, axis=1), spread, variety]
+    return np.column_stack(features).astype(np.float32)
 
 
 def _table_rows(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
