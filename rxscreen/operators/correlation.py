@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxscreen.functions.keys import quoted
+from rxscreen.operators.evaluation import rank_in_report
 from rxscreen.operators.joins import Lookup, join_lookup
-from rxscreen.operators.ordering import number_rows
 from rxscreen.operators.prepare import cast_columns
 from rxscreen.runtime import materialize, small_frame
 
@@ -54,8 +54,8 @@ def cell_correlations(cells: DataFrame) -> DataFrame:
     which holds the centred moments with all its partners, and only those rows are shuffled.
     """
     cells = materialize(cells)
-    numbers = number_rows(cells.select("feature").distinct(), ["feature"])
-    numbers = Lookup.of(numbers.selectExpr("feature", "position AS index"))
+    index = rank_in_report("feature").cast("long").alias("index")
+    numbers = Lookup.of(materialize(cells.select("feature").distinct().select("feature", index)))
     entries = F.expr("sort_array(collect_list(struct(index, value))) AS entries")
     rows = join_lookup(cells, numbers, ["feature"], "inner").groupBy("npi").agg(entries)
     parts = rows.select("entries").mapInArrow(_task_moments, "a long, moments binary")

@@ -85,13 +85,19 @@ def join_drug_features(providers: DataFrame, cells: DataFrame) -> DataFrame:
     return joined.fillna(0, ["n_features", "drug_sum"])
 
 
-def pivot_drug_features(providers: DataFrame, cells: DataFrame, selected: DataFrame) -> DataFrame:
-    """The wide table: ``npi`` and one column per selected feature, for every row of ``providers``.
+def feature_names(selected: DataFrame) -> list[str]:
+    """The names of the selected features, sorted, for use as the columns of a table."""
+    return sorted(row.feature for row in selected.select("feature").collect())
+
+
+def pivot_drug_features(
+    providers: DataFrame, cells: DataFrame, features: Sequence[str]
+) -> DataFrame:
+    """The wide table: ``npi`` and one column per feature, for every row of ``providers``.
 
     Drug names may hold any character and differ only in case, so columns get safe, numbered
     names and carry their feature's real name in their ``feature`` metadata.
     """
-    features = sorted(row.feature for row in selected.select("feature").collect())
     numbered = _join_numbering(cells, features, "feature")
     in_order = F.expr("sort_array(collect_list(struct(index, value))) AS cells")
     # With its gaps filled in, a provider's array is read by position instead of being searched.

@@ -81,7 +81,8 @@ def pivot_drug_features(
     claims, _, selected = _selection(spark, data_dir)
     providers = distinct_providers(claims, attributes=[])
     cells = drug_features.drug_cells(claims, selected)
-    wide = drug_features.pivot_drug_features(providers, cells, selected)
+    features = drug_features.feature_names(selected)
+    wide = drug_features.pivot_drug_features(providers, cells, features)
     names = drug_features.wide_columns(wide).items()
     stored = Store(spark, output_dir).publish_all(
         drug_features=wide,
