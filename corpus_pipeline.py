@@ -18,6 +18,8 @@ from rxscreen.llm.repeats import remove_repeats
 
 # Low enough for a text in two or three known languages to stay.
 MIN_LANGUAGE_SCORE = 0.3
+# Prose of more than fifty words is hardly ever shorter than this.
+MIN_PASSAGE_BYTES = 250
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,14 +39,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the strings of 400 bytes that occur twice, and drop texts that this uses up.
+    """Cut out the passages that occur twice, and drop the texts that this leaves blank.
 
     ``n_chars``, if there is such a column, follows the new text.
     """
 
     def cut(own: DataFrame) -> DataFrame:
-        left = remove_repeats(own).where("size(removed) = 0 OR kept_text != ''")
-        return left.withColumn("text", F.col("kept_text"))
+        left = remove_repeats(own, MIN_PASSAGE_BYTES).withColumn("text", F.col("kept_text"))
+        return left.where((F.size("removed") == 0) | F.col("text").rlike(r"\S"))
 
     docs = keeping_columns(docs, cut)
     if "n_chars" not in docs.columns:
