@@ -231,7 +231,9 @@ def _is_settled(points: Points, centres: Centres, means: Centres) -> bool:
 
 def _fit_from_random_start(vectors: DataFrame, tolerance: float, seed: int, k: int) -> Fit:
     largest_move = math.sqrt(tolerance / k)
-    model = KMeans(k=k, maxIter=MAX_ITERATIONS, tol=largest_move, seed=seed).fit(vectors)
+    # The block solver would cache a copy of its own, and fails on fewer than k distinct points.
+    learner = KMeans(k=k, maxIter=MAX_ITERATIONS, tol=largest_move, seed=seed, solver="row")
+    model = learner.fit(vectors)
     return Fit([centre.tolist() for centre in model.clusterCenters()], model.summary.trainingCost)
 
 
