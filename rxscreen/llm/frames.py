@@ -53,8 +53,10 @@ def annotate(
 ) -> DataFrame:
     """Add the columns that ``compute`` derives from slices of ``text``. Nothing is shuffled."""
 
-    def annotations(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows]) for rows in text_slices(texts, max_bytes)])
+    def annotations(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in columns:
+            yield from (compute(texts[rows]) for rows in text_slices(texts, max_bytes))
+        pa.default_memory_pool().release_unused()
 
     # Otherwise Catalyst would copy the call into a later filter and run it twice.
     once = F.arrow_udf(annotations, StructType.fromDDL(schema)).asNondeterministic()

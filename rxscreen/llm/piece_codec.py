@@ -11,10 +11,12 @@ from sentencepiece import SentencePieceProcessor
 
 from rxscreen.llm.arrays import as_lists, from_lists, offsets_of, owners, ranges
 from rxscreen.llm.piece_lattice import Lattice
-from rxscreen.llm.texts import Texts, code_points, text_slices
+from rxscreen.llm.texts import SLICE_BYTES, Texts, code_points, text_slices
 
 # How SentencePiece writes a space, shows an unknown piece, and scores one below its worst piece.
 SPACE_MARK, UNKNOWN_MARK, UNKNOWN_PENALTY = "▁", " ⁇ ", 10
+# The lattice takes about 150 bytes for each byte of the words that go through it together.
+LATTICE_BYTES = 1 << 17
 
 
 class PieceCodec:
@@ -68,7 +70,9 @@ class PieceCodec:
         """
         data, offsets = Texts.of(normalized)
         is_cut = np.ones(len(data) + 1, bool)
-        is_cut[1:-1] = self._parts.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        for start in range(1, len(data), SLICE_BYTES):
+            pairs = data[start - 1 : start + SLICE_BYTES].astype(np.intp)
+            is_cut[start : start + len(pairs) - 1] = self._parts.take(pairs[:-1] << 8 | pairs[1:])
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         return Texts(data, cuts).to_arrow(), np.searchsorted(cuts, offsets)
@@ -77,7 +81,8 @@ class PieceCodec:
         """The ids of each normalized text. Each distinct word goes through the lattice once."""
         words, offsets = self.words(normalized)
         words = words.dictionary_encode()
-        spelt = [self._spell(words.dictionary[rows]) for rows in text_slices(words.dictionary)]
+        parts = text_slices(words.dictionary, LATTICE_BYTES)
+        spelt = [self._spell(words.dictionary[rows]) for rows in parts]
         ids = pa.chunked_array(spelt, pa.list_(pa.int32())).combine_chunks().take(words.indices)
         return as_lists(ids.values, ids.offsets.to_numpy()[offsets])
 

@@ -35,7 +35,7 @@ from rxscreen.runtime import materialize
 GIANT_BYTES = 1 << 15
 CHUNK_CHARACTERS = 1 << 12
 # Equal words are encoded once within this much text.
-BATCH_BYTES = 1 << 23
+BATCH_BYTES = 1 << 22
 # A Unicode noncharacter stands in for text that is left out, so that no piece spans the cut.
 GAP = "\U0010ffff"
 
@@ -89,10 +89,10 @@ def decode_documents(encoded: DataFrame, codec: PieceCodec) -> DataFrame:
     """
 
     @F.arrow_udf("binary")
-    def decode(id_lists: pa.Array) -> pa.Array:
-        offsets = offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())
-        parts = bounded_slices(offsets, 1 << 18)
-        return pa.concat_arrays([codec.decode(id_lists[rows]) for rows in parts])
+    def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for id_lists in columns:
+            offsets = offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())
+            yield from (codec.decode(id_lists[rows]) for rows in bounded_slices(offsets, 1 << 18))
 
     text = F.make_valid_utf8(decode("token_ids").cast("string"))
     return encoded.withColumn("decoded_text", F.when(F.col("token_ids").isNotNull(), text))
