@@ -27,8 +27,8 @@ from rxscreen.functions.keys import unused_name
 from rxscreen.llm.arrays import as_structs, bounded_slices, offsets_of
 from rxscreen.llm.frames import annotate, stored_result, valid_text
 from rxscreen.llm.piece_codec import PieceCodec
-from rxscreen.llm.piece_lattice import START
-from rxscreen.llm.texts import code_points, small_batches
+from rxscreen.llm.piece_lattice import START, Lattice
+from rxscreen.llm.texts import code_points, small_batches, text_slices
 from rxscreen.operators.joins import Lookup, join_lookup
 from rxscreen.runtime import materialize
 
@@ -175,9 +175,9 @@ def _transfer_matrices(codec: PieceCodec, chunks: pa.RecordBatch) -> pa.Array:
     """The finite cells of each chunk's matrix, from one forward pass per state at its start.
 
     All paths agree between a chunk's first and last word. That part would add the same score to
-    every cell, so it is left out.
+    every cell, so it is left out. Equal passes, as in a long run of one character, are made once.
     """
-    lattice, passes = codec.lattice, []
+    lattice, chunks_of = codec.lattice, defaultdict(list)
     words, word_offsets = codec.words(chunks["text"])
     before, texts, after = (chunks[name].to_pylist() for name in ("before", "text", "after"))
     joints = [b + (t + a)[: lattice.max_length] for b, t, a in zip(before, texts, after)]
@@ -193,19 +193,26 @@ def _transfer_matrices(codec: PieceCodec, chunks: pa.RecordBatch) -> pa.Array:
         reach = np.arange(-n_before, 0)[:, None] + np.arange(1, lattice.max_length + 1)
         crosses = (earlier >= 0) & (reach >= 0)
         for piece, skip in zip(earlier[crosses], reach[crosses]) if n_before else [(START, 0)]:
-            passes.append((chunk, piece, skip, len(edges) - skip, (edges + after[chunk])[skip:]))
+            chunks_of[piece, skip, len(edges) - skip, (edges + after[chunk])[skip:]].append(chunk)
 
-    _, pieces, _, limits, rests = zip(*passes)
-    codes, offsets = code_points(pa.array(rests))
-    best, last = lattice.forward(codes, offsets, np.array(pieces, np.int64), np.array(limits))
-    cells = [[] for _ in texts]
-    for (chunk, piece, skip, limit, _), start, end in zip(passes, offsets, offsets[1:]):
-        if limit == 0:
-            exits = [(piece, 0, 0.0)]
-        else:
-            beyond = range(start + limit - 1, end)
-            exits = [(last[at], n, best[at]) for n, at in enumerate(beyond) if last[at] >= 0]
-        cells[chunk] += [([piece, skip], [out, n], score) for out, n, score in exits]
+    passes, cells = list(chunks_of), [[] for _ in texts]
+    for some in text_slices(pa.array([rest for *_, rest in passes])):
+        for one_pass, row in zip(passes[some], _matrix_rows(lattice, passes[some])):
+            for chunk in chunks_of[one_pass]:
+                cells[chunk] += row
     state = pa.list_(pa.int32())
     cell = pa.struct({"entry": state, "exit": state, "score": pa.float64()})
     return pa.array(cells, pa.list_(cell))
+
+
+def _matrix_rows(lattice: Lattice, passes: list[tuple[int, int, int, str]]) -> Iterator[list]:
+    """The cells for each state, distance from there to the chunk's end, and text that follows."""
+    pieces, _, distances, rests = zip(*passes)
+    codes, offsets = code_points(pa.array(rests))
+    best, last = lattice.forward(codes, offsets, np.array(pieces, np.int64), np.array(distances))
+    for (piece, skip, distance, _), start, end in zip(passes, offsets, offsets[1:]):
+        if distance == 0:
+            yield [([piece, skip], [piece, 0], 0.0)]
+        else:
+            beyond = enumerate(range(start + distance - 1, end))
+            yield [([piece, skip], [last[at], n], best[at]) for n, at in beyond if last[at] >= 0]

@@ -105,6 +105,7 @@ def test_the_product_is_associative():
 
 def test_odd_giant_and_repeated_rows_come_back(spark, codec, expected):
     texts = [*ODD_TEXTS, "<s></s><unk><0x41>", prose(0, 60_000), prose(0, 60_000), "z" * 50_000]
+    texts += [" " * 200_001, "=" * 70_003]
     docs = documents(spark, texts, doc_id=[None, 1] * (len(texts) // 2))
     docs = with_clashes(docs, "token_ids", "decoded_text", "digest")
     rows = records(decode_documents(encode_documents(docs, codec), codec))
