@@ -14,7 +14,7 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 
-from rxscreen.llm.arrays import GOLDEN, remaining
+from rxscreen.llm.arrays import GOLDEN, offsets_of, remaining
 
 # As the last piece of a path: none has arrived here, or the path is only starting.
 UNREACHED, START = -2, -1
@@ -113,7 +113,7 @@ class Lattice:
     def _stay_apart(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """Replay both pieces' merges in order, and see whether one across their joint cuts in."""
         apart, pending = np.ones(len(first), bool), np.arange(len(first))
-        a, b = first * self.max_length, second * self.max_length
+        a, b = self._first_stage[first], self._first_stage[second]
         while len(pending):
             joint = self._right_edge[a].astype(np.int64) * len(self.lengths) + self._left_edge[b]
             across = self._pair_ranks[self._pairs.get_indexer(joint)]
@@ -133,14 +133,15 @@ class Lattice:
         """
         n, ranks = len(self.lengths), np.unique(-self.scores, return_inverse=True)[1].tolist()
         rank_of = {piece: ranks[number] for piece, number in numbers.items()}
-        stages = np.full((n * self.max_length, 3), (self.unknown, self.unknown, NO_MERGE), np.int32)
+        self._first_stage = offsets_of(self.lengths)
+        stages = np.full((self.lengths.sum(), 3), (self.unknown, self.unknown, NO_MERGE), np.int32)
         whole, pairs = {}, {}
         for piece, number in numbers.items():
             for cut in range(1, len(piece)):
                 if piece[:cut] in numbers and piece[cut:] in numbers:
                     pairs[numbers[piece[:cut]] * n + numbers[piece[cut:]]] = ranks[number]
             parts = list(piece)
-            for stage in range(number * self.max_length, number * self.max_length + len(piece)):
+            for stage in range(*self._first_stage[number : number + 2]):
                 options = [rank_of.get(a + b, NO_MERGE) for a, b in zip(parts, parts[1:])]
                 rank = min(options, default=NO_MERGE)
                 edges = (numbers.get(parts[side], self.unknown) for side in (0, -1))
