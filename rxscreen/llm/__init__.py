@@ -6,7 +6,9 @@ They share these rules:
   ``doc_id``; rows that share one must be copies of each other.
 - A null text counts as an empty one.
 - Other columns pass through. One that has the name of a result column is replaced by it.
-- Tasks work on slices of bounded size, so their memory grows only with the longest single text.
+- A very long text is read to its end like any other. Tasks work on slices of bounded size, so
+  their memory grows only with the longest single text.
+- An empty table gives an empty result with the usual columns.
 
 Nothing else in the library imports this package.
 """

@@ -176,6 +176,7 @@ def identify_languages(
     A text that is null or has no letter is ``und``, with score 0 and no spans. Words in a script
     that no language uses join the span around them and count for no language; a text of only such
     words gets the commonest language and score 0. Each row is judged alone.
+    Long texts, empty tables and other columns are treated as :mod:`rxscreen.llm` describes.
     """
     names = pa.array([*profiles.languages, UNDETERMINED])
 

@@ -141,6 +141,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A null, empty or blank text consists of the end token. Equal texts get equal scores, up to
     single-precision rounding in the network.
+    Long texts, empty tables and other columns are treated as :mod:`rxscreen.llm` describes.
     """
     lexicon, network = model.lexicon, model.network
     # Relative to an unseen token, which therefore needs no look-up.

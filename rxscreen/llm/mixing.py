@@ -65,6 +65,7 @@ def plan_mix(
     the source's ``target``, ``n_copies`` and the words ``taken``. Rows that share an id are
     planned together and their sizes add up; rows without an id are not mixed. A null or empty
     text has size 0. The plan depends on the seed and the rows, but not on their partitioning.
+    Long texts, empty tables and other columns are treated as :mod:`rxscreen.llm` describes.
     """
 
     def word_counts(texts: pa.Array) -> pa.StructArray:

@@ -63,6 +63,7 @@ def near_duplicate_groups(
     A null, empty or blank text is linked with nothing. Repeated rows get the same result. A row
     without ``doc_id`` is linked with nothing, has no component and is kept. ``tile_shingles``
     sizes the work and never changes the result.
+    Long texts, empty tables and other columns are treated as :mod:`rxscreen.llm` describes.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")

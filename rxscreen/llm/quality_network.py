@@ -112,6 +112,7 @@ def score_quality(docs: DataFrame, network: QualityNetwork) -> DataFrame:
 
     Only the text counts, so repeated rows agree. Null, empty and blank texts share the score of
     a document without words. A score of exactly one half predicts 1.
+    Long texts, empty tables and other columns are treated as :mod:`rxscreen.llm` describes.
     """
 
     def scores(texts: pa.Array) -> pa.StructArray:

@@ -112,6 +112,7 @@ def apply_quality_rules(
     - ``quality_probability``, which decides about the texts that have not failed
 
     Each row is judged alone, repeated ones alike. A null or empty text has counts of 0 and fails.
+    Long texts, empty tables and other columns are treated as :mod:`rxscreen.llm` describes.
     """
 
     def measure(texts: pa.Array) -> pa.StructArray:

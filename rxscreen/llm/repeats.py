@@ -55,6 +55,7 @@ def remove_repeats(
     A null, empty or short text loses nothing; a null one has empty ``kept_bytes`` and a null
     ``kept_text``. Repeated rows are occurrences like any others. A row without ``doc_id`` takes
     no part and loses nothing. ``block_bytes`` sizes the work and never changes the result.
+    Long texts, empty tables and other columns are treated as :mod:`rxscreen.llm` describes.
     """
     if min_bytes < TRIGGER_BYTES:
         raise ValueError(f"min_bytes must be at least {TRIGGER_BYTES}")

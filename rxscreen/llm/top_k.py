@@ -42,6 +42,7 @@ def top_k_search(
     ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, which must fit 64 bits. Ties go to the
     smaller id, and a query never finds its own id. Rows with a null id, vector or component take no
     part, and repeated rows count once. A shorter or empty vector is padded with zeros.
+    Other columns are ignored, and if either table is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

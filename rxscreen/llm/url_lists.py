@@ -68,6 +68,8 @@ def judge_captures(captures: DataFrame, intervals: DataFrame) -> DataFrame:
 
     A capture without a time is judged by the lists' final state. One without a URL or host matches
     nothing. Repeated rows are kept and judged alike.
+    Without intervals nothing is blocked. Long URLs, empty tables and other columns are treated
+    as :mod:`rxscreen.llm` describes.
     """
     instant, verdict = unused_name(captures, "_instant"), unused_name(captures, "_verdict")
     at = F.coalesce(F.unix_micros(F.col("fetched_at").cast("timestamp")), F.lit(NEVER - 1))
