@@ -1,7 +1,11 @@
 """From raw documents to training tokens, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on everything that the one before it kept.
-All but the last return the columns of ``documents``.
+All but the last return the columns of ``documents``, extra ones included whatever their names.
+
+Null and empty texts go in the first stage; given to a later one, they pass like any other text.
+Repeated rows become one in the second. Long texts are never shortened for their length, and an
+empty table stays empty.
 """
 
 from __future__ import annotations
