@@ -63,6 +63,17 @@ def annotate(
     return with_fields(docs, once(valid_text()))
 
 
+def join_by_document(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    """Join ``docs`` to a table with a few rows per ``doc_id`` at most, keeping their column order.
+
+    Such a table grows with the corpus, so it is never broadcast. It is hashed partition by
+    partition, which spares the texts a sort.
+    """
+    joined = docs.join(findings.hint("shuffle_hash"), "doc_id", how)
+    added = [name for name in joined.columns if name not in docs.columns]
+    return joined.select(*map(quoted, docs.columns + added))
+
+
 def stored_result(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
     """Store what ``steps`` returns, and free the tables and shuffles that led up to it."""
     outside = copy_context()

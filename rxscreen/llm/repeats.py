@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxscreen.llm.arrays import as_structs, offsets_of, owners, ranges, run_heads, run_lengths
-from rxscreen.llm.frames import block_count, parcels, stored_result, unpacked
+from rxscreen.llm.frames import block_count, join_by_document, parcels, stored_result, unpacked
 from rxscreen.llm.prefix_free import TRIGGER_BYTES, Phrases, rolling_hashes, suffix_order
 from rxscreen.llm.texts import Texts, small_batches
 from rxscreen.operators.joins import join_lookup
@@ -63,15 +63,15 @@ def remove_repeats(
     texts = docs.select(F.col("doc_id").cast("long"), content.alias("text"))
     texts = texts.where(F.col("doc_id").isNotNull() & (F.length("text") >= min_bytes))
     spans = stored_result(docs.sparkSession, lambda: _repeated_spans(texts, min_bytes, block_bytes))
-    marked = join_lookup(docs.drop("removed"), spans, ["doc_id"], unique_facts=True)
+    marked = join_by_document(docs.drop("removed"), spans, "left")
     removed, intact = F.col("removed"), F.col("removed").isNull()
     # Only the texts that lose something are sent to Python.
-    left = F.arrow_udf(_without, "bytes binary, text string")(F.when(~intact, content), removed)
-    return marked.withColumns(
+    cut = F.arrow_udf(_without, "bytes binary, text string").asNondeterministic()
+    return marked.withColumn("kept_bytes", cut(F.when(~intact, content), removed)).withColumns(
         {
             "removed": F.coalesce(removed, F.array().cast(SPANS)),
-            "kept_bytes": F.when(intact, content).otherwise(left["bytes"]),
-            "kept_text": F.when(intact, F.col("text")).otherwise(left["text"]),
+            "kept_bytes": F.when(intact, content).otherwise(F.col("kept_bytes.bytes")),
+            "kept_text": F.when(intact, F.col("text")).otherwise(F.col("kept_bytes.text")),
         }
     )
 
@@ -156,7 +156,7 @@ def _distinct_segments(texts: DataFrame, suspects: DataFrame, width: int) -> Dat
 
     spans = F.collect_list(F.struct("start", "end")).alias("spans")
     by_document = suspects.groupBy("doc_id").agg(spans)
-    suspected = join_lookup(texts, by_document, ["doc_id"], "inner", unique_facts=True)
+    suspected = join_by_document(texts, by_document, "inner")
     cut = suspected.mapInArrow(segments, "anchor long, text binary, doc_id long, start int")
     return _tally(cut.withColumn("n", F.lit(1)), ["anchor", "text"], "doc_id", "start")
 
