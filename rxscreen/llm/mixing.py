@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rxscreen.functions.keys import unused_name
 from rxscreen.llm.arrays import as_structs
-from rxscreen.llm.frames import annotate, stored_result
+from rxscreen.llm.frames import annotate, join_by_document, stored_result
 from rxscreen.llm.texts import Texts, Words
 from rxscreen.operators.joins import Lookup, join_lookup
 from rxscreen.operators.ordering import number_rows, running_totals
@@ -103,5 +103,5 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Each row as often as the plan says, with ``epoch`` numbering its copies from 0."""
     count = unused_name(docs, "_n_copies")
     taken = plan.where("n_copies > 0").select("doc_id", F.col("n_copies").alias(count))
-    copies = join_lookup(docs, taken, ["doc_id"], "inner", unique_facts=True)
+    copies = join_by_document(docs, taken, "inner")
     return copies.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col(count) - 1))).drop(count)
