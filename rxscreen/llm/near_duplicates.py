@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxscreen.llm.arrays import as_structs, offsets_of, owners, ranges, row_sums
-from rxscreen.llm.frames import block_count, parcels, stored_result, unpacked
+from rxscreen.llm.frames import block_count, join_by_document, parcels, stored_result, unpacked
 from rxscreen.llm.hyperminhash import (
     N_REGISTERS,
     densified,
@@ -80,7 +80,7 @@ def near_duplicate_groups(
         components = _link_stars(spokes, sets, share, tile_shingles)
         grouped = _with_component(distinct.select("digest", "doc_id", "n"), components)
         grouped = grouped.where("n > 1 OR component != doc_id").select("digest", "component")
-        members = join_lookup(sketches.drop("registers"), grouped, ["digest"])
+        members = join_lookup(sketches.drop("registers"), Lookup(grouped, fits=False), ["digest"])
         component = F.coalesce(F.when(takes_part, F.col("component")), "doc_id")
         return members.select("doc_id", "n_shingles", component.alias("component_id"))
 
@@ -92,7 +92,7 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataF
     """The documents that :func:`near_duplicate_groups` keeps, and of repeated rows only one."""
     groups = near_duplicate_groups(docs, threshold).dropna(subset="doc_id")
     dropped = groups.where("NOT kept").select("doc_id").distinct()
-    kept = join_lookup(docs, dropped, ["doc_id"], "left_anti", unique_facts=True)
+    kept = join_by_document(docs, dropped, "left_anti")
     if groups.where("kept").groupBy("doc_id").count().where("count > 1").isEmpty():
         return kept
     named = kept.dropna(subset="doc_id").dropDuplicates(["doc_id"])
@@ -126,12 +126,12 @@ def _spokes(sketches: DataFrame, band_width: int) -> DataFrame:
     ]
     buckets = f"explode(array({', '.join(bands)})) AS bucket"
     banded = sketches.selectExpr("doc_id", "n_shingles", buckets)
-    shared = banded.groupBy("bucket").count().where("count > 1")
+    shared = Lookup(banded.groupBy("bucket").count().where("count > 1"), fits=False)
     # The original of many near copies is in more of their buckets than any of the copies.
     reach = F.sum("count").over(Window.partitionBy("doc_id"))
     met = materialize(join_lookup(banded, shared, ["bucket"], "inner").withColumn("reach", reach))
     hubs = met.groupBy("bucket").agg(F.max_by("doc_id", F.struct("reach", "doc_id")).alias("hub"))
-    spokes = join_lookup(met, hubs, ["bucket"], "inner").where("doc_id != hub")
+    spokes = join_lookup(met, Lookup(hubs, fits=False), ["bucket"], "inner").where("doc_id != hub")
     return spokes.select("hub", "doc_id", "n_shingles").distinct()
 
 
@@ -145,7 +145,7 @@ def _full_sets(texts: DataFrame, spokes: DataFrame, shingle_words: int) -> DataF
             yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": packed})
 
     needed = spokes.selectExpr("explode(array(hub, doc_id)) AS doc_id").distinct()
-    candidates = join_lookup(texts, needed, ["doc_id"], "left_semi", unique_facts=True)
+    candidates = join_by_document(texts, needed, "left_semi").dropDuplicates(["doc_id"])
     return candidates.mapInArrow(full_sets, "doc_id long, shingles binary")
 
 
@@ -212,7 +212,7 @@ def _too_individual(
         doc_ids, row = np.unique(doc_ids[private], return_inverse=True)
         return pa.table({"doc_id": doc_ids, "part": np.bincount(row, parts[private]).astype(float)})
 
-    own = join_lookup(sets, members.select("doc_id"), ["doc_id"], "left_semi", unique_facts=True)
+    own = join_by_document(sets, members.select("doc_id"), "left_semi")
     dealt = own.mapInArrow(
         deal_shingles,
         "bucket long, entries array<struct<shingle: long, doc_id: long, part: double>>",
@@ -239,7 +239,7 @@ def _compare(
         transform(sequence(0, n_rows - 1), r -> pmod(xxhash64(doc_id), n_columns) * n_rows + r))"""
     placed = join_lookup(sides, grids.dropna(), ["hub"], "inner")
     # A document is in at most one star per band, so this join has no hot key.
-    placed = placed.join(sets, "doc_id").selectExpr(
+    placed = join_by_document(sets, placed, "inner").selectExpr(
         "hub", f"explode({tiles}) AS tile", "probe", "component", "shingles"
     )
 
