@@ -8,6 +8,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from types import ModuleType
 
+import rxscreen
 from rxscreen.incremental import jobs as merge_jobs
 from rxscreen.plans import (
     audits,
@@ -65,9 +66,13 @@ def all_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Job]:
     }
 
 
-def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
+def main(
+    argv: Sequence[str] | None = None,
+    modules: Sequence[ModuleType] = JOB_MODULES,
+    package: ModuleType = rxscreen,
+) -> None:
     """Run the job that the arguments name, and show or write its result."""
-    parser = _parser(all_jobs(modules))
+    parser = _parser(all_jobs(modules), package)
     options = vars(parser.parse_args(argv))
     job, result_dir, n_rows = (options.pop(name) for name in ("job", "result_dir", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -82,8 +87,8 @@ def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_
         result.show(n_rows, truncate=40)
 
 
-def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("rxscreen", description="Screen prescribers for fraud risk.")
+def _parser(jobs: Mapping[str, Job], package: ModuleType) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(package.__name__, description=package.__doc__.splitlines()[0])
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in jobs.items():
         about = inspect.getdoc(job)

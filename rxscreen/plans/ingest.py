@@ -28,7 +28,7 @@ from rxscreen.sources.layouts import (
     Layout,
 )
 from rxscreen.sources.store import Store
-from rxscreen.sources.tables import read_source, read_table, source_location
+from rxscreen.sources.tables import read_source, source_location
 
 LABELLING_FEEDS = (CLAIMS_CSV, PAYMENTS_CSV, EXCLUSIONS_CSV)
 
