@@ -196,11 +196,25 @@ def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
+def _commonest(counts: DataFrame, limit: int) -> pa.Table:
+    """The end token and then fewer than ``limit`` words, by falling count.
+
+    A histogram gives the count that is needed. A plain top-k would have one task merge that many
+    rows from every partition.
+    """
+    short, is_end = counts.where(F.length("token") <= MAX_LISTED_BYTES), F.col("token") == END
+    level, too_low = F.floor(8 * F.log2("n")), -1
+    for value, n_words in sorted(short.groupBy(level).count().collect(), reverse=True):
+        if (limit := limit - n_words) <= 0:
+            too_low = value
+            break
+    listed = short.where(is_end | (level > too_low)).withColumn("is_end", is_end).toArrow()
+    order = [("is_end", "descending"), ("n", "descending"), ("token", "ascending")]
+    return listed.sort_by(order).drop_columns("is_end")
+
+
 def _lexicon(counts: DataFrame, ending_masses: np.ndarray, settings: Settings) -> Lexicon:
-    """List the end token and then the commonest words."""
-    short = counts.where(F.length("token") <= MAX_LISTED_BYTES)
-    listed = short.orderBy(F.col("token") != END, F.desc("n"), "token").limit(settings.max_listed)
-    listed = listed.toArrow()
+    listed = _commonest(counts, settings.max_listed)
     if len(listed) == 0:
         listed = pa.table({"token": [END], "ending": [0], "n": [0]})
     tokens, endings, frequencies = (column.combine_chunks() for column in listed)
