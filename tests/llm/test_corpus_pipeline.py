@@ -2,11 +2,19 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from rxscreen.runtime import materialize
-from tests.llm.corpus import documents, passes_clashes_through, prose, records, with_clashes
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    passes_clashes_through,
+    prose,
+    records,
+    with_clashes,
+)
 
 
 def test_planted_cases_stage_by_stage(spark):
@@ -33,6 +41,15 @@ def test_planted_cases_stage_by_stage(spark):
     assert all(row["round_trip"] for row in tokens)
 
 
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[1:]])
+def test_later_stages_let_null_and_empty_texts_pass(spark, stage):
+    nulls = [None] * len(ODD_TEXTS)
+    docs = with_clashes(documents(spark, ODD_TEXTS, lang=nulls, source=nulls), "removed")
+    rows = records(stage(spark, docs, ""))
+    assert {row["doc_id"] for row in rows} == set(range(len(ODD_TEXTS)))
+    assert all(row.get("round_trip") or row["text"] == ODD_TEXTS[row["doc_id"]] for row in rows)
+
+
 def test_a_whole_run(spark, tiny_data):
     rows = records(corpus_pipeline.run(spark, tiny_data))
     assert 200 < len(rows) < 400
