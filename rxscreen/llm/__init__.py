@@ -4,7 +4,7 @@ They share these rules:
 
 - A corpus has a string column ``text``. Operators that compare documents also need a whole-number
   ``doc_id``; rows that share one must be copies of each other.
-- A null text counts as an empty one.
+- A null text counts as an empty one. Operators that read characters take broken UTF-8 for U+FFFD.
 - Other columns pass through. One that has the name of a result column is replaced by it.
 - A very long text is read to its end like any other. Tasks work on slices of bounded size, so
   their memory grows only with the longest single text.

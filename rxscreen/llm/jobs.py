@@ -22,7 +22,7 @@ from rxscreen.llm.piece_codec import PieceCodec
 from rxscreen.llm.quality_network import fit_quality_network, score_quality
 from rxscreen.llm.quality_rules import apply_quality_rules, fit_ngram_classifier
 from rxscreen.llm.repeats import remove_repeats
-from rxscreen.llm.sentence_pieces import decode_documents, encode_documents
+from rxscreen.llm.sentence_pieces import encode_documents
 from rxscreen.llm.top_k import quantize, top_k_search
 from rxscreen.llm.url_lists import judge_captures, validity_intervals
 
@@ -135,13 +135,9 @@ def verified_tokens(docs: DataFrame, model_path: str | None = None) -> DataFrame
     The model defaults to ``PIECE_MODEL_FILE`` in the folder that ``TOKENIZER_DIR`` names.
     """
     codec = PieceCodec.load(model_path or Path(os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE))
-    decoded = decode_documents(encode_documents(docs.select("doc_id", "text"), codec), codec)
-    return decoded.select(
-        "doc_id",
-        F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long").alias("n_tokens"),
-        "token_ids",
-        F.col("decoded_text").eqNullSafe(F.col("text")).alias("round_trip"),
-    )
+    encoded = encode_documents(docs.select("doc_id", "text"), codec)
+    n_tokens = F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long")
+    return encoded.select("doc_id", n_tokens.alias("n_tokens"), "token_ids", "round_trip")
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

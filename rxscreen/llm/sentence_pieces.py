@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +45,7 @@ State = tuple[int, int]
 # A sparse matrix holds the score, and the state at which the best path passes between the factors.
 Transfer = dict[tuple[State, State], tuple[float, State | None]]
 
+ENCODING = "token_ids array<int>, round_trip boolean"
 CHUNK = "digest string, chunk int, before string, text string, after string"
 CELLS = "cells array<struct<entry: array<int>, exit: array<int>, score: double>>"
 
@@ -54,28 +56,34 @@ def encode_documents(
     giant_bytes: int = GIANT_BYTES,
     chunk_characters: int = CHUNK_CHARACTERS,
 ) -> DataFrame:
-    """Add ``token_ids``, the ids of each whole text, without start or end marks.
+    """Add the ``token_ids`` of each whole text, and ``round_trip``: whether they decode to it.
 
-    They are null for a null text and empty for an empty one. The names of special pieces are
-    ordinary text. Rows need no id, and repeated rows are all kept. Texts of more than
-    ``giant_bytes`` take the parallel scan; neither size changes the result.
+    The ids have no start or end marks. They are null for a null text and empty for an empty one.
+    The names of special pieces are ordinary text. Rows need no id, and repeated rows are all kept.
+    Texts of more than ``giant_bytes`` take the parallel scan; neither size changes the result.
+    Empty tables and other columns are treated as :mod:`rxscreen.llm` describes.
     """
     if chunk_characters < codec.lattice.max_length:
         raise ValueError("A chunk must not be shorter than the longest piece")
     is_giant = F.coalesce(F.octet_length("text") > giant_bytes, F.lit(False))
-    digest, key = F.sha2(F.col("text").cast("binary"), 256), unused_name(docs, "_digest")
-    docs = docs.drop("token_ids")
+    digest, key = F.sha2(valid_text(), 256), unused_name(docs, "_digest")
+    docs = docs.drop("token_ids", "round_trip")
 
     def encode(texts: pa.Array) -> pa.StructArray:
-        return as_structs(token_ids=codec.encode(codec.normalize(texts)))
+        # Decoding in a later step would keep a second Python worker busy for every task.
+        ids = codec.encode(codec.normalize(texts))
+        restored = pc.equal(codec.decode(ids), texts.cast(pa.binary()))
+        return as_structs(token_ids=ids, round_trip=restored)
 
     def steps() -> DataFrame:
         distinct = docs.where(is_giant).select(digest.alias("digest"), valid_text()).distinct()
-        return _scan(distinct, codec, chunk_characters).withColumnRenamed("digest", key)
+        decoded = decode_documents(_scan(distinct, codec, chunk_characters), codec)
+        restored = F.sha2("decoded_text", 256) == F.col("digest")
+        return decoded.select(F.col("digest").alias(key), "token_ids", restored.alias("round_trip"))
 
     scanned = Lookup(stored_result(docs.sparkSession, steps), fits=False)
     giants = join_lookup(docs.where(is_giant).withColumn(key, digest), scanned, [key]).drop(key)
-    ordinary = annotate(docs.where(~is_giant), encode, "token_ids array<int>", BATCH_BYTES)
+    ordinary = annotate(docs.where(~is_giant), encode, ENCODING, BATCH_BYTES)
     ids = F.when(F.col("text").isNotNull(), F.col("token_ids"))
     return ordinary.withColumn("token_ids", ids).union(giants)
 

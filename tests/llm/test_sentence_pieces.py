@@ -112,10 +112,17 @@ def test_odd_giant_and_repeated_rows_come_back(spark, codec, expected):
     assert sorted(row["text"] or "" for row in rows) == sorted(text or "" for text in texts)
     for row in rows:
         assert row["token_ids"] == (None if row["text"] is None else expected.encode(row["text"]))
-        assert row["decoded_text"] == row["text"] and passes_clashes_through(row)
+        assert row["decoded_text"] == row["text"] and row["round_trip"]
+        assert passes_clashes_through(row)
     assert records(decode_documents(encode_documents(documents(spark, []), codec), codec)) == []
 
 
+def test_a_text_with_the_models_own_space_sign_is_flagged(spark, codec):
+    texts = ["a▁b", "a b", "a▁b" * 99, "a b" * 99]
+    rows = records(encode_documents(documents(spark, texts), codec, giant_bytes=50))
+    assert [row["round_trip"] for row in rows] == [False, True, False, True]
+
+
 def test_ids_that_no_text_gives(spark, codec, expected):
     word, stray_byte = expected.piece_to_id("▁the"), expected.piece_to_id("<0xFF>")
     lists = [[expected.bos_id(), word, expected.eos_id()], [word, stray_byte], [None, -1, 10**6]]
