@@ -3,11 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
-from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -16,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rxscreen.functions.numeric import double_sql
 from rxscreen.operators.ordering import number_rows
-from rxscreen.runtime import in_parallel, map_in_parallel, materialize, small_frame
+from rxscreen.runtime import materialize, small_frame
 
 N_CLUSTERS = 5
 MAX_ITERATIONS = 300
@@ -29,21 +26,15 @@ MAX_UNSETTLED_SHARE = 0.005
 Centres = list[Sequence[float]]
 
 
-class Fit(NamedTuple):
-    """Centres, and the summed squared distances of the points to them."""
-
-    centres: Centres
-    cost: float
-
-
 @dataclass(frozen=True)
 class Points:
-    """Materialized ``rows`` of ``npi`` and the ``axes``, their number and their summed variance."""
+    """Stored ``rows`` of ``npi`` and the ``axes``, with their number, summed variance and mean."""
 
     rows: DataFrame
     axes: Sequence[str]
     n: int
     variance: float
+    mean: Sequence[float]
 
     @classmethod
     def from_rows(cls, df: DataFrame, axes: Sequence[str]) -> Points:
@@ -51,8 +42,9 @@ class Points:
         # Filling changes no value. It tells Spark that none is null, without which the code for
         # the distances grows too long for the JVM to compile.
         rows = materialize(df.select("npi", *axes)).fillna(0.0, list(axes))
-        n, variance = rows.selectExpr("count(*)", _summed_variance(axes)).first()
-        return cls(rows, axes, n, variance or 0.0)
+        means = (f"avg({axis})" for axis in axes)
+        n, variance, *mean = rows.selectExpr("count(*)", _summed_variance(axes), *means).first()
+        return cls(rows, axes, n, variance or 0.0, mean)
 
     @property
     def total_ss(self) -> float:
@@ -68,15 +60,6 @@ class Points:
         """The rows with their nearest centre; see :func:`assign_clusters`."""
         return assign_clusters(self.rows, self.axes, centres)
 
-    @contextmanager
-    def cached_vectors(self) -> Iterator[DataFrame]:
-        """The points as MLlib's ``features``. Fits share this cache instead of making their own."""
-        vectors = self.rows.select(array_to_vector(F.array(*self.axes)).alias("features")).persist()
-        try:
-            yield vectors
-        finally:
-            vectors.unpersist()
-
 
 def assign_clusters(df: DataFrame, axes: Sequence[str], centres: Centres) -> DataFrame:
     """Add the nearest centre as ``cluster``, ties going to the lowest, and the ``distance`` to it.
@@ -147,8 +130,7 @@ def fit_kmeans(points: Points, k: int = N_CLUSTERS, seed: int = SEED) -> Centres
     """
     if not points.n:
         return []
-    with points.cached_vectors() as vectors:
-        centres = _fit_from_random_start(vectors, points.tolerance, seed, k).centres
+    centres = _fit_from_random_start(points, k, seed)
     for _ in range(MAX_ITERATIONS):
         means = list(_member_means(points, centres).values())
         if len(means) < k:
@@ -162,38 +144,6 @@ def fit_kmeans(points: Points, k: int = N_CLUSTERS, seed: int = SEED) -> Centres
     return centres
 
 
-def sweep_costs(points: Points, ks: Sequence[int], axis: str, seed: int = SEED) -> dict[int, float]:
-    """The cost of a k-means fit for each k, fitted side by side.
-
-    A bad local optimum would put a false bend into the curve. So every fit must beat k equal
-    groups cut along ``axis``; where it does not, those groups serve as a second start.
-    """
-    spark = points.rows.sparkSession
-    with points.cached_vectors() as vectors:
-        fit = partial(_fit_from_random_start, vectors, points.tolerance, seed)
-        fits, cuts = in_parallel(
-            spark, lambda: map_in_parallel(spark, fit, ks), lambda: _equal_cuts(points, ks, axis)
-        )
-
-    def cost(k: int) -> float:
-        if fits[k].cost <= cuts[k].cost:
-            return fits[k].cost
-        assigned = points.assigned_to(iterate_from(points, cuts[k].centres))
-        return assigned.selectExpr("sum(distance * distance)").first()[0]
-
-    return map_in_parallel(spark, cost, ks)
-
-
-def find_elbow(costs: Mapping[int, float]) -> int:
-    """The k whose cost lies furthest below the line between the curve's ends; ties to the least."""
-    first, last = min(costs), max(costs)
-
-    def depth(k: int) -> float:
-        return (costs[first] - costs[k]) * (last - k) + (costs[last] - costs[k]) * (k - first)
-
-    return max(sorted(costs), key=depth)
-
-
 def centres_to_table(spark: SparkSession, centres: Centres, features: Sequence[str]) -> DataFrame:
     """One row per centre: ``cluster`` and one column per feature."""
     schema = ", ".join(["cluster int", *(f"{name} double" for name in features)])
@@ -229,18 +179,9 @@ def _is_settled(points: Points, centres: Centres, means: Centres) -> bool:
     return n_moving <= MAX_UNSETTLED_SHARE * points.n
 
 
-def _fit_from_random_start(vectors: DataFrame, tolerance: float, seed: int, k: int) -> Fit:
-    largest_move = math.sqrt(tolerance / k)
-    # The block solver would cache a copy of its own, and fails on fewer than k distinct points.
+def _fit_from_random_start(points: Points, k: int, seed: int) -> Centres:
+    largest_move = math.sqrt(points.tolerance / k)
+    # The block solver fails on fewer than k distinct points.
     learner = KMeans(k=k, maxIter=MAX_ITERATIONS, tol=largest_move, seed=seed, solver="row")
-    model = learner.fit(vectors)
-    return Fit([centre.tolist() for centre in model.clusterCenters()], model.summary.trainingCost)
-
-
-def _equal_cuts(points: Points, ks: Sequence[int], axis: str) -> dict[int, Fit]:
-    cut = number_rows(points.rows, [axis, "npi"]).withColumn("k", F.explode(F.lit(list(ks))))
-    cut = cut.withColumn("cluster", F.expr("(position - 1) * k DIV n_rows"))
-    fits = {k: Fit([], 0.0) for k in ks}
-    for k, _, _, *centre, cost in sorted(summarise_clusters(cut, points.axes, ["k"]).collect()):
-        fits[k] = Fit([*fits[k].centres, centre], fits[k].cost + cost)
-    return fits
+    vectors = points.rows.select(array_to_vector(F.array(*points.axes)).alias("features"))
+    return [centre.tolist() for centre in learner.fit(vectors).clusterCenters()]

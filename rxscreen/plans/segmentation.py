@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rxscreen.columns import CLUSTER_FEATURES
 from rxscreen.models import kmeans
 from rxscreen.models.kmeans import Centres, Points, assign_clusters
+from rxscreen.models.kmeans_sweep import find_elbow, sweep_costs
 from rxscreen.operators import segments
 from rxscreen.operators.ordering import number_rows
 from rxscreen.operators.prepare import rename_columns
@@ -58,8 +59,8 @@ def elbow_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit k-means for 2 to 15 clusters and mark the elbow of the cost curve."""
     points, rows = Points.from_rows(_summary(spark, data_dir), AXES), []
     if points.n:
-        costs = kmeans.sweep_costs(points, ELBOW_RANGE, COST_AXIS)
-        elbow = kmeans.find_elbow(costs)
+        costs = sweep_costs(points, ELBOW_RANGE, COST_AXIS)
+        elbow = find_elbow(costs)
         rows = [(k, points.n, points.total_ss, cost, k == elbow) for k, cost in costs.items()]
     schema = "k int, n_rows long, total_ss double, cost double, is_elbow boolean"
     return small_frame(spark, rows, schema)

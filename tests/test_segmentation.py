@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from rxscreen.columns import CLUSTER_FEATURES
-from rxscreen.models import kmeans
+from rxscreen.models import kmeans, kmeans_sweep
 from rxscreen.plans import csv_runs, segmentation
 from rxscreen.plans.sql import equivalent_sql
 from rxscreen.sources.layouts import PROVIDER_SUMMARY, SUMMARY_CSV
@@ -126,8 +126,29 @@ def test_elbow_sweep(spark, awkward_data, points):
     assert list(sweep.index[sweep.is_elbow]) == [below_line.argmax()]
 
 
+def _on_a_line(spark, values):
+    table = pd.DataFrame({"npi": range(len(values)), "x": values})
+    return kmeans.Points.from_rows(spark.createDataFrame(table), ["x"])
+
+
+def test_fits_that_share_their_passes_end_like_separate_ones(spark):
+    values = np.random.default_rng(3).normal(np.repeat([0.0, 10.0, 30.0], 200))
+    points = _on_a_line(spark, values)
+    starts = {2: [[0.0], [1.0]], 4: [[0.0], [4.0], [19.0], [1e6]]}
+    for k, fit in kmeans_sweep.iterate_together(points, starts).items():
+        alone = kmeans.iterate_from(points, starts[k])
+        assert np.ravel(fit.centres) == pytest.approx(np.ravel(alone), abs=points.tolerance**0.5)
+        nearest = _distances(values[:, None], fit.centres).min(axis=1)
+        assert fit.cost == pytest.approx((nearest**2).sum())
+
+
+@pytest.mark.parametrize("values", [[4.0], [0.5] * 5000, [0.0, 1.0, 1e6] * 2000])
+def test_a_sweep_beyond_the_distinct_points_costs_nothing(spark, values):
+    assert kmeans_sweep.sweep_costs(_on_a_line(spark, values), [3, 9], "x") == {3: 0, 9: 0}
+
+
 def test_a_straight_cost_curve_has_its_elbow_at_the_start():
-    assert kmeans.find_elbow({2: 9.0, 3: 6.0, 4: 3.0, 5: 0.0}) == 2
+    assert kmeans_sweep.find_elbow({2: 9.0, 3: 6.0, 4: 3.0, 5: 0.0}) == 2
 
 
 def test_scaled_outliers(spark, awkward_data, points):
@@ -152,8 +173,7 @@ def test_scaled_outliers(spark, awkward_data, points):
     ],
 )
 def test_all_possible_clusters_are_used_despite_copies_and_extremes(spark, values, k):
-    table = pd.DataFrame({"npi": range(len(values)), "x": values})
-    points = kmeans.Points.from_rows(spark.createDataFrame(table), ["x"])
+    points = _on_a_line(spark, values)
     assigned = points.assigned_to(kmeans.fit_kmeans(points)).toPandas()
     _assert_settled(assigned[["x"]], assigned.cluster, k)
 
