@@ -19,29 +19,39 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
-def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Write a new JSON file. It appears under its name only when it is whole."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a new file. It appears under its name only when it is whole."""
     file_system, target = _locate(spark, path)
     pending = target.suffix(".pending")
     stream = file_system.create(pending, False)
     try:
-        stream.write(json.dumps(content, indent=1).encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(target) or not file_system.rename(pending, target):
         raise OSError(f"Could not create {path}")
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    """The content of a JSON file."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Write a new JSON file, like :func:`write_bytes`."""
+    write_bytes(spark, path, json.dumps(content, indent=1).encode())
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The content of a JSON file."""
+    return json.loads(read_bytes(spark, path))
+
+
 class ScratchFolder:
     """A folder that this run has just made for itself. It goes when the application ends."""
 
