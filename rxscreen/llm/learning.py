@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rxscreen.llm.frames import valid_text
 from rxscreen.operators.joins import Lookup, join_lookup
+from rxscreen.operators.ordering import number_rows
 
 # One labelled text in this many is kept from the fit, to calibrate its probabilities.
 CALIBRATION_FOLDS = 5
@@ -20,14 +21,16 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     documents labelled both ways. A hash of the id picks the sample, and a hash of the text the
     calibration part, so both are the same in every run and copies stay on one side.
     """
-    ids = docs.groupBy("doc_id").agg(F.count("*").alias("n_rows"))
+    ids = docs.groupBy("doc_id").agg(F.count("*").alias("n_copies"))
     votes = labels.where("label IN (0, 1)").groupBy("doc_id")
     agreed = votes.agg(F.avg(F.col("label").cast("int")).alias("label")).where("label IN (0, 1)")
-    chosen = agreed.join(ids, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    # A plain top-k would have one task merge max_rows rows from every partition.
+    queue = number_rows(agreed.join(ids, "doc_id"), [F.xxhash64("doc_id"), "doc_id"])
+    chosen = queue.where(F.col("position") <= max_rows).select("doc_id", "label", "n_copies")
     chosen = docs.sparkSession.createDataFrame(chosen.toArrow())
     texts = docs.select("doc_id", valid_text())
-    sample = join_lookup(texts, Lookup(chosen.drop("n_rows"), fits=True), ["doc_id"], "inner")
-    if not chosen.where("n_rows > 1").isEmpty():
+    sample = join_lookup(texts, Lookup(chosen.drop("n_copies"), fits=True), ["doc_id"], "inner")
+    if not chosen.where("n_copies > 1").isEmpty():
         sample = sample.distinct()
     return sample.withColumn("calibrates", F.xxhash64("text") % CALIBRATION_FOLDS == 0)
 

@@ -141,6 +141,13 @@ def test_the_sample_is_bounded_and_skips_doubtful_labels(spark):
     assert labelled_sample(docs, labels, 2).count() == 2
 
 
+def test_the_sample_is_the_head_of_one_order_over_all_partitions(spark, as_if_large):
+    docs = spark.range(0, 500, 1, 7).selectExpr("id AS doc_id", "string(id) AS text")
+    sample = labelled_sample(docs, docs.selectExpr("doc_id", "doc_id % 2 AS label"), 120)
+    head = records(docs.selectExpr("doc_id", "xxhash64(doc_id) AS place"), "place")[:120]
+    assert [row["doc_id"] for row in records(sample)] == sorted(row["doc_id"] for row in head)
+
+
 @pytest.mark.parametrize("offset", [0.0, 0.7])
 def test_calibration_finds_the_true_scale(offset):
     draw = np.random.default_rng(0)
