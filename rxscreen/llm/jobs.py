@@ -3,25 +3,28 @@
 A folder holds ``documents`` (``doc_id``, ``text``, ``lang``, ``source``), ``labels`` (``doc_id``,
 ``quality``), ``embeddings`` (``vec_id``, ``embedding``), ``captures`` (``url``, ``fetched_at``) and
 ``url_entries`` (see :mod:`~rxscreen.llm.url_lists`); a job reads only what it needs. Jobs that
-learn leave a fixed fold of the documents out and mark it as ``held_out``, for evaluation.
+learn leave a fixed fold of the documents out and mark it as ``held_out``, for evaluation. Given a
+``model_dir``, they save their model there, or use the one that an earlier run has saved.
 """
 
 from __future__ import annotations
 
 import os
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxscreen.llm.language_id import fit_language_profiles, identify_languages
-from rxscreen.llm.language_model import fit_language_model, score_documents
+from rxscreen.llm.language_id import LanguageProfiles, fit_language_profiles, identify_languages
+from rxscreen.llm.language_model import LanguageModel, fit_language_model, score_documents
 from rxscreen.llm.mixing import cyclic_weights, plan_mix
 from rxscreen.llm.near_duplicates import near_duplicate_groups
 from rxscreen.llm.piece_codec import PieceCodec
-from rxscreen.llm.quality_network import fit_quality_network, score_quality
-from rxscreen.llm.quality_rules import apply_quality_rules, fit_ngram_classifier
+from rxscreen.llm.quality_network import QualityNetwork, fit_quality_network, score_quality
+from rxscreen.llm.quality_rules import NgramClassifier, apply_quality_rules, fit_ngram_classifier
 from rxscreen.llm.repeats import remove_repeats
+from rxscreen.llm.saved_models import saved_or_fitted
 from rxscreen.llm.sentence_pieces import encode_documents
 from rxscreen.llm.top_k import quantize, top_k_search
 from rxscreen.llm.url_lists import judge_captures, validity_intervals
@@ -46,10 +49,14 @@ QUALIFY rank <= 5
 """
 
 
-def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_verdicts(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Measure every document, and keep it if it passes the rules and the n-gram classifier."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    judged = apply_quality_rules(docs, fit_ngram_classifier(docs, _quality_labels(spark, data_dir)))
+
+    def fit() -> NgramClassifier:
+        return fit_ngram_classifier(docs, _quality_labels(spark, data_dir))
+
+    judged = apply_quality_rules(docs, saved_or_fitted(spark, model_dir, NgramClassifier, fit))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *counts, "base_failed", "kept", "quality_probability")
 
@@ -67,18 +74,24 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Score every document with a word-vector network that learns from two thirds of the labels."""
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(1, of=3)
-    network = fit_quality_network(docs, _quality_labels(spark, data_dir).where(~held_out))
-    scored = score_quality(docs, network)
+
+    def fit() -> QualityNetwork:
+        return fit_quality_network(docs, _quality_labels(spark, data_dir).where(~held_out))
+
+    scored = score_quality(docs, saved_or_fitted(spark, model_dir, QualityNetwork, fit))
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
-def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_likelihoods(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Score every document with a recurrent language model that learns from four fifths of them."""
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(1, of=5)
-    model = fit_language_model(docs.where(~held_out))
+    fit = partial(fit_language_model, docs.where(~held_out))
+    model = saved_or_fitted(spark, model_dir, LanguageModel, fit)
     return score_documents(docs, model).select(
         "doc_id",
         held_out.alias("held_out"),
@@ -98,10 +111,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", "taken", "n_copies", "source")
 
 
-def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_languages(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Identify the language of every document, with profiles learned from four fifths of them."""
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(0, of=5)
-    labelled = identify_languages(docs, fit_language_profiles(docs.where(~held_out)))
+    fit = partial(fit_language_profiles, docs.where(~held_out))
+    labelled = identify_languages(docs, saved_or_fitted(spark, model_dir, LanguageProfiles, fit))
     n_spans = F.size("language_spans").alias("n_spans")
     return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", n_spans)
 
