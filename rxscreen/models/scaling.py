@@ -133,17 +133,24 @@ class Examples:
                 f"{self.count(0)} negative rows."
             )
 
-    def vectors(self, min_rows_per_task: int, max_rows_per_task: int) -> DataFrame:
-        """The rows as the ``features`` and ``label`` columns that MLlib reads.
-
-        A learner passes over them hundreds of times, so they are spread only as widely as
-        pays for the extra tasks. Seeded draws follow the partitions, which is why these depend
-        on nothing but the number of rows and their keys.
-        """
+    def n_tasks(self, min_rows_per_task: int, max_rows_per_task: int) -> int:
+        """How many tasks pay for a learner that passes over the rows hundreds of times."""
         self.require_both_classes()
         n = self.count()
-        n_tasks = max(-(-n // max_rows_per_task), min(SMALL_FIT_TASKS, n // min_rows_per_task))
-        placed = self.rows.repartition(n_tasks, self.key).sortWithinPartitions(self.key)
+        return max(-(-n // max_rows_per_task), min(SMALL_FIT_TASKS, n // min_rows_per_task))
+
+    def placed(self, min_rows_per_task: int, max_rows_per_task: int) -> DataFrame:
+        """The rows, dealt over :meth:`n_tasks` partitions.
+
+        Seeded draws follow the partitions, which is why these depend on nothing but the number
+        of rows and their keys.
+        """
+        n_tasks = self.n_tasks(min_rows_per_task, max_rows_per_task)
+        return self.rows.repartition(n_tasks, self.key).sortWithinPartitions(self.key)
+
+    def vectors(self, min_rows_per_task: int, max_rows_per_task: int) -> DataFrame:
+        """The rows as the ``features`` and ``label`` columns that MLlib reads."""
+        placed = self.placed(min_rows_per_task, max_rows_per_task)
         two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
         label = F.col(LABEL).cast("double").alias("label", metadata=two_classes)
         return assemble_features(placed, self.features).select("features", label)

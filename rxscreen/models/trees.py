@@ -5,37 +5,32 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import ClassVar, Self
 
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rxscreen.models.logistic import POSITIVE_WEIGHT, class_weight, with_prediction
+from rxscreen.functions.keys import quoted
+from rxscreen.models.logistic import POSITIVE_WEIGHT, with_prediction
 from rxscreen.models.scaling import Examples
-from rxscreen.operators.features import assemble_features
-from rxscreen.runtime import checkpoint, small_frame, task_count
-from rxscreen.sources.files import read_json, write_json
+from rxscreen.models.tree_growth import grow_boosted_trees, grow_forest
+from rxscreen.models.tree_nodes import Trees
+from rxscreen.runtime import small_frame, task_count
+from rxscreen.sources.files import read_bytes, read_json, write_bytes, write_json
 
 SEED = 42
-# The fewest and the most rows that a training task should have. A forest grows all its trees in
-# each pass, so it needs far more time and memory per row.
-FOREST_ROWS_PER_TASK = (500, 50_000)
-BOOSTING_ROWS_PER_TASK = (8000, 1_000_000)
 IMPORTANCE_SCHEMA = "feature string, importance_percent double, importance_rank int"
 
 
 @dataclass(frozen=True)
 class TreeEnsemble:
-    """A fitted MLlib ensemble and the names of its features, in vector order."""
+    """Fitted trees and the names of their features, in order."""
 
-    model: RandomForestClassificationModel | GBTClassificationModel
+    model: Trees
     features: tuple[str, ...]
 
-    model_class: ClassVar[type]
+    # Whether the leaves hold class shares to be averaged, or parts of half the log odds.
+    averages: ClassVar[bool]
 
     def score(self, df: DataFrame) -> DataFrame:
         """Add the probability ``score`` and ``prediction`` to standardized providers.
@@ -43,31 +38,38 @@ class TreeEnsemble:
         Spark sizes partitions by bytes, but walking hundreds of trees costs far more per row
         than a shuffle does. So the rows are first spread over all tasks.
         """
+        model, averages = self.model, self.averages
+
+        def probability(*columns: pa.Array) -> pa.Array:
+            total = model.total(columns)
+            share = total / len(model.trees) if averages else np.exp(-np.logaddexp(0, -2 * total))
+            return pa.array(share.clip(0, 1))
+
         spread = df.repartition(task_count(df.sparkSession), "npi")
-        scored = self.model.transform(assemble_features(spread, self.features))
-        score = vector_to_array("probability")[1].alias("score")
-        return with_prediction(scored.select(*df.columns, score))
+        features = (F.col(quoted(name)).cast("double") for name in self.features)
+        score = F.arrow_udf(probability, "double")(*features)
+        return with_prediction(spread.withColumn("score", score))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model into a new folder."""
-        self.model.save(f"{path}/trees")
+        write_bytes(spark, f"{path}/trees.npz", self.model.to_bytes())
         write_json(spark, f"{path}/features.json", self.features)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read a model that :meth:`save` wrote."""
         features = tuple(read_json(spark, f"{path}/features.json"))
-        return cls(cls.model_class.load(f"{path}/trees"), features)
+        return cls(Trees.from_bytes(read_bytes(spark, f"{path}/trees.npz")), features)
 
 
 class RandomForest(TreeEnsemble):
     """Trees on bootstrap samples, whose class shares are averaged."""
 
-    model_class = RandomForestClassificationModel
+    averages = True
 
     def feature_importance(self, spark: SparkSession) -> DataFrame:
         """The features ranked by their share of the impurity decrease, the largest being 100."""
-        shares = self.model.featureImportances.toArray()
+        shares = self.model.importances()
         percents = (100 * (shares / (shares.max() or 1.0))).tolist()
         ranking = sorted(zip(self.features, percents), key=lambda pair: (-pair[1], pair[0]))
         rows = [(*pair, rank) for rank, pair in enumerate(ranking, start=1)]
@@ -77,7 +79,7 @@ class RandomForest(TreeEnsemble):
 class BoostedTrees(TreeEnsemble):
     """Trees that each correct the sum of the earlier ones."""
 
-    model_class = GBTClassificationModel
+    averages = False
 
 
 def fit_random_forest(
@@ -88,21 +90,9 @@ def fit_random_forest(
     seed: int = SEED,
 ) -> RandomForest:
     """A class-weighted forest by Gini impurity, with at least two rows in every leaf."""
-    rows = checkpoint(examples.vectors(*FOREST_ROWS_PER_TASK))
-    learner = RandomForestClassifier(
-        numTrees=n_trees,
-        maxDepth=max_depth,
-        minInstancesPerNode=2,
-        featureSubsetStrategy="sqrt",
-        weightCol="weight",
-        # Rows remember their nodes, so the growing forest is not sent out with every pass.
-        cacheNodeIds=True,
-        seed=seed,
-    )
-    model = learner.fit(rows.withColumn("weight", class_weight(positive_weight)))
-    # The training summary would travel to every scoring task. It holds the session, which in
-    # Spark 4.1 cannot be serialized any more once anything has used an Observation in it.
-    model._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
+    if n_trees < 1 or max_depth < 0 or positive_weight < 0:
+        raise ValueError("A forest needs a tree, and neither depth nor weight may be negative.")
+    model = grow_forest(examples, n_trees, max_depth, positive_weight, seed)
     return RandomForest(model, examples.features)
 
 
@@ -114,6 +104,7 @@ def fit_gbt(
     seed: int = SEED,
 ) -> BoostedTrees:
     """Unweighted boosting of the log loss."""
-    learner = GBTClassifier(maxIter=n_trees, maxDepth=max_depth, stepSize=learning_rate, seed=seed)
-    model = learner.fit(checkpoint(examples.vectors(*BOOSTING_ROWS_PER_TASK)))
+    if n_trees < 1 or max_depth < 0 or not 0 < learning_rate <= 1:
+        raise ValueError("Boosting needs a tree, a depth from 0 and a learning rate in (0, 1].")
+    model = grow_boosted_trees(examples, n_trees, max_depth, learning_rate, seed)
     return BoostedTrees(model, examples.features)
