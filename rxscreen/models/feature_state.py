@@ -77,7 +77,7 @@ class FeatureState:
         weighted, cells = in_parallel(
             providers.sparkSession,
             lambda: specialty_weight(providers, self.specialty_counts),
-            lambda: drug_cells(claims, self.selected),
+            lambda: drug_cells(claims, self.selected, by_provider=True),
         )
         return join_drug_features(weighted, cells)
 

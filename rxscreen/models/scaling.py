@@ -149,8 +149,14 @@ class Examples:
         return self.rows.repartition(n_tasks, self.key).sortWithinPartitions(self.key)
 
     def vectors(self, min_rows_per_task: int, max_rows_per_task: int) -> DataFrame:
-        """The rows as the ``features`` and ``label`` columns that MLlib reads."""
-        placed = self.placed(min_rows_per_task, max_rows_per_task)
+        """The rows as the ``features`` and ``label`` columns that MLlib reads.
+
+        Every fit computes them anew, so they are not shuffled. Only rows that a single task takes
+        are put in key order, which makes its sums repeatable.
+        """
+        limits = min_rows_per_task, max_rows_per_task
+        n_tasks = self.n_tasks(*limits)
+        placed = self.rows.coalesce(n_tasks) if n_tasks > 1 else self.placed(*limits)
         two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
         label = F.col(LABEL).cast("double").alias("label", metadata=two_classes)
         return assemble_features(placed, self.features).select("features", label)

@@ -21,7 +21,7 @@ from rxscreen.operators.drug_features import drug_cells
 from rxscreen.operators.drug_selection import drug_ttest, significant_drug_measures
 from rxscreen.operators.features import specialty_fraud_counts
 from rxscreen.operators.joins import join_lookup
-from rxscreen.operators.labels import training_side, validation_side
+from rxscreen.operators.labels import train_valid_split, training_side, validation_side
 from rxscreen.operators.prepare import union_all
 from rxscreen.operators.roc import roc_auc
 from rxscreen.runtime import in_parallel, map_in_parallel, materialize
@@ -50,7 +50,8 @@ def inner_training_sets(
         lambda: materialize(training_side(labelled_features(claims, payments, exclusions))),
         select_for_all,
     )
-    cells = materialize(drug_cells(claims, selected))
+    own_lines = training_side(train_valid_split(claims))
+    cells = materialize(drug_cells(own_lines, selected, by_provider=True))
 
     def build(set_no: int) -> TrainingSet:
         sided = providers.withColumn("split", F.when(held_out[set_no], VALID).otherwise(TRAIN))

@@ -58,9 +58,14 @@ def first_lines_to_cells(first_lines: DataFrame) -> DataFrame:
     return measures.select("npi", feature_name(), "value")
 
 
-def drug_cells(claims: DataFrame, selected: DataFrame) -> DataFrame:
-    """The cells of all providers: each selected measure from the first line of the drug."""
-    return first_lines_to_cells(first_claim_per_drug(selected_lines(claims, selected)))
+def drug_cells(claims: DataFrame, selected: DataFrame, by_provider: bool = False) -> DataFrame:
+    """The cells of all providers: each selected measure from the first line of the drug.
+
+    ``by_provider`` brings a provider's first lines, at most one per drug, into the same task.
+    Scattered cells hardly combine before a shuffle, and the less the more tasks there are.
+    """
+    first_lines = first_claim_per_drug(selected_lines(claims, selected))
+    return first_lines_to_cells(first_lines.repartition("npi") if by_provider else first_lines)
 
 
 def drug_row_stats(cells: DataFrame) -> DataFrame:
