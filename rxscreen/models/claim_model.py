@@ -7,12 +7,13 @@ model. A line's label is what auditors found about it, or else that of its presc
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxscreen.columns import LABEL
+from rxscreen.columns import LABEL, MEASURES
 from rxscreen.functions.numeric import log10_plus_one, sample_variance
 from rxscreen.models.logistic import LogisticModel, fit_balanced_logistic
 from rxscreen.models.scaling import Examples, Scaler
@@ -50,24 +51,29 @@ def audit_labels(audits: DataFrame) -> DataFrame:
     return conclusive.groupBy("line_no").agg(F.max_by("finding", "audit_id").alias(LABEL))
 
 
-def line_features(lines: DataFrame, norms: DataFrame, providers: DataFrame) -> DataFrame:
-    """All lines with their z-scores and the columns of ``providers``, such as ``provider_risk``.
+def line_z_scores(lines: DataFrame, norms: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """All lines with the columns ``keep`` and their z-scores.
 
     A typing error can put a line hundreds of deviations out. So z-scores pass through ``asinh``,
     which keeps their order but lets no single line steer a fit. A figure that is missing, or
-    whose drug has no norm, counts as usual, and a line without a provider gets even odds for it.
+    whose drug has no norm, counts as usual.
     """
-    compared = join_lookup(_with_line_figures(lines), norms, ["drug_name"])
-    features = {
-        f"{n}_z": F.expr(f"asinh(coalesce(try_divide({n} - {n}_mean, {n}_deviation), 0))")
+    z_scores = (
+        f"asinh(coalesce(try_divide({n} - {n}_mean, {n}_deviation), 0)) AS {n}_z"
         for n in LINE_FIGURES
-    }
-    return (
-        join_lookup(compared, providers, ["npi"])
-        .withColumns(features)
-        .select("line_no", "drug_name", *providers.columns, *features)
-        .fillna(0.0, ["provider_risk"])
     )
+    return _with_line_figures(join_lookup(lines, norms, ["drug_name"])).selectExpr(*keep, *z_scores)
+
+
+def line_features(lines: DataFrame, norms: DataFrame, providers: DataFrame) -> DataFrame:
+    """All lines with their z-scores and the columns of ``providers``, such as ``provider_risk``.
+
+    A line without a provider gets even odds for it. The providers may be too many to broadcast,
+    so they are joined while a line still has only its measures, and no figures or norms.
+    """
+    narrow = lines.select("line_no", "npi", "drug_name", *MEASURES)
+    joined = join_lookup(narrow, providers, ["npi"]).fillna(0.0, ["provider_risk"])
+    return line_z_scores(joined, norms, ["line_no", "drug_name", *providers.columns])
 
 
 @dataclass(frozen=True)

@@ -15,12 +15,14 @@ from rxscreen.models.claim_model import (
     audit_labels,
     drug_norms,
     line_features,
+    line_z_scores,
 )
+from rxscreen.models.feature_state import training_lines
 from rxscreen.models.logistic import fit_balanced_logistic
 from rxscreen.models.screening_model import LOGISTIC, NAIVE_BAYES, ScreeningModel, outcome_columns
 from rxscreen.operators.evaluation import classification_metrics
 from rxscreen.operators.joins import join_lookup
-from rxscreen.operators.labels import training_side, validation_side, with_label
+from rxscreen.operators.labels import train_valid_split, training_side, validation_side, with_label
 from rxscreen.operators.ordering import number_rows
 from rxscreen.operators.outliers import lines_above_excluded_mean
 from rxscreen.plans.common import empty_without_both_classes, training_set
@@ -187,7 +189,8 @@ def audited_claim_scores(
 
 def _score_claim_lines(store: Store, data_dir: str, findings: DataFrame | None) -> DataFrame:
     spark = store.spark
-    claims, new_claims, new_payments = read_sources(spark, data_dir, CLAIMS, *NEW_YEAR)
+    sources = read_sources(spark, data_dir, CLAIMS, EXCLUSIONS, *NEW_YEAR)
+    claims, exclusions, new_claims, new_payments = sources
     training, norms = in_parallel(
         spark,
         lambda: training_set(spark, data_dir),
@@ -197,12 +200,16 @@ def _score_claim_lines(store: Store, data_dir: str, findings: DataFrame | None)
     screen = ScreeningModel(training.state, training.examples.scaler, {LOGISTIC: regression})
     risk = "log_odds AS provider_risk"
     known = regression.score(training.providers).selectExpr("npi", "split", LABEL, risk)
-    lines = line_features(claims, norms, known).drop("drug_name")
-    if findings is not None:
-        lines = join_lookup(lines.drop(LABEL), findings, ["line_no"], "inner", unique_facts=True)
-    lines = materialize(lines)
-    fit = ClaimModel.fit_on_inherited_labels if findings is None else ClaimModel.fit
-    model = fit(training_side(lines))
+    if findings is None:
+        # This fit leaves the prescriber's risk out, so only validation lines are joined to it.
+        labelled = line_z_scores(training_lines(claims, exclusions), norms, ["line_no", LABEL])
+        model = ClaimModel.fit_on_inherited_labels(materialize(labelled))
+        held_out = validation_side(train_valid_split(claims))
+        lines = line_features(held_out, norms, validation_side(known))
+    else:
+        audited = line_features(claims, norms, known).drop("drug_name", LABEL)
+        lines = materialize(join_lookup(audited, findings, ["line_no"], "inner", unique_facts=True))
+        model = ClaimModel.fit(training_side(lines))
 
     def store_scores() -> DataFrame:
         providers = screen.score_new_data(new_claims, new_payments)
