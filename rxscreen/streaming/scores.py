@@ -52,7 +52,8 @@ class _Scorer:
     def __init__(self, model: ScreeningModel, store: Store):
         self.model = model
         self.providers = store.table("live_provider_totals", key=["npi"])
-        self.first_lines = store.table("live_first_lines", ["npi", "drug_name"], bucket_by=["npi"])
+        # Each batch adds its own first lines unmerged, since scoring reads them all anyway.
+        self.first_lines = store.table("live_first_lines", ["npi", "line_no"], bucket_by=["npi"])
         self.names = name_index(store, "live_provider_names")
         self.recipients = store.table("live_recipient_totals", key=NAME_AND_PLACE)
         self.scores = live_scores(store)
@@ -65,7 +66,7 @@ class _Scorer:
         in_parallel(
             self.scores.spark,
             lambda: merge_into(self.providers, prescribed, merge_provider_totals, batch_id),
-            lambda: merge_into(self.first_lines, drug_lines, _first_lines, batch_id),
+            lambda: self.first_lines.add(drug_lines, batch_id),
             lambda: merge_into(self.recipients, paid, _added_totals, batch_id),
         )
         self.names.add(provider_names(self.providers.batch(batch_id)), batch_id)
@@ -76,7 +77,7 @@ class _Scorer:
 
         The index keeps a provider's former names too, which only costs a needless rescoring.
         """
-        paid = self.names.read(keys=Lookup.of(self.recipients.batch(batch_id)))
+        paid = self.names.history(Lookup.of(self.recipients.batch(batch_id)))
         touched = paid.select("npi").union(self.providers.batch(batch_id).select("npi"))
         return Lookup.of(materialize(self.providers.read(keys=Lookup.of(touched))))
 
@@ -84,7 +85,7 @@ class _Scorer:
         names = provider_names(touched.rows).drop("npi").distinct()
         totals = self.recipients.read(keys=Lookup.of(names))
         profiles = join_payments(totals_to_statistics(touched.rows), totals)
-        cells = first_lines_to_cells(self.first_lines.read(keys=touched))
+        cells = first_lines_to_cells(_first_lines(self.first_lines.history(touched.select("npi"))))
         features = self.model.state.apply_cells(label_free_features(profiles, ["n_lines"]), cells)
         scored = self.model.classifier().score(self.model.scaler.standardize(features))
         return scored.select("npi", "n_lines", *outcome_columns(scored))

@@ -121,3 +121,11 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster.sparkContext.getCheckpointDir.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(cluster)
+
+
+def test_a_keyed_write_makes_one_file_per_bucket_without_adaptive_execution(spark, store):
+    table = store.table("t", key=["id"])
+    with runtime.session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        table.add(spark.range(0, 2000, 1, 5), "first")
+    assert len(table.read().inputFiles()) == table.n_buckets
+    assert table.read().count() == 2000

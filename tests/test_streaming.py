@@ -133,3 +133,12 @@ def test_a_flood_of_copies_is_thinned_out_before_it_reaches_the_state_on_disk(sp
     metrics = [batch.stateOperators[0].customMetrics for batch in query.recentProgress]
     assert [batch["numDroppedDuplicateRows"] for batch in metrics] == [0, 1]
     assert "rocksdbPutCount" in metrics[0]
+
+
+def test_a_batch_writes_one_file_per_bucket(spark, tmp_path):
+    paid = [payment(n, 1, person(f"Ana{n}", "Lee")) for n in range(500)]
+    write_source(tmp_path / "feed" / "0.parquet", layouts.NEW_PAYMENTS, paid)
+    totals = jobs.track_payment_totals(spark, str(tmp_path / "feed"), str(tmp_path / "out"))
+    folders = [path.rsplit("/", 1)[0] for path in totals.inputFiles()]
+    assert len(folders) == len(set(folders))
+    assert totals.count() == 500
