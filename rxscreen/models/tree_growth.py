@@ -44,7 +44,7 @@ FOREST_ROWS_PER_TASK = (250_000, 500_000)
 BOOSTING_ROWS_PER_TASK = (50_000, 1_000_000)
 # The working arrays of a block of this size stay in the processor's cache.
 BLOCK_ROWS = 1 << 15
-# The bin edges of a feature are placed among about this many of its quantiles.
+# The bin edges of a feature are placed among about this many of its quantiles per class.
 N_QUANTILES = 10_000
 # How often a bootstrap sample holds a row: the Poisson distribution of mean 1, in 65,536ths.
 POISSON_STEPS = np.rint(np.cumsum([65_536 / math.e / math.factorial(k) for k in range(12)]))
@@ -60,18 +60,22 @@ FAN_IN = 32
 Path = tuple[tuple[int, int, int], ...]
 
 
-def binned_blocks(examples: Examples, rows_per_task: tuple[int, int], seed: int) -> tuple:
+def binned_blocks(
+    examples: Examples, rows_per_task: tuple[int, int], seed: int, positive_weight: float = 1.0
+) -> tuple[np.ndarray, RDD]:
     """The bin edges of each feature, and an RDD of all rows in blocks of bins and labels."""
-    names, step = [*examples.features, LABEL], -(-examples.count() // N_QUANTILES)
+    names = [*examples.features, LABEL]
+    steps = [-(-examples.count(label) // N_QUANTILES) for label in (0, 1)]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.record_batch({"matrix": [as_matrix(batch.columns).tobytes()]})
 
-    def quantiles(task: int, matrices: Iterable[np.ndarray]) -> Iterator[list[np.ndarray]]:
-        first = _draws(seed, task).integers(step)
-        if columns := list(zip(*matrices))[:-1]:
-            yield [np.sort(np.concatenate(parts))[first::step].copy() for parts in columns]
+    def quantiles(task: int, matrices: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+        columns = list(zip(*matrices))
+        for label, step in enumerate(steps if columns else ()):
+            own, first = np.concatenate(columns[-1]) == label, _draws(seed, task).integers(step)
+            yield np.stack([np.sort(np.concatenate(c)[own])[first::step].copy() for c in columns])
 
     def blocks(matrices: Iterable[np.ndarray]) -> Iterator[tuple]:
         if parts := [(to_bins(matrix[:-1], edges), matrix[-1] == 1) for matrix in matrices]:
@@ -82,19 +86,20 @@ def binned_blocks(examples: Examples, rows_per_task: tuple[int, int], seed: int)
     rows = examples.placed(*rows_per_task).select([F.col(quoted(n)).cast("double") for n in names])
     packed = rows.mapInArrow(pack, "matrix binary").rdd
     matrices = packed.map(lambda row: np.frombuffer(row[0]).reshape(len(names), -1))
-    summaries = matrices.mapPartitionsWithIndex(quantiles).collect()
-    edges = np.array([_bin_edges(np.concatenate(parts)) for parts in zip(*summaries)])
+    *summaries, classes = np.hstack(matrices.mapPartitionsWithIndex(quantiles).collect())
+    weights = np.where(classes == 1, steps[1] * positive_weight, steps[0])
+    edges = np.array([_bin_edges(summary, weights) for summary in summaries])
     return edges, matrices.mapPartitions(blocks)
 
 
-def _bin_edges(quantiles: np.ndarray) -> list[float]:
-    """Midpoints between values that cut them into bins of about equal size, padded with inf."""
-    values, counts = np.unique(quantiles, return_counts=True)
+def _bin_edges(quantiles: np.ndarray, weights: np.ndarray) -> list[float]:
+    """Midpoints between values that cut them into bins of about equal weight, padded with inf."""
+    values, places = np.unique(quantiles, return_inverse=True)
     edges = midpoints = ((values[:-1] + values[1:]) / 2).tolist()
     if len(values) > N_BINS:
-        edges, reached = [], counts.cumsum().tolist()
+        edges, reached = [], np.bincount(places, weights).cumsum().tolist()
         for midpoint, before, after in zip(midpoints, reached, reached[1:]):
-            target = (len(edges) + 1) * len(quantiles) / N_BINS
+            target = (len(edges) + 1) * reached[-1] / N_BINS
             if abs(before - target) < abs(after - target):
                 edges.append(midpoint)
     return edges + [math.inf] * (N_BINS - 1 - len(edges))
@@ -111,7 +116,7 @@ def grow_forest(
 
     Groups of trees grow side by side, each with one pass over the rows per level.
     """
-    edges, blocks = binned_blocks(examples, FOREST_ROWS_PER_TASK, seed)
+    edges, blocks = binned_blocks(examples, FOREST_ROWS_PER_TASK, seed, positive_weight)
     n_tried = math.ceil(math.sqrt(len(edges)))
 
     def gini_splits(counts: np.ndarray) -> np.ndarray:

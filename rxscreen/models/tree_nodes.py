@@ -108,7 +108,7 @@ def with_splits(tree: Tree, places: np.ndarray, splits: np.ndarray) -> Tree:
 
 
 def pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """The values at flat places that are known to exist. Checking them would double the time."""
+    """The values at flat places that are known to exist, and so need no bounds check."""
     return values.take(places, mode="wrap")
 
 

@@ -99,3 +99,10 @@ def test_every_tree_draws_its_own_sample_from_the_rows_of_all_tasks(examples, mo
     assert _scores(forest, examples).mean() == pytest.approx(share, abs=0.003)
     shares = forest.model.importances()
     assert (shares.argmax(), shares.argmin(), shares.sum()) == (0, 2, pytest.approx(1))
+
+
+def test_heavy_positives_get_bins_of_equal_weight(spark):
+    rows = spark.range(30_000).selectExpr("id AS npi", "INT(id < 320) AS is_fraud", "id AS x")
+    forest = fit_random_forest(examples := Examples.from_rows(rows, ["x"]), 1, 1, 1e6)
+    positives = examples.rows.where("is_fraud = 1").toArrow()["x"].to_numpy()
+    assert np.bincount(forest.model.edges[0].searchsorted(positives)).tolist() == [10] * N_BINS
