@@ -2,7 +2,8 @@
 
 The rows are binned once and cached in blocks, at one byte per feature. In each pass the tasks
 count their blocks into histograms by node, feature and bin, and the sums of these decide the
-splits. Nothing is kept per row and tree, and no pass shuffles rows.
+splits. Nothing is kept per row and tree, and no pass shuffles rows. Where the histogram of a node
+is known, only its smaller side is counted, and the larger one follows by subtraction.
 """
 
 from __future__ import annotations
@@ -27,9 +28,11 @@ from rxscreen.models.tree_nodes import (
     Trees,
     as_matrix,
     best_splits,
+    bin_sums,
     descend,
     leaf_values,
     leaves,
+    paired,
     pick,
     to_bins,
     with_splits,
@@ -42,12 +45,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The fewest and the most rows that a task should have. A forest is also split by trees.
 FOREST_ROWS_PER_TASK = (250_000, 500_000)
 BOOSTING_ROWS_PER_TASK = (50_000, 1_000_000)
-# The working arrays of a block of this size stay in the processor's cache.
+# Each block of at most this many rows draws its own part of a bootstrap sample.
 BLOCK_ROWS = 1 << 15
 # The bin edges of a feature are placed among about this many of its quantiles per class.
 N_QUANTILES = 10_000
 # How often a bootstrap sample holds a row: the Poisson distribution of mean 1, in 65,536ths.
 POISSON_STEPS = np.rint(np.cumsum([65_536 / math.e / math.factorial(k) for k in range(12)]))
+# A forest keeps the histograms of nodes with this share of the rows, so few per tree at any size.
+KEPT_SHARE = 1 / 32
 # Residuals are rounded to multiples of this, so that they add up exactly in any order.
 RESIDUAL_UNIT = 2.0**-26
 # Boosting adds new trees to the cached margins this often, and cuts their lineage less often.
@@ -79,9 +84,9 @@ def binned_blocks(
 
     def blocks(matrices: Iterable[np.ndarray]) -> Iterator[tuple]:
         if parts := [(to_bins(matrix[:-1], edges), matrix[-1] == 1) for matrix in matrices]:
-            bins, labels = map(np.concatenate, zip(*parts))
-            n_blocks = len(bins) // BLOCK_ROWS + 1
-            yield from zip(np.array_split(bins, n_blocks), np.array_split(labels, n_blocks))
+            bins, labels = map(np.hstack, zip(*parts))
+            for rows in np.array_split(np.arange(len(labels)), len(labels) // BLOCK_ROWS + 1):
+                yield bins.take(rows, axis=1), labels[rows]
 
     rows = examples.placed(*rows_per_task).select([F.col(quoted(n)).cast("double") for n in names])
     packed = rows.mapInArrow(pack, "matrix binary").rdd
@@ -114,36 +119,41 @@ def grow_forest(
 ) -> Trees:
     """Trees on bootstrap samples whose leaves hold the weighted share of positives.
 
-    Groups of trees grow side by side, each with one pass over the rows per level.
+    Groups of trees grow side by side, each with one pass over the rows per level. The root, and
+    the smaller side of each node whose histogram was kept, are counted in all features. The
+    larger side is not counted, and any other growing leaf only in the features that it tries.
     """
     edges, blocks = binned_blocks(examples, FOREST_ROWS_PER_TASK, seed, positive_weight)
-    n_tried = math.ceil(math.sqrt(len(edges)))
-
-    def gini_splits(counts: np.ndarray) -> np.ndarray:
-        negatives, positives = counts.astype(np.float64).transpose(2, 1, 0, 3)
-        weighted = positive_weight * positives
-        return best_splits(negatives + positives, negatives + weighted, weighted, min_rows=2)
+    n_features, kept_rows = len(edges), KEPT_SHARE * examples.count()
+    n_tried = math.ceil(math.sqrt(n_features))
 
     def grow(numbers: range) -> dict[int, Tree]:
         trees = {number: Tree(leaves(0, [0.0]), 0) for number in numbers}
-        growing = {number: np.arange(1) for number in numbers}
+        root, no_parents = np.arange(1), np.zeros((0, n_features, 2, N_BINS), np.uint8)
+        growing = dict.fromkeys(numbers, (root, root, root[:0], no_parents))
         while growing:
-            work = {}
-            for number, places in growing.items():
-                order = _draws(seed, number, trees[number].depth).random((len(places), len(edges)))
-                work[number] = (*trees[number], places, order.argsort()[:, :n_tried])
+            work, levels = {}, {}
+            for number, (places, smaller, larger, parents) in growing.items():
+                order = _draws(seed, number, trees[number].depth).random((len(places), n_features))
+                tried = order.argsort()[:, :n_tried]
+                slots = np.full(len(trees[number].nodes), -1)
+                slots[np.concatenate([smaller, larger])] = np.arange(len(smaller) + len(larger))
+                others = slots[places] < 0
+                ends = np.concatenate([smaller, places[others]])
+                work[number] = trees[number].nodes, ends, len(smaller), tried[others]
+                levels[number] = slots[places], tried, parents
             counts = blocks.mapPartitionsWithIndex(partial(_class_counts, work, seed))
             sums = counts.reduceByKey(partial(np.add, dtype=np.int64), min(len(work), n_tasks))
-            growing = {}
-            for number, splits in sums.mapValues(gini_splits).collect():
-                before, _, places, tried = work[number]
-                splits["feature"] = tried[np.arange(len(places)), splits["feature"]]
+            found = sums.map(partial(_gini_splits, levels, positive_weight, kept_rows))
+            for number, splits, kept, parents in found.collect():
+                size, (places, *_) = len(trees[number].nodes), growing.pop(number)
                 splits["gain"] *= max_depth > 0
                 nodes, depth = trees[number] = with_splits(trees[number], places, splits)
-                shares = nodes["value"][len(before) :]
+                shares = nodes["value"][size:]
                 mixed = np.flatnonzero((shares > 0) & (shares < 1))
                 if len(mixed) and depth < max_depth:
-                    growing[number] = len(before) + mixed
+                    left, side = nodes["left"][places[kept]], splits["larger"][kept]
+                    growing[number] = size + mixed, left + 1 - side, left + side, parents
         return trees
 
     n_groups = min(n_trees, MAX_CONCURRENT_ACTIONS)
@@ -158,30 +168,67 @@ def grow_forest(
 
 
 def _class_counts(work: dict, seed: int, task: int, blocks: Iterable[tuple]) -> Iterator[tuple]:
-    """Per tree, the rows of its bootstrap sample by tried feature, growing leaf, class and bin.
+    """Per tree, the rows of its bootstrap sample by leaf and feature, class and bin.
 
+    The first ``n_whole`` leaves are counted in all features, the others in those that they try.
     The sample is drawn anew from its seed in every pass, which is cheaper than keeping it.
     """
-    blocks, steps = list(blocks), np.diff(POISSON_STEPS, prepend=0).astype(np.intp)
+    if not (blocks := list(blocks)):
+        return
+    bins, labels = map(np.hstack, zip(*blocks))
+    pairs, above, steps = paired(bins), {}, np.diff(POISSON_STEPS, prepend=0).astype(np.intp)
     copies_by_draw = np.arange(len(steps), dtype=np.uint8).repeat(steps)
-    for number, (nodes, depth, places, tried) in work.items():
-        # Rows in finished leaves fall into one more slot, which is dropped.
-        slots = np.full(len(nodes), len(places))
-        slots[places] = np.arange(len(places))
-        features = tried.T.take(slots, axis=1, mode="clip")
-        counts = np.zeros((len(features), (len(places) + 1) * 2 * N_BINS))
-        for block_no, (bins, labels) in enumerate(blocks):
-            draws = _draws(seed, number, task, block_no).integers(0, 65_536, len(bins), np.uint16)
-            copies = pick(copies_by_draw, draws)
-            rows = np.flatnonzero(copies > 0)
-            place, starts = descend(nodes, depth, bins, rows), rows * bins.shape[1]
-            first_cell = (pick(slots, place) * 2 + pick(labels, rows)) * N_BINS
-            weights = pick(copies, rows).astype(np.float64)
-            for histogram, feature in zip(counts, features):
-                cells = first_cell + pick(bins, starts + pick(feature, place))
-                histogram += np.bincount(cells, weights, len(histogram))
-        counts = counts.reshape(len(features), -1, 2, N_BINS)[:, :-1]
-        yield number, counts.astype(np.min_scalar_type(int(counts.max())))
+
+    def block_draws(number: int) -> Iterator[np.ndarray]:
+        for block_no, (_, own) in enumerate(blocks):
+            words = _draws(seed, number, task, block_no).bit_generator.random_raw(len(own) // 4 + 1)
+            yield words.view(np.uint16)[: len(own)]
+
+    def sample(wanted: np.ndarray, draws: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        rows = np.flatnonzero(wanted & (draws >= int(steps[0])))
+        return rows, pick(copies_by_draw, pick(draws, rows)).astype(np.float64)
+
+    for number, (nodes, ends, n_whole, tried) in work.items():
+        reached, draws = descend(nodes, ends, bins, above), np.hstack(list(block_draws(number)))
+        rows, copies = sample((reached > 0) & (reached <= n_whole), draws)
+        group = (pick(reached, rows).astype(np.int32) - 1) * 2 + pick(labels, rows)
+        whole = bin_sums((pick(pair, rows) for pair in pairs), group, n_whole * 2, copies)
+
+        rows, copies = sample(reached > n_whole, draws)
+        leaf = pick(reached, rows).astype(np.intp) - (n_whole + 1)
+        first_cell = (leaf * 2 + pick(labels, rows)) * N_BINS
+        others = np.empty((tried.shape[1], len(tried) * 2 * N_BINS))
+        for histogram, starts in zip(others, tried.T * len(labels)):
+            cells = first_cell + pick(bins, pick(starts, leaf) + rows)
+            histogram[:] = np.bincount(cells, copies, len(histogram))
+        yield number, _compact(np.vstack([_by_leaf(whole[: len(bins)]), _by_leaf(others)]))
+
+
+def _by_leaf(by_feature: np.ndarray) -> np.ndarray:
+    return by_feature.reshape(len(by_feature), -1, 2 * N_BINS).swapaxes(0, 1).reshape(-1, 2, N_BINS)
+
+
+def _compact(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
+
+
+def _gini_splits(levels: dict, positive_weight: float, kept_rows: float, sums: tuple) -> tuple:
+    """A tree's number and next splits, which of these keep their histogram, and the histograms."""
+    number, counted = sums
+    slots, tried, parents = levels[number]
+    known, counts = slots >= 0, np.empty((*tried.shape, 2, N_BINS))
+    smaller, others = np.split(counted.astype(np.float64), [len(counted) - tried[~known].size])
+    smaller = smaller.reshape(-1, *parents.shape[1:])
+    whole = np.concatenate([smaller, parents - smaller[: len(parents)]])
+    counts[known] = whole[slots[known, None], tried[known]]
+    counts[~known] = others.reshape(-1, *counts.shape[1:])
+
+    negatives, positives = counts.transpose(2, 0, 1, 3)
+    weighted = positive_weight * positives
+    splits = best_splits(negatives + positives, negatives + weighted, weighted, min_rows=2)
+    splits["feature"] = tried[np.arange(len(tried)), splits["feature"]]
+    kept = known & (splits["gain"] > 0) & (counts[:, 0].sum(axis=(1, 2)) >= kept_rows)
+    return number, splits, kept, _compact(whole[slots[kept]])
 
 
 def grow_boosted_trees(
@@ -208,7 +255,7 @@ def grow_boosted_trees(
             tree = _regression_tree(histograms, max_depth, splits)
             tree.nodes["value"] *= learning_rate if round_no else 1.0
             trees.append(tree)
-            pending.append(tuple(tree))
+            pending.append(tree.nodes)
             if len(cached) > 1:
                 cached.pop(0).unpersist()
     finally:
@@ -217,9 +264,9 @@ def grow_boosted_trees(
     return Trees(edges, trees, max_depth)
 
 
-def _with_trees(trees: Sequence[tuple], block: tuple) -> tuple:
+def _with_trees(trees: Sequence[np.ndarray], block: tuple) -> tuple:
     bins, labels, margins = block
-    return bins, labels, sum((leaf_values(*tree, bins) for tree in trees), margins)
+    return bins, labels, sum(leaf_values(trees, bins), margins)
 
 
 def _regression_tree(histograms: Callable, max_depth: int, splits: dict) -> Tree:
@@ -241,7 +288,7 @@ def _regression_tree(histograms: Callable, max_depth: int, splits: dict) -> Tree
         for at, left in forks:
             wanted[left : left + 2] |= wanted[at]
         ends = np.flatnonzero(wanted & (guess.nodes["cut"] == N_BINS))
-        counted = histograms(*guess, ends)
+        counted = histograms(guess.nodes, ends)
         sums = np.zeros((len(paths), *counted.shape[1:]))
         sums[ends] = counted
         for at, left in reversed(forks):
@@ -265,30 +312,30 @@ def _assemble(splits: dict, depth: int) -> tuple[Tree, list[Path]]:
         known = (splits.get(path if path in splits else _outline(path), unknown) for path in level)
         chosen = np.fromiter(known, SPLIT)
         tree = with_splits(tree, places, chosen)
-        for path, (feature, cut, _, gain, _) in zip(level, chosen.tolist()):
+        for path, (feature, cut, _, gain, *_) in zip(level, chosen.tolist()):
             if gain > 0:
                 paths += [tuple(sorted([*path, (feature, cut, side)])) for side in (0, 1)]
     return tree, paths
 
 
 def _residual_histograms(
-    blocks: RDD, pending: list, is_first: bool, nodes: np.ndarray, depth: int, ends: np.ndarray
+    blocks: RDD, pending: list, is_first: bool, nodes: np.ndarray, ends: np.ndarray
 ) -> np.ndarray:
     """For each leaf in ``ends``: its rows and their summed residuals, by feature and bin."""
-    first_cells, size = np.full(len(nodes), -1), len(ends) * N_BINS
-    first_cells[ends] = np.arange(0, size, N_BINS)
+    size = len(ends) * N_BINS
 
     def count(block: tuple) -> np.ndarray:
-        first_cell = pick(first_cells, descend(nodes, depth, block[0], np.arange(len(block[0]))))
-        rows = np.flatnonzero(first_cell >= 0)
-        if len(rows) < len(first_cell):
-            first_cell, *block = (part.take(rows, axis=0) for part in (first_cell, *block))
+        reached = descend(nodes, ends, block[0], {})
+        if not reached.all():
+            rows = np.flatnonzero(reached > 0)
+            reached, *block = (part.take(rows, axis=-1) for part in (reached, *block))
+        first_cell = (reached.astype(np.intp) - 1) * N_BINS
         bins, labels, margins = _with_trees(pending, block)
         residuals = signs = 2.0 * labels - 1
         if not is_first:
             residuals = np.rint((signs - np.tanh(margins)) * (2 / RESIDUAL_UNIT)) * RESIDUAL_UNIT
-        sums = np.empty((2, bins.shape[1], size))
-        for feature, column in enumerate(bins.T):
+        sums = np.empty((2, len(bins), size))
+        for feature, column in enumerate(bins):
             cells = first_cell + column
             sums[:, feature] = np.bincount(cells, None, size), np.bincount(cells, residuals, size)
         return sums

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from io import BytesIO
 from typing import NamedTuple
 
@@ -20,9 +20,17 @@ N_BINS = 32
 NODE = np.dtype(
     [("feature", "i4"), ("cut", "u1"), ("left", "i4"), ("value", "f8"), ("gain", "f8")]
 )
-# The best split of a node, with the mean target of the node and of both sides.
+# The best split of a node, with the mean target of the node and of both sides, and the side that
+# has more rows.
 SPLIT = np.dtype(
-    [("feature", "i4"), ("cut", "u1"), ("value", "f8"), ("gain", "f8"), ("sides", "f8", 2)]
+    [
+        ("feature", "i4"),
+        ("cut", "u1"),
+        ("value", "f8"),
+        ("gain", "f8"),
+        ("sides", "f8", 2),
+        ("larger", "i4"),
+    ]
 )
 
 
@@ -52,7 +60,7 @@ class Trees(NamedTuple):
     def total(self, columns: Sequence[pa.Array]) -> np.ndarray:
         """The sum of each row's leaf values."""
         bins = to_bins(as_matrix(columns), self.edges)
-        return sum(leaf_values(*tree, bins) for tree in self.trees)
+        return sum(leaf_values([tree.nodes for tree in self.trees], bins))
 
     def importances(self) -> np.ndarray:
         """Each feature's share of the gain within a tree, averaged over the trees."""
@@ -85,8 +93,8 @@ def as_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
 
 
 def to_bins(columns: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    """For each row and feature, how many of the feature's edges lie below the value."""
-    return np.column_stack([e.searchsorted(c).astype(np.uint8) for e, c in zip(edges, columns)])
+    """For each feature and row, how many of the feature's edges lie below the value."""
+    return np.stack([e.searchsorted(c).astype(np.uint8) for e, c in zip(edges, columns)])
 
 
 def leaves(first: int, values: Sequence[float]) -> np.ndarray:
@@ -112,22 +120,66 @@ def pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
     return values.take(places, mode="wrap")
 
 
-def descend(nodes: np.ndarray, depth: int, bins: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """The leaf that each of the given rows of ``bins`` ends in."""
-    feature, left = nodes["feature"].astype(np.intp), nodes["left"].astype(np.intp)
-    cut, starts, place = nodes["cut"].copy(), rows * bins.shape[1], np.zeros(len(rows), np.intp)
-    for _ in range(depth):
-        cells = pick(feature, place)
-        cells += starts
-        goes_right = pick(bins, cells) > pick(cut, place)
-        place = pick(left, place)
-        place += goes_right
-    return place
+def descend(nodes: np.ndarray, ends: np.ndarray, bins: np.ndarray, above: dict) -> np.ndarray:
+    """Which of the leaves ``ends`` each row reaches, counted from 1. Other rows get 0.
 
+    Sets of rows take one bit per row, so a fork divides many rows in one step. ``above`` gathers
+    the rows above each cut, for all trees that are led over the same ``bins``.
+    """
+    n_rows, forks = bins.shape[1], nodes[["feature", "cut", "left"]].tolist()
+    numbers = {at: number for number, at in enumerate(ends.tolist(), start=1)}
+    everyone = np.full(-(-n_rows // 8), 255, np.uint8)
+    digits = {1 << bit: np.zeros_like(everyone) for bit in range(len(ends).bit_length())}
+    waiting = [(0, everyone)]
+    while waiting:
+        at, rows = waiting.pop()
+        feature, cut, left = forks[at]
+        if left != at:
+            if (feature, cut) not in above:
+                above[feature, cut] = np.packbits(bins[feature] > cut)
+            right = rows & above[feature, cut]
+            rows ^= right
+            waiting += (left, rows), (left + 1, right)
+        elif number := numbers.get(at):
+            for value, digit in digits.items():
+                if number & value:
+                    digit |= rows
+    reached = np.zeros(n_rows, np.min_scalar_type(len(ends)))
+    for digit in reversed(digits.values()):
+        reached += reached
+        reached += np.unpackbits(digit, count=n_rows)
+    return reached
+
+
+def leaf_values(trees: Sequence[np.ndarray], bins: np.ndarray) -> Iterator[np.ndarray]:
+    """For the nodes of each tree, the value of every row's leaf."""
+    above = {}
+    for nodes in trees:
+        ends = np.flatnonzero(nodes["cut"] == N_BINS)
+        yield pick(nodes["value"][ends], descend(nodes, ends[1:], bins, above))
+
+
+def paired(bins: np.ndarray) -> np.ndarray:
+    """The bins of every two features as one number, so that one step counts both."""
+    pairs = bins[::2] * np.uint16(N_BINS)
+    pairs[: len(bins) // 2] += bins[1::2]
+    return pairs
+
+
+def bin_sums(
+    pairs: Iterable[np.ndarray], group: np.ndarray, n_groups: int, *weights: np.ndarray | None
+) -> np.ndarray:
+    """Sums by feature, kind of weight, group and bin. A weight of None counts the rows.
 
-def leaf_values(nodes: np.ndarray, depth: int, bins: np.ndarray) -> np.ndarray:
-    """The value of every row's leaf."""
-    return pick(nodes["value"], descend(nodes, depth, bins, np.arange(len(bins))))
+    An odd number of features is filled up with a constant one.
+    """
+    first_cell, sums = np.multiply(group, N_BINS**2, dtype=np.intp), []
+    cells, size = np.empty_like(first_cell), n_groups * N_BINS**2
+    for pair in pairs:
+        np.add(first_cell, pair, out=cells)
+        tables = [np.bincount(cells, own, size).reshape(-1, N_BINS, N_BINS) for own in weights]
+        sums += ([np.einsum(side, table) for table in tables] for side in ("gab->ga", "gab->gb"))
+    return np.array(sums, np.float64)
 
 
 def best_splits(
@@ -147,5 +199,5 @@ def best_splits(
     best, each, splits = gain.argmax(axis=1), np.arange(len(gain)), np.zeros(len(gain), SPLIT)
     splits["feature"], splits["cut"] = np.divmod(best, N_BINS)
     splits["value"], splits["gain"] = means[0, :, N_BINS - 1], gain[each, best]
-    splits["sides"] = means[:, each, best].T
+    splits["sides"], splits["larger"] = means[:, each, best].T, n[:, each, best].argmax(axis=0)
     return splits
