@@ -8,6 +8,7 @@ is known, only its smaller side is counted, and the larger one follows by subtra
 
 from __future__ import annotations
 
+import gc
 import math
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -60,6 +61,8 @@ ROUNDS_PER_REFRESH = 4
 ROUNDS_PER_CHECKPOINT = 40
 # The most histograms that are added up in one place.
 FAN_IN = 32
+# A garbage scan over up to this many objects costs next to nothing.
+SCANNED_OBJECTS = 20_000
 
 # The conditions on the way to a node: feature, cut and side.
 Path = tuple[tuple[int, int, int], ...]
@@ -114,6 +117,16 @@ def _draws(seed: int, *place: int) -> np.random.Generator:
     return np.random.default_rng(np.random.SeedSequence(seed % 2**64, spawn_key=place))
 
 
+def _spare_garbage_scans() -> None:
+    """Exempt the modules that a worker has loaded from the garbage scan after each of its tasks.
+
+    That scan takes longer than a short pass does. Objects made later are collected as usual.
+    """
+    if len(gc.get_objects()) > SCANNED_OBJECTS:
+        gc.collect()
+        gc.freeze()
+
+
 def grow_forest(
     examples: Examples, n_trees: int, max_depth: int, positive_weight: float, seed: int
 ) -> Trees:
@@ -173,6 +186,7 @@ def _class_counts(work: dict, seed: int, task: int, blocks: Iterable[tuple]) ->
     The first ``n_whole`` leaves are counted in all features, the others in those that they try.
     The sample is drawn anew from its seed in every pass, which is cheaper than keeping it.
     """
+    _spare_garbage_scans()
     if not (blocks := list(blocks)):
         return
     bins, labels = map(np.hstack, zip(*blocks))
@@ -325,6 +339,7 @@ def _residual_histograms(
     size = len(ends) * N_BINS
 
     def count(block: tuple) -> np.ndarray:
+        _spare_garbage_scans()
         reached = descend(nodes, ends, block[0], {})
         if not reached.all():
             rows = np.flatnonzero(reached > 0)

@@ -1,5 +1,7 @@
 """How much a forest counts and how it scores, against brute force. All rows are made up."""
 
+import gc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -43,3 +45,15 @@ def test_subtracted_histograms_give_the_trees_of_counted_ones(examples, monkeypa
         return [tree.nodes.tolist() for tree in fit_random_forest(examples, 2, 8, 3).model.trees]
 
     assert nodes(tree_growth.KEPT_SHARE) == nodes(np.inf) == nodes(0)
+
+
+def test_a_pass_leaves_its_worker_little_to_scan_for_garbage(spark, examples, monkeypatch):
+    spared, class_counts = spark.sparkContext.accumulator(0), tree_growth._class_counts
+
+    def watched(*arguments):
+        yield from class_counts(*arguments)
+        spared.add(gc.get_freeze_count() - len(gc.get_objects()))
+
+    monkeypatch.setattr(tree_growth, "_class_counts", watched)
+    fit_random_forest(examples, n_trees=1, max_depth=1)
+    assert spared.value > 0
