@@ -255,7 +255,9 @@ def grow_boosted_trees(
     """
     shared_folder(examples.rows.sparkSession)
     edges, rows = binned_blocks(examples, BOOSTING_ROWS_PER_TASK, seed)
-    blocks = rows.map(lambda block: (*block, np.zeros(len(block[1]))))
+    # Starting a task costs as much as counting a small one, so small tasks are merged.
+    n_tasks = math.ceil(2 * examples.count() / BOOSTING_ROWS_PER_TASK[1])
+    blocks = rows.coalesce(n_tasks).mapPartitions(_with_margins)
     cached = [blocks.persist(StorageLevel.MEMORY_AND_DISK)]
     trees, pending, splits = [], [], {}
     try:
@@ -278,6 +280,13 @@ def grow_boosted_trees(
     return Trees(edges, trees, max_depth)
 
 
+def _with_margins(blocks: Iterable[tuple]) -> Iterator[tuple]:
+    """The blocks of a task as one, with margins of 0."""
+    if blocks := list(blocks):
+        bins, labels = map(np.hstack, zip(*blocks))
+        yield bins, labels, np.zeros(len(labels))
+
+
 def _with_trees(trees: Sequence[np.ndarray], block: tuple) -> tuple:
     bins, labels, margins = block
     return bins, labels, sum(leaf_values(trees, bins), margins)
