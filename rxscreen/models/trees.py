@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import ClassVar, Self
 
@@ -19,6 +20,8 @@ from rxscreen.runtime import small_frame, task_count
 from rxscreen.sources.files import read_bytes, read_json, write_bytes, write_json
 
 SEED = 42
+# Every node costs a few steps per batch, so rows are scored in batches of about this size.
+SCORED_ROWS = 1 << 17
 IMPORTANCE_SCHEMA = "feature string, importance_percent double, importance_rank int"
 
 
@@ -40,14 +43,20 @@ class TreeEnsemble:
         """
         model, averages = self.model, self.averages
 
-        def probability(*columns: pa.Array) -> pa.Array:
-            total = model.total(columns)
-            share = total / len(model.trees) if averages else np.exp(-np.logaddexp(0, -2 * total))
-            return pa.array(share.clip(0, 1))
+        def probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for first in batches:
+                parts, n_rows = [first], len(first)
+                while n_rows < SCORED_ROWS and (part := next(batches, None)) is not None:
+                    parts.append(part)
+                    n_rows += len(part)
+                total = model.total(pa.chunked_array(parts).flatten())
+                n_trees = len(model.trees)
+                share = total / n_trees if averages else np.exp(-np.logaddexp(0, -2 * total))
+                yield pa.array(share.clip(0, 1))
 
         spread = df.repartition(task_count(df.sparkSession), "npi")
-        features = (F.col(quoted(name)).cast("double") for name in self.features)
-        score = F.arrow_udf(probability, "double")(*features)
+        features = (F.col(quoted(name)).cast("double").alias(name) for name in self.features)
+        score = F.arrow_udf(probability, "double")(F.struct(*features))
         return with_prediction(spread.withColumn("score", score))
 
     def save(self, spark: SparkSession, path: str) -> None:

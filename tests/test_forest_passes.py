@@ -1,14 +1,18 @@
 """How much a forest counts and how it scores, against brute force. All rows are made up."""
 
 import gc
+from functools import partial
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from rxscreen.models import tree_growth
+from rxscreen.models import tree_growth, trees
 from rxscreen.models.scaling import Examples
-from rxscreen.models.trees import fit_random_forest
+from rxscreen.models.tree_nodes import N_BINS
+from rxscreen.models.trees import RandomForest, fit_random_forest
+from rxscreen.runtime import session_settings
 
 N_ROWS = 6001
 
@@ -57,3 +61,38 @@ def test_a_pass_leaves_its_worker_little_to_scan_for_garbage(spark, examples, mo
     monkeypatch.setattr(tree_growth, "_class_counts", watched)
     fit_random_forest(examples, n_trees=1, max_depth=1)
     assert spared.value > 0
+
+
+def test_merged_batches_score_each_row_as_a_walk_down_the_trees_does(spark, examples, monkeypatch):
+    forest = fit_random_forest(examples, n_trees=2, max_depth=13, positive_weight=2)
+    assert min((tree.nodes["cut"] == N_BINS).sum() for tree in forest.model.trees) > 256
+    monkeypatch.setattr(trees, "SCORED_ROWS", 250)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "99"}):
+        rows = forest.score(examples.rows).collect()
+
+    def walk(row, nodes):
+        feature, cut, left, value, _ = nodes[0]
+        while cut < N_BINS:
+            goes_right = row[forest.features[feature]] > forest.model.edges[feature, cut]
+            feature, cut, left, value, _ = nodes[left + goes_right]
+        return value
+
+    plain = [tree.nodes.tolist() for tree in forest.model.trees]
+    assert len(rows) == N_ROWS
+    assert [row.score for row in rows] == [sum(map(partial(walk, row), plain)) / 2 for row in rows]
+
+
+def _scored_batches(examples):
+    """The number of batches, from a stand-in model whose scores add up to 1 in each."""
+
+    def total(columns):
+        return np.full(len(columns[0]), 1 / len(columns[0]))
+
+    forest = RandomForest(SimpleNamespace(trees=[None], total=total), examples.features)
+    return round(forest.score(examples.rows).selectExpr("sum(score)").first()[0])
+
+
+def test_small_batches_are_scored_together(spark, examples, monkeypatch):
+    monkeypatch.setattr(trees, "task_count", lambda _: 2)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "99"}):
+        assert _scored_batches(examples) == 2
