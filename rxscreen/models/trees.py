@@ -39,7 +39,8 @@ class TreeEnsemble:
         """Add the probability ``score`` and ``prediction`` to standardized providers.
 
         Spark sizes partitions by bytes, but walking hundreds of trees costs far more per row
-        than a shuffle does. So the rows are first spread over all tasks.
+        than a shuffle does. So the rows are first spread over all cores, in at most two tasks for
+        each, which keeps the batches large.
         """
         model, averages = self.model, self.averages
 
@@ -54,7 +55,8 @@ class TreeEnsemble:
                 share = total / n_trees if averages else np.exp(-np.logaddexp(0, -2 * total))
                 yield pa.array(share.clip(0, 1))
 
-        spread = df.repartition(task_count(df.sparkSession), "npi")
+        n_cores = df.sparkSession.sparkContext.defaultParallelism
+        spread = df.repartition(min(task_count(df.sparkSession), 2 * n_cores), "npi")
         features = (F.col(quoted(name)).cast("double").alias(name) for name in self.features)
         score = F.arrow_udf(probability, "double")(F.struct(*features))
         return with_prediction(spread.withColumn("score", score))

@@ -96,3 +96,9 @@ def test_small_batches_are_scored_together(spark, examples, monkeypatch):
     monkeypatch.setattr(trees, "task_count", lambda _: 2)
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "99"}):
         assert _scored_batches(examples) == 2
+
+
+def test_many_shuffle_partitions_do_not_shrink_the_scored_batches(spark, examples, monkeypatch):
+    n_cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(trees, "task_count", lambda _: 5 * n_cores)
+    assert _scored_batches(examples) == 2 * n_cores
