@@ -299,27 +299,42 @@ def _regression_tree(histograms: Callable, max_depth: int, splits: dict) -> Tree
     A pass counts a whole guessed tree and finds the true best split of each of its nodes. Only
     what lies below a wrong guess needs another pass, and no split is used unchecked.
     """
-    checked = set()
+    known = {}
     while True:
         guess, paths = _assemble(splits, max_depth - 1)
-        wanted = np.array([path not in checked for path in paths])
-        if not wanted.any():
+        wanted = [at for at, path in enumerate(paths) if path not in known]
+        if not wanted:
             tree, _ = _assemble(splits, max_depth)
             tree.nodes["value"][0] = splits[()]["value"]
             return tree
-        forks = [(at, left) for at, left in enumerate(guess.nodes["left"].tolist()) if left != at]
-        for at, left in forks:
-            wanted[left : left + 2] |= wanted[at]
-        ends = np.flatnonzero(wanted & (guess.nodes["cut"] == N_BINS))
-        counted = histograms(guess.nodes, ends)
-        sums = np.zeros((len(paths), *counted.shape[1:]))
-        sums[ends] = counted
-        for at, left in reversed(forks):
-            sums[at] = sums[left] + sums[left + 1]
-        count, total = sums[wanted].swapaxes(0, 1)
-        for at, split in zip(np.flatnonzero(wanted), best_splits(count, count, total, min_rows=1)):
+        sums = _node_histograms(histograms, guess.nodes, paths, known, splits)
+        count, total = np.stack([sums[at] for at in wanted], axis=1)
+        for at, split in zip(wanted, best_splits(count, count, total, min_rows=1)):
             splits[paths[at]] = splits[_outline(paths[at])] = split
-            checked.add(paths[at])
+            known[paths[at]] = sums[at]
+
+
+def _node_histograms(
+    histograms: Callable, nodes: np.ndarray, paths: list[Path], known: dict, splits: dict
+) -> dict[int, np.ndarray]:
+    """The histogram of every node, counting only the leaves that do not follow from ``known``."""
+    sums = {at: known[path] for at, path in enumerate(paths) if path in known}
+    forks = {at: left for at, left in enumerate(nodes["left"].tolist()) if left != at}
+    given, differences = set(sums), []
+    for at, left in forks.items():
+        larger = int(splits[paths[at] if paths[at] in splits else _outline(paths[at])]["larger"])
+        missing = [side for side in (larger, 1 - larger) if left + side not in sums]
+        if at in given and missing:
+            given.add(left + missing[0])
+            differences.append((left + missing[0], at, left + 1 - missing[0]))
+    if ends := [at for at in range(len(nodes)) if at not in given and at not in forks]:
+        sums.update(zip(ends, histograms(nodes, np.array(ends))))
+    for at, left in reversed(forks.items()):
+        if at not in given:
+            sums[at] = sums[left] + sums[left + 1]
+    for at, parent, sibling in differences:
+        sums[at] = sums[parent] - sums[sibling]
+    return sums
 
 
 def _outline(path: Path) -> tuple:
@@ -345,25 +360,18 @@ def _residual_histograms(
     blocks: RDD, pending: list, is_first: bool, nodes: np.ndarray, ends: np.ndarray
 ) -> np.ndarray:
     """For each leaf in ``ends``: its rows and their summed residuals, by feature and bin."""
-    size = len(ends) * N_BINS
 
     def count(block: tuple) -> np.ndarray:
         _spare_garbage_scans()
         reached = descend(nodes, ends, block[0], {})
         if not reached.all():
             rows = np.flatnonzero(reached > 0)
-            reached, *block = (part.take(rows, axis=-1) for part in (reached, *block))
-        first_cell = (reached.astype(np.intp) - 1) * N_BINS
+            reached, *block = (part.take(rows, axis=-1, mode="wrap") for part in (reached, *block))
         bins, labels, margins = _with_trees(pending, block)
         residuals = signs = 2.0 * labels - 1
         if not is_first:
             residuals = np.rint((signs - np.tanh(margins)) * (2 / RESIDUAL_UNIT)) * RESIDUAL_UNIT
-        sums = np.empty((2, len(bins), size))
-        for feature, column in enumerate(bins):
-            cells = first_cell + column
-            sums[:, feature] = np.bincount(cells, None, size), np.bincount(cells, residuals, size)
-        return sums
+        return bin_sums(paired(bins), reached - 1, len(ends), None, residuals)[: len(bins)]
 
     n_steps = max(1, math.ceil(math.log(blocks.getNumPartitions(), FAN_IN)))
-    sums = blocks.map(count).treeReduce(np.add, n_steps)
-    return sums.reshape(2, -1, len(ends), N_BINS).transpose(2, 0, 1, 3)
+    return blocks.map(count).treeReduce(np.add, n_steps).transpose(2, 1, 0, 3)

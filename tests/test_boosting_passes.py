@@ -30,3 +30,8 @@ def passes(spark):
 
 def test_small_tasks_are_merged(passes):
     assert [n_tasks for n_tasks, _ in passes] == [1, 1, 1, 1]
+
+
+def test_later_passes_count_only_the_smaller_sides(passes):
+    first, *later = (n_rows for _, n_rows in passes)
+    assert first == N_ROWS and max(later) <= N_ROWS / 2
