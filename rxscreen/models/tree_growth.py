@@ -54,6 +54,8 @@ N_QUANTILES = 10_000
 POISSON_STEPS = np.rint(np.cumsum([65_536 / math.e / math.factorial(k) for k in range(12)]))
 # A forest keeps the histograms of nodes with this share of the rows, so few per tree at any size.
 KEPT_SHARE = 1 / 32
+# The trees of a group share the cost of starting a task and of comparing its bins with the cuts.
+TREES_PER_GROUP = 125
 # Residuals are rounded to multiples of this, so that they add up exactly in any order.
 RESIDUAL_UNIT = 2.0**-26
 # Boosting adds new trees to the cached margins this often, and cuts their lineage less often.
@@ -169,7 +171,7 @@ def grow_forest(
                     growing[number] = size + mixed, left + 1 - side, left + side, parents
         return trees
 
-    n_groups = min(n_trees, MAX_CONCURRENT_ACTIONS)
+    n_groups = min(math.ceil(n_trees / TREES_PER_GROUP), MAX_CONCURRENT_ACTIONS)
     groups = [range(first, n_trees, n_groups) for first in range(n_groups)]
     n_tasks = blocks.persist(StorageLevel.MEMORY_AND_DISK).getNumPartitions()
     try:

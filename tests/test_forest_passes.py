@@ -13,6 +13,7 @@ from rxscreen.models.scaling import Examples
 from rxscreen.models.tree_nodes import N_BINS
 from rxscreen.models.trees import RandomForest, fit_random_forest
 from rxscreen.runtime import session_settings
+from tests.test_tree_growth import jobs_run
 
 N_ROWS = 6001
 
@@ -102,3 +103,17 @@ def test_many_shuffle_partitions_do_not_shrink_the_scored_batches(spark, example
     n_cores = spark.sparkContext.defaultParallelism
     monkeypatch.setattr(trees, "task_count", lambda _: 5 * n_cores)
     assert _scored_batches(examples) == 2 * n_cores
+
+
+def test_a_small_forest_takes_one_pass_per_level_and_grouping_changes_no_tree(
+    spark, examples, monkeypatch
+):
+    def grown():
+        with jobs_run(spark) as jobs:
+            forest = fit_random_forest(examples, n_trees=16, max_depth=2)
+        return len(jobs), [tree.nodes.tolist() for tree in forest.model.trees]
+
+    n_jobs, together = grown()
+    assert n_jobs < 8
+    monkeypatch.setattr(tree_growth, "TREES_PER_GROUP", 8)
+    assert grown() == (n_jobs + 2, together)
