@@ -95,7 +95,9 @@ def _parser(jobs: Mapping[str, Job], package: ModuleType) -> argparse.ArgumentPa
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            _add_option(command, parameter)
+            # Keyword-only parameters take tables from a calling job, which no option can give.
+            if parameter.kind is not parameter.KEYWORD_ONLY:
+                _add_option(command, parameter)
         command.add_argument("--result-dir", help="write the result to this new Parquet folder")
         command.add_argument("--show", type=int, default=20, help="otherwise show this many rows")
     return parser

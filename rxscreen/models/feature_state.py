@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,16 +17,18 @@ from rxscreen.operators.features import (
     specialty_weight,
     with_base_features,
 )
+from rxscreen.operators.joins import join_lookup
 from rxscreen.operators.labels import (
     label_claims,
     paid_profiles,
+    paid_profiles_of_feeds,
     train_valid_split,
     training_side,
     with_label,
 )
-from rxscreen.operators.prepare import MISSING_TEXT
-from rxscreen.operators.profiles import distinct_providers
-from rxscreen.runtime import in_parallel, materialize
+from rxscreen.operators.prepare import MISSING_TEXT, union_all
+from rxscreen.operators.profiles import distinct_providers, single_profiles
+from rxscreen.runtime import in_parallel, map_in_parallel, materialize
 
 SELECTED_SCHEMA = (
     "drug_name string, measure string, n0 long, n1 long, sum0 decimal(32,2), sum1 decimal(32,2), "
@@ -43,9 +45,16 @@ def label_free_features(profiles: DataFrame, keep: Sequence[str] = ()) -> DataFr
     return features.fillna(MISSING_TEXT, categorical)
 
 
-def labelled_features(claims: DataFrame, payments: DataFrame, exclusions: DataFrame) -> DataFrame:
+def feed_features(claims: DataFrame, payments: DataFrame) -> DataFrame:
+    """The label-free features of every provider in unlabelled feeds, counting copies once."""
+    return label_free_features(paid_profiles_of_feeds(claims, payments))
+
+
+def labelled_features(
+    claims: DataFrame, payments: DataFrame, exclusions: DataFrame, profiles: DataFrame | None = None
+) -> DataFrame:
     """The label-free features of every provider, with ``is_fraud`` and ``split``."""
-    features = label_free_features(paid_profiles(claims, payments))
+    features = label_free_features(paid_profiles(claims, payments, profiles))
     return train_valid_split(with_label(features, exclusions))
 
 
@@ -72,8 +81,17 @@ class FeatureState:
     selected: DataFrame
     specialty_counts: DataFrame
 
-    def apply(self, providers: DataFrame, claims: DataFrame) -> DataFrame:
-        """Add the drug features and ``spec_weight`` to providers with label-free features."""
+    def apply(
+        self, providers: DataFrame, claims: DataFrame, shared_cells: DataFrame | None = None
+    ) -> DataFrame:
+        """Add the drug features and ``spec_weight`` to providers with label-free features.
+
+        ``shared_cells``, the claims' cells of these pairs among others, save reading the claims.
+        """
+        if shared_cells is not None:
+            own_pairs = self.selected.select("feature")
+            cells = join_lookup(shared_cells, own_pairs, ["feature"], "left_semi")
+            return self.apply_cells(providers, cells)
         weighted, cells = in_parallel(
             providers.sparkSession,
             lambda: specialty_weight(providers, self.specialty_counts),
@@ -102,20 +120,77 @@ class FeatureState:
         )
 
 
+def fit_feature_state(
+    claims: DataFrame, payments: DataFrame, exclusions: DataFrame, profiles: DataFrame | None = None
+) -> tuple[FeatureState, DataFrame]:
+    """The state fitted on the training side, and a scratch table of :func:`labelled_features`."""
+    providers, selected = in_parallel(
+        claims.sparkSession,
+        lambda: materialize(labelled_features(claims, payments, exclusions, profiles)),
+        lambda: materialize(select_drug_measures(claims, exclusions)),
+    )
+    return FeatureState(selected, specialty_fraud_counts(training_side(providers))), providers
+
+
+@dataclass(frozen=True)
+class Prepared:
+    """Scratch tables that spare a job with several models from reading its sources for each.
+
+    ``providers`` have their label-free features, and ``cells`` cover the pairs of all the models.
+    Sources with labels also have the ``state`` fitted on them. A function that is given these
+    tables along with the sources they came from reads only the tables.
+    """
+
+    providers: DataFrame
+    cells: DataFrame
+    state: FeatureState | None = None
+
+
+def prepare_versions(
+    claims: DataFrame, sources: Mapping[int, Sequence[DataFrame]]
+) -> dict[int, Prepared]:
+    """Prepare versions of the labelled sources that all have these same ``claims``."""
+    profiles = materialize(single_profiles(claims))
+
+    def fit(version: int) -> tuple[FeatureState, DataFrame]:
+        state, providers = fit_feature_state(*sources[version], profiles)
+        return replace(state, specialty_counts=materialize(state.specialty_counts)), providers
+
+    fitted = map_in_parallel(claims.sparkSession, fit, sources)
+    cells = _shared_cells(claims, [state for state, _ in fitted.values()])
+    return {v: Prepared(providers, cells, state) for v, (state, providers) in fitted.items()}
+
+
+def prepare_feeds(
+    claims: DataFrame, payments: DataFrame, states: Iterable[FeatureState]
+) -> Prepared:
+    """Prepare unlabelled feeds for the models that have any of these ``states``."""
+    providers, cells = in_parallel(
+        claims.sparkSession,
+        lambda: materialize(feed_features(claims, payments)),
+        lambda: _shared_cells(claims, states),
+    )
+    return Prepared(providers, cells)
+
+
+def _shared_cells(claims: DataFrame, states: Iterable[FeatureState]) -> DataFrame:
+    selected = union_all(state.selected for state in states)
+    return materialize(drug_cells(claims, selected, by_provider=True))
+
+
 def fit_feature_table(
-    claims: DataFrame, payments: DataFrame, exclusions: DataFrame
+    claims: DataFrame, payments: DataFrame, exclusions: DataFrame, prepared: Prepared | None = None
 ) -> tuple[FeatureState, DataFrame]:
     """Fit the feature state on the training providers and apply it to all providers.
 
     One split serves every fitted step, so no validation label reaches any feature.
     """
-    providers, selected = in_parallel(
-        claims.sparkSession,
-        lambda: materialize(labelled_features(claims, payments, exclusions)),
-        lambda: materialize(select_drug_measures(claims, exclusions)),
-    )
-    state = FeatureState(selected, specialty_fraud_counts(training_side(providers)))
-    return state, feature_table_columns(state.apply(providers, claims))
+    if prepared is None:
+        state, providers = fit_feature_state(claims, payments, exclusions)
+        cells = None
+    else:
+        state, providers, cells = prepared.state, prepared.providers, prepared.cells
+    return state, feature_table_columns(state.apply(providers, claims, cells))
 
 
 def feature_table_columns(features: DataFrame) -> DataFrame:
@@ -134,10 +209,14 @@ class TrainingSet:
 
     @classmethod
     def from_sources(
-        cls, claims: DataFrame, payments: DataFrame, exclusions: DataFrame
+        cls,
+        claims: DataFrame,
+        payments: DataFrame,
+        exclusions: DataFrame,
+        prepared: Prepared | None = None,
     ) -> TrainingSet:
         """Build the features, split the providers and fit the scaling."""
-        state, features = fit_feature_table(claims, payments, exclusions)
+        state, features = fit_feature_table(claims, payments, exclusions, prepared)
         needed = select_model_columns(features, ["npi", "split"], MODEL_FEATURES)
         return cls.from_features(state, materialize(needed))
 

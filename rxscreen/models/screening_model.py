@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from rxscreen.columns import LABEL
 from rxscreen.models.feature_state import (
     FeatureState,
+    Prepared,
     TrainingSet,
-    label_free_features,
+    feed_features,
     labelled_features,
 )
 from rxscreen.models.logistic import LogisticModel, fit_logistic
@@ -22,7 +23,7 @@ from rxscreen.models.naive_bayes import GaussianNaiveBayes, fit_gaussian_nb
 from rxscreen.models.scaling import Scaler
 from rxscreen.models.trees import BoostedTrees, RandomForest, fit_gbt, fit_random_forest
 from rxscreen.operators.evaluation import classification_metrics, select_best_model
-from rxscreen.operators.labels import paid_profiles_of_feeds, train_valid_split, validation_side
+from rxscreen.operators.labels import train_valid_split, validation_side
 from rxscreen.operators.prepare import union_all
 from rxscreen.runtime import in_parallel, map_in_parallel, materialize
 from rxscreen.sources.files import read_json, write_json
@@ -104,29 +105,49 @@ class ScreeningModel:
         """The same model with just one of its classifiers."""
         return replace(self, classifiers={family: self.classifier(family)})
 
-    def features(self, claims: DataFrame, payments: DataFrame) -> DataFrame:
+    def features(
+        self, claims: DataFrame, payments: DataFrame, prepared: Prepared | None = None
+    ) -> DataFrame:
         """Standardized features of the providers in unlabelled feeds, counting copies once."""
-        providers = label_free_features(paid_profiles_of_feeds(claims, payments))
+        if prepared is None:
+            providers, cells = feed_features(claims, payments), None
+        else:
+            providers, cells = prepared.providers, prepared.cells
         # The drug features use first lines only, so copies need not be shuffled out for them.
-        return self.scaler.standardize(self.state.apply(providers, claims))
+        return self.scaler.standardize(self.state.apply(providers, claims, cells))
 
-    def score_new_data(self, claims: DataFrame, payments: DataFrame) -> DataFrame:
+    def score_new_data(
+        self, claims: DataFrame, payments: DataFrame, prepared: Prepared | None = None
+    ) -> DataFrame:
         """The features and scores of the providers in unlabelled feeds. Nothing is refitted."""
-        return self.classifier().score(self.features(claims, payments))
+        return self.classifier().score(self.features(claims, payments, prepared))
 
     def validation_features(
-        self, claims: DataFrame, payments: DataFrame, exclusions: DataFrame
+        self,
+        claims: DataFrame,
+        payments: DataFrame,
+        exclusions: DataFrame,
+        prepared: Prepared | None = None,
     ) -> DataFrame:
         """A scratch table of the labelled validation providers, by this model's fitted state."""
         lines = validation_side(train_valid_split(claims))
-        providers = self.state.apply(labelled_features(lines, payments, exclusions), lines)
-        return self.scaler.standardize(materialize(providers))
+        if prepared is None:
+            providers, cells = labelled_features(lines, payments, exclusions), None
+        else:
+            providers = validation_side(prepared.providers)
+            cells = validation_side(train_valid_split(prepared.cells))
+        return self.scaler.standardize(materialize(self.state.apply(providers, lines, cells)))
 
     def score_validation_side(
-        self, claims: DataFrame, payments: DataFrame, exclusions: DataFrame
+        self,
+        claims: DataFrame,
+        payments: DataFrame,
+        exclusions: DataFrame,
+        prepared: Prepared | None = None,
     ) -> DataFrame:
         """The features, labels and scores of the validation providers. Nothing is refitted."""
-        return self.classifier().score(self.validation_features(claims, payments, exclusions))
+        features = self.validation_features(claims, payments, exclusions, prepared)
+        return self.classifier().score(features)
 
     def score_with_all(self, providers: DataFrame) -> DataFrame:
         """One row per labelled, standardized provider and ``model``.

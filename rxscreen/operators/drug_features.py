@@ -11,6 +11,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from rxscreen.columns import MEASURES
 from rxscreen.functions.numeric import log10_plus_one, sample_variance
@@ -27,15 +28,18 @@ def first_claim_per_drug(
 
     ``order_by`` must not be null, and lines that are equal in it must be copies.
     """
-    return (
-        claims.where("npi IS NOT NULL AND drug_name IS NOT NULL")
-        .groupBy("npi", "drug_name")
-        .agg(
-            F.min(order_by).alias(order_by),
-            *(F.min_by(name, order_by).alias(name) for name in values),
-            (F.count("*") - 1).alias("n_dropped"),
-        )
-    )
+    lines = claims.where("npi IS NOT NULL AND drug_name IS NOT NULL")
+    n_dropped = (F.count("*") - 1).alias("n_dropped")
+    if all(isinstance(field.dataType, NumericType) for field in lines.select(*values).schema):
+        # Numbers alone are picked by hashing, which a struct would turn into a sort.
+        firsts = (F.min_by(name, order_by).alias(name) for name in values)
+        pairs = lines.groupBy("npi", "drug_name")
+        return pairs.agg(F.min(order_by).alias(order_by), *firsts, n_dropped)
+    # To pick text, Spark sorts by the keys. With the drug first, equal names enter the shuffle side
+    # by side and compress well. One struct carries ``order_by`` once instead of once per value.
+    first = F.min(F.when(F.col(order_by).isNotNull(), F.struct(order_by, *values))).alias("first")
+    picked = lines.groupBy("drug_name", "npi").agg(first, n_dropped)
+    return picked.select("npi", "drug_name", "first.*", "n_dropped")
 
 
 def selected_lines(claims: DataFrame, selected: DataFrame) -> DataFrame:

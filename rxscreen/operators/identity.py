@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxscreen.columns import LABEL, NAME_AND_PLACE, PAYMENT_TOTAL
 from rxscreen.functions.keys import all_present, names_a_provider
 from rxscreen.functions.numeric import dollars
 from rxscreen.operators.components import connected_components
-from rxscreen.operators.joins import join_lookup
+from rxscreen.operators.joins import Lookup, join_lookup
 from rxscreen.operators.labels import with_label
 from rxscreen.operators.payments import amount_totals, matchable
 from rxscreen.operators.prepare import upper_columns
@@ -17,6 +17,11 @@ from rxscreen.runtime import in_parallel, materialize, small_frame
 
 LINK_STATUSES = ("exact", "case_only", "ambiguous", "unmatched", "incomplete")
 
+# A block holds the recipients and providers who agree in these, once they are trimmed.
+BLOCK_KEY = ("first_name", "city", "state")
+# Comparing everyone in a block this large takes at most 64 comparisons per name.
+MAX_COMPARED_BLOCK = 256
+
 
 def audit_payment_link(payments: DataFrame, providers: DataFrame) -> DataFrame:
     """Payments and amounts by how they link to ``providers``, which has one row per npi.
@@ -55,13 +60,54 @@ def propose_fuzzy_links(totals: DataFrame, providers: DataFrame) -> DataFrame:
     """For each recipient without an exact match, every provider who nearly matches.
 
     Nearly means that, without outer spaces, first name, city and state are equal and the last
-    names are at most one edit apart.
+    names are at most one edit apart. ``totals`` has one row per recipient.
+
+    Most blocks are small, and their last names are simply compared. In crowded ones that would be
+    quadratic work for a single task, so there the names meet through shortened forms.
     """
     people, totals = in_parallel(
         providers.sparkSession,
         lambda: materialize(matchable(providers).select("npi", *NAME_AND_PLACE)),
-        lambda: materialize(totals),
+        lambda: materialize(totals.select(*NAME_AND_PLACE, F.col(PAYMENT_TOTAL).cast("double"))),
+    )
+    # Blocks with the same hash are counted together, which changes only how they are matched.
+    block = F.hash(*map(F.trim, BLOCK_KEY))
+    totals, people = sides = [side.withColumn("block", block) for side in (totals, people)]
+    sizes = totals.select("block").union(people.select("block")).groupBy("block").count()
+    crowded = Lookup.of(materialize(sizes.where(F.col("count") > MAX_COMPARED_BLOCK).drop("count")))
+    few, many = (
+        [join_lookup(side, crowded, ["block"], how).drop("block") for side in sides]
+        for how in ("left_anti", "left_semi")
     )
+    columns = *NAME_AND_PLACE, "npi", "edit_distance", "n_candidates", PAYMENT_TOTAL
+    links = _links_in_small_blocks(*few).select(*columns)
+    return links.union(_links_in_crowded_blocks(*many).select(*columns))
+
+
+def _links_in_small_blocks(totals: DataFrame, people: DataFrame) -> DataFrame:
+    """Compare each recipient with all providers of its block, shuffling both just once."""
+    theirs = {name: f"provider_{name}" for name in NAME_AND_PLACE}
+    same_block = [F.trim(name) == F.trim(theirs[name]) for name in BLOCK_KEY]
+    distance = F.levenshtein(F.trim("last_name"), F.trim(theirs["last_name"]), 1)
+    is_exact = F.expr(" AND ".join(f"{name} = {theirs[name]}" for name in NAME_AND_PLACE))
+    # Naming the block as well lets the window keep the partitions of the join.
+    own_pairs = Window.partitionBy(*map(F.trim, BLOCK_KEY), *NAME_AND_PLACE)
+    return (
+        totals.join(people.withColumnsRenamed(theirs).hint("merge"), same_block)
+        .withColumn("edit_distance", distance)
+        .where("edit_distance >= 0")
+        .select(
+            "*",
+            F.count("*").over(own_pairs).alias("n_candidates"),
+            F.bool_or(is_exact).over(own_pairs).alias("is_matched"),
+        )
+        .where("NOT is_matched")
+    )
+
+
+def _links_in_crowded_blocks(totals: DataFrame, people: DataFrame) -> DataFrame:
+    """Link through :func:`_near_names`, spreading even a single block or name over many tasks."""
+    people = materialize(people)
     trimmed = F.struct(*(F.trim(name).alias(name) for name in NAME_AND_PLACE))
     unmatched = totals.join(people.drop("npi").distinct(), list(NAME_AND_PLACE), "left_anti")
     missed = materialize(unmatched.withColumn("recipient", trimmed))
@@ -71,9 +117,7 @@ def propose_fuzzy_links(totals: DataFrame, providers: DataFrame) -> DataFrame:
     candidates = materialize(join_lookup(people, near, ["provider"], "inner").drop("provider"))
     counts = candidates.groupBy("recipient").agg(F.count("*").alias("n_candidates"))
     counted = join_lookup(missed, counts, ["recipient"], "inner")
-    return join_lookup(candidates, counted, ["recipient"], "inner").select(
-        *NAME_AND_PLACE, "npi", "edit_distance", "n_candidates", F.col(PAYMENT_TOTAL).cast("double")
-    )
+    return join_lookup(candidates, counted, ["recipient"], "inner")
 
 
 def _near_names(recipients: DataFrame, providers: DataFrame) -> DataFrame:
@@ -102,7 +146,7 @@ def _near_names(recipients: DataFrame, providers: DataFrame) -> DataFrame:
         .select("recipient_id", "provider_id")
         .distinct()
     )
-    equal = (f"recipient.{name} = provider.{name}" for name in ("first_name", "city", "state"))
+    equal = (f"recipient.{name} = provider.{name}" for name in BLOCK_KEY)
     distance = "levenshtein(recipient.last_name, provider.last_name, 1) AS edit_distance"
     return (
         pairs.join(recipients, "recipient_id")

@@ -57,9 +57,16 @@ def label_claims(claims: DataFrame, exclusions: DataFrame) -> DataFrame:
     return join_lookup(lines, flag_excluded(exclusions), ["npi"]).fillna(0, [LABEL])
 
 
-def paid_profiles(claims: DataFrame, payments: DataFrame) -> DataFrame:
-    """One row per provider with attributes, statistics and payment total; gaps stay null."""
-    return join_payments(single_profiles(claims), payment_totals(payments))
+def paid_profiles(
+    claims: DataFrame, payments: DataFrame, profiles: DataFrame | None = None
+) -> DataFrame:
+    """One row per provider with attributes, statistics and payment total; gaps stay null.
+
+    ``profiles`` is a scratch table of the claims' ``single_profiles``, where one is at hand.
+    """
+    stored = profiles is not None
+    profiles = profiles if stored else single_profiles(claims)
+    return join_payments(profiles, payment_totals(payments), stored=stored)
 
 
 def paid_profiles_of_feeds(claims: DataFrame, payments: DataFrame) -> DataFrame:

@@ -38,12 +38,17 @@ def rank_payments(totals: DataFrame) -> DataFrame:
 
 
 def join_payments(
-    profiles: DataFrame, totals: DataFrame, normalize_keys: bool = True, exact: bool = False
+    profiles: DataFrame,
+    totals: DataFrame,
+    normalize_keys: bool = True,
+    exact: bool = False,
+    stored: bool = False,
 ) -> DataFrame:
     """Add the ``total_payment_sum`` of each profile's name and place, null if nothing matches.
 
     Namesakes each get the whole total. ``normalize_keys`` must be what the totals were built
-    with. The total is a double, or a decimal if ``exact`` is set.
+    with. The total is a double, or a decimal if ``exact`` is set. ``stored`` says that the
+    profiles are a table already, so the join need not copy them.
     """
     keys = {f"_{name}": name for name in NAME_AND_PLACE}
     spelling = "upper({})" if normalize_keys else "{}"
@@ -54,4 +59,4 @@ def join_payments(
         *(f"{name} AS {key}" for key, name in keys.items()),
         PAYMENT_TOTAL if exact else f"DOUBLE({PAYMENT_TOTAL}) AS {PAYMENT_TOTAL}",
     )
-    return join_lookup(keyed, lookup, list(keys), costly_facts=True).drop(*keys)
+    return join_lookup(keyed, lookup, list(keys), costly_facts=not stored).drop(*keys)

@@ -17,7 +17,7 @@ from rxscreen.models.claim_model import (
     line_features,
     line_z_scores,
 )
-from rxscreen.models.feature_state import training_lines
+from rxscreen.models.feature_state import Prepared, training_lines
 from rxscreen.models.logistic import fit_balanced_logistic
 from rxscreen.models.screening_model import LOGISTIC, NAIVE_BAYES, ScreeningModel, outcome_columns
 from rxscreen.operators.evaluation import classification_metrics
@@ -58,19 +58,23 @@ def score_with_saved_model(
     model_dir: str,
     output_dir: str | None = None,
     family: str | None = None,
+    *,
+    prepared: Prepared | None = None,
 ) -> DataFrame:
     """Score and store the new year's prescribers from a saved model, without the base year.
 
     ``family`` picks the classifier where the model holds several.
     """
     model = ScreeningModel.load(Table(spark, model_dir), family)
-    scores = new_provider_scores(model, *read_sources(spark, data_dir, *NEW_YEAR))
+    scores = new_provider_scores(model, *read_sources(spark, data_dir, *NEW_YEAR), prepared)
     return Store(spark, output_dir).publish("new_provider_scores", scores)
 
 
-def new_provider_scores(model: ScreeningModel, claims: DataFrame, payments: DataFrame) -> DataFrame:
+def new_provider_scores(
+    model: ScreeningModel, claims: DataFrame, payments: DataFrame, prepared: Prepared | None = None
+) -> DataFrame:
     """Who each provider in the feeds is and how it scores, without the features behind that."""
-    scored = model.score_new_data(claims, payments)
+    scored = model.score_new_data(claims, payments, prepared)
     return scored.select("npi", "specialty", "state", *outcome_columns(scored))
 
 

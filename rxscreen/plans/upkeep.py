@@ -10,7 +10,7 @@ from rxscreen.functions.numeric import dollars
 from rxscreen.incremental.exclusions import current_exclusions
 from rxscreen.incremental.payments import corrected_payments
 from rxscreen.models.calibration import Calibration
-from rxscreen.models.feature_state import TrainingSet
+from rxscreen.models.feature_state import TrainingSet, prepare_feeds, prepare_versions
 from rxscreen.models.screening_model import NAIVE_BAYES, ScreeningModel
 from rxscreen.operators.evaluation import classification_metrics
 from rxscreen.operators.labels import validation_side
@@ -43,16 +43,24 @@ def retrain_and_promote_model(
     excluded_now = materialize(current_exclusions(exclusions, updates))
     latest = claims, corrected_payments(payments, changes), excluded_now
     sources = {1: reported, 2: latest}
+    base_year = prepare_versions(claims, sources)
+    new_year = prepare_feeds(*feeds, [prepared.state for prepared in base_year.values()])
 
     def fit_and_judge(version: int) -> tuple | None:
-        training = TrainingSet.from_sources(*sources[version])
+        training = TrainingSet.from_sources(*sources[version], base_year[version])
         model = ScreeningModel.fit(training, [NAIVE_BAYES])
-        metrics = classification_metrics(model.score_validation_side(*latest), rank_by="log_odds")
+        if sources[version] is latest:
+            # Its training set already holds the validation providers as they are now.
+            validated = model.classifier().score(validation_side(training.providers))
+        else:
+            validated = model.score_validation_side(*latest, base_year[2])
+        metrics = classification_metrics(validated, rank_by="log_odds")
+        new_scores = model.score_new_data(*feeds, new_year)
         figures, n_pairs, n_flagged, _ = in_parallel(
             spark,
             metrics.select("n_valid", "n_positive", "tp", "fp", "brier", "roc_auc").first,
             model.state.selected.count,
-            lambda: model.score_new_data(*feeds).selectExpr("count_if(prediction = 1)").first()[0],
+            lambda: new_scores.selectExpr("count_if(prediction = 1)").first()[0],
             lambda: model.save(store.table(f"model_version_{version}")),
         )
         return figures and (version, training.examples.count(1), n_pairs, *figures, n_flagged)
@@ -65,7 +73,7 @@ def retrain_and_promote_model(
     report = small_frame(spark, [(*rows[v], v == chosen) for v in rows], VERSIONS_SCHEMA)
     report, in_service = store.publish("model_versions", report), store.table("model_in_service")
     ScreeningModel.load(store.table(f"model_version_{chosen}")).save(in_service)
-    score_with_saved_model(spark, data_dir, in_service.path, store.root)
+    score_with_saved_model(spark, data_dir, in_service.path, store.root, prepared=new_year)
     return report
 
 

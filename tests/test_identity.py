@@ -1,18 +1,20 @@
 """Connected components and near-matching names, against brute force."""
 
+import re
 from functools import cache
 from itertools import pairwise, product
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from rxscreen.operators import components
+from rxscreen.operators import components, identity
 from rxscreen.operators.identity import propose_fuzzy_links
 from rxscreen.operators.payments import payment_totals
 from rxscreen.runtime import small_frame
 from rxscreen.sources.layouts import CLAIMS, PAYMENTS
-from tests.builders import line, payment, person, source
+from tests.builders import line, payment, person, plan_of, source
 from tests.comparison import assert_rows
 
 
@@ -46,7 +48,11 @@ def _edits(a, b):
     return min(_edits(a[1:], b) + 1, _edits(a, b[1:]) + 1, _edits(a[1:], b[1:]) + (a[0] != b[0]))
 
 
-def test_no_near_name_is_missed_among_people_with_one_first_name_and_city(spark):
+@pytest.mark.parametrize("limit", [identity.MAX_COMPARED_BLOCK, 1000], ids=["crowded", "small"])
+def test_no_near_name_is_missed_among_people_with_one_first_name_and_city(
+    spark, monkeypatch, limit
+):
+    monkeypatch.setattr(identity, "MAX_COMPARED_BLOCK", limit)
     names = ["".join(letters) for n in range(5) for letters in product("AÉ𝒳 ", repeat=n)]
     providers, recipients = names[::3] + names[:9], names[::2]
     claims = [line(npi, npi, **person("JO", name)) for npi, name in enumerate(providers)]
@@ -61,3 +67,57 @@ def test_no_near_name_is_missed_among_people_with_one_first_name_and_city(spark)
     totals = payment_totals(source(spark, PAYMENTS, paid))
     links = propose_fuzzy_links(totals, source(spark, CLAIMS, claims))
     assert_rows(links.select("last_name", "npi", "edit_distance", "n_candidates"), expected)
+
+
+def test_only_crowded_blocks_shuffle_shortened_forms(spark, as_if_large, monkeypatch):
+    people = [person("AL", "ROE"), *(person("JO", f"{i:03d}" * 3) for i in range(300))]
+    claims = [line(npi, npi, **name) for npi, name in enumerate(people)]
+    paid = [payment(1, 1, person("AL", "ROW")), payment(2, 1, person(" JO", "00700700"))]
+    near_names, shortened = identity._near_names, set()
+
+    def noted(*sides):
+        shortened.update(name.first_name for side in sides for [name] in side.collect())
+        return near_names(*sides)
+
+    monkeypatch.setattr(identity, "_near_names", noted)
+    totals = payment_totals(source(spark, PAYMENTS, paid))
+    links = propose_fuzzy_links(totals, source(spark, CLAIMS, claims))
+    assert_rows(links.select("first_name", "npi"), [("AL", 0), (" JO", 8)])
+    assert shortened == {"JO"}
+
+
+def test_small_blocks_shuffle_each_side_once(spark):
+    totals = source(spark, PAYMENTS, [payment(1, 1, person("AL", "ROW"))])
+    people = source(spark, CLAIMS, [line(1, 1, **person("AL", "ROE"))])
+    plan = plan_of(identity._links_in_small_blocks(totals, people))
+    assert re.findall(r"\) (\w*Exchange)", plan) == ["Exchange", "Exchange"]
+
+
+@pytest.mark.parametrize("limit", [0, 4, identity.MAX_COMPARED_BLOCK])
+def test_nulls_namesakes_and_spaces_link_alike_in_blocks_of_any_size(spark, monkeypatch, limit):
+    monkeypatch.setattr(identity, "MAX_COMPARED_BLOCK", limit)
+    people = [
+        *((npi, person("AL", "ROE")) for npi in (1, 1, 2)),
+        (3, person("AL", "ROW")),
+        (4, person("BO ", "LI")),
+        (5, person("", "", "", "")),
+        (6, person(None, "ROE")),
+        (7, person("AL", None)),
+    ]
+    recipients = [
+        *(person("al", last) for last in ("roe", "roe ", "ROE ", "ORE", None)),
+        person("BO", "LI"),
+        person("BO\t", "LI"),
+        person("", "X", " ", ""),
+        person(None, "ROW"),
+    ]
+    claims = source(spark, CLAIMS, [line(1, npi, **name) for npi, name in people])
+    paid = [payment(1, 2 if name["first_name"] else None, name) for name in recipients]
+    assert_rows(
+        propose_fuzzy_links(payment_totals(source(spark, PAYMENTS, paid)), claims),
+        [
+            *(("AL", "ROE ", "AVIL", "XA", npi, int(npi == 3), 4, 4.0) for npi in (1, 1, 2, 3)),
+            ("BO", "LI", "AVIL", "XA", 4, 0, 1, 2.0),
+            ("", "X", " ", "", 5, 1, 1, 0.0),
+        ],
+    )

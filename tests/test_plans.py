@@ -1,11 +1,12 @@
 """Properties of the physical plans that decide whether a job holds up on large data."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
-from rxscreen.plans import audits, drugs, evaluation, reports, screening
+from rxscreen.plans import audits, drugs, evaluation, reports, screening, upkeep
 from tests.builders import plan_of
 
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
@@ -63,6 +64,13 @@ def test_the_tests_read_only_the_columns_they_need(plans):
     assert "nppes" not in columns and "generic_name" not in columns
 
 
+def test_retraining_reads_a_source_again_only_for_what_differs_between_versions(plans):
+    scans = Counter(re.findall(r"/(\w+)\.parquet\]", plans(upkeep.retrain_and_promote_model)))
+    # Profiles and cells serve both versions; drug tests and payment totals are each one's own.
+    assert (scans["claims"], scans["payments"]) == (4, 2)
+    assert (scans["new_claims"], scans["new_payments"]) == (3, 1)
+
+
 def test_screening_scans_the_claims_three_times_and_cuts_queues_before_shuffling(plans):
     text = plans(screening.review_queue_by_state)
     assert len(_claims_scans(text)) == 3

@@ -7,13 +7,22 @@ import pyarrow.parquet as pq
 import pytest
 
 from rxscreen.models.calibration import Calibration
-from rxscreen.models.screening_model import ScreeningModel
+from rxscreen.models.feature_state import TrainingSet, prepare_feeds, prepare_versions
+from rxscreen.models.screening_model import NAIVE_BAYES, ScreeningModel
 from rxscreen.plans import upkeep
 from rxscreen.plans.sql import equivalent_sql
 from rxscreen.runtime import small_frame
-from rxscreen.sources.layouts import EXCLUSION_UPDATES, EXCLUSIONS, PAYMENT_CHANGES
+from rxscreen.sources.layouts import (
+    BASE_YEAR,
+    EXCLUSION_UPDATES,
+    EXCLUSIONS,
+    NEW_YEAR,
+    PAYMENT_CHANGES,
+)
 from rxscreen.sources.store import Store
+from rxscreen.sources.tables import read_sources
 from tests.awkward_data import write_emptied_copy
+from tests.builders import plan_of
 from tests.comparison import assert_rows, assert_same_table, rows_of, run_sql
 
 METRICS = ["n_valid", "n_positive", "tp", "fp", "brier", "roc_auc"]
@@ -75,6 +84,30 @@ def test_the_new_version_is_the_model_of_the_corrected_tables(spark, awkward_dat
             assert_same_table(store.read("new_provider_scores"), scores)
 
 
+def test_prepared_tables_score_like_their_sources_with_nulls_and_copies(spark, awkward_data):
+    claims, payments, exclusions = reported = read_sources(spark, awkward_data, *BASE_YEAR)
+    feeds = read_sources(spark, awkward_data, *NEW_YEAR)
+    later = claims, payments.where("record_id % 3 > 0"), exclusions.where("npi % 3 > 0")
+    old, new = prepare_versions(claims, {1: reported, 2: later}).values()
+    new_year = prepare_feeds(*(feed.union(feed) for feed in feeds), [old.state, new.state])
+    assert not new.state.selected.join(old.state.selected, "feature", "left_anti").isEmpty()
+
+    model = ScreeningModel.fit(TrainingSet.from_sources(*reported, old), [NAIVE_BAYES])
+    for shared, alone in (
+        (model.score_validation_side(*later, new), model.score_validation_side(*later)),
+        (model.score_new_data(*feeds, new_year), model.score_new_data(*feeds)),
+    ):
+        assert ".parquet]" not in plan_of(shared)
+        assert_same_table(shared, alone)
+
+
+@pytest.mark.parametrize("emptied, n_flagged", [(NEW_YEAR, [0, 0]), (BASE_YEAR, [])])
+def test_retraining_with_an_empty_year(spark, tiny_data, tmp_path, emptied, n_flagged):
+    write_emptied_copy(Path(tiny_data), tmp_path, emptied)
+    report = upkeep.retrain_and_promote_model(spark, str(tmp_path))
+    assert_rows(report.select("n_flagged_new"), zip(n_flagged))
+
+
 def test_an_equally_good_version_is_not_promoted(spark, tiny_data, tmp_path):
     write_emptied_copy(Path(tiny_data), tmp_path, (PAYMENT_CHANGES, EXCLUSION_UPDATES))
     old, new = sorted(upkeep.retrain_and_promote_model(spark, str(tmp_path)).collect())
