retrain_and_promote_model: select both versions' drugs in one scan

Symptom: Each model version scanned and split all claim lines for its own drug tests, although only the labels differ.
Evidence: On the small input two drug-test stages each read all 322,964 claim lines; the job scanned claims four times.
Fix: Label the training lines for every version in one pass and run the same t-test grouped by version.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1733 -> 1533 s, shuffle 7.63 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 6.97 -> 4.10 GB, longest task 6 -> 17 s, peak JVM execution memory of a task 329 -> 224 MB; at 6 GB of input CPU 7828 -> 4588 s, shuffle 68.21 -> 31.92 GB, spill 0.00 -> 0.00 GB, read 42.18 -> 25.73 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1825 -> 1076 s, shuffle 8.22 -> 4.32 GB, spill 0.00 -> 0.00 GB, read 7.17 -> 4.22 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 339 -> 275 MB.

@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxscreen.columns import BASE_FEATURES, MODEL_FEATURES
+from rxscreen.columns import BASE_FEATURES, LABEL, MEASURES, MODEL_FEATURES
 from rxscreen.models.scaling import Examples
 from rxscreen.operators.drug_features import drug_cells, join_drug_features
 from rxscreen.operators.drug_selection import drug_ttest, significant_drug_measures
@@ -69,11 +69,29 @@ def training_lines(claims: DataFrame, exclusions: DataFrame) -> DataFrame:
     return training_side(train_valid_split(label_claims(claims, exclusions)))
 
 
-def select_drug_measures(claims: DataFrame, exclusions: DataFrame) -> DataFrame:
-    """The drug and measure pairs on which excluded training providers differ significantly."""
+def select_drug_measures(
+    claims: DataFrame, exclusions: DataFrame | Mapping[int, DataFrame]
+) -> DataFrame:
+    """The drug and measure pairs on which excluded training providers differ significantly.
+
+    Given exclusions by version, one pass over the claims finds the pairs of each ``version``.
+    """
+    if isinstance(exclusions, Mapping):
+        tests = drug_ttest(_training_lines_by_version(claims, exclusions), by=["version"])
+        return significant_drug_measures(tests)
     return significant_drug_measures(drug_ttest(training_lines(claims, exclusions)))
 
 
+def _training_lines_by_version(claims: DataFrame, exclusions: Mapping[int, DataFrame]) -> DataFrame:
+    """Each training line once per ``version``, with the label that it has in that version."""
+    lines = claims
+    for version, excluded in exclusions.items():
+        lines = training_lines(lines, excluded).withColumnRenamed(LABEL, f"label_{version}")
+    labels = ", ".join(f"{version}, label_{version}" for version in exclusions)
+    stacked = f"stack({len(exclusions)}, {labels}) AS (version, {LABEL})"
+    return lines.selectExpr("drug_name", *MEASURES, stacked)
+
+
 @dataclass(frozen=True)
 class FeatureState:
     """What training labels contribute to the features: selected pairs and specialty counts."""
@@ -121,13 +139,20 @@ class FeatureState:
 
 
 def fit_feature_state(
-    claims: DataFrame, payments: DataFrame, exclusions: DataFrame, profiles: DataFrame | None = None
+    claims: DataFrame,
+    payments: DataFrame,
+    exclusions: DataFrame,
+    profiles: DataFrame | None = None,
+    pairs: DataFrame | None = None,
 ) -> tuple[FeatureState, DataFrame]:
-    """The state fitted on the training side, and a scratch table of :func:`labelled_features`."""
+    """The state fitted on the training side, and a scratch table of :func:`labelled_features`.
+
+    ``pairs`` is a scratch table of :func:`select_drug_measures`, where one is at hand.
+    """
     providers, selected = in_parallel(
         claims.sparkSession,
         lambda: materialize(labelled_features(claims, payments, exclusions, profiles)),
-        lambda: materialize(select_drug_measures(claims, exclusions)),
+        lambda: materialize(select_drug_measures(claims, exclusions)) if pairs is None else pairs,
     )
     return FeatureState(selected, specialty_fraud_counts(training_side(providers))), providers
 
@@ -150,10 +175,16 @@ def prepare_versions(
     claims: DataFrame, sources: Mapping[int, Sequence[DataFrame]]
 ) -> dict[int, Prepared]:
     """Prepare versions of the labelled sources that all have these same ``claims``."""
-    profiles = materialize(single_profiles(claims))
+    exclusions = {version: excluded for version, (_, _, excluded) in sources.items()}
+    profiles, pairs = in_parallel(
+        claims.sparkSession,
+        lambda: materialize(single_profiles(claims)),
+        lambda: materialize(select_drug_measures(claims, exclusions)),
+    )
 
     def fit(version: int) -> tuple[FeatureState, DataFrame]:
-        state, providers = fit_feature_state(*sources[version], profiles)
+        own_pairs = pairs.where(pairs["version"] == version).drop("version")
+        state, providers = fit_feature_state(*sources[version], profiles, own_pairs)
         return replace(state, specialty_counts=materialize(state.specialty_counts)), providers
 
     fitted = map_in_parallel(claims.sparkSession, fit, sources)

@@ -66,8 +66,8 @@ def test_the_tests_read_only_the_columns_they_need(plans):
 
 def test_retraining_reads_a_source_again_only_for_what_differs_between_versions(plans):
     scans = Counter(re.findall(r"/(\w+)\.parquet\]", plans(upkeep.retrain_and_promote_model)))
-    # Profiles and cells serve both versions; drug tests and payment totals are each one's own.
-    assert (scans["claims"], scans["payments"]) == (4, 2)
+    # Profiles, drug tests and cells serve both versions; payment totals are each one's own.
+    assert (scans["claims"], scans["payments"]) == (3, 2)
     assert (scans["new_claims"], scans["new_payments"]) == (3, 1)
 
 
